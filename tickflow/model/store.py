@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.model.network import Model, tensor_shapes
 from tickflow.schemas import FEATURES, MODEL_WEIGHTS, WINDOW_LENGTH
+from tickflow.session import small_table
 
 # The added columns say what a version expects and what made it. A table without them has the default input.
 SCHEMA = f"{MODEL_WEIGHTS}, window_length int, features array<string>, origin string"
@@ -22,12 +22,6 @@ class InvalidModel(ValueError):
     """A saved version does not describe the network."""
 
 
-def tensor_rows(model: Model) -> Iterator[dict]:
-    """A model as ``tensor_name``, ``shape`` and row-major ``weights``."""
-    for name, tensor in model.tensors.items():
-        yield {"tensor_name": name, "shape": list(tensor.shape), "weights": tensor.ravel()}
-
-
 def assemble(rows: list[Row]) -> Model:
     """The model that one version's rows describe, after checking their names, shapes and values."""
     first = rows[0]
@@ -54,8 +48,9 @@ class ModelStore:
     path: str
 
     def _rows(self) -> DataFrame:
-        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        return self.spark.read.schema(SCHEMA).parquet(*paths)
+        if not filesystem.exists(self.spark, self.path):
+            return small_table(self.spark, [], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(self.path)
 
     def newest(self, below: int | None = None, origin: str | None = None) -> Model | None:
         """The highest complete version, if any, optionally ``below`` a number or saved with an ``origin``.
@@ -92,8 +87,8 @@ class ModelStore:
         """Save ``model`` as the current version, numbered above all here and above the one it came from."""
         highest = self._rows().agg(F.max("model_version")).first()[0]
         saved = replace(model, version=max(highest or 0, model.version or 0) + 1)
-        about = {"window_length": saved.window_length, "features": list(saved.features), "origin": origin}
-        rows = pa.Table.from_pylist([{"model_version": saved.version, **row, **about} for row in tensor_rows(saved)])
+        about = (saved.window_length, saved.features, origin)
+        rows = [(saved.version, name, tensor.shape, tensor.ravel(), *about) for name, tensor in saved.tensors.items()]
         # One task writes one file, which appears complete or not at all.
-        self.spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        small_table(self.spark, rows, SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         return saved

@@ -15,6 +15,7 @@ from tickflow.functions.times import HOUR
 from tickflow.session import materialise, task_count
 
 BLOCK = "_block"
+FIRST_BLOCK = -(2**63)
 TILE = "_tile"
 TILE_ROWS = 1024
 
@@ -72,7 +73,9 @@ class Series:
     def blocked(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their block."""
         if self.block:
-            return rows.withColumn(BLOCK, F.expr(self.block))
+            # A nullable block would make Spark filter only one side of the join in `annotate`, and the two sides
+            # could then no longer share the shuffle that produced the rows.
+            return rows.withColumn(BLOCK, F.coalesce(F.expr(self.block), F.lit(FIRST_BLOCK)))
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return materialise(ranges.withColumn(BLOCK, F.spark_partition_id()))
 

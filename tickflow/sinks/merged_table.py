@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import filesystem
-from tickflow.session import cached
+from tickflow.session import cached, small_table
 
 PART = "part"
 
@@ -50,8 +50,10 @@ class MergedTable:
         return f"{self.folder}/{state}/_load_{load}"
 
     def _read(self, spark: SparkSession, area: str) -> DataFrame:
-        path = f"{self.folder}/{area}"
-        return spark.read.schema(f"{self.schema}, {PART} string").load([path] * filesystem.exists(spark, path), "parquet")
+        path, schema = f"{self.folder}/{area}", f"{self.schema}, {PART} string"
+        if not filesystem.exists(spark, path):
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(path)
 
     def _stage(self, changes: DataFrame, load: str) -> None:
         spark = changes.sparkSession

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickflow import filesystem
 from tickflow.functions.text import folder_key
 from tickflow.operators.trades import Symbols, only_symbols, symbol_list
+from tickflow.session import small_table
 
 RUN = ("symbol", "run_id")
 
@@ -59,7 +60,7 @@ class FileStore:
 
     def read(self, spark: SparkSession, symbols: Symbols = None) -> DataFrame:
         if not filesystem.exists(spark, self.folder):
-            return spark.createDataFrame([], SCHEMA)
+            return small_table(spark, [], SCHEMA)
         rows = spark.read.format(self.format).schema(f"{SCHEMA}, symbol_key string").load(self.folder)
         symbols = _listed_if_few(symbols)
         if isinstance(symbols, list):

@@ -14,17 +14,21 @@ _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 class Watch:
     """Asks a reader for a stream of arriving files.
 
-    ``max_bytes`` bounds a batch; what is left comes in the next ones. With ``archive``, Spark moves each file
-    into that folder some time after its batch.
+    ``max_bytes`` bounds a batch, and what is left comes in the next ones; with None, files that arrive together
+    stay together. With ``archive``, Spark moves each file into that folder some time after its batch.
     """
 
-    max_bytes: int = 64 * 2**30
+    max_bytes: int | None = 64 * 2**30
     archive: str | None = None
 
     def options(self) -> dict[str, str]:
-        archiving = {"cleanSource": "archive", "sourceArchiveDir": self.archive} if self.archive else {}
         # By default Spark ignores a file that is a week older than the newest one, as a backfill may be.
-        return {"maxBytesPerTrigger": str(self.max_bytes), "maxFileAge": "36500d", **archiving}
+        options = {"maxFileAge": "36500d"}
+        if self.max_bytes:
+            options["maxBytesPerTrigger"] = str(self.max_bytes)
+        if self.archive:
+            options |= {"cleanSource": "archive", "sourceArchiveDir": self.archive}
+        return options
 
 
 def read_files(

@@ -14,7 +14,7 @@ from tickflow.functions.numbers import parse_number
 from tickflow.functions.text import once
 from tickflow.functions.times import INSTANT_OPTIONS, parse_instant
 from tickflow.schemas import SNAPSHOT_FIELDS, TRADE_COLUMNS
-from tickflow.sources.files import line_text
+from tickflow.sources.files import Watch, line_text, read_files
 
 # Quotes are doubled inside a quoted field, and white space belongs to the value.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -53,6 +53,13 @@ def read_snapshot_lines(spark: SparkSession, folder: str, chunk_ids: Sequence[in
     return reader.text(paths).select("chunk_id", line_text())
 
 
+def watch_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of arriving snapshots as a stream. A snapshot whose folder appears at once is in a single batch."""
+    text = read_files(spark, folder, "value string", "text", Watch(max_bytes=None), lineSep="\n")
+    number = F.regexp_extract("_metadata.file_path", f"/{_CHUNK_FOLDER.pattern}/", 1)
+    return text.select(number.cast("bigint").alias("chunk_id"), line_text())
+
+
 def split_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, a line's six fields as text. It is null if the line has fewer or more."""
     schema = ", ".join(f"{name} string" for name in (*SNAPSHOT_FIELDS, "malformed"))

@@ -15,9 +15,10 @@ from tickflow.model.optimiser import FINE_TUNING, TrainingSettings
 from tickflow.model.scoring import estimate, score_bars
 from tickflow.model.store import ModelStore
 from tickflow.model.training import train
+from tickflow.operators.scaling import standardise
 from tickflow.session import cached
 from tickflow.sinks.batches import quarantine, write_batch
-from tickflow.sinks.text_files import write_file_predictions
+from tickflow.sinks.text_files import write_file_predictions, write_scaled_export
 from tickflow.sources.daily_files import FILE_SERIES, file_bars, parse_daily_files, rejected_daily_lines
 from tickflow.sources.files import read_files
 from tickflow.streaming.running import Batch, Run
@@ -25,13 +26,25 @@ from tickflow.streaming.running import Batch, Run
 _UPDATE = "arrival_date date, model_version bigint, sample_count bigint, mse_before double, mse_after double"
 
 
-def start_file_scorer(files: DataFrame, model: Model, output_folder: str, quarantine_folder: str, run: Run) -> StreamingQuery:
-    """Scale, window and score each arriving file on its own, and write its predictions under its name."""
+def start_file_scorer(
+    files: DataFrame,
+    model: Model,
+    output_folder: str,
+    quarantine_folder: str,
+    run: Run,
+    scaled_folder: str | None = None,
+) -> StreamingQuery:
+    """Scale, window and score each arriving file on its own, and write its predictions under its name.
+
+    With ``scaled_folder``, the file's standardised bars are written there too.
+    """
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(parse_daily_files(rows)) as parsed:
             quarantine(rejected_daily_lines(parsed), quarantine_folder, batch.name)
             write_file_predictions(score_bars(file_bars(parsed), FILE_SERIES, model), output_folder)
+            if scaled_folder:
+                write_scaled_export(standardise(file_bars(parsed), FILE_SERIES), scaled_folder)
 
     return run.deliver(files, score_batch)
 
