@@ -1,6 +1,6 @@
 """Strict JSON access, line splitting and folder names."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,20 +19,22 @@ def lines_of(text: Column | str) -> Column:
     return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 
 
-def json_object(text: Column) -> Column:
-    """The members of ``text`` as ``map<string, variant>``; null unless it is exactly one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``text`` as the variant column ``name``, which is null unless the text is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    item of an array whose second item is the text's own hash, which only arrives if nothing came between.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first item of
+    an array whose second item is the text's own hash, which only arrives there if nothing came between.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_intact = F.try_variant_get(name, "$[1]", "bigint") == seal
+    parsed = rows.withColumn(name, once(F.when(text.rlike(r"\A\s*\{"), sealed)))
+    return parsed.withColumn(name, once(F.when(is_intact, F.variant_get(name, "$[0]", "variant"))))
 
-    def members(items: Column) -> Column:
-        intact = F.try_variant_get(items, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(items, "$[0]", "map<string, variant>"))
 
-    return F.transform(F.array(sealed), members)[0]
+def json_member(value: Column | str, name: str, kind: str = "variant") -> Column:
+    """A member of a JSON object by its exact name; null if it is absent or the value is no object."""
+    return F.try_variant_get(value, f"$.{name}", kind)
 
 
 def json_kind(value: Column) -> Column:

@@ -10,7 +10,7 @@ from tickflow.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, micros_bet
 from tickflow.operators.bars import SYMBOL_SECONDS
 from tickflow.operators.scaling import fit_scaler
 from tickflow.operators.series import Series, with_neighbours
-from tickflow.operators.trades import TRADE_VALUES, is_priced, only_symbols, without_copies
+from tickflow.operators.trades import is_priced, only_symbols, without_copies
 from tickflow.schemas import WINDOW_LENGTH
 from tickflow.session import materialise
 from tickflow.sources.snapshots import parse_snapshot_lines, snapshot_trades, split_snapshot_lines
@@ -47,19 +47,18 @@ def replay_suspects(trades: DataFrame) -> DataFrame:
 
     Equal trades within one batch are taken as real. ``suspect_count`` counts those after the first batch.
     """
-    distinct = without_copies(trades.where(is_priced() & is_finite("volume")))
-    # Each trade is counted under its batch and under its uuid, so that one aggregation yields both totals.
-    batch, uuid = F.col("ingest_timestamp"), F.col("uuid")
-    tallies = distinct.groupingSets([[*TRADE_VALUES, batch], [*TRADE_VALUES, uuid]], *TRADE_VALUES, batch, uuid).count()
-    trade_count = F.sum(F.when(batch.isNotNull(), F.col("count")))
-    groups = tallies.groupBy("symbol", "trade_timestamp", "price", "volume").agg(
-        trade_count.alias("trade_count"),
-        F.count(uuid).alias("uuid_count"),
+    usable = trades.where(is_priced() & is_finite("volume"))
+    values, batch = ["symbol", "trade_timestamp", "price", "volume"], F.col("ingest_timestamp")
+    # Replays are rare, so the groups are found first, without uuids, and only their trades are counted.
+    groups = usable.groupBy(*values).agg(F.min(batch).alias("first_ingest"), F.max(batch).alias("last_ingest"))
+    members = usable.join(groups.where("first_ingest < last_ingest"), values).distinct()
+    return members.groupBy(*values).agg(
+        F.count("*").alias("trade_count"),
+        F.count_distinct("uuid").alias("uuid_count"),
         F.min(batch).alias("first_ingest"),
         F.max(batch).alias("last_ingest"),
-        (trade_count - F.min_by("count", batch)).alias("suspect_count"),
+        F.count_if(batch > F.col("first_ingest")).alias("suspect_count"),
     )
-    return groups.where(F.col("first_ingest") < F.col("last_ingest"))
 
 
 def lateness_audit(trades: DataFrame, delays: Sequence[int] = (3, MINUTE, 10 * MINUTE, HOUR)) -> DataFrame:

@@ -3,20 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.text import is_json_number, json_kind, json_object, json_string, once
+from tickflow.functions.text import is_json_number, json_kind, json_member, json_string, once, with_json_object
 from tickflow.functions.times import epoch_to_timestamp
 from tickflow.schemas import ENVELOPE
 
 ACCEPTED = "accepted"
 
+# The feed's own spelling of a sound frame: members in order, no spaces, no escapes. Nearly every frame matches it,
+# which settles its verdict several times faster than parsing does.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,18}+)?+"
+_CODES = rf"(?:null|\[(?:{_TEXT}(?:,{_TEXT})*+)?+\])"
+_TRADE = rf'\{{"c":{_CODES},"p":{_NUMBER},"s":{_TEXT},"t":[1-9]\d{{0,17}}+,"v":{_NUMBER}\}}'
+COMPACT_FRAME = rf'\A\{{"data":\[{_TRADE}(?:,{_TRADE})*+\],"type":"trade"\}}\z'
+
 
 def _is_trade(item: Column) -> Column:
     return (
-        is_json_number(item["p"])
-        & is_json_number(item["v"])
-        & (json_kind(item["s"]) == "STRING")
-        & (json_kind(item["t"]) == "BIGINT")
-        & json_kind(item["c"]).isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>")
+        is_json_number(json_member(item, "p"))
+        & is_json_number(json_member(item, "v"))
+        & (json_kind(json_member(item, "s")) == "STRING")
+        & (json_kind(json_member(item, "t")) == "BIGINT")
+        & json_kind(json_member(item, "c")).isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>")
     )
 
 
@@ -27,19 +35,23 @@ def judge_frames(frames: DataFrame) -> DataFrame:
     a 'bad_envelope'. A single item of ``data`` that breaks the trade schema makes the frame a 'bad_trade'. Types
     are taken strictly: a quoted number is no number, and a number is no string.
     """
-    members = F.col("members")
-    items = members["data"].try_cast("array<map<string, variant>>")
-    envelopes = frames.withColumn("members", once(json_object(F.col("payload")))).select(
-        "*", F.inline(F.array(F.struct(json_string(members["type"]).alias("message_type"), items.alias("items"))))
-    )
+    payload, is_compact, body = F.col("payload"), F.col("is_compact"), F.col("body")
+    items = json_member(body, "data", "array<variant>")
+    message_type = F.when(is_compact, "trade").otherwise(json_string(json_member(body, "type")))
+    trade_count = F.when(is_compact, F.regexp_count(payload, F.lit(r'\{"c":'))).otherwise(F.array_size(items))
     verdict = (
-        F.when(members.isNull(), "unreadable")
-        .when(F.col("message_type").isNull() | F.col("items").isNull(), "bad_envelope")
-        .when(F.forall("items", _is_trade), ACCEPTED)
+        F.when(is_compact, ACCEPTED)
+        .when(body.isNull(), "unreadable")
+        .when(message_type.isNull() | items.isNull(), "bad_envelope")
+        .when(F.forall(items, _is_trade), ACCEPTED)
         .otherwise("bad_trade")
     )
-    return envelopes.select(
-        *frames.columns, once(verdict).alias("verdict"), "message_type", F.array_size("items").alias("trade_count")
+    screened = frames.withColumn("is_compact", once(payload.rlike(COMPACT_FRAME)))
+    return (
+        with_json_object(screened, "body", F.when(~is_compact, payload))
+        .withColumn("verdict", once(verdict))
+        .withColumns({"message_type": message_type, "trade_count": trade_count})
+        .drop("is_compact", "body")
     )
 
 

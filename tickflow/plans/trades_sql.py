@@ -1,4 +1,4 @@
-"""The trade queries' results in DuckDB SQL. Estimates have no single right answer and are not stated."""
+"""The trade queries' results in DuckDB SQL, except for those from sketches, which have no single right answer."""
 
 from tickflow.plans.inputs_sql import IS_PRICED, PRICED, bucket, second_bars, utc_day
 
@@ -78,7 +78,7 @@ SELECT symbol, min(trade_timestamp) AS first_second, max(trade_timestamp) AS las
 FROM labelled GROUP BY symbol, stretch
 """
 
-BUSIEST_SYMBOLS = f"""
+APPROX_BUSIEST_SYMBOLS = f"""
 SELECT ingest_date, symbol, CAST(sum(count(*)) OVER (PARTITION BY ingest_date) AS BIGINT) AS day_rows,
        count(*) AS row_estimate
 FROM (SELECT *, {utc_day("ingest_timestamp")} AS ingest_date FROM trades)
