@@ -32,7 +32,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same names, types and rows in any order, with doubles equal up to the tolerance."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     actual, expected = _in_order(actual), _in_order(expected)
     for field in actual.schema:

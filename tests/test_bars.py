@@ -89,7 +89,9 @@ def test_first_trades_skip_copies_in_any_partition(spark):
     assert rows_of(first, "row_no", "uuid") == [(1, "0"), (2, "1"), (3, "2")]
 
 
-@pytest.mark.parametrize(("size", "expected"), [(3, [(3, "0", "2"), (3, "3", "5"), (1, "6", "6")]), (7, [(7, "0", "6")])])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(3, [(3, "0", "2"), (3, "3", "5"), (1, "6", "6")]), (7, [(7, "0", "6")])]
+)
 def test_only_the_last_chunk_is_short(spark, size, expected):
     chunks = chunk_trades(trades(spark, [trade(n, 0, None) for n in range(7)] * 2), size)
     assert [row[1:] for row in rows_of(chunks, "chunk_no", "row_count", "first_uuid", "last_uuid")] == expected
@@ -147,4 +149,5 @@ def test_the_training_share_is_rounded_up(spark):
 
 def test_later_closes_need_a_bar_at_their_horizon(spark):
     labelled = later_closes(bars_of(spark, A=range(12)), SYMBOL_SECONDS, (1, 2, 3))
-    assert rows_of(labelled, "bar_idx", "horizon", "target_timestamp") == [(9, 1, at(10)), (9, 2, at(11)), (10, 1, at(11))]
+    targets = rows_of(labelled, "bar_idx", "horizon", "target_timestamp")
+    assert targets == [(9, 1, at(10)), (9, 2, at(11)), (10, 1, at(11))]

@@ -80,7 +80,8 @@ def test_the_predictor_scores_each_finished_snapshot_once(spark, folder, model):
     write_files(f"{folder}/in", {"chunk_id=2/a.csv": "\r\n".join(reversed(lines)), "chunk_id=3/_temporary/a": ""})
     assert (cycle(), cycle(), cycle("lost state")) == ([2], [], [1, 2])
 
-    expected = [score for end in (12, 14) for score in brute_force.flat_bar_scores(model, brute_force.zscores(prices[:end]))]
+    runs = (brute_force.flat_bar_scores(model, brute_force.zscores(prices[:end])) for end in (12, 14))
+    expected = [score for run in runs for score in run]
     stored = rows_of(store.read(spark), "run_id", "bar_idx", "y_test", "y_pred")
     assert [row[2:] for row in stored] == [approx(score) for score in expected]
     assert rows_of(spark.read.parquet(f"{folder}/state/quarantine"), "chunk_id", "line_text") == [(1, "cut,line")]
@@ -106,7 +107,8 @@ def test_a_backfill_keeps_the_feeds_order_and_can_run_again(spark, folder, model
 
 
 def test_a_late_trade_corrects_a_stored_bar_once(spark, folder):
-    log = trades(spark, [trade("b", 0.5, 10), trade("b", 0.5, 10), trade("c", 1, 7), trade("a", 0.1, 12, ingested=90000)])
+    late = trade("a", 0.1, 12, ingested=90000)
+    log = trades(spark, [trade("b", 0.5, 10), trade("b", 0.5, 10), trade("c", 1, 7), late])
     days = loads.ingest_days(log)
     for day in days + days:
         loads.load_bars(log, day, folder)

@@ -22,12 +22,15 @@ def final_plan(frame) -> str:
     ids=lambda query: query.__name__,
 )
 def test_rows_are_only_ever_ordered_within_a_block(spark, small_tables, query):
-    windows = re.findall(r"(?:row_number\(\)|collect_list\(.*?\)) windowspecdefinition\((.*?)specified", final_plan(query(spark, small_tables)))
+    plan = final_plan(query(spark, small_tables))
+    windows = re.findall(r"(?:row_number\(\)|collect_list\(.*?\)) windowspecdefinition\((.*?)specified", plan)
     assert windows and all("_block" in window or "_tile" in window for window in windows)
 
 
 @pytest.mark.parametrize(
-    "query", [bars.zscore_bars, bars.forecast_windows, bars.bar_rollups, scoring.lstm_score], ids=lambda query: query.__name__
+    "query",
+    [bars.zscore_bars, bars.forecast_windows, bars.bar_rollups, scoring.lstm_score],
+    ids=lambda query: query.__name__,
 )
 def test_trades_are_read_once(spark, small_tables, query):
     assert final_plan(query(spark, small_tables)).count("FileScan") == 1
@@ -35,7 +38,12 @@ def test_trades_are_read_once(spark, small_tables, query):
 
 @pytest.mark.parametrize(
     "query",
-    [bars.move_from_previous_close, snapshots.watchlist_coverage, trades.late_trade_audit, feed.filter_subscribed_trades],
+    [
+        bars.move_from_previous_close,
+        snapshots.watchlist_coverage,
+        trades.late_trade_audit,
+        feed.filter_subscribed_trades,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_joins_are_on_equal_keys_and_stay_in_the_jvm(spark, small_tables, query):

@@ -51,7 +51,8 @@ def test_encoding_matches_the_java_library_and_decoding_inverts_it(java_avro, en
 
 
 @pytest.mark.parametrize(
-    "text", [f"04 02{FIELDS} 02{FIELDS} {END}", f"02 02{FIELDS} 02 02{FIELDS} {END}", f"03 54 02{FIELDS} 02{FIELDS} {END}"]
+    "text",
+    [f"04 02{FIELDS} 02{FIELDS} {END}", f"02 02{FIELDS} 02 02{FIELDS} {END}", f"03 54 02{FIELDS} 02{FIELDS} {END}"],
 )
 def test_an_array_may_come_in_several_or_in_sized_blocks(text):
     assert decode(text) == {"data": [{"c": None, "p": 1.5, "s": "A", "t": 1000, "v": 2.0}] * 2, "type": "trade"}
@@ -101,7 +102,8 @@ def test_decoded_records_agree_with_the_java_library(spark, tables, java_decoded
 
 
 def test_condition_summary_agrees_with_counting_by_hand(spark, tables, java_decoded):
-    items = [item for (topic, *_), envelope in java_decoded if envelope and topic == "market" for item in envelope["data"]]
+    envelopes = [envelope for (topic, *_), envelope in java_decoded if envelope and topic == "market"]
+    items = [item for envelope in envelopes for item in envelope["data"]]
     per_symbol, counts, volumes = Counter(item["s"] for item in items), Counter(), Counter()
     for item in items:
         for code in set(item["c"] or []) - {None} or {""}:
@@ -121,4 +123,5 @@ def test_trade_ids_sort_in_the_order_of_sending(spark):
     positions = [(offset, place) for offset in (-(2**63), -1, 0, 9, 10, 16, 2**63 - 1) for place in (0, 9, 10, 1500)]
     schema = "topic string, partition_no bigint, record_offset bigint, trade_pos int"
     rows = small_table(spark, [("market", 0, *position) for position in positions], schema)
-    assert [row[1:] for row in rows_of(rows.withColumn("id", trade_id()), "id", "record_offset", "trade_pos")] == positions
+    by_id = rows_of(rows.withColumn("id", trade_id()), "id", "record_offset", "trade_pos")
+    assert [row[1:] for row in by_id] == positions

@@ -114,8 +114,9 @@ def test_coverage_lists_symbols_and_snapshots_without_trades(spark):
 
 
 def test_the_previous_close_may_be_years_old_but_not_from_the_same_day(spark):
-    closes = {date(2011, 1, 3): 5, date(2019, 5, 6): 8, date(2025, 5, 29): 0, date(2025, 5, 30): NAN, date(2025, 6, 2): 9}
-    quotes = small_table(spark, [("A", *quote) for quote in closes.items()], "symbol string, quote_date date, close_price double")
+    closes = {"2011-01-03": 5, "2019-05-06": 8, "2025-05-29": 0, "2025-05-30": NAN, "2025-06-02": 9}
+    rows = [("A", date.fromisoformat(day), close) for day, close in closes.items()]
+    quotes = small_table(spark, rows, "symbol string, quote_date date, close_price double")
     moves = moves_from_close(trades(spark, [trade(1, 0, 7), trade(2, 59, 10), trade(3, 0, 1, "B")]), quotes)
     assert rows_of(moves) == [("A", at(0), 10, date(2019, 5, 6), 8, 0.25), ("B", at(0), 1, None, None, None)]
 
@@ -131,7 +132,8 @@ def test_smoothing_by_blocks_equals_one_loop(spark, step_seconds):
             squares += (close - level) ** 2
             level += percent / 100 * (close - level)
         expected.append(("A", percent, 199, approx(math.sqrt(squares / 199), rel=1e-12), approx(level, rel=1e-12)))
-    assert rows_of(baselines.exponential_smoothing(price_bars(trades(spark, rows)), SYMBOL_SECONDS, (1, 90))) == expected
+    bars = price_bars(trades(spark, rows))
+    assert rows_of(baselines.exponential_smoothing(bars, SYMBOL_SECONDS, (1, 90))) == expected
 
 
 def test_the_linear_baseline_equals_least_squares_with_a_penalty(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import AWKWARD_SYMBOLS, INF, at, predictions, rows_of, trade, trades
 from tickflow import filesystem
 from tickflow.session import small_table
-from tickflow.sinks import prediction_store, text_files
+from tickflow.sinks import text_files
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import ConnectorStore, FileStore, open_store
 from tickflow.sources.daily_files import file_bars, parse_daily_files, read_daily_files
@@ -32,9 +32,17 @@ def test_a_snapshot_keeps_any_symbol_and_replaces_the_one_before(spark, folder):
     assert rows_of(read_snapshot(spark, folder)) == rows_of(written)
 
 
+def test_a_folder_with_someone_elses_files_is_not_replaced(spark, folder):
+    Path(folder, "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        text_files.write_snapshot(trades(spark, []), folder)
+    assert Path(folder, "notes.txt").exists()
+
+
 def test_a_prediction_export_has_a_sorted_file_per_symbol(spark, folder):
     rows = [(symbol, n, at(n), n / 3, -1e-300) for symbol in AWKWARD_SYMBOLS for n in (11, 9, 10)]
-    exported = small_table(spark, rows, "symbol string, bar_idx bigint, trade_timestamp timestamp, y_test double, y_pred double")
+    schema = "symbol string, bar_idx bigint, trade_timestamp timestamp, y_test double, y_pred double"
+    exported = small_table(spark, rows, schema)
     text_files.write_prediction_export(exported.withColumn("symbol", F.lit("GONE")), folder)
     text_files.write_prediction_export(exported, folder)
     assert rows_of(text_files.read_prediction_export(spark, folder)) == sorted(rows)
@@ -86,7 +94,7 @@ def test_one_symbol_is_read_without_opening_the_others(spark, folder, monkeypatc
     store, watched = FileStore(folder), small_table(spark, [("X:A/B",), ("absent",)], "symbol string")
     store.write(predictions(spark, [("X:A/B", 1, 0, 1.0, 1.0), ("B", 1, 0, 1.0, 1.0)]))
     with monkeypatch.context() as patch:
-        patch.setattr(prediction_store, "MAX_LISTED_SYMBOLS", 1)
+        patch.setattr("tickflow.operators.trades.MAX_LISTED_SYMBOLS", 1)
         assert rows_of(store.read(spark, watched), "symbol") == [("X:A/B",)]
     for path in Path(folder, "symbol_key=B").rglob("*.parquet"):
         path.write_text("damaged on purpose for the test")
@@ -97,9 +105,10 @@ COUNTS = "key bigint, total bigint"
 
 
 @pytest.fixture
-def counts(folder):
+def counts(spark, folder):
     """A table whose merge adds, so that a load applied twice would show."""
-    return MergedTable(folder, COUNTS, lambda: F.col("key") % 2, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"))
+    total = F.sum("total").alias("total")
+    return MergedTable(folder, COUNTS, lambda: F.col("key") % 2, lambda rows: rows.groupBy("key").agg(total))
 
 
 def test_a_load_is_applied_once_and_leaves_other_partitions_alone(spark, counts):

@@ -20,7 +20,9 @@ def beside_exact(estimates, data_dir, exact, keys):
 
 
 def test_price_quantiles(spark, tables):
-    exact = f"WITH {PRICED} SELECT symbol, {utc_day('trade_timestamp')} trade_date, list(price) prices FROM priced GROUP BY ALL"
+    exact = f"""
+        WITH {PRICED}
+        SELECT symbol, {utc_day("trade_timestamp")} AS trade_date, list(price) AS prices FROM priced GROUP BY ALL"""
     for row in beside_exact(trades.approx_price_quantiles(spark, tables), tables, exact, "symbol, trade_date"):
         assert row["trade_count"] == len(row["prices"])
         for percent in (1, 25, 50, 75, 99):
@@ -53,7 +55,8 @@ def test_distinct_counts(spark, tables):
 
 def test_error_bands(spark, tables):
     exact = f"""
-        SELECT symbol, list(y_test - y_pred) FILTER (is_early) AS early, list(y_test - y_pred) FILTER (NOT is_early) AS late
+        SELECT symbol, list(y_test - y_pred) FILTER (is_early) AS early,
+               list(y_test - y_pred) FILTER (NOT is_early) AS late
         FROM (SELECT *, trade_timestamp < TIMESTAMPTZ '2025-05-30 00:00:00+00' AS is_early FROM stored_predictions)
         WHERE {IS_USABLE} GROUP BY ALL HAVING bool_or(is_early)"""
     for row in beside_exact(predictions.approx_error_bands(spark, tables), tables, exact, "symbol"):

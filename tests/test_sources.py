@@ -108,12 +108,15 @@ def test_batches_join_by_arrival_and_then_by_name(spark):
 
 def test_a_broker_subscription_tolerates_lost_offsets():
     options = KafkaTopic("broker.invalid:9092", options={"maxOffsetsPerTrigger": "5"}).read_options(from_newest=True)
-    wanted = {"subscribe": "market", "startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "5"}
+    assert options["maxOffsetsPerTrigger"] == "5"
+    wanted = {"subscribe": "market", "startingOffsets": "latest", "failOnDataLoss": "false"}
     assert wanted.items() <= options.items()
 
 
 def test_broker_rows_take_the_layout_of_topic_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     converted = broker_records(small_table(spark, [(None, b"x", "market", 3, 7, at(0), 0)], schema))
     assert converted.dtypes == small_table(spark, [], TOPIC_RECORD).dtypes
     assert rows_of(converted) == [(7, "market", 3, None, b"x", at(0), 0)]

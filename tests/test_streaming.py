@@ -85,7 +85,8 @@ def test_the_producer_publishes_each_accepted_frame_once(spark, folder, run, mon
     wait_for(producer.start_producer(inbox.stream, topic, f"{folder}/bad", run))
     published = rows_of(topic.read(spark), "record_offset", "record_key", "record_value")
     assert published == [(0, None, TWO_EQUAL_TRADES), (2, None, TWO_EQUAL_TRADES)]
-    assert rows_of(spark.read.parquet(f"{folder}/bad"), "frame_id", "verdict", "payload") == [(1, "unreadable", "noise")]
+    rejected = spark.read.parquet(f"{folder}/bad")
+    assert rows_of(rejected, "frame_id", "verdict", "payload") == [(1, "unreadable", "noise")]
 
 
 def test_ingest_drops_redeliveries_across_a_restart_and_keeps_equal_trades(spark, folder, run):
@@ -107,7 +108,8 @@ def test_a_live_feed_skips_the_backlog_but_not_what_came_while_it_was_stopped(sp
     inbox, topic = Inbox(spark, folder, FEED_FRAME), TableTopic(f"{folder}/topic")
     for number in range(2):
         topic.publish(records(spark, [(100 + number, TWO_EQUAL_TRADES)]), f"elsewhere-{number}")
-        queries = ingest.start_live_feed(inbox.stream, topic, f"{folder}/log", f"{folder}/bad", Run(f"{folder}/state", 0))
+        run = Run(f"{folder}/state", every_seconds=0)
+        queries = ingest.start_live_feed(inbox.stream, topic, f"{folder}/log", f"{folder}/bad", run)
         inbox.add(frames(spark, [payload({})], first_id=number))
         for query in queries:
             query.processAllAvailable()
@@ -115,6 +117,12 @@ def test_a_live_feed_skips_the_backlog_but_not_what_came_while_it_was_stopped(sp
     assert rows_of(read_trade_log(spark, f"{folder}/log"), "record_offset") == [(0,), (1,), (101,), (101,)]
 
 
+def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
+    storm = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 1000 = 0, id, -1) AS key")
+    thinned = ingest.without_nearby_copies(storm, ["key"])
+    assert rows_of(thinned.distinct()) == rows_of(storm.distinct()) and thinned.count() < 40
+
+
 def test_dedup_remembers_across_a_restart_and_then_forgets(spark, folder, run):
     inbox = Inbox(spark, folder, TRADE)
     first, undated, ancient = trade("u", 0, 1), trade("v", None, NAN), trade("w", -1e8, 1, ingested=500)
@@ -132,7 +140,8 @@ def test_a_trade_dated_ahead_cannot_close_the_bar_of_a_trade_that_is_on_time(spa
     for rows in ([opening, furthest_ahead], [opening, latest_allowed, too_late, trade("e", 9000, 1)]):
         inbox.add(rows)
         wait_for(*trades.start_bars(inbox.stream, f"{folder}/bars", f"{folder}/aside", run))
-    assert rows_of(spark.read.parquet(f"{folder}/bars")) == [("A", at(0), 10, 12, 10, 12, 2), ("A", at(1200), 5, 5, 5, 5, 1)]
+    bars = rows_of(spark.read.parquet(f"{folder}/bars"))
+    assert bars == [("A", at(0), 10, 12, 10, 12, 2), ("A", at(1200), 5, 5, 5, 5, 1)]
     assert rows_of(spark.read.parquet(f"{folder}/aside"), "uuid") == [("d",)]
 
 
@@ -176,7 +185,8 @@ def test_a_session_survives_a_restart_and_exactly_a_minute_of_silence(spark, fol
     for arrivals in ({0: "Ö", 60: None}, {120: "x", 180.001: "yy", 9000: ""}):
         inbox.add([(0, 1, at(second), text) for second, text in arrivals.items()])
         wait_for(run.append_to(monitors.feed_sessions(inbox.stream), f"{folder}/out"))
-    assert rows_of(spark.read.parquet(f"{folder}/out")) == [(1, at(0), at(120), 3, 3), (1, at(180.001), at(180.001), 1, 2)]
+    sessions = rows_of(spark.read.parquet(f"{folder}/out"))
+    assert sessions == [(1, at(0), at(120), 3, 3), (1, at(180.001), at(180.001), 1, 2)]
 
 
 def test_a_broken_row_raises_an_alert_in_its_three_windows(spark, folder, run):
@@ -218,7 +228,8 @@ def test_a_run_reaches_the_chart_once_despite_a_retry_and_a_second_delivery(spar
     write_files(f"{folder}/in", {"chunk_id=1/again.csv": text[0], "chunk_id=2/a.csv": text[1]})
     cycle()
     first, second = (brute_force.flat_bar_scores(model, brute_force.zscores(prices[:end])) for end in (10, 11))
-    assert rows_of(snapshots.read_chart(spark, f"{folder}/chart"), "trade_timestamp", "run_count", "y_test", "y_pred") == [
+    chart = snapshots.read_chart(spark, f"{folder}/chart")
+    assert rows_of(chart, "trade_timestamp", "run_count", "y_test", "y_pred") == [
         (at(9), 2, *map(approx, np.mean([first[0], second[0]], axis=0))),
         (at(10), 1, *map(approx, second[1])),
     ]
@@ -246,7 +257,8 @@ def test_the_file_scorer_takes_each_file_once(spark, folder, run, model):
     for texts in ({"a (1).csv": daily_text(11), "short.csv": daily_text(9)}, {"b.csv": daily_text(10), "c.csv": "x;y"}):
         write_files(f"{folder}/in", texts)
         files = read_daily_files(spark, f"{folder}/in", Watch())
-        wait_for(file_streams.start_file_scorer(files, model, f"{folder}/out", f"{folder}/bad", run, f"{folder}/scaled"))
+        scaled = f"{folder}/scaled"
+        wait_for(file_streams.start_file_scorer(files, model, f"{folder}/out", f"{folder}/bad", run, scaled))
     scored = read_file_predictions(spark, f"{folder}/out")
     assert rows_of(scored, "file_name", "bar_idx") == [("a (1).csv", 9), ("a (1).csv", 10), ("b.csv", 9)]
     assert read_daily_export(spark, f"{folder}/scaled", "file_name").count() == 30

@@ -6,6 +6,7 @@ names, and those without a default are required.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from tickflow.cli import batch, streams
@@ -38,5 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tickflow").setLevel(logging.INFO)
     command = options.pop("command")
     command(build_session(f"tickflow {command.__name__}"), **options)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tickflow import filesystem
 from tickflow.jobs import collector, dashboard, loads, predictor, trainer
 from tickflow.jobs.backfill import backfill_chart
-from tickflow.model.optimiser import FINE_TUNING, TrainingSettings
+from tickflow.model.optimiser import FINE_TUNING, TRAINING, TrainingSettings
 from tickflow.model.scoring import score_trades
 from tickflow.model.store import ModelStore
 from tickflow.operators.bars import daily_bars
@@ -116,8 +116,8 @@ def train(
     spark,
     input,
     model,
-    passes=TrainingSettings.passes,
-    batch_size=TrainingSettings.batch_size,
+    passes=TRAINING.passes,
+    batch_size=TRAINING.batch_size,
     min_gain=None,
     progress=None,
     if_missing=False,

@@ -62,7 +62,8 @@ def folder_key(name: Column | str) -> Column:
 
     Spark's own escaping turns empty text into null and leaves non-ASCII letters to the machine's locale.
     """
-    escaped = F.translate(F.regexp_replace(F.url_encode(name), r"\A_", "%5F"), "%", "~")
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"\*", "%2A"), r"\A_", "%5F")
+    escaped = F.translate(encoded, "%", "~")
     return F.when(escaped == "", "~").otherwise(escaped)
 
 

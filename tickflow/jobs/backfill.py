@@ -22,7 +22,12 @@ RUN_ID = 0
 
 
 def backfill_chart(
-    frames: DataFrame, symbols: Symbols, model: Model, folder: str, start: Moment = CHART_START, end: Moment | None = None
+    frames: DataFrame,
+    symbols: Symbols,
+    model: Model,
+    folder: str,
+    start: Moment = CHART_START,
+    end: Moment | None = None,
 ) -> DataFrame:
     """Take feed frames through topic, trade log, snapshot, model and store, and return the chart series.
 

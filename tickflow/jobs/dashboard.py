@@ -15,7 +15,11 @@ def today() -> date:
 
 
 def prediction_chart(
-    spark: SparkSession, store: PredictionStore, symbols: Symbols, start: Moment = CHART_START, end: Moment | None = None
+    spark: SparkSession,
+    store: PredictionStore,
+    symbols: Symbols,
+    start: Moment = CHART_START,
+    end: Moment | None = None,
 ) -> DataFrame:
     """Actual and estimated values per second, averaged over runs, reading only the given symbols.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.times import instant, utc_date
 from tickflow.operators.bars import combined_bar, counted_partial_bars, finish_bars
-from tickflow.operators.predictions import RUN, RUN_POINT, is_usable, newest_predictions
-from tickflow.schemas import STORED_PREDICTION
+from tickflow.operators.predictions import RUN_POINT, is_usable, newest_predictions
+from tickflow.schemas import RUN, STORED_PREDICTION
 from tickflow.session import materialise
 from tickflow.sinks.batches import quarantine
 from tickflow.sinks.merged_table import MergedTable
@@ -73,7 +73,9 @@ def repair_retried_runs(spark: SparkSession, store: PredictionStore) -> None:
     others = [name for name in stored.columns if name not in (*RUN_POINT, "prediction_id")]
     # The repaired rows must not depend on the files that writing them replaces.
     seconds = materialise(
-        stored.groupBy(*RUN_POINT).agg(F.count("*").alias("rows"), F.max(F.struct("prediction_id", *others)).alias("kept"))
+        stored.groupBy(*RUN_POINT).agg(
+            F.count("*").alias("rows"), F.max(F.struct("prediction_id", *others)).alias("kept")
+        )
     )
     retried = seconds.where(F.col("rows") > 1).select(*RUN).distinct()
     store.write(seconds.join(retried, list(RUN), "left_semi").select(*RUN_POINT, "kept.*"))

@@ -1,14 +1,34 @@
 """From snapshots to stored predictions. Every snapshot is one run, scaled by its own statistics."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import filesystem
 from tickflow.model.network import Model
 from tickflow.model.scoring import score_trades
 from tickflow.operators.trades import Symbols, only_symbols
-from tickflow.session import cached
+from tickflow.session import cached, small_table
 from tickflow.sinks.prediction_store import PredictionStore
 from tickflow.sources import snapshots
+from tickflow.sources.files import read_files
+
+_CHUNK_ID = "chunk_id bigint"
+
+
+@dataclass(frozen=True)
+class ProcessedSnapshots:
+    """A table of the snapshots that are done."""
+
+    folder: str
+
+    def exclude_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``chunk_id`` is not done yet."""
+        filesystem.make_folder(rows.sparkSession, self.folder)
+        return rows.join(read_files(rows.sparkSession, self.folder, _CHUNK_ID), "chunk_id", "left_anti")
+
+    def add(self, rows: DataFrame) -> None:
+        rows.select("chunk_id").distinct().write.mode("append").parquet(self.folder)
 
 
 def score_snapshots(parsed: DataFrame, symbols: Symbols, model: Model) -> DataFrame:
@@ -38,17 +58,14 @@ def predict_new_snapshots(
     A snapshot is marked in ``state_folder`` only after its run is stored. If the job stops in between, the next
     start scores it again and replaces that run. Unreadable lines go to ``state_folder/quarantine``.
     """
-    processed = set(filesystem.child_names(spark, f"{state_folder}/processed"))
-    pending = [
-        chunk_id
-        for chunk_id in snapshots.snapshot_ids(spark, snapshot_folder)
-        if str(chunk_id) not in processed and not snapshots.is_being_written(spark, snapshot_folder, chunk_id)
-    ]
+    processed = ProcessedSnapshots(f"{state_folder}/processed")
+    present = small_table(spark, list(zip(snapshots.snapshot_ids(spark, snapshot_folder))), _CHUNK_ID)
+    unseen = sorted(row.chunk_id for row in processed.exclude_from(present).collect())
+    pending = [chunk_id for chunk_id in unseen if not snapshots.is_being_written(spark, snapshot_folder, chunk_id)]
     if pending:
         lines = snapshots.read_snapshot_lines(spark, snapshot_folder, pending)
         with cached(snapshots.parse_snapshot_lines(lines)) as parsed:
             quarantine_snapshot_lines(parsed, f"{state_folder}/quarantine")
             store.write(score_snapshots(parsed, symbols, model))
-    for chunk_id in pending:
-        filesystem.create_file(spark, f"{state_folder}/processed/{chunk_id}")
+        processed.add(small_table(spark, list(zip(pending)), _CHUNK_ID))
     return pending

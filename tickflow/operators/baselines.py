@@ -16,7 +16,8 @@ from tickflow.schemas import FEATURES, WINDOW_LENGTH
 def _ridge(train_products: pa.Array, test_products: pa.Array) -> pa.Array:
     """Each series' weights and then its squared test error, from sums of products of (features, label)."""
     size = len(FEATURES)
-    train, test = (sums.flatten().to_numpy().reshape(-1, size + 1, size + 1) for sums in (train_products, test_products))
+    shape = (-1, size + 1, size + 1)
+    train, test = (sums.flatten().to_numpy().reshape(shape) for sums in (train_products, test_products))
     weights = np.linalg.solve(train[:, :size, :size] + np.eye(size), train[:, :size, size:])[:, :, 0]
     residual = np.pad(weights, [(0, 0), (0, 1)], constant_values=-1)
     squared_error = np.einsum("ni,nij,nj->n", residual, test, residual).clip(min=0)

@@ -88,7 +88,22 @@ def frame_trades(frames: DataFrame) -> DataFrame:
     return explode_trades(accepted_envelopes(judge_frames(frames)))
 
 
+def subscribed_symbols(subscriptions: DataFrame) -> DataFrame:
+    """Each connection's symbols: the distinct non-empty pieces of its comma-separated ``tickers``, untrimmed."""
+    pieces = subscriptions.select("connection_id", F.explode(F.split("tickers", ",")).alias("symbol"))
+    return pieces.where(F.col("symbol") != "").distinct()
+
+
 def subscribed_trades(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The trades whose symbol is, exactly, in their own connection's comma-separated ``tickers``."""
-    wanted = subscriptions.select("connection_id", F.explode(F.split("tickers", ",")).alias("symbol"))
-    return trades.join(wanted.where(F.col("symbol") != "").distinct(), ["connection_id", "symbol"], "left_semi")
+    """The trades whose symbol is exactly one of their own connection's."""
+    return trades.join(subscribed_symbols(subscriptions), ["connection_id", "symbol"], "left_semi")
+
+
+def ticker_audit(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Trades per connection and symbol, with a ``status`` of 'traded', 'silent' or 'unsubscribed'."""
+    traded = trades.groupBy("connection_id", "symbol").agg(F.count("*").alias("trade_count"))
+    listed = subscribed_symbols(subscriptions).withColumn("listed", F.lit(True))
+    status = F.when(F.isnull("listed"), "unsubscribed").when(F.isnull("trade_count"), "silent").otherwise("traded")
+    return traded.join(listed, ["connection_id", "symbol"], "full").select(
+        "connection_id", "symbol", F.coalesce("trade_count", F.lit(0)).alias("trade_count"), status.alias("status")
+    )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import metrics
 from tickflow.functions.numbers import is_finite
+from tickflow.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, utc_date
 from tickflow.operators.chart import POINT, VALUES
 from tickflow.operators.series import Series
+from tickflow.schemas import RUN
 
-RUN = ("symbol", "run_id")
 RUN_POINT = (*RUN, "trade_timestamp")
 
 # A standardised value this close to 0 is the series' mean, up to rounding.
@@ -104,3 +105,18 @@ def direction_hits(predictions: DataFrame) -> DataFrame:
         )
         .withColumn("hit_rate", F.try_divide("hit_count", "move_count"))
     )
+
+
+def first_delays(predictions: DataFrame, limit_seconds: int = 20 * MINUTE) -> DataFrame:
+    """Per symbol and trade day, the seconds from a bar to its first usable prediction, and how many exceed a limit.
+
+    The default limit is one pause of the collector plus one of the predictor.
+    """
+    bars = predictions.where(is_usable()).groupBy(*POINT).agg(F.min("inserted_at").alias("first_inserted"))
+    delay = micros_between("trade_timestamp", "first_inserted") / MICROS_PER_SECOND
+    return bars.groupBy("symbol", utc_date("trade_timestamp").alias("trade_date")).agg(
+        F.count("*").alias("bar_count"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.count_if(delay > limit_seconds).alias("overdue_count"),
+    )

@@ -12,7 +12,7 @@ from tickflow.functions.numbers import positive_or_null
 from tickflow.functions.wire import decode_column, encode_column
 from tickflow.operators.frames import explode_trades
 from tickflow.operators.series import Series
-from tickflow.schemas import ENVELOPE, RECORD_POSITION, TRADE_COLUMNS
+from tickflow.schemas import ENVELOPE, RECORD_POSITION, TRADE_FIELDS
 
 
 def _convert(rows: DataFrame, source: str, target: StructField, convert: Callable) -> DataFrame:
@@ -70,7 +70,7 @@ def trade_id() -> Column:
 def record_trades(decoded: DataFrame) -> DataFrame:
     """The trades of decoded records that have an ``ingest_timestamp``, with ids and source positions."""
     trades = explode_trades(decoded.select(*RECORD_POSITION, "ingest_timestamp", "envelope"))
-    return trades.withColumn("uuid", trade_id()).select(*TRADE_COLUMNS, "partition_no", "record_offset", "trade_pos")
+    return trades.withColumn("uuid", trade_id()).select(*TRADE_FIELDS, "partition_no", "record_offset", "trade_pos")
 
 
 def describe_records(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import is_finite
 from tickflow.operators.series import Series
-from tickflow.schemas import TRADE_COLUMNS, TRADE_IDENTITY
+from tickflow.schemas import TRADE_FIELDS, TRADE_IDENTITY
 
 # A table with a ``symbol`` column, a list of symbols, a single symbol, or None for all of them.
 Symbols = DataFrame | Sequence[str] | None
@@ -15,9 +15,17 @@ Symbols = DataFrame | Sequence[str] | None
 TRADE_ORDER = ("trade_timestamp", "uuid", "ingest_timestamp")
 TRADE_VALUES = ("trade_timestamp", "symbol", "price", "volume")
 
+MAX_LISTED_SYMBOLS = 1000
 
-def symbol_list(symbols: Sequence[str]) -> list[str]:
-    return [symbols] if isinstance(symbols, str) else list(symbols)
+
+def listed_if_few(symbols: Symbols) -> DataFrame | list[str] | None:
+    """``symbols`` as a list, which a scan can use to skip data. A table too large for that stays a table."""
+    if isinstance(symbols, DataFrame):
+        first = [row.symbol for row in symbols.select("symbol").take(MAX_LISTED_SYMBOLS + 1)]
+        return first if len(first) <= MAX_LISTED_SYMBOLS else symbols
+    if isinstance(symbols, str):
+        return [symbols]
+    return None if symbols is None else list(symbols)
 
 
 def only_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
@@ -26,7 +34,7 @@ def only_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
         return rows
     if isinstance(symbols, DataFrame):
         return rows.join(symbols.select("symbol"), "symbol", "left_semi").select(*rows.columns)
-    return rows.where(F.col("symbol").isin(symbol_list(symbols)))
+    return rows.where(F.col("symbol").isin(listed_if_few(symbols)))
 
 
 def is_priced() -> Column:
@@ -40,7 +48,7 @@ def without_copies(trades: DataFrame, *columns: str) -> DataFrame:
     Copies of a typed trade are equal in every column. Grouping by all of them keeps the aggregation in a hash
     table and folds any number of copies into one row before the shuffle.
     """
-    kept = dict.fromkeys((*TRADE_IDENTITY, *(columns or TRADE_COLUMNS)))
+    kept = dict.fromkeys((*TRADE_IDENTITY, *(columns or TRADE_FIELDS)))
     return trades.groupBy(*kept).agg(F.count("*").alias("copy_count"))
 
 

@@ -55,7 +55,8 @@ def sequence_windows(
     """The model's samples, with each window spread over flat columns."""
     first = {"first_timestamp": ("trade_timestamp", length - 1)}
     windows = samples.scaled_samples(second_bars(spark, data_dir), SYMBOL_SECONDS, length, features, first)
-    return windows.select("symbol", "bar_idx", "trade_timestamp", *first, *samples.feature_columns(length, features), "y_test")
+    flat = samples.feature_columns(length, features)
+    return windows.select("symbol", "bar_idx", "trade_timestamp", "first_timestamp", *flat, "y_test")
 
 
 def forecast_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ FROM samples
 
 TRAIN_ONLY_SCALING = f"""
 WITH {QUOTE_BARS}, {scaled(order="quote_date", fitted=IN_TRAINING_PERIOD)}
-SELECT symbol, quote_date, {IN_TRAINING_PERIOD} AS fitted, z_low AS low, z_high AS high, z_open AS open, z_close AS close
+SELECT symbol, quote_date, {IN_TRAINING_PERIOD} AS fitted,
+       z_low AS low, z_high AS high, z_open AS open, z_close AS close
 FROM scaled WHERE bar_count >= 10
 """
 

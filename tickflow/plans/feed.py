@@ -36,6 +36,19 @@ def filter_subscribed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribed.select("frame_id", "trade_pos", "connection_id", *_TRADE_FIELDS)
 
 
+def subscription_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that never trade, as a stray space or the wrong case causes, and trades that nobody asked for."""
+    trades = frames.frame_trades(read_table(spark, data_dir, "feed_frames"))
+    return frames.ticker_audit(trades, read_table(spark, data_dir, "subscriptions"))
+
+
+def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each accepted frame has on the wire, in hexadecimal, without publishing them."""
+    accepted = frames.accepted_envelopes(frames.judge_frames(read_table(spark, data_dir, "feed_frames")))
+    encoded = records.encode_envelopes(accepted.select("frame_id", "envelope"))
+    return encoded.selectExpr("frame_id", "lower(hex(record_value)) AS value_hex")
+
+
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full content of every topic record, and which records are empty or corrupt."""
     return records.describe_records(read_table(spark, data_dir, "topic_records"))

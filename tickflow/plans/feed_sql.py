@@ -48,6 +48,18 @@ SELECT frame_trades.* FROM frame_trades JOIN subscriptions USING (connection_id)
 WHERE symbol <> '' AND list_contains(string_split(tickers, ','), symbol)
 """
 
+SUBSCRIPTION_AUDIT = f"""
+WITH {FRAME_TRADES},
+mentions AS (
+    SELECT connection_id, symbol, false AS listed FROM frame_trades
+    UNION ALL
+    SELECT connection_id, unnest(list_filter(string_split(tickers, ','), lambda piece: piece <> '')), true
+    FROM subscriptions)
+SELECT connection_id, symbol, count(*) FILTER (NOT listed) AS trade_count,
+       CASE WHEN NOT bool_or(listed) THEN 'unsubscribed' WHEN trade_count = 0 THEN 'silent' ELSE 'traded' END AS status
+FROM mentions GROUP BY connection_id, symbol
+"""
+
 TOPIC_OFFSET_AUDIT = """
 WITH offsets AS (
     SELECT topic, partition_no, record_offset, count(*) AS deliveries,

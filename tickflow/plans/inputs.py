@@ -6,7 +6,7 @@ from tickflow.model.network import Model
 from tickflow.model.store import ModelStore
 from tickflow.operators.bars import price_bars
 from tickflow.operators.daily import quote_bars
-from tickflow.operators.trades import only_symbols
+from tickflow.operators.trades import Symbols, listed_if_few, only_symbols
 from tickflow.sources.tables import read_table, table_path
 
 # The day that reports treat as today unless they are given another, so that they can be repeated.
@@ -21,8 +21,8 @@ def quoted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_bars(read_table(spark, data_dir, "daily_quotes"))
 
 
-def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "watchlist")
+def watchlist(spark: SparkSession, data_dir: str) -> Symbols:
+    return listed_if_few(read_table(spark, data_dir, "watchlist"))
 
 
 def watched_trades(spark: SparkSession, data_dir: str) -> DataFrame:

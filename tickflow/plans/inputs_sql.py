@@ -114,7 +114,8 @@ def scored(source: str = "samples", versions: str = "SELECT max(model_version) F
     return f"""units AS MATERIALIZED (
         SELECT k.model_version, layer, unit, list_transform([0, 50, 100, 150], lambda gate:
             list_slice(k.weights || r.weights || b.weights, gate + unit, -1, 200)) AS gates
-        FROM range(1, 3) AS layers(layer), range(1, 51) AS numbers(unit), model_weights k, model_weights r, model_weights b
+        FROM range(1, 3) AS layers(layer), range(1, 51) AS numbers(unit),
+             model_weights k, model_weights r, model_weights b
         WHERE k.tensor_name = 'lstm' || layer || '_kernel' AND r.tensor_name = 'lstm' || layer || '_recurrent'
           AND b.tensor_name = 'lstm' || layer || '_bias'
           AND r.model_version = k.model_version AND b.model_version = k.model_version),

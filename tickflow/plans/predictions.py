@@ -24,6 +24,11 @@ def prediction_chart_series(
     return chart.chart_series(only_symbols(_stored(spark, data_dir), asked), start, end)
 
 
+def mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean over all runs of every symbol and second, watched or not and without a range."""
+    return chart.mean_points(_stored(spark, data_dir))
+
+
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ends and peaks of both chart lines per minute, for drawing long ranges."""
     return chart.downsample(_usable_points(spark, data_dir)).withColumnRenamed("interval_start", "minute_start")
@@ -54,6 +59,11 @@ def direction_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.direction_hits(_stored(spark, data_dir))
 
 
+def prediction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a bar waits for its first prediction, which is how stale the chart is."""
+    return predictions.first_delays(_stored(spark, data_dir))
+
+
 def approx_error_bands(spark: SparkSession, data_dir: str, cutoff: str = REPORT_DATE) -> DataFrame:
     """A 90% error band per symbol from the seconds before ``cutoff``, checked on the later ones."""
     return sketches.error_bands(_stored(spark, data_dir), cutoff)

@@ -1,6 +1,6 @@
 """The prediction queries' results in DuckDB SQL."""
 
-from tickflow.plans.inputs_sql import IS_USABLE, IS_WATCHED, bucket
+from tickflow.plans.inputs_sql import IS_USABLE, IS_WATCHED, bucket, utc_day
 
 POINTS = f"""points AS (
     SELECT symbol, trade_timestamp, avg(y_test) AS actual, avg(y_pred) AS predicted
@@ -10,14 +10,16 @@ LAST_ATTEMPTS = f"""attempts AS (
     SELECT * FROM stored_predictions WHERE {IS_USABLE}
     QUALIFY prediction_id = max(prediction_id) OVER (PARTITION BY symbol, run_id, trade_timestamp))"""
 
+MEAN_PREDICTIONS = """
+SELECT symbol, trade_timestamp, avg(y_test) FILTER (isfinite(y_test)) AS y_test,
+       avg(y_pred) FILTER (isfinite(y_pred)) AS y_pred
+FROM stored_predictions GROUP BY ALL
+"""
+
 PREDICTION_CHART_SERIES = f"""
-SELECT *, abs(y_test - y_pred) AS error FROM (
-    SELECT symbol, trade_timestamp, avg(y_test) FILTER (isfinite(y_test)) AS y_test,
-           avg(y_pred) FILTER (isfinite(y_pred)) AS y_pred
-    FROM stored_predictions
-    WHERE {IS_WATCHED} AND trade_timestamp > TIMESTAMPTZ '2010-01-01 00:00:00+00'
-      AND trade_timestamp < TIMESTAMPTZ '2025-05-30 00:00:00+00'
-    GROUP BY ALL)
+SELECT *, abs(y_test - y_pred) AS error FROM ({MEAN_PREDICTIONS})
+WHERE {IS_WATCHED} AND trade_timestamp > TIMESTAMPTZ '2010-01-01 00:00:00+00'
+  AND trade_timestamp < TIMESTAMPTZ '2025-05-30 00:00:00+00'
 ORDER BY symbol, trade_timestamp
 """
 
@@ -71,3 +73,12 @@ SELECT symbol, count(*) AS step_count, count(*) FILTER (y_test <> earlier) AS mo
        hit_count / nullif(move_count, 0) AS hit_rate
 FROM steps GROUP BY symbol
 """
+
+PREDICTION_DELAY = f"""
+WITH bars AS (
+    SELECT symbol, trade_timestamp, min(epoch_us(inserted_at) - epoch_us(trade_timestamp)) / 1e6 AS delay
+    FROM stored_predictions WHERE {IS_USABLE} GROUP BY ALL)
+SELECT symbol, {utc_day("trade_timestamp")} AS trade_date, count(*) AS bar_count, avg(delay) AS mean_delay_seconds,
+       max(delay) AS max_delay_seconds, count(*) FILTER (delay > 1200) AS overdue_count
+FROM bars GROUP BY ALL
+"""

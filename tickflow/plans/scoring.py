@@ -38,7 +38,8 @@ def model_against_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved version's errors on each symbol's daily history, and which is best."""
-    return evaluation.compare_versions(quoted_bars(spark, data_dir), SYMBOL_DAYS, saved_models(spark, data_dir).versions())
+    versions = saved_models(spark, data_dir).versions()
+    return evaluation.compare_versions(quoted_bars(spark, data_dir), SYMBOL_DAYS, versions)
 
 
 def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

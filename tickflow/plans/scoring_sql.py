@@ -72,7 +72,8 @@ weights AS (
     SELECT symbol, (oy - ho * hy / hh) / (oo - ho * ho / hh) AS w_open, (hy - ho * w_open) / hh AS w_high,
            (ly - lh * w_high - lo * w_open) / ll AS w_low
     FROM without_low)
-SELECT symbol, count(*) FILTER (trains) AS train_count, count(*) FILTER (NOT trains) AS test_count, w_low, w_high, w_open,
+SELECT symbol, count(*) FILTER (trains) AS train_count, count(*) FILTER (NOT trains) AS test_count,
+       w_low, w_high, w_open,
        sqrt(avg((y - w_low * l - w_high * h - w_open * o) ** 2) FILTER (NOT trains)) AS test_rmse
 FROM labelled JOIN weights USING (symbol) GROUP BY ALL
 """

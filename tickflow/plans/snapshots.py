@@ -1,4 +1,4 @@
-"""Queries on the lines of CSV snapshots."""
+"""Queries on the lines of log files and of CSV snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,8 +6,10 @@ from tickflow.jobs.predictor import score_snapshots
 from tickflow.operators import audits
 from tickflow.operators.predictions import score_metrics
 from tickflow.plans.inputs import current_model, watchlist
+from tickflow.schemas import TRADE_FIELDS
 from tickflow.sources.snapshots import parse_snapshot_lines
 from tickflow.sources.tables import read_table
+from tickflow.sources.trade_log import log_file_lines, logged_trades, parse_log_lines
 
 
 def snapshot_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,4 +26,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which watched symbols have enough bars to be scored in each snapshot."""
-    return audits.symbol_coverage(read_table(spark, data_dir, "snapshot_lines"), watchlist(spark, data_dir))
+    lines = read_table(spark, data_dir, "snapshot_lines")
+    return audits.symbol_coverage(lines, read_table(spark, data_dir, "watchlist"))
+
+
+def scan_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade line of every log file, typed and with its repeats, beside the file that holds it."""
+    parsed = parse_log_lines(log_file_lines(read_table(spark, data_dir, "log_files")))
+    return logged_trades(parsed).select("file_path", *TRADE_FIELDS)

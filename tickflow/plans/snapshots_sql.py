@@ -1,6 +1,32 @@
-"""The snapshot queries' results in DuckDB SQL."""
+"""The log and snapshot queries' results in DuckDB SQL."""
 
-from tickflow.plans.inputs_sql import IS_PRICED, SCORED_SNAPSHOTS, SNAPSHOT_FIELDS, SNAPSHOT_TRADES, bucket
+from tickflow.plans.inputs_sql import IS_PRICED, SCORED_SNAPSHOTS, SNAPSHOT_FIELDS, SNAPSHOT_TRADES, bucket, instant
+
+LOG_LINES = r"""log_lines AS (
+    SELECT file_path, modified_at, unnest(if(pieces[-1] = '', pieces[:-2], pieces)) AS line_text
+    FROM (SELECT *, regexp_split_to_array(file_text, '\r?\n') AS pieces FROM log_files)
+    WHERE ends_with(file_path, '.json'))"""
+
+
+def _text(member: str) -> str:
+    return f"(CASE WHEN json_type(body, '$.{member}') = 'VARCHAR' THEN body ->> '$.{member}' END)"
+
+
+def _number(member: str) -> str:
+    return f"""CASE WHEN json_type(body, '$.{member}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        OR {_text(member)} IN ('NaN', 'Infinity', '-Infinity') THEN CAST(body ->> '$.{member}' AS DOUBLE) END"""
+
+
+LOGGED_TRADES = f"""{LOG_LINES},
+logged AS (
+    SELECT file_path, {_text("uuid")} AS uuid, {instant(_text("ingest_timestamp"))} AS ingest_timestamp,
+           {_number("price")} AS price, {_text("symbol")} AS symbol,
+           {instant(_text("trade_timestamp"))} AS trade_timestamp, {_number("volume")} AS volume,
+           modified_at AS first_seen_at
+    FROM (SELECT *, CASE WHEN json_valid(line_text) THEN line_text END AS body FROM log_lines)
+    WHERE uuid IS NOT NULL AND ingest_timestamp IS NOT NULL)"""
+
+SCAN_TRADE_LOG = f"WITH {LOGGED_TRADES} SELECT * EXCLUDE (first_seen_at) FROM logged"
 
 SNAPSHOT_ERROR_METRICS = f"""
 WITH RECURSIVE {SCORED_SNAPSHOTS}
@@ -23,7 +49,8 @@ compared AS (
     LEFT JOIN held ON held.collector_id = s.collector_id AND held.chunk_id IN (s.chunk_id, s.previous_chunk_id)
     GROUP BY s.collector_id, s.chunk_id, s.previous_chunk_id, ingested, uuid)
 SELECT collector_id, chunk_id, previous_chunk_id, count(*) FILTER (is_here) AS trade_count,
-       count(*) FILTER (is_here AND was_there) AS kept_count, count(*) FILTER (is_here AND NOT was_there) AS added_count,
+       count(*) FILTER (is_here AND was_there) AS kept_count,
+       count(*) FILTER (is_here AND NOT was_there) AS added_count,
        count(*) FILTER (was_there AND NOT is_here) AS lost_count
 FROM compared GROUP BY ALL
 """

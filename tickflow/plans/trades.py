@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import audits, sketches
 from tickflow.operators.trades import chunk_trades, first_trades, without_copies
+from tickflow.plans.inputs import watched_trades
+from tickflow.schemas import TRADE_FIELDS
+from tickflow.session import scratch_folder
+from tickflow.sinks import text_files
+from tickflow.sources.snapshots import read_snapshot
 from tickflow.sources.tables import read_table
+from tickflow.sources.trade_log import read_trade_log
 
 
 def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +18,25 @@ def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_copies(read_table(spark, data_dir, "trades"))
 
 
+def filter_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's rows for the watched symbols, which are all that the predictor looks at."""
+    return watched_trades(spark, data_dir)
+
+
+def write_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trades as a JSON log for the jobs that read one, as read back from its files."""
+    folder = scratch_folder(spark, "trade-log")
+    text_files.write_trade_log(read_table(spark, data_dir, "trades"), folder, "all", trades_per_file=0)
+    return read_trade_log(spark, folder).select(*TRADE_FIELDS)
+
+
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct typed trades as a CSV snapshot for the predictor, as read back from its files."""
+    folder = scratch_folder(spark, "snapshot")
+    text_files.write_snapshot(without_copies(read_table(spark, data_dir, "trades")), folder)
+    return read_snapshot(spark, folder)
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's first five trades."""
     return first_trades(read_table(spark, data_dir, "trades"))

@@ -1,6 +1,6 @@
 """The trade queries' results in DuckDB SQL, except for those from sketches, which have no single right answer."""
 
-from tickflow.plans.inputs_sql import IS_PRICED, PRICED, bucket, second_bars, utc_day
+from tickflow.plans.inputs_sql import IS_PRICED, IS_WATCHED, PRICED, bucket, second_bars, utc_day
 
 DEDUP_TRADES = """
 SELECT uuid, ingest_timestamp, first(price) AS price, first(symbol) AS symbol,
@@ -8,6 +8,18 @@ SELECT uuid, ingest_timestamp, first(price) AS price, first(symbol) AS symbol,
 FROM trades GROUP BY uuid, ingest_timestamp
 """
 
+WRITE_TRADE_LOG = """
+SELECT uuid, date_trunc('millisecond', ingest_timestamp) AS ingest_timestamp, price, symbol,
+       date_trunc('millisecond', trade_timestamp) AS trade_timestamp, volume
+FROM trades
+"""
+
+WRITE_SNAPSHOT = f"SELECT DISTINCT * FROM ({WRITE_TRADE_LOG})"
+
+FILTER_WATCHLIST = f"""
+SELECT uuid, ingest_timestamp, price, symbol, trade_timestamp, volume FROM trades WHERE {IS_WATCHED}
+"""
+
 NUMBERED_TRADES = """numbered AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_timestamp, uuid, ingest_timestamp) AS place
     FROM (SELECT DISTINCT * FROM trades WHERE trade_timestamp IS NOT NULL))"""

@@ -1,5 +1,13 @@
 """Declared schemas, as DDL. No reader infers one."""
 
+from collections.abc import Mapping
+
+
+def ddl(fields: Mapping[str, str]) -> str:
+    """A schema from column names and types."""
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
 PRICES = ("low", "high", "open", "close")
 FEATURES = ("low", "high", "open")
 WINDOW_LENGTH = 10
@@ -7,12 +15,16 @@ WINDOW_LENGTH = 10
 # One feed message. A trade has condition codes c, price p, symbol s, epoch milliseconds t and volume v.
 ENVELOPE = "struct<data: array<struct<c: array<string>, p: double, s: string, t: bigint, v: double>>, type: string>"
 
-TRADE_COLUMNS = ("uuid", "ingest_timestamp", "price", "symbol", "trade_timestamp", "volume")
+TRADE_FIELDS = {
+    "uuid": "string",
+    "ingest_timestamp": "timestamp",
+    "price": "double",
+    "symbol": "string",
+    "trade_timestamp": "timestamp",
+    "volume": "double",
+}
+TRADE = ddl(TRADE_FIELDS)
 TRADE_IDENTITY = ("uuid", "ingest_timestamp")
-TRADE = (
-    "uuid string, ingest_timestamp timestamp, price double, symbol string, trade_timestamp timestamp, "
-    "volume double"
-)
 
 RECORD_POSITION = ("topic", "partition_no", "record_offset")
 TOPIC_RECORD = (
@@ -21,15 +33,8 @@ TOPIC_RECORD = (
 )
 LOGGED_TRADE = f"{TRADE}, partition_no bigint, record_offset bigint, trade_pos int"
 
-# The fields of a snapshot line, in file order.
-SNAPSHOT_FIELDS = {
-    "ingest_timestamp": "timestamp",
-    "price": "double",
-    "symbol": "string",
-    "trade_timestamp": "timestamp",
-    "uuid": "string",
-    "volume": "double",
-}
+# A snapshot line holds a trade's fields in alphabetical order.
+SNAPSHOT_FIELDS = dict(sorted(TRADE_FIELDS.items()))
 
 # The header of a CSV file of daily bars, the columns that its fields stand for, and its date format.
 DAILY_FIELDS = {"Date": "bar_date", "Open": "open", "High": "high", "Low": "low", "Close": "close"}
@@ -45,6 +50,7 @@ STORED_PREDICTION = (
     "prediction_id bigint, symbol string, run_id bigint, trade_timestamp timestamp, y_test double, "
     "y_pred double, inserted_at timestamp"
 )
+RUN = ("symbol", "run_id")
 MODEL_WEIGHTS = "model_version bigint, tensor_name string, shape array<int>, weights array<double>"
 
 TABLES = {

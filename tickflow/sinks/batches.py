@@ -1,10 +1,27 @@
-"""Tables that grow by named batches, one subfolder each, so that writing a batch again replaces it."""
+"""Outputs that replace themselves when they are written again, whole or one named batch at a time."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tickflow import filesystem
+
+# What Spark leaves in an output folder: part files, partition folders, and its markers and work areas.
+_SPARK_OUTPUT = re.compile(r"\.?part-.*|\w+=.*|\.?_SUCCESS.*|_temporary|\.spark-staging-.*")
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output in ``folder``. A folder that holds anything else is refused."""
+    for name in filesystem.child_names(rows.sparkSession, folder):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier output")
+    return rows.write.mode("overwrite")
 
 
 def write_batch(rows: DataFrame, folder: str, batch_name: str, format: str = "parquet", **options) -> None:
-    rows.write.format(format).options(**options).mode("overwrite").save(f"{folder}/batch={batch_name}")
+    """Add a batch to the table in ``folder`` as a subfolder of its own."""
+    path = f"{folder}/batch={batch_name}"
+    replacing(rows, path).format(format).options(**options).save(path)
 
 
 def quarantine(rejected: DataFrame, folder: str, batch_name: str = "all") -> None:

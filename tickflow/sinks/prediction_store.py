@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.functions.text import folder_key
-from tickflow.operators.trades import Symbols, only_symbols, symbol_list
+from tickflow.operators.trades import Symbols, listed_if_few, only_symbols
+from tickflow.schemas import RUN, ddl
 from tickflow.session import small_table
 
-RUN = ("symbol", "run_id")
-
 # The last two are optional and stored as null where a writer has none.
 COLUMNS = {
     "symbol": "string",
@@ -23,25 +22,15 @@ COLUMNS = {
     "bar_idx": "bigint",
     "prediction_id": "bigint",
 }
-SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
+SCHEMA = ddl(COLUMNS)
 FILE_FORMATS = ("parquet", "orc", "json")
 
-# A table of symbols up to this size becomes a list, which lets a reader skip the other symbols' data.
-MAX_LISTED_SYMBOLS = 1000
-
 
 def _stored_columns(predictions: DataFrame) -> DataFrame:
     absent = {name: F.lit(None) for name in ("bar_idx", "prediction_id") if name not in predictions.columns}
     return predictions.withColumns(absent).selectExpr(*(f"CAST({name} AS {kind})" for name, kind in COLUMNS.items()))
 
 
-def _listed_if_few(symbols: Symbols) -> DataFrame | list[str] | None:
-    if isinstance(symbols, DataFrame):
-        first = [row.symbol for row in symbols.select("symbol").take(MAX_LISTED_SYMBOLS + 1)]
-        return first if len(first) <= MAX_LISTED_SYMBOLS else symbols
-    return None if symbols is None else symbol_list(symbols)
-
-
 @dataclass(frozen=True)
 class FileStore:
     """A folder partitioned by symbol and run."""
@@ -59,13 +48,16 @@ class FileStore:
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder)
 
     def read(self, spark: SparkSession, symbols: Symbols = None) -> DataFrame:
-        if not filesystem.exists(spark, self.folder):
-            return small_table(spark, [], SCHEMA)
-        rows = spark.read.format(self.format).schema(f"{SCHEMA}, symbol_key string").load(self.folder)
-        symbols = _listed_if_few(symbols)
+        """The stored rows of ``symbols``. For a list of them, the other symbols' files are not even listed."""
+        symbols = listed_if_few(symbols)
+        names = {name for name in filesystem.child_names(spark, self.folder) if name.startswith("symbol_key=")}
         if isinstance(symbols, list):
-            rows = rows.where(F.col("symbol_key").isin([folder_key(F.lit(symbol)) for symbol in symbols]))
-        return only_symbols(rows, symbols).select(*COLUMNS)
+            keys = small_table(spark, list(zip(symbols)), "symbol string").select(folder_key("symbol"))
+            names &= {f"symbol_key={key}" for (key,) in keys.collect()}
+        if not names:
+            return small_table(spark, [], SCHEMA)
+        reader = spark.read.format(self.format).schema(f"{SCHEMA}, symbol_key string").option("basePath", self.folder)
+        return only_symbols(reader.load([f"{self.folder}/{name}" for name in sorted(names)]), symbols).select(*COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -84,7 +76,7 @@ class ConnectorStore:
 
     def read(self, spark: SparkSession, symbols: Symbols = None) -> DataFrame:
         reader = spark.read.format(self.format).schema(f"{SCHEMA}, written_at timestamp").options(**self.options)
-        rows = only_symbols(reader.load(), _listed_if_few(symbols))
+        rows = only_symbols(reader.load(), listed_if_few(symbols))
         newest = rows.groupBy(*RUN).agg(F.max("written_at").alias("written_at"))
         # A connector without a commit step stores a row twice when a task is retried.
         return rows.join(newest, [*RUN, "written_at"], "left_semi").select(*COLUMNS).distinct()

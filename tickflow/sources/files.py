@@ -32,7 +32,12 @@ class Watch:
 
 
 def read_files(
-    spark: SparkSession, folder: str, schema: str, format: str = "parquet", watch: Watch | None = None, **options
+    spark: SparkSession,
+    folder: str | list[str],
+    schema: str,
+    format: str = "parquet",
+    watch: Watch | None = None,
+    **options,
 ) -> DataFrame:
     """The rows of the files at any depth of ``folder``. Names that start with ``_`` or ``.`` are hidden."""
     reader = spark.readStream.options(**watch.options()) if watch else spark.read

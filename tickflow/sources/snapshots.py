@@ -13,7 +13,7 @@ from tickflow import filesystem
 from tickflow.functions.numbers import parse_number
 from tickflow.functions.text import once
 from tickflow.functions.times import INSTANT_OPTIONS, parse_instant
-from tickflow.schemas import SNAPSHOT_FIELDS, TRADE_COLUMNS
+from tickflow.schemas import SNAPSHOT_FIELDS, TRADE_FIELDS, ddl
 from tickflow.sources.files import Watch, line_text, read_files
 
 # Quotes are doubled inside a quoted field, and white space belongs to the value.
@@ -34,35 +34,37 @@ def snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
 
 
 def is_being_written(spark: SparkSession, folder: str, chunk_id: int) -> bool:
+    """Whether a Spark job has yet to commit its files to the snapshot."""
     return filesystem.exists(spark, f"{snapshot_path(folder, chunk_id)}/_temporary")
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The trades of one snapshot that the collector wrote, exactly as they went in."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in SNAPSHOT_FIELDS.items())
     # A null marker that no field holds lets the reader tell an empty field from the quoted empty text.
     options = {"multiLine": True, "lineSep": "\n", "nullValue": "\0null", "mode": "FAILFAST"}
-    trades = spark.read.schema(schema).options(**options, **CSV_DIALECT, **INSTANT_OPTIONS).csv(folder)
-    return trades.select(*TRADE_COLUMNS)
+    reader = spark.read.schema(ddl(SNAPSHOT_FIELDS)).options(**options, **CSV_DIALECT, **INSTANT_OPTIONS)
+    return reader.csv(folder).select(*TRADE_FIELDS)
+
+
+def _lines(spark: SparkSession, paths: str | list[str], watch: Watch | None = None) -> DataFrame:
+    text = read_files(spark, paths, "value string", "text", watch, lineSep="\n")
+    number = F.regexp_extract(F.substring_index("_metadata.file_path", "/chunk_id=", -1), r"\A(-?\d+)/", 1)
+    return text.select(number.cast("bigint").alias("chunk_id"), line_text())
 
 
 def read_snapshot_lines(spark: SparkSession, folder: str, chunk_ids: Sequence[int] | None = None) -> DataFrame:
     """``chunk_id`` and ``line_text`` for the lines of the given snapshots, by default all."""
-    paths = folder if chunk_ids is None else [snapshot_path(folder, chunk_id) for chunk_id in chunk_ids]
-    reader = spark.read.schema("value string, chunk_id bigint").options(basePath=folder, lineSep="\n")
-    return reader.text(paths).select("chunk_id", line_text())
+    return _lines(spark, folder if chunk_ids is None else [snapshot_path(folder, chunk_id) for chunk_id in chunk_ids])
 
 
 def watch_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of arriving snapshots as a stream. A snapshot whose folder appears at once is in a single batch."""
-    text = read_files(spark, folder, "value string", "text", Watch(max_bytes=None), lineSep="\n")
-    number = F.regexp_extract("_metadata.file_path", f"/{_CHUNK_FOLDER.pattern}/", 1)
-    return text.select(number.cast("bigint").alias("chunk_id"), line_text())
+    return _lines(spark, folder, Watch(max_bytes=None))
 
 
 def split_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, a line's six fields as text. It is null if the line has fewer or more."""
-    schema = ", ".join(f"{name} string" for name in (*SNAPSHOT_FIELDS, "malformed"))
+    schema = ddl(dict.fromkeys((*SNAPSHOT_FIELDS, "malformed"), "string"))
     fields = F.from_csv("line_text", schema, {"columnNameOfCorruptRecord": "malformed", **CSV_DIALECT})
     complete = F.col("fields.malformed").isNull() & (F.col("line_text") != "")
     return lines.withColumn("fields", once(fields)).withColumn("fields", F.when(complete, F.col("fields")))

@@ -1,8 +1,6 @@
 """Streams over arriving files of daily bars: scoring each file, and fine-tuning the model on them."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,14 +14,16 @@ from tickflow.model.scoring import estimate, score_bars
 from tickflow.model.store import ModelStore
 from tickflow.model.training import train
 from tickflow.operators.scaling import standardise
-from tickflow.session import cached
+from tickflow.session import cached, small_table
 from tickflow.sinks.batches import quarantine, write_batch
 from tickflow.sinks.text_files import write_file_predictions, write_scaled_export
 from tickflow.sources.daily_files import FILE_SERIES, file_bars, parse_daily_files, rejected_daily_lines
 from tickflow.sources.files import read_files
 from tickflow.streaming.running import Batch, Run
 
-_UPDATE = "arrival_date date, model_version bigint, sample_count bigint, mse_before double, mse_after double"
+_UPDATE = (
+    "arrival_date date, update_no int, model_version bigint, sample_count bigint, mse_before double, mse_after double"
+)
 
 
 def start_file_scorer(
@@ -49,23 +49,22 @@ def start_file_scorer(
     return run.deliver(files, score_batch)
 
 
-def _update(files: DataFrame, day: date, name: str, store: ModelStore, settings: TrainingSettings) -> DataFrame | None:
-    """Make the update called ``name``, unless its version was saved before a stop, and describe it."""
-    after = store.newest(origin=name)
-    before = store.newest(below=after.version) if after else store.load()
+def _make_update(files: DataFrame, name: str, store: ModelStore, settings: TrainingSettings) -> tuple | None:
+    """Train and save the version called ``name``. Returns its number, its samples and the loss before and after.
+
+    If a stop came after that version was saved, it is only measured again.
+    """
+    saved = store.newest(origin=name)
+    before = store.newest(below=saved.version) if saved else store.load()
     samples = arrival_samples(files, before)
-    if after is None:
-        fit = train(samples, ["symbol"], before, settings)
-        if not fit.sample_count:
-            return None
-        after = store.save(fit.model, origin=name)
-    return samples.withColumns({"y_before": estimate(before), "y_after": estimate(after)}).agg(
-        F.lit(day).alias("arrival_date"),
-        F.lit(after.version).cast("bigint").alias("model_version"),
-        F.count("*").alias("sample_count"),
-        metrics.mse(estimate="y_before").alias("mse_before"),
-        metrics.mse(estimate="y_after").alias("mse_after"),
-    )
+    if saved:
+        scored = samples.withColumns({"y_before": estimate(before), "y_after": estimate(saved)})
+        losses = (metrics.mse(estimate=column) for column in ("y_before", "y_after"))
+        return saved.version, *scored.agg(F.count("*"), *losses).first()
+    fit = train(samples, ["symbol"], before, settings)
+    if not fit.sample_count:
+        return None
+    return store.save(fit.model, origin=name).version, fit.sample_count, fit.losses[0], min(fit.losses)
 
 
 def start_fine_tuning(
@@ -76,20 +75,19 @@ def start_fine_tuning(
     A batch makes one update for each UTC day of arrival in it, oldest first, so a backlog is learnt in order. An
     update that fails stops the stream and saves nothing.
     """
-    filesystem.make_folder(files.sparkSession, log_folder)
+    spark, arrival = files.sparkSession, utc_date("arrived_at")
+    filesystem.make_folder(spark, log_folder)
 
     def update_on_batch(rows: DataFrame, batch: Batch) -> None:
-        arrival = utc_date("arrived_at")
         for day in sorted(row[0] for row in rows.select(arrival).distinct().collect()):
             name = f"{batch.name}-{day}"
-            summary = _update(rows.where(arrival == day), day, name, store, settings)
-            if summary is not None:
-                write_batch(summary, log_folder, name)
+            if update := _make_update(rows.where(arrival == day), name, store, settings):
+                earlier = read_updates(spark, log_folder).where(F.col("model_version") < update[0]).count()
+                write_batch(small_table(spark, [(day, earlier + 1, *update)], _UPDATE), log_folder, name)
 
     return run.deliver(files, update_on_batch)
 
 
 def read_updates(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The log of fine-tuning, a row per saved version, numbered by ``update_no`` from 1."""
-    update_no = F.row_number().over(Window.orderBy("model_version"))
-    return read_files(spark, log_folder, _UPDATE).withColumn("update_no", update_no)
+    """The log of fine-tuning, with a row per saved version."""
+    return read_files(spark, log_folder, _UPDATE)

@@ -1,5 +1,9 @@
 """Ingest: from records on the topic to the JSON trade log."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,13 +21,29 @@ from tickflow.streaming.running import Batch, Run
 MEMORY = "10 minutes"
 
 
+def without_nearby_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies that share an Arrow batch with an earlier row of the same ``keys``.
+
+    Streaming deduplication has no partial step, so a storm of copies would otherwise all be shuffled to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def first_deliveries(records: DataFrame, memory: str = MEMORY) -> DataFrame:
     """A stream of records stamped with the time of their batch, without redeliveries.
 
     The state holds one entry per record rather than per trade. Its watermark follows the stamp, so no record is
     ever late.
     """
-    stamped = records.select(*RECORD_POSITION, "record_value", F.current_timestamp().alias("ingest_timestamp"))
+    thinned = without_nearby_copies(records.select(*RECORD_POSITION, "record_value"), RECORD_POSITION)
+    stamped = thinned.withColumn("ingest_timestamp", F.current_timestamp())
     return stamped.withWatermark("ingest_timestamp", memory).dropDuplicatesWithinWatermark(list(RECORD_POSITION))
 
 
@@ -48,7 +68,9 @@ def start_ingest(
     return run.deliver(first_deliveries(topic.subscribe(spark, run.checkpoint, from_newest)), log_batch)
 
 
-def start_live_feed(frames: DataFrame, topic: Topic, log_folder: str, quarantine_folder: str, run: Run) -> list[StreamingQuery]:
+def start_live_feed(
+    frames: DataFrame, topic: Topic, log_folder: str, quarantine_folder: str, run: Run
+) -> list[StreamingQuery]:
     """Start the producer and ingest on one topic, and return them in that order.
 
     On its first start, ingest subscribes at the topic's newest offset and leaves the backlog alone. It has done so
@@ -57,7 +79,9 @@ def start_live_feed(frames: DataFrame, topic: Topic, log_folder: str, quarantine
     if run.drain:
         raise ValueError("a live feed runs until it is stopped; drain the producer and then ingest instead")
     spark = frames.sparkSession
-    ingest = start_ingest(spark, topic, log_folder, f"{quarantine_folder}/records", run.branch("ingest"), from_newest=True)
+    ingest = start_ingest(
+        spark, topic, log_folder, f"{quarantine_folder}/records", run.branch("ingest"), from_newest=True
+    )
     while ingest.lastProgress is None and not ingest.awaitTermination(0.1):
         pass
     return [start_producer(frames, topic, f"{quarantine_folder}/frames", run.branch("producer")), ingest]

@@ -72,6 +72,7 @@ class LiveScorer:
 
         scaled = apply_scaler(SYMBOL_SECONDS.annotate(bars, SYMBOL_SECONDS.position()), self._scaler())
         samples = sliding_windows(scaled, length=self.model.window_length, features=self.model.features)
-        scored = score_samples(samples.where("is_new"), self.model).select("symbol", "trade_timestamp", "y_test", "y_pred")
+        labelled = samples.where("is_new").select("symbol", "trade_timestamp", "features", "y_test")
+        scored = score_samples(labelled, self.model)
         write_batch(scored.limit(0) if new.isEmpty() else scored, f"{self.folder}/predictions", batch.name)
         self._remember(bars, f"{state_folder}/recent-{batch.number % 2}")

@@ -30,7 +30,12 @@ def error_alerts(
     )
     alert = (F.col("broken_count") > 0) | (F.col("rmse") > rmse_limit)
     return windows.select(
-        "symbol", F.col("window.start").alias("window_start"), "pair_count", "broken_count", "rmse", alert.alias("alert")
+        "symbol",
+        F.col("window.start").alias("window_start"),
+        "pair_count",
+        "broken_count",
+        "rmse",
+        alert.alias("alert"),
     )
 
 

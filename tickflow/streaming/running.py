@@ -54,7 +54,10 @@ class Run:
         def stream_id() -> str:
             return json.loads(filesystem.read_file(stream.sparkSession, f"{self.checkpoint}/metadata"))["id"]
 
-        return self.start(stream.writeStream.foreachBatch(lambda rows, number: action(rows, Batch(stream_id(), number))))
+        def hand_over(rows: DataFrame, number: int) -> None:
+            action(rows, Batch(stream_id(), number))
+
+        return self.start(stream.writeStream.foreachBatch(hand_over))
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow import filesystem
 from tickflow.functions.metrics import absolute_error
 from tickflow.functions.times import HOUR
 from tickflow.jobs.loads import trade_day
-from tickflow.jobs.predictor import score_snapshots
+from tickflow.jobs.predictor import ProcessedSnapshots, score_snapshots
 from tickflow.model.network import Model
 from tickflow.operators.chart import POINT, VALUES
 from tickflow.operators.trades import TRADE_VALUES, Symbols, resolve_copies
@@ -17,7 +16,6 @@ from tickflow.session import cached
 from tickflow.sinks.batches import quarantine
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import PredictionStore
-from tickflow.sources.files import read_files
 from tickflow.sources.snapshots import parse_snapshot_lines, rejected_snapshot_lines
 from tickflow.sources.trade_log import logged_trades, parse_log_lines, rejected_log_lines
 from tickflow.streaming.running import Batch, Run
@@ -44,7 +42,7 @@ def start_incremental_snapshot(lines: DataFrame, folder: str, quarantine_folder:
     def merge_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(parse_log_lines(rows)) as parsed:
             quarantine(rejected_log_lines(parsed), quarantine_folder, batch.name)
-            trades = logged_trades(parsed).withColumnRenamed("modified_at", "first_seen_at")
+            trades = logged_trades(parsed).drop("file_path").withColumnRenamed("modified_at", "first_seen_at")
             snapshot_table(folder).upsert(trades, batch.name)
 
     return run.deliver(lines, merge_batch)
@@ -72,16 +70,15 @@ def start_rescoring(
     ``chart_folder`` also lists the snapshots that were counted, so one that is delivered again is skipped. That
     list is written last: a batch that is retried before it replaces its own runs and reaches the chart only once.
     """
-    counted_folder = f"{chart_folder}/counted"
-    filesystem.make_folder(lines.sparkSession, counted_folder)
+    counted = ProcessedSnapshots(f"{chart_folder}/counted")
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
-        fresh = rows.join(read_files(rows.sparkSession, counted_folder, "chunk_id bigint"), "chunk_id", "left_anti")
+        fresh = counted.exclude_from(rows)
         with cached(parse_snapshot_lines(fresh)) as parsed, cached(score_snapshots(parsed, symbols, model)) as runs:
             quarantine(rejected_snapshot_lines(parsed), f"{chart_folder}/quarantine", batch.name)
             store.write(runs)
             points = runs.select(*POINT, F.lit(1).cast("bigint").alias("run_count"), *VALUES)
             chart_table(chart_folder).upsert(points, batch.name)
-        rows.select("chunk_id").distinct().write.mode("append").parquet(counted_folder)
+        counted.add(rows)
 
     return run.deliver(lines, score_batch)

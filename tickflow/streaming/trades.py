@@ -12,7 +12,7 @@ from tickflow.schemas import TRADE, TRADE_IDENTITY
 from tickflow.sinks.batches import write_batch
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sources.files import read_files
-from tickflow.streaming.ingest import MEMORY
+from tickflow.streaming.ingest import MEMORY, without_nearby_copies
 from tickflow.streaming.running import Batch, BatchAction, Run
 
 ON_TIME_SECONDS = 10 * MINUTE
@@ -23,8 +23,8 @@ _TOTALS = "symbol string, row_count bigint, priced_count bigint, first_ingest ti
 
 def start_dedup(trades: DataFrame, folder: str, run: Run, memory: str = MEMORY) -> StreamingQuery:
     """Append each trade once. The stream is in ingest order to within ``memory``; trade time plays no part."""
-    distinct = trades.withWatermark("ingest_timestamp", memory).dropDuplicates(list(TRADE_IDENTITY))
-    return run.append_to(distinct, folder)
+    thinned = without_nearby_copies(trades, TRADE_IDENTITY).withWatermark("ingest_timestamp", memory)
+    return run.append_to(thinned.dropDuplicates(list(TRADE_IDENTITY)), folder)
 
 
 def is_on_time(tolerance_seconds: int = ON_TIME_SECONDS) -> Column:
@@ -58,7 +58,7 @@ def start_bars(
     A trade is judged by its own two times, not by the watermark, so batch boundaries cannot change a bar.
     """
     distinct = (
-        trades.where(is_on_time(tolerance_seconds))
+        without_nearby_copies(trades.where(is_on_time(tolerance_seconds)), TRADE_IDENTITY)
         .withWatermark("trade_timestamp", f"{disorder_seconds(tolerance_seconds)} seconds")
         .dropDuplicates([*TRADE_IDENTITY, "trade_timestamp"])
     )
