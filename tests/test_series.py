@@ -26,7 +26,7 @@ def uneven(spark):
 @pytest.mark.parametrize("block", ["floor(time / 5000)", "floor(time / 7)", None])
 def test_measures_equal_whole_series_windows(uneven, block):
     series, whole = Series(("key",), ("time",), block), Window.partitionBy("key").orderBy("time")
-    is_even = F.col("value") % 2 == 0
+    is_even = "value % 2 = 0"
     measured = series.annotate(
         uneven,
         series.position(),
@@ -40,7 +40,7 @@ def test_measures_equal_whole_series_windows(uneven, block):
         F.count("*").over(Window.partitionBy("key")).alias("series_length"),
         F.lag("value").over(whole).alias("previous"),
         F.max("value").over(whole.rowsBetween(Window.unboundedPreceding, -1)).alias("record"),
-        F.count_if(is_even).over(whole).alias("evens"),
+        F.count_if(F.expr(is_even)).over(whole).alias("evens"),
     )
     assert measured.columns == expected.columns
     assert rows_of(measured) == rows_of(expected)

@@ -4,16 +4,17 @@ Weights are one flat vector, so that shards can add and average them. Inside a l
 (step, unit, window), which keeps each gate contiguous.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 from tickflow.schemas import FEATURES, WINDOW_LENGTH
 
 UNITS = 50
-LAYERS = ("lstm1", "lstm2")
+GATES = 4 * UNITS
 
 # Windows computed together: enough to keep the matrix products busy, few enough to stay in the CPU's cache.
 CHUNK = 64
@@ -22,12 +23,12 @@ CHUNK = 64
 def tensor_shapes(feature_count: int) -> dict[str, tuple[int, ...]]:
     """The tensors in the order of the flat vector. A gate axis holds input, forget, candidate and output."""
     return {
-        "lstm1_kernel": (feature_count, 4 * UNITS),
-        "lstm1_recurrent": (UNITS, 4 * UNITS),
-        "lstm1_bias": (4 * UNITS,),
-        "lstm2_kernel": (UNITS, 4 * UNITS),
-        "lstm2_recurrent": (UNITS, 4 * UNITS),
-        "lstm2_bias": (4 * UNITS,),
+        "lstm1_kernel": (feature_count, GATES),
+        "lstm1_recurrent": (UNITS, GATES),
+        "lstm1_bias": (GATES,),
+        "lstm2_kernel": (UNITS, GATES),
+        "lstm2_recurrent": (UNITS, GATES),
+        "lstm2_bias": (GATES,),
         "dense_kernel": (UNITS, 1),
         "dense_bias": (1,),
     }
@@ -72,104 +73,108 @@ def new_model(window_length: int = WINDOW_LENGTH, features: tuple[str, ...] = FE
     return model
 
 
-class _Trace(NamedTuple):
-    """What a layer computed. ``cells`` and ``hidden`` begin with the zero state before the first step."""
-
-    inputs: np.ndarray
-    gates: np.ndarray
-    cells: np.ndarray
-    hidden: np.ndarray
+def _matrices(weights: np.ndarray, feature_count: int) -> list[np.ndarray]:
+    """Views of the two layers and the output, each with its tensors stacked: they lie in that order already."""
+    first_size, second_size = (feature_count + UNITS + 1) * GATES, (2 * UNITS + 1) * GATES
+    first, second, dense = np.split(weights, [first_size, first_size + second_size])
+    return [first.reshape(-1, GATES), second.reshape(-1, GATES), dense]
 
 
 def _sigmoid_in_place(values: np.ndarray) -> None:
     np.negative(values, out=values)
     np.exp(values, out=values)
     values += 1
-    np.reciprocal(values, out=values)
-
-
-def _layer_forward(tensors: dict[str, np.ndarray], layer: str, inputs: np.ndarray) -> _Trace:
-    steps, _, count = inputs.shape
-    recurrent = tensors[f"{layer}_recurrent"].T
-    gates = tensors[f"{layer}_kernel"].T @ inputs
-    gates += tensors[f"{layer}_bias"][:, None]
-    cells, hidden = np.zeros((2, steps + 1, UNITS, count), gates.dtype)
-    for step, gate in enumerate(gates):
-        if step:
-            gate += recurrent @ hidden[step]
-        admit, keep, candidate, emit = gate.reshape(4, UNITS, count)
-        _sigmoid_in_place(gate[: 2 * UNITS])
-        _sigmoid_in_place(emit)
-        np.maximum(candidate, 0, out=candidate)
-        np.add(keep * cells[step], admit * candidate, out=cells[step + 1])
-        # A cell is a sum of non-negative terms, so the ReLU on it changes nothing.
-        np.multiply(emit, cells[step + 1], out=hidden[step + 1])
-    return _Trace(inputs, gates, cells, hidden)
-
-
-def _forward(tensors: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, list[_Trace]]:
-    traces, inputs = [], np.ascontiguousarray(windows.transpose(1, 2, 0))
-    for layer in LAYERS:
-        traces.append(_layer_forward(tensors, layer, inputs))
-        inputs = traces[-1].hidden[1:]
-    return tensors["dense_kernel"][:, 0] @ inputs[-1] + tensors["dense_bias"], traces
-
-
-def _gate_slopes(recurrent: np.ndarray, trace: _Trace, hidden_slopes: np.ndarray) -> np.ndarray:
-    """Backpropagation through time, from the slopes at a layer's outputs to those before its activations."""
-    steps, _, count = trace.gates.shape
-    admit, keep, candidate, emit = trace.gates.reshape(steps, 4, UNITS, count).swapaxes(0, 1)
-    slopes = 1 - trace.gates
-    slopes *= trace.gates
-    by_gate = slopes.reshape(steps, 4, UNITS, count)
-    by_gate[:, 0] *= candidate
-    by_gate[:, 1] *= trace.cells[:-1]
-    np.multiply(admit, candidate > 0, out=by_gate[:, 2])
-    by_gate[:, 3] *= trace.cells[1:]
-    from_later = cell_slope = 0
-    for step in reversed(range(steps)):
-        hidden_slope = hidden_slopes[step] + from_later
-        cell_slope = cell_slope + hidden_slope * emit[step]
-        by_gate[step, :3] *= cell_slope
-        by_gate[step, 3] *= hidden_slope
-        if step:
-            cell_slope *= keep[step]
-            from_later = recurrent @ slopes[step]
-    return slopes
-
-
-def _add_gradient(tensors: dict, totals: dict, windows: np.ndarray, labels: np.ndarray) -> float:
-    outputs, traces = _forward(tensors, windows)
-    errors = outputs - labels
-    totals["dense_kernel"][:, 0] += traces[-1].hidden[-1] @ (2 * errors)
-    totals["dense_bias"] += 2 * errors.sum()
-    hidden_slopes = np.zeros_like(traces[-1].hidden[1:])
-    hidden_slopes[-1] = tensors["dense_kernel"] * (2 * errors)
-    for layer, trace in zip(reversed(LAYERS), reversed(traces)):
-        slopes = _gate_slopes(tensors[f"{layer}_recurrent"], trace, hidden_slopes)
-        by_sample = slopes.swapaxes(0, 1).reshape(4 * UNITS, -1).T
-        totals[f"{layer}_kernel"] += trace.inputs.swapaxes(0, 1).reshape(-1, len(by_sample)) @ by_sample
-        totals[f"{layer}_recurrent"] += trace.hidden[:-1].swapaxes(0, 1).reshape(UNITS, -1) @ by_sample
-        totals[f"{layer}_bias"] += by_sample.sum(axis=0)
-        if layer != LAYERS[0]:
-            hidden_slopes = tensors[f"{layer}_kernel"] @ slopes
-    return float(errors @ errors)
+    np.divide(1, values, out=values)
+
+
+class _Layer:
+    """One LSTM layer's buffers for a fixed number of windows, reused from chunk to chunk.
+
+    ``stacked[step]`` holds the step's input, the previous output and a 1, so one product gives all four gates.
+    """
+
+    def __init__(self, matrix: np.ndarray, steps: int, count: int, for_training: bool) -> None:
+        self.matrix = matrix
+        self.stacked = np.zeros((steps + 1, len(matrix), count), matrix.dtype)
+        self.stacked[:, -1] = 1
+        self.inputs, self.outputs = self.stacked[:-1, : -UNITS - 1], self.stacked[1:, -UNITS - 1 : -1]
+        self.cells = np.zeros((steps + 1, UNITS, count), matrix.dtype)
+        self.gates = np.empty((steps if for_training else 1, 4, UNITS, count), matrix.dtype)
+
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        self.inputs[:] = inputs
+        for step, gates in zip(range(len(inputs)), itertools.cycle(self.gates)):
+            np.matmul(self.matrix.T, self.stacked[step], out=gates.reshape(GATES, -1))
+            admit, keep, candidate, emit = gates
+            _sigmoid_in_place(gates[:2])
+            _sigmoid_in_place(emit)
+            np.maximum(candidate, 0, out=candidate)
+            cell = np.multiply(keep, self.cells[step], out=self.cells[step + 1])
+            cell += admit * candidate
+            # A cell is a sum of non-negative terms, so the ReLU on it changes nothing.
+            np.multiply(emit, cell, out=self.outputs[step])
+        return self.outputs
+
+    def backward(self, output_slopes: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """Backpropagate through time: add to ``gradient`` and return the slopes at the inputs."""
+        input_slopes = np.empty_like(self.inputs)
+        from_later = cell_slope = 0
+        for step in reversed(range(len(self.gates))):
+            admit, keep, candidate, emit = gates = self.gates[step]
+            output_slope = output_slopes[step] + from_later
+            cell_slope = cell_slope + output_slope * emit
+            slopes = 1 - gates
+            slopes *= gates
+            slopes[0] *= candidate
+            slopes[1] *= self.cells[step]
+            np.multiply(admit, candidate > 0, out=slopes[2])
+            slopes[:3] *= cell_slope
+            slopes[3] *= output_slope * self.cells[step + 1]
+            cell_slope *= keep
+            slopes = slopes.reshape(GATES, -1)
+            gradient += self.stacked[step] @ slopes.T
+            stacked_slopes = self.matrix[:-1] @ slopes
+            input_slopes[step], from_later = stacked_slopes[:-UNITS], stacked_slopes[-UNITS:]
+        return input_slopes
+
+
+def _run(weights: np.ndarray, windows: np.ndarray, for_training: bool) -> Iterator[tuple[slice, np.ndarray, list]]:
+    """Each chunk of ``windows`` with its outputs and the layers that still hold its activations."""
+    *matrices, dense = _matrices(weights, windows.shape[2])
+    layers = []
+    for start in range(0, len(windows), CHUNK):
+        chunk = slice(start, start + CHUNK)
+        values = windows[chunk].transpose(1, 2, 0)
+        steps, _, count = values.shape
+        if not layers or count < CHUNK:
+            layers = [_Layer(matrix, steps, count, for_training) for matrix in matrices]
+        for layer in layers:
+            values = layer.forward(values)
+        yield chunk, dense[:-1] @ values[-1] + dense[-1], layers
 
 
 def predict(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The output for each of ``windows``, shaped (window, step, feature). No state passes between them."""
-    tensors = tensors_of(weights, windows.shape[2])
     outputs = np.empty(len(windows))
     with np.errstate(over="ignore", invalid="ignore"):
-        for start in range(0, len(windows), CHUNK):
-            outputs[start : start + CHUNK] = _forward(tensors, windows[start : start + CHUNK])[0]
+        for chunk, values, _ in _run(weights, windows, for_training=False):
+            outputs[chunk] = values
     return outputs
 
 
 def error_and_gradient(weights: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The sum of squared errors over ``windows``, and its gradient."""
-    gradient = np.zeros_like(weights)
-    tensors, totals = tensors_of(weights, windows.shape[2]), tensors_of(gradient, windows.shape[2])
+    squared_error, gradient = 0.0, np.zeros_like(weights)
+    dense = _matrices(weights, windows.shape[2])[-1]
+    *layer_gradients, dense_gradient = _matrices(gradient, windows.shape[2])
     with np.errstate(over="ignore", invalid="ignore"):
-        chunks = (slice(start, start + CHUNK) for start in range(0, len(windows), CHUNK))
-        return sum(_add_gradient(tensors, totals, windows[chunk], labels[chunk]) for chunk in chunks), gradient
+        for chunk, outputs, layers in _run(weights, windows, for_training=True):
+            errors = outputs - labels[chunk]
+            squared_error += float(errors @ errors)
+            dense_gradient[:-1] += layers[-1].outputs[-1] @ (2 * errors)
+            dense_gradient[-1] += 2 * errors.sum()
+            slopes = np.zeros_like(layers[-1].outputs)
+            slopes[-1] = np.outer(dense[:-1], 2 * errors)
+            for layer, layer_gradient in zip(reversed(layers), reversed(layer_gradients)):
+                slopes = layer.backward(slopes, layer_gradient)
+    return squared_error, gradient

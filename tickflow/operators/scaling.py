@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.series import Measure, Series
+from tickflow.operators.series import ALL, Measure, Series, named
 from tickflow.schemas import PRICES
 
 
-def _statistics(name: str, least: Column, most: Column, mean: Column, variance: Column) -> dict[str, Column]:
+def _statistics(name: str, least: str, most: str, mean: str, variance: str) -> dict[str, str]:
     # Constancy is decided by comparing values, since rounding can leave a tiny variance.
     return {
-        f"{name}_mean": F.when(least < most, mean).otherwise(least),
-        f"{name}_scale": F.when((least < most) & (variance > 0), F.sqrt(variance)).otherwise(1.0),
+        f"{name}_mean": f"if({least} < {most}, {mean}, {least})",
+        f"{name}_scale": f"if({least} < {most} AND {variance} > 0, sqrt({variance}), 1d)",
     }
 
 
@@ -27,10 +27,10 @@ def _scaled(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_scaler(bars: DataFrame, keys: Sequence[str] = ("symbol",), columns: Sequence[str] = PRICES) -> DataFrame:
     """The scaler of each series, with every bar weighing the same."""
-    statistics = {"bar_count": F.count("*")}
+    statistics = {"bar_count": "count(*)"}
     for name in columns:
-        statistics |= _statistics(name, F.min(name), F.max(name), F.avg(name), F.var_pop(name))
-    return bars.groupBy(*keys).agg(*(value.alias(name) for name, value in statistics.items()))
+        statistics |= _statistics(name, f"min({name})", f"max({name})", f"avg({name})", f"var_pop({name})")
+    return bars.groupBy(*keys).agg(*map(F.expr, named(statistics)))
 
 
 def apply_scaler(
@@ -48,21 +48,23 @@ def scaler_by_feature(scaler: DataFrame, keys: Sequence[str] = ("symbol",)) -> D
 
 def _pooled_statistics(series: Series, columns: Sequence[str]) -> Measure:
     """Each series' statistics from those of its blocks: the variance within plus the variance between."""
-    whole = series.all_blocks
-    per_block = {"_weight": F.count("*")}
-    centres, spreads, per_row = {}, {}, {}
-    weight = F.sum("_weight").over(whole)
+    whole = series.over_blocks(ALL)
+    per_block, centres, statistics = {"_bars": "count(*)"}, {}, {}
+
+    def average(value: str) -> str:
+        return f"sum(_bars * ({value})) {whole} / sum(_bars) {whole}"
+
     for name in columns:
-        per_block[f"_{name}"] = F.expr(
-            f"struct(min({name}) least, max({name}) most, avg({name}) mean, var_pop({name}) variance)"
+        per_block |= {f"_{name}_{function}": f"{function}({name})" for function in ("min", "max", "avg", "var_pop")}
+        centres[f"_{name}_centre"] = average(f"_{name}_avg")
+        statistics |= _statistics(
+            name,
+            least=f"min(_{name}_min) {whole}",
+            most=f"max(_{name}_max) {whole}",
+            mean=f"_{name}_centre",
+            variance=average(f"_{name}_var_pop + pow(_{name}_avg - _{name}_centre, 2)"),
         )
-        centres[f"_{name}_least"] = F.min(f"_{name}.least").over(whole)
-        centres[f"_{name}_most"] = F.max(f"_{name}.most").over(whole)
-        centres[f"_{name}_mean"] = F.expr(f"sum(_weight * _{name}.mean)").over(whole) / weight
-        squares = F.expr(f"sum(_weight * (_{name}.variance + pow(_{name}.mean - _{name}_mean, 2)))")
-        spreads[f"_{name}_variance"] = squares.over(whole) / weight
-        per_row |= _statistics(name, *(F.col(f"_{name}_{part}") for part in ("least", "most", "mean", "variance")))
-    return Measure(per_block, [centres, spreads], per_row)
+    return Measure(per_block, [centres, statistics], {name: name for name in statistics})
 
 
 def standardise(bars: DataFrame, series: Series, columns: Sequence[str] = PRICES) -> DataFrame:

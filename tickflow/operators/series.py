@@ -5,7 +5,7 @@ consecutive *blocks* instead. Each block is reduced to one summary row, only the
 meet, and what a block needs to know about the others is joined back on the series and the block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,18 +19,26 @@ FIRST_BLOCK = -(2**63)
 TILE = "_tile"
 TILE_ROWS = 1024
 
+ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
 
 @dataclass(frozen=True)
 class Measure:
-    """Columns that depend on a whole series, stated in three steps.
+    """Columns that depend on a whole series, stated as named SQL expressions in three steps.
 
-    ``per_block`` aggregates the rows of a block. Each entry of ``across_blocks`` adds columns to those
-    summary rows, by windows over the series. ``per_row`` gives the result from a row and its block's summary.
+    ``per_block`` aggregates the rows of a block. Each entry of ``across_blocks`` adds columns to those summary rows,
+    by windows over the series. ``per_row`` gives the result from a row and its block's summary.
     """
 
-    per_block: dict[str, Column]
-    across_blocks: Sequence[dict[str, Column]]
-    per_row: dict[str, Column]
+    per_block: dict[str, str]
+    across_blocks: Sequence[dict[str, str]]
+    per_row: dict[str, str]
 
 
 @dataclass(frozen=True)
@@ -56,19 +64,14 @@ class Series:
         """Series with one row per day or fewer, in blocks of a year."""
         return cls(keys, (date,), f"year({date})")
 
-    @property
-    def within_block(self) -> WindowSpec:
-        """The rows of one block, in order."""
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+    def over_rows(self, frame: str = "") -> str:
+        """A window clause for the rows of one block, in order."""
+        return f"OVER (PARTITION BY {', '.join((*self.keys, BLOCK))} ORDER BY {', '.join(self.order)} {frame})"
 
-    @property
-    def all_blocks(self) -> WindowSpec:
-        """The summary rows of one series."""
-        return Window.partitionBy(*self.keys)
-
-    @property
-    def earlier_blocks(self) -> WindowSpec:
-        return self.all_blocks.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    def over_blocks(self, frame: str = "") -> str:
+        """A window clause for the summary rows of one series, in order."""
+        partition = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        return f"OVER ({partition} ORDER BY {BLOCK} {frame})"
 
     def blocked(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their block."""
@@ -82,62 +85,45 @@ class Series:
     def annotate(self, rows: DataFrame, *measures: Measure) -> DataFrame:
         """Add the columns of all ``measures``, which share one summary and one join."""
         blocked = self.blocked(rows)
-        summary = blocked.groupBy(*self.keys, BLOCK).agg(
-            *(value.alias(name) for measure in measures for name, value in measure.per_block.items())
-        )
+        aggregates = (F.expr(column) for measure in measures for column in named(measure.per_block))
+        summary = blocked.groupBy(*self.keys, BLOCK).agg(*aggregates)
         for measure in measures:
             for columns in measure.across_blocks:
-                summary = summary.withColumns(columns)
-        results = {name: value for measure in measures for name, value in measure.per_row.items()}
-        return blocked.join(summary, [*self.keys, BLOCK]).select(
-            *(name for name in rows.columns if name not in results),
-            *(value.alias(name) for name, value in results.items()),
-        )
+                summary = summary.selectExpr("*", *named(columns))
+        results = {name: expression for measure in measures for name, expression in measure.per_row.items()}
+        kept = (f"`{name}`" for name in rows.columns if name not in results)
+        return blocked.join(summary, [*self.keys, BLOCK]).selectExpr(*kept, *named(results))
 
     def position(self, name: str = "bar_idx") -> Measure:
         """A row's place in its series, from 0, and the ``series_length``."""
         return Measure(
-            {"_rows": F.count("*")},
-            [
-                {
-                    "_rows_before": F.coalesce(F.sum("_rows").over(self.earlier_blocks), F.lit(0)),
-                    "_length": F.sum("_rows").over(self.all_blocks),
-                }
-            ],
-            {
-                name: F.col("_rows_before") + F.row_number().over(self.within_block) - 1,
-                "series_length": F.col("_length"),
-            },
+            {"_rows": "count(*)"},
+            [{"_offset": f"sum(_rows) {self.over_blocks(EARLIER)}", "_length": f"sum(_rows) {self.over_blocks(ALL)}"}],
+            {name: f"coalesce(_offset, 0) + row_number() {self.over_rows()} - 1", "series_length": "_length"},
         )
 
-    def running_count(self, name: str, condition: Column) -> Measure:
+    def running_count(self, name: str, condition: str) -> Measure:
         """How many rows up to and including this one meet ``condition``."""
-        own, carried = f"_{name}_own", f"_{name}_carried"
-        so_far = self.within_block.rowsBetween(Window.unboundedPreceding, 0)
         return Measure(
-            {own: F.count_if(condition)},
-            [{carried: F.coalesce(F.sum(own).over(self.earlier_blocks), F.lit(0))}],
-            {name: F.col(carried) + F.count_if(condition).over(so_far)},
+            {f"_{name}": f"count_if({condition})"},
+            [{f"_{name}_carried": f"sum(_{name}) {self.over_blocks(EARLIER)}"}],
+            {name: f"coalesce(_{name}_carried, 0) + count_if({condition}) {self.over_rows(SO_FAR)}"},
         )
 
     def max_before(self, name: str, column: str) -> Measure:
         """The largest value of ``column`` in the rows before this one."""
-        own, carried = f"_{name}_own", f"_{name}_carried"
-        before = self.within_block.rowsBetween(Window.unboundedPreceding, -1)
         return Measure(
-            {own: F.max(column)},
-            [{carried: F.max(own).over(self.earlier_blocks)}],
-            {name: F.greatest(carried, F.max(column).over(before))},
+            {f"_{name}": f"max({column})"},
+            [{f"_{name}_carried": f"max(_{name}) {self.over_blocks(EARLIER)}"}],
+            {name: f"greatest(_{name}_carried, max({column}) {self.over_rows(EARLIER)})"},
         )
 
     def previous(self, name: str, column: str) -> Measure:
         """The value of ``column`` in the row before this one, however far back that is."""
-        own, carried = f"_{name}_own", f"_{name}_carried"
-        opens_block = F.row_number().over(self.within_block) == 1
         return Measure(
-            {own: F.max_by(column, F.struct(*self.order))},
-            [{carried: F.lag(own).over(self.all_blocks.orderBy(BLOCK))}],
-            {name: F.when(opens_block, F.col(carried)).otherwise(F.lag(column).over(self.within_block))},
+            {f"_{name}": f"max_by({column}, ({', '.join(self.order)}))"},
+            [{f"_{name}_carried": f"lag(_{name}) {self.over_blocks()}"}],
+            {name: f"if(row_number() {self.over_rows()} = 1, _{name}_carried, lag({column}) {self.over_rows()})"},
         )
 
 

@@ -24,6 +24,8 @@ class Watch:
     def options(self) -> dict[str, str]:
         # By default Spark ignores a file that is a week older than the newest one, as a backfill may be.
         options = {"maxFileAge": "36500d"}
+        # A writer that retries a batch replaces its files. Their rows then arrive under the new names.
+        options["ignoreMissingFiles"] = "true"
         if self.max_bytes:
             options["maxBytesPerTrigger"] = str(self.max_bytes)
         if self.archive:

@@ -80,7 +80,7 @@ class TableTopic:
     def subscribe(self, spark: SparkSession, checkpoint: str, from_newest: bool = False) -> DataFrame:
         """The records as a stream. ``from_newest`` skips those stored before ``checkpoint`` was first used."""
         filesystem.make_folder(spark, self.folder)
-        records = read_files(spark, self.folder, TOPIC_RECORD, watch=Watch(), ignoreMissingFiles=True)
+        records = read_files(spark, self.folder, TOPIC_RECORD, watch=Watch())
         if from_newest:
             marker = f"{checkpoint}/subscribed"
             if not filesystem.exists(spark, marker):
