@@ -104,6 +104,11 @@ def test_every_sample_is_in_exactly_one_shard_of_a_deep_tree(samples, monkeypatc
     assert totals == approx([len(LABELS), LABELS.sum()])
 
 
+def test_more_samples_make_more_shards_rather_than_longer_ones():
+    assert [shards.choose_shard_count(count, 4, cores=8) for count in (0, 399, 1200, 100_000)] == [1, 1, 3, 8]
+    assert 10**9 / shards.choose_shard_count(10**9, 4, cores=8) <= 4 * shards.MAX_SHARD_STEPS
+
+
 @pytest.mark.parametrize("method", [train, train_full_batch])
 def test_a_stopped_run_goes_on_to_the_same_result(samples, model, folder, method):
     settings = TrainingSettings(passes=3, batch_size=16, shards=2)

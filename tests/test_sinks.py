@@ -108,7 +108,7 @@ COUNTS = "key bigint, total bigint"
 def counts(spark, folder):
     """A table whose merge adds, so that a load applied twice would show."""
     total = F.sum("total").alias("total")
-    return MergedTable(folder, COUNTS, lambda: F.col("key") % 2, lambda rows: rows.groupBy("key").agg(total))
+    return MergedTable(folder, COUNTS, ("key",), lambda: F.col("key") % 2, lambda rows: rows.groupBy("key").agg(total))
 
 
 def test_a_load_is_applied_once_and_leaves_other_partitions_alone(spark, counts):

@@ -4,8 +4,7 @@ import numpy as np
 
 from tests.comparing import run_sql
 from tickflow.operators import sketches
-from tickflow.plans import predictions, trades
-from tickflow.plans.inputs_sql import IS_PRICED, IS_USABLE, PRICED, bucket, utc_day
+from tickflow.plans import predictions, predictions_sql, trades, trades_sql
 
 
 def assert_quantile(estimate, values, share, slack):
@@ -20,9 +19,7 @@ def beside_exact(estimates, data_dir, exact, keys):
 
 
 def test_price_quantiles(spark, tables):
-    exact = f"""
-        WITH {PRICED}
-        SELECT symbol, {utc_day("trade_timestamp")} AS trade_date, list(price) AS prices FROM priced GROUP BY ALL"""
+    exact = trades_sql.DAILY_PRICES
     for row in beside_exact(trades.approx_price_quantiles(spark, tables), tables, exact, "symbol, trade_date"):
         assert row["trade_count"] == len(row["prices"])
         for percent in (1, 25, 50, 75, 99):
@@ -30,10 +27,7 @@ def test_price_quantiles(spark, tables):
 
 
 def test_ingest_lag(spark, tables):
-    exact = f"""
-        SELECT {bucket("ingest_timestamp", 3600)} AS hour_start,
-               list(floor((epoch_us(ingest_timestamp) - epoch_us(trade_timestamp)) / 1000)) AS lags
-        FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY ALL"""
+    exact = trades_sql.HOURLY_LAGS
     for row in beside_exact(trades.approx_ingest_lag(spark, tables), tables, exact, "hour_start"):
         lags = row["lags"]
         assert (row["row_count"], row["min_lag_ms"], row["max_lag_ms"]) == (len(lags), min(lags), max(lags))
@@ -42,11 +36,7 @@ def test_ingest_lag(spark, tables):
 
 
 def test_distinct_counts(spark, tables):
-    exact = f"""
-        SELECT symbol, period, count(*) AS row_total, count(DISTINCT (uuid, ingest_timestamp)) AS trade_total,
-               count(DISTINCT {bucket("trade_timestamp", 1)}) FILTER ({IS_PRICED}) AS bar_total
-        FROM (SELECT *, unnest([CAST({utc_day("ingest_timestamp")} AS VARCHAR), 'all']) AS period FROM trades)
-        GROUP BY ALL"""
+    exact = trades_sql.EXACT_DISTINCT_COUNTS
     for row in beside_exact(trades.approx_distinct_counts(spark, tables), tables, exact, "symbol, period"):
         assert row["row_count"] == row["row_total"]
         for kind in ("trade", "bar"):
@@ -54,11 +44,7 @@ def test_distinct_counts(spark, tables):
 
 
 def test_error_bands(spark, tables):
-    exact = f"""
-        SELECT symbol, list(y_test - y_pred) FILTER (is_early) AS early,
-               list(y_test - y_pred) FILTER (NOT is_early) AS late
-        FROM (SELECT *, trade_timestamp < TIMESTAMPTZ '2025-05-30 00:00:00+00' AS is_early FROM stored_predictions)
-        WHERE {IS_USABLE} GROUP BY ALL HAVING bool_or(is_early)"""
+    exact = predictions_sql.RESIDUALS_AROUND_CUTOFF
     for row in beside_exact(predictions.approx_error_bands(spark, tables), tables, exact, "symbol"):
         late = row["late"] or []
         assert (row["calibration_count"], row["check_count"]) == (len(row["early"]), len(late))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.times import instant, utc_date
 from tickflow.operators.bars import combined_bar, counted_partial_bars, finish_bars
+from tickflow.operators.chart import POINT
 from tickflow.operators.predictions import RUN_POINT, is_usable, newest_predictions
 from tickflow.schemas import RUN, STORED_PREDICTION
 from tickflow.session import materialise
@@ -36,7 +37,7 @@ def _merge_bars(bars: DataFrame) -> DataFrame:
 
 def bar_table(folder: str) -> MergedTable:
     """One-second bars by trade day. They keep their first and last trade, so a late trade can correct them."""
-    return MergedTable(folder, _STORED_BAR, trade_day, _merge_bars)
+    return MergedTable(folder, _STORED_BAR, POINT, trade_day, _merge_bars)
 
 
 def ingest_days(trades: DataFrame) -> list[date]:
@@ -58,7 +59,7 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_prediction_table(folder: str) -> MergedTable:
     """The newest usable prediction of each symbol and second, by trade day."""
-    return MergedTable(folder, STORED_PREDICTION, trade_day, newest_predictions)
+    return MergedTable(folder, STORED_PREDICTION, POINT, trade_day, newest_predictions)
 
 
 def load_latest_predictions(predictions: DataFrame, load: str, folder: str) -> None:
@@ -70,12 +71,13 @@ def load_latest_predictions(predictions: DataFrame, load: str, folder: str) -> N
 def repair_retried_runs(spark: SparkSession, store: PredictionStore) -> None:
     """Rewrite each symbol's runs that hold a second more than once, keeping the highest ``prediction_id``."""
     stored = store.read(spark)
+    retried = stored.groupBy(*RUN_POINT).count().where(F.col("count") > 1).select(*RUN).distinct()
     others = [name for name in stored.columns if name not in (*RUN_POINT, "prediction_id")]
-    # The repaired rows must not depend on the files that writing them replaces.
-    seconds = materialise(
-        stored.groupBy(*RUN_POINT).agg(
-            F.count("*").alias("rows"), F.max(F.struct("prediction_id", *others)).alias("kept")
-        )
+    repaired = (
+        stored.join(retried, list(RUN), "left_semi")
+        .groupBy(*RUN_POINT)
+        .agg(F.max(F.struct("prediction_id", *others)).alias("kept"))
+        .select(*RUN_POINT, "kept.*")
     )
-    retried = seconds.where(F.col("rows") > 1).select(*RUN).distinct()
-    store.write(seconds.join(retried, list(RUN), "left_semi").select(*RUN_POINT, "kept.*"))
+    # The repaired rows must not depend on the files that writing them replaces.
+    store.write(materialise(repaired))

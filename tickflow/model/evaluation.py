@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,11 @@ from tickflow.model.scoring import estimate, score_bars, score_samples, window_t
 from tickflow.operators.samples import scaled_samples
 from tickflow.operators.scaling import unscale
 from tickflow.operators.series import Series
+from tickflow.session import materialise
 
 VARIANTS = ("full", "no_low", "no_high", "no_open", "no_history", "swapped")
 
-# Versions that are scored in one pass over the samples, which bounds the weights that a task carries.
+# Versions that are scored in one pass over the samples, which bounds the weights that are held at a time.
 VERSIONS_PER_PASS = 16
 
 
@@ -62,15 +63,12 @@ def _version_errors(bars: DataFrame, series: Series, models: list[Model]) -> Dat
 
 def compare_versions(bars: DataFrame, series: Series, models: Iterable[Model]) -> DataFrame:
     """Every version's errors on each series. ``is_best`` marks the lowest RMSE, and the newer of equals."""
-    by_input: dict[tuple, list[Model]] = {}
-    for model in models:
-        by_input.setdefault((model.window_length, model.features), []).append(model)
-    if not by_input:
-        raise LookupError("there is no model to compare")
     passes = []
-    for alike in map(iter, by_input.values()):
+    for _, alike in groupby(models, lambda model: (model.window_length, model.features)):
         while group := list(islice(alike, VERSIONS_PER_PASS)):
-            passes.append(_version_errors(bars, series, group))
+            passes.append(materialise(_version_errors(bars, series, group)))
+    if not passes:
+        raise LookupError("there is no model to compare")
     ranking = Window.partitionBy(*series.keys).orderBy("rmse", F.desc("model_version"))
     return reduce(DataFrame.unionByName, passes).withColumn("is_best", F.row_number().over(ranking) == 1)
 

@@ -92,7 +92,8 @@ class Series:
                 summary = summary.selectExpr("*", *named(columns))
         results = {name: expression for measure in measures for name, expression in measure.per_row.items()}
         kept = (f"`{name}`" for name in rows.columns if name not in results)
-        return blocked.join(summary, [*self.keys, BLOCK]).selectExpr(*kept, *named(results))
+        # The windows within blocks need the rows shuffled and sorted by block anyway, so the join adds little.
+        return blocked.join(summary.hint("merge"), [*self.keys, BLOCK]).selectExpr(*kept, *named(results))
 
     def position(self, name: str = "bar_idx") -> Measure:
         """A row's place in its series, from 0, and the ``series_length``."""

@@ -82,3 +82,9 @@ SELECT symbol, {utc_day("trade_timestamp")} AS trade_date, count(*) AS bar_count
        max(delay) AS max_delay_seconds, count(*) FILTER (delay > 1200) AS overdue_count
 FROM bars GROUP BY ALL
 """
+
+RESIDUALS_AROUND_CUTOFF = f"""
+SELECT symbol, list(y_test - y_pred) FILTER (is_early) AS early, list(y_test - y_pred) FILTER (NOT is_early) AS late
+FROM (SELECT *, trade_timestamp < TIMESTAMPTZ '2025-05-30 00:00:00+00' AS is_early FROM stored_predictions)
+WHERE {IS_USABLE} GROUP BY ALL HAVING bool_or(is_early)
+"""

@@ -1,4 +1,4 @@
-"""The trade queries' results in DuckDB SQL, except for those from sketches, which have no single right answer."""
+"""The trade queries' results in DuckDB SQL, and the exact values that the sketches estimate."""
 
 from tickflow.plans.inputs_sql import IS_PRICED, IS_WATCHED, PRICED, bucket, second_bars, utc_day
 
@@ -96,3 +96,21 @@ SELECT ingest_date, symbol, CAST(sum(count(*)) OVER (PARTITION BY ingest_date) A
 FROM (SELECT *, {utc_day("ingest_timestamp")} AS ingest_date FROM trades)
 GROUP BY ingest_date, symbol QUALIFY row_estimate * 50 >= day_rows
 """
+
+DAILY_PRICES = f"""
+WITH {PRICED}
+SELECT symbol, {utc_day("trade_timestamp")} AS trade_date, list(price) AS prices FROM priced GROUP BY ALL
+"""
+
+HOURLY_LAGS = f"""
+SELECT {bucket("ingest_timestamp", 3600)} AS hour_start,
+       list(floor((epoch_us(ingest_timestamp) - epoch_us(trade_timestamp)) / 1000)) AS lags
+FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY ALL
+"""
+
+EXACT_DISTINCT_COUNTS = f"""
+SELECT symbol, period, count(*) AS row_total, count(DISTINCT (uuid, ingest_timestamp)) AS trade_total,
+       count(DISTINCT {bucket("trade_timestamp", 1)}) FILTER ({IS_PRICED}) AS bar_total
+FROM (SELECT *, unnest([CAST({utc_day("ingest_timestamp")} AS VARCHAR), 'all']) AS period FROM trades)
+GROUP BY ALL
+"""

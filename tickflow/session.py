@@ -12,23 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Settings that the operators rely on. All of them can be changed on a running session.
-RUNTIME_SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # JSON may repeat a member; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Speed depends on these. They apply unless the session has made its own choice.
+TUNING = {
     # No join carries a broadcast hint: Spark broadcasts a side that is small and splits hot keys otherwise.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Few bytes can mean much work, such as a file per symbol, so small shuffles still use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Merges the frames of a busy connection into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # JSON may repeat a member; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Few bytes can mean much work, such as a file per symbol, so on one machine small shuffles still use all cores.
+LOCAL_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # Settings that only take effect when an application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,13 +50,18 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session that was started elsewhere."""
-    for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the library's settings to a running session."""
+    for name, value in (REQUIRED_SETTINGS | TUNING | (LOCAL_TUNING if _is_local(spark) else {})).items():
+        if name in REQUIRED_SETTINGS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -70,11 +78,10 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tickflow-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.session import cached, small_table
+from tickflow.sources.files import read_files
 
 PART = "part"
 
@@ -17,8 +17,8 @@ PART = "part"
 class MergedTable:
     """A table under ``folder/rows`` that takes in one load at a time, from a single writer.
 
-    ``merge`` reduces stored and new rows, both in ``schema``, to one row per key. ``partition`` gives a row's
-    partition as text. It depends on the key alone and has few values, such as days or a fixed set of buckets.
+    ``merge`` reduces stored and new rows, both in ``schema``, to one row per ``key``. ``partition`` gives a row's
+    partition, as a date or an integer. It depends on the key alone and takes few values in a load.
 
     A load rewrites only the partitions that it touches. Their new content is staged in full before any of them
     is replaced, so a load that was cut short can be applied again: it either starts afresh or finishes from the
@@ -27,11 +27,12 @@ class MergedTable:
 
     folder: str
     schema: str
+    key: tuple[str, ...]
     partition: Callable[[], Column]
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "rows").drop(PART)
+        return self._read(spark, [f"{self.folder}/rows"])
 
     def is_applied(self, spark: SparkSession, load: str) -> bool:
         return filesystem.exists(spark, self._marker(load, "applied"))
@@ -49,26 +50,26 @@ class MergedTable:
     def _marker(self, load: str, state: str) -> str:
         return f"{self.folder}/{state}/_load_{load}"
 
-    def _read(self, spark: SparkSession, area: str) -> DataFrame:
-        path, schema = f"{self.folder}/{area}", f"{self.schema}, {PART} string"
-        if not filesystem.exists(spark, path):
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(path)
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        present = [path for path in paths if filesystem.exists(spark, path)]
+        return read_files(spark, present, self.schema) if present else small_table(spark, [], self.schema)
 
     def _stage(self, changes: DataFrame, load: str) -> None:
         spark = changes.sparkSession
-        part = self.partition().cast("string")
         with cached(changes):
-            touched = [row[0] for row in changes.select(part).distinct().collect()]
-            stored = self._read(spark, "rows").where(F.col(PART).isin(touched)).drop(PART)
+            touched = changes.select(self.partition().cast("string")).distinct().collect()
+            stored = self._read(spark, [f"{self.folder}/rows/{PART}={part}" for (part,) in touched])
             merged = self.merge(stored.unionByName(changes)).to(stored.schema)
-            merged.withColumn(PART, part).write.mode("overwrite").parquet(f"{self.folder}/staged")
+            merged.write.mode("overwrite").parquet(f"{self.folder}/staged")
         filesystem.create_file(spark, self._marker(load, "staged"))
 
     def _apply_staged(self, spark: SparkSession) -> None:
         for name in filesystem.child_names(spark, f"{self.folder}/staged"):
             load = name.removeprefix("_load_")
             if load != name and not self.is_applied(spark, load):
-                writer = self._read(spark, "staged").hint("rebalance", PART).write.partitionBy(PART)
-                writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/rows")
+                staged = self._read(spark, [f"{self.folder}/staged"]).withColumn(PART, self.partition())
+                # Ranges spread a large partition over many tasks and still give a small one a single file.
+                spread = staged.repartitionByRange(PART, *self.key)
+                writer = spread.write.partitionBy(PART).mode("overwrite")
+                writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/rows")
                 filesystem.create_file(spark, self._marker(load, "applied"))

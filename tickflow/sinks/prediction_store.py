@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.functions.text import folder_key
+from tickflow.functions.times import utc_date
 from tickflow.operators.trades import Symbols, listed_if_few, only_symbols
 from tickflow.schemas import RUN, ddl
 from tickflow.session import small_table
@@ -39,11 +40,12 @@ class FileStore:
     format: str = "parquet"
 
     def write(self, predictions: DataFrame) -> None:
-        keyed = _stored_columns(predictions).withColumn("symbol_key", folder_key("symbol"))
-        # Rebalancing gives a small run one file and splits a large one over several tasks.
-        arranged = keyed.hint("rebalance", "symbol_key", "run_id").sortWithinPartitions(
-            "symbol_key", "run_id", "trade_timestamp"
+        keyed = _stored_columns(predictions).withColumns(
+            {"symbol_key": folder_key("symbol"), "day": utc_date("trade_timestamp")}
         )
+        # A run is written a day at a time, and Spark splits further if a day is still too large for one task.
+        spread = keyed.hint("rebalance", "symbol_key", "run_id", "day").drop("day")
+        arranged = spread.sortWithinPartitions("symbol_key", "run_id", "trade_timestamp")
         writer = arranged.write.format(self.format).partitionBy("symbol_key", "run_id").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow import filesystem
 from tickflow.model.network import Model
 from tickflow.model.scoring import score_samples
 from tickflow.operators.bars import SYMBOL_SECONDS, price_bars
@@ -42,6 +43,7 @@ class LiveScorer:
         with cached(price_bars(trades)) as bars:
             fit_scaler(bars).write.mode("overwrite").parquet(f"{self.folder}/scaler")
             self._remember(bars, f"{self.folder}/history")
+        filesystem.make_folder(self.spark, f"{self.folder}/predictions")
 
     def start(self, trades: DataFrame, run: Run, disorder_seconds: int = 0) -> StreamingQuery:
         """Score a stream of trades later than the history, in trade-time order to within ``disorder_seconds``."""
@@ -69,10 +71,12 @@ class LiveScorer:
         left_before = f"{state_folder}/recent-{(batch.number - 1) % 2}" if batch.number else f"{self.folder}/history"
         recent = read_files(self.spark, left_before, _BAR)
         bars = recent.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        if not new.isEmpty():
+            write_batch(self._score_new(bars), f"{self.folder}/predictions", batch.name)
+        self._remember(bars, f"{state_folder}/recent-{batch.number % 2}")
 
+    def _score_new(self, bars: DataFrame) -> DataFrame:
         scaled = apply_scaler(SYMBOL_SECONDS.annotate(bars, SYMBOL_SECONDS.position()), self._scaler())
         samples = sliding_windows(scaled, length=self.model.window_length, features=self.model.features)
         labelled = samples.where("is_new").select("symbol", "trade_timestamp", "features", "y_test")
-        scored = score_samples(labelled, self.model)
-        write_batch(scored.limit(0) if new.isEmpty() else scored, f"{self.folder}/predictions", batch.name)
-        self._remember(bars, f"{state_folder}/recent-{batch.number % 2}")
+        return score_samples(labelled, self.model)

@@ -11,7 +11,7 @@ from tickflow.jobs.predictor import ProcessedSnapshots, score_snapshots
 from tickflow.model.network import Model
 from tickflow.operators.chart import POINT, VALUES
 from tickflow.operators.trades import TRADE_VALUES, Symbols, resolve_copies
-from tickflow.schemas import TRADE
+from tickflow.schemas import TRADE, TRADE_IDENTITY
 from tickflow.session import cached
 from tickflow.sinks.batches import quarantine
 from tickflow.sinks.merged_table import MergedTable
@@ -28,6 +28,7 @@ def snapshot_table(folder: str) -> MergedTable:
     return MergedTable(
         folder,
         f"{TRADE}, first_seen_at timestamp",
+        TRADE_IDENTITY,
         lambda: F.floor(F.unix_seconds("ingest_timestamp") / HOUR),
         lambda trades: resolve_copies(trades, ("first_seen_at", *TRADE_VALUES)),
     )
@@ -55,7 +56,7 @@ def _merge_points(points: DataFrame) -> DataFrame:
 
 def chart_table(folder: str) -> MergedTable:
     """The means over all runs of each symbol and second, by trade day."""
-    return MergedTable(folder, _CHART_POINT, trade_day, _merge_points)
+    return MergedTable(folder, _CHART_POINT, POINT, trade_day, _merge_points)
 
 
 def read_chart(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,9 +69,13 @@ def start_bars(
     ]
 
 
+def _symbol_bucket() -> Column:
+    return F.pmod(F.hash("symbol"), F.lit(PRICE_BUCKETS))
+
+
 def latest_price_table(folder: str) -> MergedTable:
     """Each symbol's last trade."""
-    return MergedTable(folder, TRADE, lambda: F.pmod(F.hash("symbol"), F.lit(PRICE_BUCKETS)), latest_trades)
+    return MergedTable(folder, TRADE, ("symbol",), _symbol_bucket, latest_trades)
 
 
 def start_latest_prices(trades: DataFrame, folder: str, run: Run) -> StreamingQuery:
