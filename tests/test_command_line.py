@@ -2,10 +2,16 @@
 
 import pytest
 
-from tests.building import START, daily_text, frames, payload, rows_of, wave, write_files
+from tests.building import START, daily_text, frames, payload, rows_of, trade, trades, wave, write_files
 from tickflow.cli import build_parser
+from tickflow.jobs.loads import read_bars
 from tickflow.model.store import ModelStore
-from tickflow.sinks.text_files import read_daily_export, read_file_predictions, read_prediction_export
+from tickflow.sinks.text_files import read_daily_export, read_file_predictions, read_prediction_export, write_trade_log
+from tickflow.sources.tables import read_table
+from tickflow.sources.trade_log import read_trade_log
+from tickflow.streaming.live_scores import LiveScorer
+from tickflow.streaming.snapshots import read_chart, snapshot_table
+from tickflow.streaming.trades import latest_price_table
 
 
 @pytest.fixture
@@ -28,14 +34,15 @@ def test_from_frames_to_the_chart(spark, folder, tickflow, model):
     tickflow("collect --log @log --snapshot @snapshots --quarantine @bad3 --numbered --cycles 2 --pause 0")
     tickflow("predict --snapshots @snapshots --symbols A,B --model @model --store @store --state @state3 --cycles 1")
     tickflow("chart --store @store --symbols A --end 2025-06-03 --output @chart")
+    tickflow("rescore --snapshots @snapshots --model @model --store @runs --output @means --checkpoint @state4 --drain")
     tickflow("backfill --frames @frames --model @model --work @work --end 2025-06-03 --output @backfilled")
     tickflow("export-predictions --log @log --model @model --output @export")
     tickflow("export-daily --log @log --output @daily")
 
     results = [spark.read.parquet(f"{folder}/{name}") for name in ("chart", "backfilled")]
-    results.append(read_prediction_export(spark, f"{folder}/export"))
+    results += [read_prediction_export(spark, f"{folder}/export"), read_chart(spark, f"{folder}/means")]
     chart, *others = ([row[1] for row in rows_of(result, "trade_timestamp", "y_pred")] for result in results)
-    assert len(chart) == 3 and others == [pytest.approx(chart)] * 2
+    assert len(chart) == 3 and others == [pytest.approx(chart)] * 3
     assert rows_of(read_daily_export(spark, f"{folder}/daily"), "open", "close") == [(wave(0), wave(11))]
 
 
@@ -46,10 +53,47 @@ def test_from_daily_files_to_a_tuned_model_and_scores(spark, folder, tickflow, c
     assert capsys.readouterr().out.splitlines() == ["trained version 1", "loaded version 1"]
     tickflow("fine-tune --input @in --model @model --passes 1 --batch-size 8")
     tickflow("score-files --input @in --model @model --output @out --quarantine @bad --checkpoint @state --drain")
-    assert ModelStore(spark, f"{folder}/model").load().version == 2
+    tickflow("keep-tuning --input @in --model @model --output @updates --checkpoint @tuning --passes 1 --drain")
+    tickflow("fine-tune --input @in --model @model --passes 1 --full-batch")
+    tickflow("train --input @in --model @model --passes 1")
+    assert ModelStore(spark, f"{folder}/model").load().version == 5
     assert read_file_predictions(spark, f"{folder}/out").count() == 21
 
 
+def test_the_streams_over_a_trade_log(spark, folder, tickflow, model):
+    ticks = [trade(n, n, wave(n)) for n in range(15)]
+    write_trade_log(trades(spark, ticks[:10]), f"{folder}/past", "all")
+    write_trade_log(trades(spark, ticks[10:] * 2 + [trade("much later", 5000, 1, "B")]), f"{folder}/log", "all")
+    ModelStore(spark, f"{folder}/model").save(model)
+    for name, options in {
+        "dedup": "",
+        "bars": "--quarantine @aside",
+        "latest-prices": "",
+        "merge-snapshot": "--quarantine @bad",
+        "live-scores": "--model @model --history @past",
+    }.items():
+        tickflow(f"{name} --log @log --output @{name} --checkpoint @state/{name} --drain {options}")
+    tickflow("load-bars --log @log --day 2025-06-02 --output @loaded")
+    tickflow("compact --log @log --output @compacted --file-count 1")
+
+    assert spark.read.parquet(f"{folder}/dedup").count() == 6
+    assert spark.read.parquet(f"{folder}/bars").count() == 5
+    assert latest_price_table(f"{folder}/latest-prices").read(spark).count() == 2
+    assert snapshot_table(f"{folder}/merge-snapshot").read(spark).count() == 6
+    assert LiveScorer(spark, model, f"{folder}/live-scores").predictions().count() == 5
+    assert read_bars(spark, f"{folder}/loaded").count() == 6
+    assert read_trade_log(spark, f"{folder}/compacted").count() == 11
+
+
+def test_the_monitors_and_the_history(spark, folder, tickflow, small_tables):
+    for name in ("feed_frames", "stored_predictions"):
+        read_table(spark, small_tables, name).write.parquet(f"{folder}/{name}")
+    tickflow("watch-feed --frames @feed_frames --output @sessions --checkpoint @state1 --drain")
+    tickflow("watch-errors --predictions @stored_predictions --output @alerts --checkpoint @state2 --drain")
+    tickflow(f"history --quotes {small_tables}/daily_quotes.parquet --start 2025-06-02 --output @closes")
+    assert all(spark.read.parquet(f"{folder}/{name}").count() for name in ("sessions", "alerts", "closes"))
+
+
 def test_a_query_runs_by_name(spark, folder, tickflow, small_tables):
     tickflow(f"query --name feed.topic_offset_audit --data {small_tables} --output @audit")
     assert spark.read.parquet(f"{folder}/audit").count() > 0
