@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.building import INF, NAN, at, predictions, rows_of, snapshot_line, trade, trades, wave
-from tickflow.operators import audits, baselines, chart
+from tickflow.operators import audits, baselines, chart, snapshot_audits
 from tickflow.operators import predictions as reports
 from tickflow.operators.bars import SYMBOL_SECONDS, price_bars
 from tickflow.operators.daily import moves_from_close
@@ -92,7 +92,7 @@ def test_a_spike_needs_neighbours_on_both_sides(spark):
 def test_a_trade_that_returns_after_a_snapshot_without_it_is_added_again(spark):
     held = {(1, 1): "aab", (1, 4): "bc", (1, 7): "ac", (1, 8): "", (1, 9): "a", (2, 5): "a"}
     lines = [(*key, snapshot_line(0, 1, uuid=uuid)) for key, uuids in held.items() for uuid in [*uuids, ""]]
-    assert rows_of(audits.snapshot_differences(small_table(spark, lines, LINES))) == [
+    assert rows_of(snapshot_audits.snapshot_differences(small_table(spark, lines, LINES))) == [
         (1, 1, None, 2, 0, 2, 0),
         (1, 4, 1, 2, 1, 1, 1),
         (1, 7, 4, 2, 1, 1, 1),
@@ -105,7 +105,7 @@ def test_a_trade_that_returns_after_a_snapshot_without_it_is_added_again(spark):
 def test_coverage_lists_symbols_and_snapshots_without_trades(spark):
     lines = [(1, 1, snapshot_line(n / 2, 1)) for n in range(20)] + [(1, 1, snapshot_line(0, 1, "B")), (1, 2, "")]
     watchlist = small_table(spark, [("A",), ("B",)], "symbol string")
-    assert rows_of(audits.symbol_coverage(small_table(spark, lines, LINES), watchlist)) == [
+    assert rows_of(snapshot_audits.symbol_coverage(small_table(spark, lines, LINES), watchlist)) == [
         (1, "A", 20, 10, 1, "scored"),
         (1, "B", 1, 1, 0, "short"),
         (2, "A", 0, 0, 0, "absent"),

@@ -38,9 +38,9 @@ from tickflow.sources.snapshots import watch_snapshot_lines
 from tickflow.sources.topics import TableTopic
 from tickflow.sources.trade_log import read_log_lines, read_trade_log
 from tickflow.streaming import daily_files as file_streams
-from tickflow.streaming import ingest, monitors, producer, snapshots, trades
+from tickflow.streaming import copies, ingest, monitors, producer, snapshots, trades
 from tickflow.streaming.live_scores import LiveScorer
-from tickflow.streaming.running import Run, wait_for
+from tickflow.streaming.running import Run, catch_up, wait_for
 
 TWO_EQUAL_TRADES = bytes.fromhex("04" + "02000000000000f83f0241d00f0000000000000040" * 2 + "000a7472616465")
 
@@ -112,14 +112,14 @@ def test_a_live_feed_skips_the_backlog_but_not_what_came_while_it_was_stopped(sp
         queries = ingest.start_live_feed(inbox.stream, topic, f"{folder}/log", f"{folder}/bad", run)
         inbox.add(frames(spark, [payload({})], first_id=number))
         for query in queries:
-            query.processAllAvailable()
+            catch_up(query)
             query.stop()
     assert rows_of(read_trade_log(spark, f"{folder}/log"), "record_offset") == [(0,), (1,), (101,), (101,)]
 
 
 def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
     storm = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 1000 = 0, id, -1) AS key")
-    thinned = ingest.without_nearby_copies(storm, ["key"])
+    thinned = copies.without_nearby_copies(storm, ["key"])
     assert rows_of(thinned.distinct()) == rows_of(storm.distinct()) and thinned.count() < 40
 
 
@@ -273,7 +273,7 @@ def test_taken_files_can_be_archived(spark, folder):
     query = Run(f"{folder}/checkpoint", 0).deliver(files, lambda rows, batch: rows.count())
     for name in ("a.csv", "b.csv"):
         write_files(f"{folder}/in", {name: daily_text(1)})
-        query.processAllAvailable()
+        catch_up(query)
     query.stop()
     assert not Path(folder, "in/a.csv").exists() and list(Path(folder, "archive").rglob("a.csv"))
 

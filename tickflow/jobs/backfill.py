@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.times import Moment
 from tickflow.jobs.dashboard import prediction_chart
+from tickflow.jobs.producer import publish_frames
 from tickflow.model.network import Model
 from tickflow.model.scoring import score_trades
 from tickflow.operators.chart import CHART_START
@@ -15,7 +16,6 @@ from tickflow.sinks.text_files import write_snapshot, write_trade_log
 from tickflow.sources.snapshots import read_snapshot
 from tickflow.sources.topics import TableTopic
 from tickflow.sources.trade_log import read_trade_log
-from tickflow.streaming.producer import publish_frames
 
 BATCH_NAME = "backfill"
 RUN_ID = 0

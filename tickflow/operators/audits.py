@@ -1,4 +1,4 @@
-"""Checks on the quality of trades, bars and snapshots. They report; none of them removes anything."""
+"""Checks on the quality of trades and bars. They report; none of them removes anything."""
 
 from collections.abc import Sequence
 
@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from tickflow.functions.numbers import is_finite, positive_or_null
 from tickflow.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, micros_between, utc_date
 from tickflow.operators.bars import SYMBOL_SECONDS
+from tickflow.operators.samples import window_count
 from tickflow.operators.scaling import fit_scaler
 from tickflow.operators.series import Series, with_neighbours
-from tickflow.operators.trades import is_priced, only_symbols, without_copies
-from tickflow.schemas import WINDOW_LENGTH
+from tickflow.operators.trades import is_priced, without_copies
 from tickflow.session import materialise
-from tickflow.sources.snapshots import parse_snapshot_lines, snapshot_trades, split_snapshot_lines
-
-WATCHLIST_BUCKETS = 16
-
-
-def _window_count():
-    return F.greatest(F.col("bar_count") - (WINDOW_LENGTH - 1), F.lit(0)).alias("window_count")
 
 
 def quality_report(trades: DataFrame, late_seconds: int = 10 * MINUTE) -> DataFrame:
@@ -153,7 +146,7 @@ def stretches(trades: DataFrame, max_gap_seconds: int = MINUTE) -> DataFrame:
         F.timestamp_seconds("first").alias("first_second"),
         F.timestamp_seconds("last").alias("last_second"),
         "bar_count",
-        _window_count(),
+        window_count(),
         (F.col("first") - F.col("before")).alias("gap_seconds"),
     )
 
@@ -174,58 +167,3 @@ def scaler_drift(bars: DataFrame) -> DataFrame:
             "scale_ratio": F.col("scale") / previous_scale,
         }
     )
-
-
-def snapshot_differences(lines: DataFrame) -> DataFrame:
-    """The trades that each snapshot kept, added and lost against its collector's previous one.
-
-    Trades are compared by the text of their ingest time and uuid. Snapshots are not joined with each other:
-    every trade looks up the last snapshot that held it before, and only counts of those are compared.
-    """
-    identified = F.col("fields.ingest_timestamp").isNotNull() & F.col("fields.uuid").isNotNull()
-    trade = F.when(identified, F.struct("fields.uuid", "fields.ingest_timestamp")).alias("trade")
-    sightings = split_snapshot_lines(lines).select("collector_id", "chunk_id", trade).distinct()
-    last_seen = F.lag("chunk_id").over(Window.partitionBy("trade", "collector_id").orderBy("chunk_id"))
-    snapshots = (
-        sightings.withColumn("last_seen", F.when(F.col("trade").isNotNull(), last_seen))
-        .groupBy("collector_id", "chunk_id", "last_seen")
-        .agg(F.count("trade").alias("trades"))
-        .groupBy("collector_id", "chunk_id")
-        .agg(
-            F.sum("trades").alias("trade_count"),
-            F.max("last_seen").alias("nearest_source"),
-            F.max_by("trades", "last_seen").alias("from_nearest_source"),
-        )
-    )
-    cycles = Window.partitionBy("collector_id").orderBy("chunk_id")
-    previous = F.lag("chunk_id").over(cycles)
-    kept = F.when(F.col("nearest_source") == previous, F.col("from_nearest_source")).otherwise(0)
-    return snapshots.select(
-        "collector_id",
-        "chunk_id",
-        previous.alias("previous_chunk_id"),
-        "trade_count",
-        kept.alias("kept_count"),
-        (F.col("trade_count") - kept).alias("added_count"),
-        (F.lag("trade_count", 1, 0).over(cycles) - kept).alias("lost_count"),
-    )
-
-
-def symbol_coverage(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """For every snapshot and watched symbol, its bars and whether it is 'scored', 'short' or 'absent'."""
-    trades = only_symbols(snapshot_trades(parse_snapshot_lines(lines)), watchlist).where(is_priced())
-    found = trades.groupBy("chunk_id", "symbol").agg(
-        F.count("*").alias("line_count"), F.count_distinct(F.unix_seconds("trade_timestamp")).alias("bar_count")
-    )
-    # The report has a row for each snapshot and symbol. Joining on buckets of symbols spreads making them.
-    buckets = F.explode(F.sequence(F.lit(0), F.lit(WATCHLIST_BUCKETS - 1))).alias("bucket")
-    snapshots = lines.select("chunk_id").distinct().select("chunk_id", buckets)
-    symbols = watchlist.select("symbol", F.pmod(F.hash("symbol"), F.lit(WATCHLIST_BUCKETS)).alias("bucket"))
-    bars = F.col("bar_count")
-    status = F.when(bars == 0, "absent").when(bars < WINDOW_LENGTH, "short").otherwise("scored")
-    return (
-        snapshots.join(symbols, "bucket")
-        .join(found, ["chunk_id", "symbol"], "left")
-        .fillna(0, ["line_count", "bar_count"])
-        .select("chunk_id", "symbol", "line_count", "bar_count", _window_count(), status.alias("status"))
-    )

@@ -3,7 +3,7 @@
 Every run scores its history again, so a second has many rows. A *point* is their average.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.metrics import absolute_error
@@ -67,7 +67,7 @@ def rolling_error(points: DataFrame, span_seconds: int = 10 * MINUTE) -> DataFra
     up_to_here = period.orderBy("phase").rowsBetween(Window.unboundedPreceding, 0)
     beyond_here = period.orderBy(F.desc("phase"), "carried").rowsBetween(Window.unboundedPreceding, 0)
 
-    def total(amount: str):
+    def total(amount: str) -> Column:
         own = F.expr(f"sum(if(carried = 0, {amount}, 0))").over(up_to_here)
         return own + F.expr(f"sum(if(carried = 1, {amount}, 0))").over(beyond_here)
 

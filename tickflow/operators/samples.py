@@ -60,6 +60,11 @@ def feature_columns(length: int = WINDOW_LENGTH, features: Sequence[str] = FEATU
     ]
 
 
+def window_count(length: int = WINDOW_LENGTH) -> Column:
+    """How many full windows a run of ``bar_count`` bars holds."""
+    return F.greatest(F.col("bar_count") - (length - 1), F.lit(0)).alias("window_count")
+
+
 def is_training(first_label: int = WINDOW_LENGTH - 1, percent: int = TRAIN_PERCENT) -> Column:
     """Whether a numbered bar lies before its series' test period.
 

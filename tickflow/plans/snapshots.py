@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.jobs.predictor import score_snapshots
-from tickflow.operators import audits
+from tickflow.operators import snapshot_audits
 from tickflow.operators.predictions import score_metrics
 from tickflow.plans.inputs import current_model, watchlist
 from tickflow.schemas import TRADE_FIELDS
@@ -21,13 +21,13 @@ def snapshot_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot added to its collector's previous one, and whether any history was lost."""
-    return audits.snapshot_differences(read_table(spark, data_dir, "snapshot_lines"))
+    return snapshot_audits.snapshot_differences(read_table(spark, data_dir, "snapshot_lines"))
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which watched symbols have enough bars to be scored in each snapshot."""
     lines = read_table(spark, data_dir, "snapshot_lines")
-    return audits.symbol_coverage(lines, read_table(spark, data_dir, "watchlist"))
+    return snapshot_audits.symbol_coverage(lines, read_table(spark, data_dir, "watchlist"))
 
 
 def scan_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:

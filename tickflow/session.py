@@ -32,6 +32,14 @@ TUNING = {
 # Few bytes can mean much work, such as a file per symbol, so on one machine small shuffles still use all cores.
 LOCAL_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Ten minutes of a large feed's trades do not fit in the executors' heaps, where the default store keeps them.
+CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings that only take effect when an application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,7 +67,7 @@ def _is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session."""
-    for name, value in (REQUIRED_SETTINGS | TUNING | (LOCAL_TUNING if _is_local(spark) else {})).items():
+    for name, value in (REQUIRED_SETTINGS | TUNING | (LOCAL_TUNING if _is_local(spark) else CLUSTER_TUNING)).items():
         if name in REQUIRED_SETTINGS or spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -3,22 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.operators.frames import accepted_envelopes, judge_frames, rejected_frames
-from tickflow.operators.records import frame_records
-from tickflow.session import cached
-from tickflow.sinks.batches import quarantine
+from tickflow.jobs.producer import publish_frames
 from tickflow.sources.topics import Topic
 from tickflow.streaming.running import Run
 
 
-def publish_frames(frames: DataFrame, topic: Topic, quarantine_folder: str, batch_name: str) -> None:
-    """Publish a record for each accepted frame, and quarantine the others with their verdict and payload."""
-    with cached(judge_frames(frames)) as judged:
-        # Publishing comes last, since a broker is the one output that a retry cannot replace.
-        quarantine(rejected_frames(judged), quarantine_folder, batch_name)
-        topic.publish(frame_records(accepted_envelopes(judged), topic.name), batch_name)
-
-
 def start_producer(frames: DataFrame, topic: Topic, quarantine_folder: str, run: Run) -> StreamingQuery:
     """Publish a stream of frames."""
     return run.deliver(frames, lambda rows, batch: publish_frames(rows, topic, quarantine_folder, batch.name))

@@ -60,6 +60,14 @@ class Run:
         return self.start(stream.writeStream.foreachBatch(hand_over))
 
 
+def catch_up(*queries: StreamingQuery) -> None:
+    """Block until each running query in turn has processed all that has arrived for it."""
+    for query in queries:
+        # The first wait can be ended by a check for input that began before the latest arrival.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all ``queries`` have ended. If one fails, the others are stopped and its error is raised."""
     try:

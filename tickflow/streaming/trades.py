@@ -8,11 +8,11 @@ from tickflow.functions.numbers import is_finite
 from tickflow.functions.times import MICROS_PER_SECOND, MINUTE, micros_between
 from tickflow.operators.bars import finish_bars, partial_bar
 from tickflow.operators.trades import is_priced, latest_trades
-from tickflow.schemas import TRADE, TRADE_IDENTITY
+from tickflow.schemas import TRADE
 from tickflow.sinks.batches import write_batch
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sources.files import read_files
-from tickflow.streaming.ingest import MEMORY, without_nearby_copies
+from tickflow.streaming.copies import MEMORY, distinct_trades
 from tickflow.streaming.running import Batch, BatchAction, Run
 
 ON_TIME_SECONDS = 10 * MINUTE
@@ -23,8 +23,7 @@ _TOTALS = "symbol string, row_count bigint, priced_count bigint, first_ingest ti
 
 def start_dedup(trades: DataFrame, folder: str, run: Run, memory: str = MEMORY) -> StreamingQuery:
     """Append each trade once. The stream is in ingest order to within ``memory``; trade time plays no part."""
-    thinned = without_nearby_copies(trades, TRADE_IDENTITY).withWatermark("ingest_timestamp", memory)
-    return run.append_to(thinned.dropDuplicates(list(TRADE_IDENTITY)), folder)
+    return run.append_to(distinct_trades(trades, memory=memory), folder)
 
 
 def is_on_time(tolerance_seconds: int = ON_TIME_SECONDS) -> Column:
@@ -57,11 +56,8 @@ def start_bars(
 
     A trade is judged by its own two times, not by the watermark, so batch boundaries cannot change a bar.
     """
-    distinct = (
-        without_nearby_copies(trades.where(is_on_time(tolerance_seconds)), TRADE_IDENTITY)
-        .withWatermark("trade_timestamp", f"{disorder_seconds(tolerance_seconds)} seconds")
-        .dropDuplicates([*TRADE_IDENTITY, "trade_timestamp"])
-    )
+    on_time = trades.where(is_on_time(tolerance_seconds))
+    distinct = distinct_trades(on_time, "trade_timestamp", f"{disorder_seconds(tolerance_seconds)} seconds")
     bars = closed_bars(distinct, F.count("*").alias("trade_count"), width_seconds=width_seconds)
     return [
         run.branch("bars").append_to(bars, bar_folder),
