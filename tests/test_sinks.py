@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import AWKWARD_SYMBOLS, INF, at, predictions, rows_of, trade, trades
+from tests.building import AWKWARD_SYMBOLS, INF, at, predictions, rows_of, trade, trades, write_files
 from tickflow import filesystem
 from tickflow.session import small_table
 from tickflow.sinks import text_files
@@ -32,11 +32,12 @@ def test_a_snapshot_keeps_any_symbol_and_replaces_the_one_before(spark, folder):
     assert rows_of(read_snapshot(spark, folder)) == rows_of(written)
 
 
-def test_a_folder_with_someone_elses_files_is_not_replaced(spark, folder):
-    Path(folder, "notes.txt").write_text("keep")
+@pytest.mark.parametrize("name", ["notes.txt", "part-0.parquet", "chunk_id=1/part-0.csv"])
+def test_a_folder_with_anything_but_an_earlier_snapshot_is_not_replaced(spark, folder, name):
+    write_files(folder, {name: "keep"})
     with pytest.raises(FileExistsError):
         text_files.write_snapshot(trades(spark, []), folder)
-    assert Path(folder, "notes.txt").exists()
+    assert Path(folder, name).exists()
 
 
 def test_a_prediction_export_has_a_sorted_file_per_symbol(spark, folder):

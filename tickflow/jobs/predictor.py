@@ -45,6 +45,7 @@ def quarantine_snapshot_lines(parsed: DataFrame, folder: str) -> None:
 
 def scan_snapshots(spark: SparkSession, snapshot_folder: str, quarantine_folder: str) -> DataFrame:
     """The typed trades of all snapshots, each with its ``chunk_id``, after quarantining unreadable lines."""
+    filesystem.require_apart(spark, snapshot_folder, quarantine_folder)
     parsed = snapshots.parse_snapshot_lines(snapshots.read_snapshot_lines(spark, snapshot_folder))
     quarantine_snapshot_lines(parsed, quarantine_folder)
     return snapshots.snapshot_trades(parsed)

@@ -113,6 +113,7 @@ def condition_summary(records: DataFrame) -> DataFrame:
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("first_code_count"),
         )
     )
+    # Every trade has exactly one first code, and by now a symbol has only one row per code.
     symbol_trades = F.sum("first_code_count").over(Window.partitionBy("symbol"))
     return totals.withColumn("trade_share", F.col("trade_count") / symbol_trades).drop("first_code_count")
 

@@ -74,11 +74,12 @@ class Series:
         return f"OVER ({partition} ORDER BY {BLOCK} {frame})"
 
     def blocked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the number of their block."""
+        """``rows`` with the number of their block, and each block's rows brought together."""
         if self.block:
             # A nullable block would make Spark filter only one side of the join in `annotate`, and the two sides
-            # could then no longer share the shuffle that produced the rows.
-            return rows.withColumn(BLOCK, F.coalesce(F.expr(self.block), F.lit(FIRST_BLOCK)))
+            # could then no longer share this shuffle.
+            number = F.coalesce(F.expr(self.block), F.lit(FIRST_BLOCK))
+            return rows.withColumn(BLOCK, number).repartition(*self.keys, BLOCK)
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return materialise(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
@@ -92,7 +93,7 @@ class Series:
                 summary = summary.selectExpr("*", *named(columns))
         results = {name: expression for measure in measures for name, expression in measure.per_row.items()}
         kept = (f"`{name}`" for name in rows.columns if name not in results)
-        # The windows within blocks need the rows shuffled and sorted by block anyway, so the join adds little.
+        # The summary grows with the data, so it is never broadcast. The rows are needed sorted by block anyway.
         return blocked.join(summary.hint("merge"), [*self.keys, BLOCK]).selectExpr(*kept, *named(results))
 
     def position(self, name: str = "bar_idx") -> Measure:

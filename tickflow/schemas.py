@@ -33,8 +33,10 @@ TOPIC_RECORD = (
 )
 LOGGED_TRADE = f"{TRADE}, partition_no bigint, record_offset bigint, trade_pos int"
 
-# A snapshot line holds a trade's fields in alphabetical order.
-SNAPSHOT_FIELDS = dict(sorted(TRADE_FIELDS.items()))
+# The fields of a snapshot line, in file order.
+SNAPSHOT_FIELDS = {
+    name: TRADE_FIELDS[name] for name in ("ingest_timestamp", "price", "symbol", "trade_timestamp", "uuid", "volume")
+}
 
 # The header of a CSV file of daily bars, the columns that its fields stand for, and its date format.
 DAILY_FIELDS = {"Date": "bar_date", "Open": "open", "High": "high", "Low": "low", "Close": "close"}

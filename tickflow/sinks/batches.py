@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickflow import filesystem
 
-# What Spark leaves in an output folder: part files, partition folders, and its markers and work areas.
-_SPARK_OUTPUT = re.compile(r"\.?part-.*|\w+=.*|\.?_SUCCESS.*|_temporary|\.spark-staging-.*")
+_MARKERS_AND_WORK_AREAS = r"\.?_SUCCESS.*|_temporary|\.spark-staging-.*"
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces the earlier output in ``folder``. A folder that holds anything else is refused."""
+def replacing(rows: DataFrame, folder: str, *suffixes: str, key: str | None = None) -> DataFrameWriter:
+    """A writer that replaces the earlier output in ``folder``. A folder that holds anything else is refused.
+
+    An earlier output consists of part files with one of the ``suffixes``, or of subfolders for values of ``key``.
+    """
+    own = rf"{key}=.*" if key else rf"\.?part-.*\.(?:{'|'.join(suffixes)})(?:\.\w+)?"
     for name in filesystem.child_names(rows.sparkSession, folder):
-        if not _SPARK_OUTPUT.fullmatch(name):
+        if not re.fullmatch(f"{own}|{_MARKERS_AND_WORK_AREAS}", name):
             raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier output")
     return rows.write.mode("overwrite")
 
@@ -21,7 +24,7 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 def write_batch(rows: DataFrame, folder: str, batch_name: str, format: str = "parquet", **options) -> None:
     """Add a batch to the table in ``folder`` as a subfolder of its own."""
     path = f"{folder}/batch={batch_name}"
-    replacing(rows, path).format(format).options(**options).save(path)
+    replacing(rows, path, format).format(format).options(**options).save(path)
 
 
 def quarantine(rejected: DataFrame, folder: str, batch_name: str = "all") -> None:

@@ -66,7 +66,8 @@ class FileStore:
 class ConnectorStore:
     """Any Spark connector that can append and read, such as a document store's.
 
-    Nothing is deleted: every write is stamped, and a reader sees the newest write of each symbol and run.
+    Nothing is deleted: every write is stamped, and a reader sees the newest write of each symbol and run. If the
+    connector has no commit step, a write that failed shows in part until it is repeated.
     """
 
     format: str
