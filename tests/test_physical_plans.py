@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.bars import SYMBOL_SECONDS
 from tickflow.operators.samples import scaled_samples
-from tickflow.operators.series import BLOCK, Series
+from tickflow.operators.series import BLOCK, SORTED_BLOCK_ROWS, Series
 from tickflow.plans import bars, daily, feed, predictions, scoring, snapshots, trades
+from tickflow.sinks.prediction_store import FileStore
 
 
 def final_plan(frame) -> str:
@@ -76,5 +77,18 @@ def test_one_long_series_is_spread_over_all_tasks(spark):
 
 
 def test_a_burst_at_one_instant_is_cut_into_blocks(spark):
-    burst = spark.range(100_000).selectExpr("'HOT' AS symbol", "0 AS time", "md5(string(id)) AS uuid")
-    assert largest_share(Series(("symbol",), ("time", "uuid")).blocked(burst), BLOCK) < 0.6
+    burst = spark.range(200_000).selectExpr("'HOT' AS symbol", "0 AS time", "md5(string(id)) AS uuid")
+    series = Series(("symbol",), ("time", "uuid"))
+    assert largest_share(series.blocked(burst), BLOCK) <= SORTED_BLOCK_ROWS / 200_000
+    numbered = series.annotate(burst, series.position()).toArrow().sort_by("uuid")
+    assert numbered["bar_idx"].to_pylist() == list(range(200_000))
+
+
+def test_one_huge_run_is_written_by_several_tasks(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    run = session.range(0, 100_000, 1, 4).selectExpr(
+        "'HOT' AS symbol", "id div 100000 AS run_id", "timestamp_seconds(0) AS trade_timestamp", "sin(id) AS y_test"
+    )
+    FileStore(folder).write(run.withColumn("y_pred", F.col("y_test")))
+    assert len(FileStore(folder).read(session).inputFiles()) == 4

@@ -16,6 +16,7 @@ from tickflow.session import materialise, task_count
 
 BLOCK = "_block"
 FIRST_BLOCK = -(2**63)
+SORTED_BLOCK_ROWS = 2**15
 TILE = "_tile"
 TILE_ROWS = 1024
 
@@ -46,7 +47,7 @@ class Series:
     """How rows form series: ``keys``, which are never null, tell them apart, and ``order`` sorts each one.
 
     ``block`` is a SQL expression that never falls along the order and that only a bounded number of a series'
-    rows can share, such as the hour of a one-second bar. Without one, blocks are cut by range partitioning,
+    rows can share, such as the hour of a one-second bar. Without one, blocks are cut from the sorted rows,
     which suits any order and any skew but has to write the rows once to fix the cuts.
     """
 
@@ -80,8 +81,8 @@ class Series:
             # could then no longer share this shuffle.
             number = F.coalesce(F.expr(self.block), F.lit(FIRST_BLOCK))
             return rows.withColumn(BLOCK, number).repartition(*self.keys, BLOCK)
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialise(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        ordered = rows.repartitionByRange(*self.keys, *self.order).sortWithinPartitions(*self.keys, *self.order)
+        return materialise(ordered.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() div {SORTED_BLOCK_ROWS}")))
 
     def annotate(self, rows: DataFrame, *measures: Measure) -> DataFrame:
         """Add the columns of all ``measures``, which share one summary and one join."""
