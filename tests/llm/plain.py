@@ -4,6 +4,7 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import xxhash
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -47,3 +48,14 @@ def words_outside_repeats(texts, width):
         removed = {place for start in repeated for place in range(start, start + width)}
         kept.append([word for place, word in enumerate(words) if place not in removed])
     return kept
+
+
+def assert_gradients_match_differences(shapes, loss, gradients):
+    """Compare with central differences, at random weights and along a random direction of each tensor."""
+    chance, step = np.random.default_rng(0), 1e-7
+    weights = {name: chance.normal(0, 0.2, value.shape) for name, value in shapes.items()}
+    exact = gradients(weights)
+    for name, value in weights.items():
+        direction = chance.normal(size=value.shape)
+        higher, lower = (loss(weights | {name: value + sign * step * direction}) for sign in (1, -1))
+        np.testing.assert_allclose((exact[name] * direction).sum(), (higher - lower) / (2 * step), 1e-4, err_msg=name)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import bpe
 from tickflow.llm.batches import annotate
+from tickflow.llm.decontamination import find_contamination
+from tickflow.llm.extraction import TextExtractor
+from tickflow.llm.language_model import LanguageModel
+from tickflow.llm.neighbours import VectorIndex
+from tickflow.llm.quality import QualityClassifier
 from tickflow.llm.sharding import assign_shards, stored_size
 from tickflow.llm.simhash import near_duplicate_groups
 from tickflow.llm.substrings import remove_repeated_passages
@@ -16,7 +21,10 @@ from tickflow.llm.token_store import read_token_store, write_token_store
 from tickflow.llm.words import Words
 from tickflow.session import scratch_folder
 
+QUALITY_THRESHOLD = 0.3
 END_ID = 2
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 SHARDS = 24
 
 
@@ -28,6 +36,33 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text falls in a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _quality_held_out() -> Column:
+    return _in_fold(0, folds=5).alias("held_out")
+
+
+def fit_quality_classifier(spark: SparkSession, documents: DataFrame, data_dir: str) -> QualityClassifier:
+    """Fit on the folder's labels, leaving a fifth of them out so that the classifier can be judged."""
+    return QualityClassifier.fit(documents, read_corpus_table(spark, data_dir, "labels").where(~_quality_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, the label that it predicts, and whether its own label was held out."""
+    texts = _texts(spark, data_dir)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scored = fit_quality_classifier(spark, texts, data_dir).score(texts)
+    return scored.select("doc_id", _quality_held_out(), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document contains, with its place. Clean documents have no row."""
+    return find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and the component of near copies that it belongs to."""
     groups = near_duplicate_groups(_texts(spark, data_dir))
@@ -41,6 +76,14 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors for every fiftieth one, and the recall that a sample of these queries reached."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index, asking = VectorIndex.build(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    ratio, recall = index.calibrate(asking, NEIGHBOURS)
+    return index.search(asking, NEIGHBOURS, ratio).withColumn("sample_recall", F.lit(recall))
+
+
 def _word_digests(texts: pa.Array) -> list:
     words = Words.of(texts)
     return [[hashlib.sha256(text).hexdigest() for text in words.phrases(words.offsets[:-1], words.offsets[1:])]]
@@ -52,6 +95,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate(shortened, "text", _word_digests, "text string").withColumnRenamed("text", "kept_sha256")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the boilerplate around it."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = TextExtractor.fit(pages).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree and under single words, learnt from six sevenths."""
+    texts = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, folds=7))
+    model = LanguageModel.fit(texts.where(~F.col("held_out")))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(texts).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in shards of nearly equal bytes, with equal texts side by side. Texts are not moved."""
     measured = _texts(spark, data_dir).select(

@@ -10,6 +10,13 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
 
 
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and bound Arrow batches by bytes unless the session has its own bound."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return configure(spark)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of these tables, after applying the library's settings to the session.
 
@@ -19,6 +26,4 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``pages``: page_id, url, html
     - ``embeddings``: vec_id, embedding
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return configure(spark).read.parquet(table_path(data_dir, name))
+    return configure_for_texts(spark).read.parquet(table_path(data_dir, name))
