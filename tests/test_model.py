@@ -1,5 +1,7 @@
 """The network's arithmetic, its store, and training across shards."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
-from tests.building import rows_of
+from tests.building import daily_files, daily_text, rows_of
+from tickflow.jobs import trainer
 from tickflow.model import per_symbol, shards
 from tickflow.model.network import CHUNK, error_and_gradient, new_model, predict
 from tickflow.model.optimiser import TrainingSettings, descend, fresh_state
@@ -89,7 +92,7 @@ def test_a_version_that_is_not_the_network_is_refused(spark, folder, model, colu
 
 
 def test_one_unshuffled_shard_is_sequential_training(samples, model):
-    settings = TrainingSettings(passes=2, shards=1, shuffle=False)
+    settings = TrainingSettings(passes=2, shuffle=False)
     state = fresh_state(model.weights)
     descend(state, descend(state, 0, WINDOWS, LABELS, settings), WINDOWS, LABELS, settings)
     fit = train(samples.repartition(3), ["symbol"], model, settings)
@@ -97,21 +100,38 @@ def test_one_unshuffled_shard_is_sequential_training(samples, model):
     assert fit.model.weights == approx(state[0], abs=1e-6)
 
 
-def test_every_sample_is_in_exactly_one_shard_of_a_deep_tree(samples, monkeypatch):
+def test_every_sample_is_in_exactly_one_shard_of_deep_trees(samples, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    with shards.sharded(samples, ["symbol"], TrainingSettings(shards=7)) as dealt:
-        totals = dealt.total(lambda batches: sum((np.array([len(y), y.sum()]) for _, y in batches), np.zeros(2)))
-    assert totals == approx([len(LABELS), LABELS.sum()])
+    dealt = shards.deal_shards(samples, ["symbol"], TrainingSettings(shard_samples=14, shards_per_average=6))
+    totals = [dealt.total(wave, lambda _, labels: np.array([1, len(labels), labels.sum()])) for wave in dealt.waves]
+    assert [total[0] for total in totals] == [5, 5]
+    assert sum(totals)[1:] == approx([len(LABELS), LABELS.sum()])
 
 
-def test_more_samples_make_more_shards_rather_than_longer_ones():
-    assert [shards.choose_shard_count(count, 4, cores=8) for count in (0, 399, 1200, 100_000)] == [1, 1, 3, 8]
-    assert 10**9 / shards.choose_shard_count(10**9, 4, cores=8) <= 4 * shards.MAX_SHARD_STEPS
+def weights_after_two_waves(spark):
+    settings = TrainingSettings(passes=2, shard_samples=25, shards_per_average=3)
+    return train(small_table(spark, sample_rows("A"), SAMPLE), ["symbol"], new_model(), settings).model.weights
+
+
+ON_ONE_CORE = """
+import sys, numpy
+from tests.test_model import weights_after_two_waves
+from tickflow.session import build_session
+numpy.save(sys.argv[1], weights_after_two_waves(build_session(master="local[1]")))
+"""
+
+
+def test_the_weights_do_not_depend_on_the_number_of_cores(spark, folder):
+    command = [sys.executable, "-c", ON_ONE_CORE, f"{folder}/weights.npy"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    weights = weights_after_two_waves(spark)
+    assert np.array_equal(weights, np.load(f"{folder}/weights.npy"))
+    assert not np.array_equal(weights, new_model().weights)
 
 
 @pytest.mark.parametrize("method", [train, train_full_batch])
 def test_a_stopped_run_goes_on_to_the_same_result(samples, model, folder, method):
-    settings = TrainingSettings(passes=3, batch_size=16, shards=2)
+    settings = TrainingSettings(passes=3, batch_size=16, shard_samples=70)
     straight = method(samples, ["symbol"], model, settings)
     method(samples, ["symbol"], model, replace(settings, passes=1), folder)
     first_pass = Path(folder, "pass-000001.npz").stat().st_mtime_ns
@@ -122,14 +142,15 @@ def test_a_stopped_run_goes_on_to_the_same_result(samples, model, folder, method
         method(samples.where("bar_idx > 20"), ["symbol"], model, settings, folder)
 
 
-@pytest.mark.parametrize("shard_count", [1, 5])
-def test_full_batch_training_is_textbook_adam_on_any_number_of_shards(samples, model, shard_count):
+@pytest.mark.parametrize("shard_samples", [1000, 30])
+def test_full_batch_training_is_textbook_adam_on_any_number_of_shards(samples, model, shard_samples):
     weights, first, second = model.weights, 0, 0
     for step in (1, 2, 3):
         gradient = error_and_gradient(weights, WINDOWS, LABELS)[1] / len(LABELS)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         weights = weights - 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * first / (np.sqrt(second) + 1e-7)
-    fit = train_full_batch(samples, ["symbol"], model, TrainingSettings(passes=3, shards=shard_count))
+    settings = TrainingSettings(passes=3, shard_samples=shard_samples, shards_per_average=3)
+    fit = train_full_batch(samples, ["symbol"], model, settings)
     assert fit.model.weights == approx(weights, abs=1e-12)
 
 
@@ -147,24 +168,29 @@ def test_no_samples_train_nothing(samples, model):
     assert train(samples.where("false"), ["symbol"], model) == (model, 0, [])
 
 
-def test_a_plateau_is_measured_in_steps():
-    settings = TrainingSettings(batch_size=4, min_gain=0.1, patience=50)
-    assert not settings.is_finished([1, 0.95], shard_samples=100)
-    assert not settings.is_finished([1, 2, 0.5, 0.49], shard_samples=100)
-    assert settings.is_finished([1, 0.5, 0.49, 0.46], shard_samples=100)
-    assert not settings.is_finished([1, 0.5, 0.49, 0.46], shard_samples=20)
+def test_training_without_samples_leaves_the_saved_version_current(spark, folder, model):
+    store, files = ModelStore(spark, folder), daily_files(spark, {"short.csv": daily_text(4)})
+    saved = store.save(model)
+    with pytest.raises(trainer.NothingToLearn):
+        trainer.evaluate_on_files(files, store)
+    assert trainer.fine_tune(files, saved, store).count() == 0
+    assert [each.version for each in store.versions()] == [1]
 
 
-def test_enough_steps_end_training_after_a_whole_pass():
-    settings = TrainingSettings(batch_size=4, enough_steps=30)
-    assert [settings.is_finished([1] * count, shard_samples=100) for count in (1, 2, 3)] == [False, False, True]
+def test_convergence_is_measured_in_passes():
+    settings = TrainingSettings(passes=5, min_gain=0.1, patience=2)
+    assert not settings.is_finished([1, 0.95])
+    assert not settings.is_finished([1, 2, 0.5, 0.49])
+    assert settings.is_finished([1, 0.5, 0.49, 0.46])
+    assert not settings.is_finished([1, 0.5, 0.47, 0.44])
+    assert [replace(settings, min_gain=None).is_finished([1] * count) for count in (5, 6)] == [False, True]
 
 
-def test_a_failing_symbol_keeps_the_shared_model_and_a_long_one_is_sharded(spark, folder, model, monkeypatch):
-    monkeypatch.setattr(per_symbol, "SHARD_SAMPLES", 50)
+def test_a_failing_symbol_keeps_the_shared_model_and_a_long_one_is_sharded(spark, folder, model):
+    settings = TrainingSettings(passes=3, shard_samples=50)
     # These inputs overflow single precision on purpose.
     rows = sample_rows("LONG") + sample_rows("OVERFLOWING", WINDOWS[:20] * 1e60) + sample_rows("SHORT", WINDOWS[:1])
-    report = per_symbol.tune_per_symbol(small_table(spark, rows, SAMPLE), model, folder, TrainingSettings(passes=3))
+    report = per_symbol.tune_per_symbol(small_table(spark, rows, SAMPLE), model, folder, settings)
     long, failed, short = rows_of(report)
     assert long[1:3] == (105, 26) and long[5] < long[3]
     assert failed[5:] == failed[3:5]

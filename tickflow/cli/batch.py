@@ -118,7 +118,7 @@ def train(
     model,
     passes=TRAINING.passes,
     batch_size=TRAINING.batch_size,
-    min_gain=None,
+    min_gain=TRAINING.min_gain,
     progress=None,
     if_missing=False,
 ):
@@ -138,7 +138,7 @@ def fine_tune(
     model,
     passes=FINE_TUNING.passes,
     batch_size=FINE_TUNING.batch_size,
-    min_gain=None,
+    min_gain=TRAINING.min_gain,
     progress=None,
     full_batch=False,
     output=None,

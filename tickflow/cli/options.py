@@ -11,6 +11,10 @@ def key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def number_or_off(text: str) -> float | None:
+    return None if text == "off" else float(text)
+
+
 OPTIONS = {
     # Inputs
     "frames": {"help": "folder of feed frames in Parquet"},
@@ -56,7 +60,7 @@ OPTIONS = {
     "model": {"help": "path of the model store"},
     "passes": {"type": int, "help": "most passes over the samples"},
     "batch_size": {"type": int, "help": "samples per step"},
-    "min_gain": {"type": float, "help": "stop when passes no longer lower the loss by this fraction"},
+    "min_gain": {"type": number_or_off, "help": "stop when five passes gain less than this share of the loss, or 'off'"},
     "progress": {"help": "folder that records each pass, so that a stopped run can go on"},
     "if_missing": {"action": "store_true", "help": "train only if the store holds no model"},
     "full_batch": {"action": "store_true", "help": "take one reproducible step per pass"},

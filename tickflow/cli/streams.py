@@ -111,7 +111,7 @@ def keep_tuning(
     checkpoint,
     passes=FINE_TUNING.passes,
     batch_size=FINE_TUNING.batch_size,
-    min_gain=None,
+    min_gain=FINE_TUNING.min_gain,
     every=EVERY,
     drain=False,
 ):
