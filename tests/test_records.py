@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import JavaAvro
-from tests.building import records, rows_of
+from tests.building import frames, payload, records, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from tickflow.functions.wire import decode_column, encode_column
 from tickflow.operators.records import offset_audit, trade_id
@@ -77,6 +77,28 @@ def test_a_damaged_value_decodes_to_null(text):
     assert decode(text) is None
 
 
+def test_damaged_values_do_not_disturb_their_neighbours():
+    sound = f"02 02{FIELDS} {END}"
+    texts = [text for damaged in DAMAGED.values() for text in (damaged, sound)]
+    decoded = decode_column(pa.array([*map(bytes.fromhex, texts), None]), ENVELOPE).to_pylist()
+    assert decoded == [None, decode(sound)] * len(DAMAGED) + [None]
+
+
+@pytest.mark.parametrize("records_in_batch", [1, 40])
+def test_long_records_with_unusual_trades_come_back_whole(records_in_batch):
+    usual = {"c": ["1", None], "p": 1.5, "s": "A", "t": 1_750_000_000_000, "v": 2.0}
+    unusual = [usual | {"s": "Ö" * 70}, usual | {"c": ["12"] * 70}, usual | {"t": -(2**63)}, usual | {"c": []}]
+    data = [item for odd in unusual for item in [usual] * 90 + [odd] * 2]
+    envelopes = [{"data": data[shift:], "type": "trade"} for shift in range(records_in_batch)]
+    assert decode_column(encode_column(pa.array(envelopes, ENVELOPE)), ENVELOPE).to_pylist() == envelopes
+
+
+def test_the_query_encodes_accepted_frames(spark, folder):
+    frames(spark, [payload({}), "noise", payload({"c": ["1", None]})]).write.parquet(f"{folder}/feed_frames.parquet")
+    expected = {0: f"02 02{FIELDS} {END}", 2: f"02 00 04 020231 00 00{FIELDS} {END}"}
+    assert rows_of(feed.encode_envelopes(spark, folder)) == [(n, text.replace(" ", "")) for n, text in expected.items()]
+
+
 @pytest.fixture(scope="module")
 def java_decoded(java_avro, tables):
     rows = run_sql("SELECT DISTINCT topic, partition_no, record_offset, record_value FROM topic_records", tables)
