@@ -93,7 +93,8 @@ def direction_hits(predictions: DataFrame) -> DataFrame:
     Steps are taken within a run, because each run has its own scaling.
     """
     series = Series.of_seconds(*RUN)
-    steps = series.annotate(last_attempts(predictions.where(is_usable())), series.previous("before", "y_test"))
+    attempts = last_attempts(predictions.where(is_usable()))
+    steps = series.annotate(attempts, series.previous("before", "y_test"), carried=["y_pred"])
     hit = F.expr("least(y_test, y_pred) > before OR greatest(y_test, y_pred) < before")
     return (
         steps.where(F.col("before").isNotNull())

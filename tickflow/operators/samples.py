@@ -77,7 +77,7 @@ def split_samples(
     bars: DataFrame, series: Series, length: int = WINDOW_LENGTH, percent: int = TRAIN_PERCENT
 ) -> DataFrame:
     """Each sample's last bar with its ``window_start`` and ``split``, 'train' or 'test', never shuffled."""
-    numbered = series.annotate(bars, series.position())
+    numbered = series.annotate(bars, series.position(), carried=series.order)
     samples = with_neighbours(
         numbered,
         series.keys,

@@ -84,11 +84,19 @@ class Series:
         ordered = rows.repartitionByRange(*self.keys, *self.order).sortWithinPartitions(*self.keys, *self.order)
         return materialise(ordered.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() div {SORTED_BLOCK_ROWS}")))
 
-    def annotate(self, rows: DataFrame, *measures: Measure) -> DataFrame:
-        """Add the columns of all ``measures``, which share one summary and one join."""
+    def annotate(self, rows: DataFrame, *measures: Measure, carried: Sequence[str] = ()) -> DataFrame:
+        """Add the columns of all ``measures``, which share one summary and one join.
+
+        Summary and rows share a shuffle only if they read the same columns. ``carried`` names those that the caller
+        goes on to use but no measure reads; the summary is then made to read them too.
+        """
         blocked = self.blocked(rows)
-        aggregates = (F.expr(column) for measure in measures for column in named(measure.per_block))
-        summary = blocked.groupBy(*self.keys, BLOCK).agg(*aggregates)
+        aggregates = [F.expr(column) for measure in measures for column in named(measure.per_block)]
+        grouped = blocked.groupBy(*self.keys, BLOCK)
+        if carried:
+            summary = grouped.agg(*aggregates, F.max(F.hash(*carried)).alias("_carried")).where("_carried IS NOT NULL")
+        else:
+            summary = grouped.agg(*aggregates)
         for measure in measures:
             for columns in measure.across_blocks:
                 summary = summary.selectExpr("*", *named(columns))
