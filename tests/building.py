@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.model.network import UNITS, Model, new_model
 from tickflow.schemas import DAILY_FILE, FEED_FRAME, STORED_PREDICTION, TOPIC_RECORD, TRADE
 from tickflow.session import small_table
 
@@ -85,3 +86,17 @@ def write_files(folder: str, texts: dict[str, str]) -> None:
         path = Path(folder, name)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
+
+
+def simple_model(constant: float = 0.0, low: float = 0.0, high: float = 0.0, opening: float = 0.0) -> Model:
+    """A network whose output is ``constant`` plus the given multiples of the last bar's low, high and open."""
+    model, shift = new_model(), 64.0
+    model.weights[:] = 0
+    tensors, candidate = model.tensors, 2 * UNITS
+    # One unit per layer admits and emits everything and keeps nothing. The shift holds it above the ReLU's cut.
+    tensors["lstm1_bias"][::UNITS] = 50, -50, shift, 50
+    tensors["lstm2_bias"][::UNITS] = 50, -50, 0, 50
+    tensors["lstm1_kernel"][:, candidate] = low, high, opening
+    tensors["lstm2_kernel"][0, candidate] = tensors["dense_kernel"][0] = 1
+    tensors["dense_bias"][:] = constant - shift
+    return model

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tickflow.model.network import new_model
+from tickflow.model.store import ModelStore
 from tickflow.session import build_session
 
 
@@ -36,3 +37,11 @@ def folder(tmp_path):
 @pytest.fixture(scope="session")
 def model():
     return new_model(seed=7)
+
+
+@pytest.fixture
+def models(spark, folder, model):
+    """A store that holds ``model`` as version 1."""
+    store = ModelStore(spark, f"{folder}/model")
+    store.save(model)
+    return store

@@ -1,14 +1,38 @@
 """The commands work together: each one's output is the next one's input."""
 
-import pytest
+import math
+import os
+from datetime import timedelta
+from pathlib import Path
 
-from tests.building import START, daily_text, frames, payload, rows_of, trade, trades, wave, write_files
+import pytest
+from pyspark.sql import functions as F
+
+from tests.building import (
+    NAN,
+    START,
+    at,
+    daily_text,
+    frames,
+    payload,
+    predictions,
+    rows_of,
+    simple_model,
+    snapshot_line,
+    trade,
+    trades,
+    wave,
+    write_files,
+)
 from tickflow.cli import build_parser
 from tickflow.jobs.loads import read_bars
 from tickflow.model.store import ModelStore
+from tickflow.operators import predictions as reports
+from tickflow.sinks.prediction_store import FileStore
 from tickflow.sinks.text_files import read_daily_export, read_file_predictions, read_prediction_export, write_trade_log
 from tickflow.sources.tables import read_table
-from tickflow.sources.trade_log import read_trade_log
+from tickflow.sources.trade_log import hour_folder, read_trade_log
+from tickflow.streaming.daily_files import read_versioned_predictions
 from tickflow.streaming.live_scores import LiveScorer
 from tickflow.streaming.snapshots import read_chart, snapshot_table
 from tickflow.streaming.trades import latest_price_table
@@ -53,18 +77,17 @@ def test_from_daily_files_to_a_tuned_model_and_scores(spark, folder, tickflow, c
     assert capsys.readouterr().out.splitlines() == ["trained version 1", "loaded version 1"]
     tickflow("fine-tune --input @in --model @model --passes 1 --batch-size 8")
     tickflow("score-files --input @in --model @model --output @out --quarantine @bad --checkpoint @state --drain")
-    tickflow("keep-tuning --input @in --model @model --output @updates --checkpoint @tuning --passes 1 --drain")
+    tickflow("keep-tuning --input @in --model @model --state @days --checkpoint @tuning --passes 1 --drain --close-day")
     tickflow("fine-tune --input @in --model @model --passes 1 --full-batch")
     tickflow("train --input @in --model @model --passes 1")
     assert ModelStore(spark, f"{folder}/model").load().version == 5
     assert read_file_predictions(spark, f"{folder}/out").count() == 21
 
 
-def test_the_streams_over_a_trade_log(spark, folder, tickflow, model):
+def test_the_streams_over_a_trade_log(spark, folder, tickflow, models):
     ticks = [trade(n, n, wave(n)) for n in range(15)]
     write_trade_log(trades(spark, ticks[:10]), f"{folder}/past", "all")
     write_trade_log(trades(spark, ticks[10:] * 2 + [trade("much later", 5000, 1, "B")]), f"{folder}/log", "all")
-    ModelStore(spark, f"{folder}/model").save(model)
     for name, options in {
         "dedup": "",
         "bars": "--quarantine @aside",
@@ -80,7 +103,7 @@ def test_the_streams_over_a_trade_log(spark, folder, tickflow, model):
     assert spark.read.parquet(f"{folder}/bars").count() == 5
     assert latest_price_table(f"{folder}/latest-prices").read(spark).count() == 2
     assert snapshot_table(f"{folder}/merge-snapshot").read(spark).count() == 6
-    assert LiveScorer(spark, model, f"{folder}/live-scores").predictions().count() == 5
+    assert LiveScorer(spark, models, f"{folder}/live-scores").predictions().count() == 5
     assert read_bars(spark, f"{folder}/loaded").count() == 6
     assert read_trade_log(spark, f"{folder}/compacted").count() == 11
 
@@ -94,6 +117,95 @@ def test_the_monitors_and_the_history(spark, folder, tickflow, small_tables):
     assert all(spark.read.parquet(f"{folder}/{name}").count() for name in ("sessions", "alerts", "closes"))
 
 
+def test_from_lines_of_text_through_the_default_snapshot_to_predictions(spark, folder, tickflow, models):
+    lines = [payload({"t": int(START.timestamp() + n) * 1000, "p": wave(n)}) for n in range(11)]
+    write_files(f"{folder}/frames", {"a.txt": "\n".join([*lines, "noise"])})
+    tickflow("publish --frames @frames --text --topic-folder @topic --quarantine @bad --checkpoint @state1 --drain")
+    write_files(f"{folder}/more", {"b.txt": f"{lines[0]}\r\n{lines[0]}\n"})
+    tickflow("live --frames @more --text --topic-folder @topic --log @log --quarantine @bad2 --checkpoint @at --drain")
+    assert read_trade_log(spark, f"{folder}/log").select("uuid").distinct().count() == 13
+    assert len(list(Path(folder).glob("log/ingest_day=*/ingest_hour=*/batch=*"))) == 1
+    ((path, text),) = rows_of(spark.read.parquet(f"{folder}/bad"), "file_path", "payload")
+    assert path.endswith("/a.txt") and text == "noise"
+
+    tickflow("collect --log @log --snapshot @snapshot --quarantine @bad3 --cycles 1")
+    tickflow("predict --snapshots @snapshot --log @log --model @model --store @store --state @state2 --cycles 1")
+    assert rows_of(FileStore(f"{folder}/store").read(spark), "run_id", "bar_idx") == [(1, 9), (1, 10), (2, 9), (2, 10)]
+
+
+def test_the_reports_read_what_the_predictor_made_of_plain_files(spark, folder, tickflow, models, capsys):
+    # Prices of 9 and 11 in turn have standardised closes of 1, -1, 1 in the three bars that are scored.
+    text = "\n".join(snapshot_line(n, 9.0 + 2 * (n % 2)) for n in range(12))
+    for minute, constant in enumerate((0.5, -2.0)):
+        models.save(simple_model(constant))
+        write_files(f"{folder}/in", {"trades.csv": text})
+        os.utime(f"{folder}/in/trades.csv", (at(60 * minute).timestamp(),) * 2)
+        tickflow("predict --snapshots @in --model @model --store @store --state @state --archive @done --cycles 1")
+    assert not os.listdir(f"{folder}/in") and [path.read_text() for path in Path(folder).glob("done/*")] == [text] * 2
+    errors = rows_of(spark.read.parquet(f"{folder}/state/errors"), "model_version", "window_count", "rmse", "mape")
+    assert errors == [pytest.approx((2, 3, math.sqrt(2.75 / 3), 2.5 / 3)), pytest.approx((3, 3, math.sqrt(19 / 3), 7 / 3))]
+    assert "0.957427" in capsys.readouterr().out
+
+    stored = FileStore(f"{folder}/store").read(spark)
+    first_insert, last_insert = (time for (time,) in rows_of(stored.select("inserted_at").distinct()))
+    assert rows_of(reports.direction_hits(stored)) == [("A", 4, 4, 3, 0.75)]
+    assert rows_of(reports.disagreement(stored)) == [("A", at(n), 2, 0, 2.5, True) for n in (9, 10, 11)]
+    assert rows_of(reports.newest_predictions(stored), "inserted_at", "y_pred") == [(last_insert, -2)] * 3
+    waited = (first_insert - at(9)).total_seconds()
+    assert rows_of(reports.first_delays(stored))[0][2:] == pytest.approx((3, waited - 1, waited, 3), abs=1e-3)
+
+    # A later row closes the monitor's windows.
+    closing = predictions(spark, [("B", 1, 0, 0, 0)]).withColumn("inserted_at", F.lit(last_insert + timedelta(hours=1)))
+    FileStore(f"{folder}/store").write(closing)
+    tickflow("watch-errors --predictions @store --output @alerts --checkpoint @monitor --drain")
+    windows = spark.read.parquet(f"{folder}/alerts").where("pair_count = 6").select("symbol", "rmse", "alert")
+    assert rows_of(windows.distinct()) == [("A", pytest.approx(math.sqrt(21.75 / 6)), True)]
+    tickflow("fold --store @store --before 9999-01-01 --archive @folded")
+    tickflow("chart --store @store --symbols A --output @chart")
+    assert rows_of(spark.read.parquet(f"{folder}/chart"), "y_pred") == [(-0.75,)] * 3
+
+
+def test_live_scores_follow_the_tolerance_and_the_newest_model(spark, folder, tickflow, models):
+    write_trade_log(trades(spark, [trade(n, n, wave(n)) for n in range(10)]), f"{folder}/past", "all")
+    command = "live-scores --log @log --model @model --output @out --checkpoint @state --tolerance 2 --drain"
+    for second, options in {10: "--history @past", 20: ""}.items():
+        models.save(simple_model(second))
+        ticks = [trade("a", second, 1), trade("late", second, 1, ingested=second + 3), trade("b", second + 7, 1, "B")]
+        write_trade_log(trades(spark, ticks), f"{folder}/log", str(second))
+        tickflow(f"{command} {options}")
+    scored = LiveScorer(spark, models, f"{folder}/out").predictions()
+    assert rows_of(scored, "trade_timestamp", "y_pred") == [(at(10), 10), (at(20), 20)]
+    assert rows_of(spark.read.parquet(f"{folder}/out/set_aside"), "uuid") == [("late",)] * 2
+
+
+def test_a_scorer_trains_a_first_model_for_an_empty_store(spark, folder, tickflow):
+    write_files(f"{folder}/in", {"A.csv": daily_text(11)})
+    tickflow("keep-tuning --input @in --training @in --model @model --state @days --output @out --checkpoint @at --drain")
+    assert rows_of(read_versioned_predictions(spark, f"{folder}/out"), "model_version", "bar_idx") == [(1, 9), (1, 10)]
+
+
+def test_loading_a_day_opens_no_other_days_files(spark, folder, tickflow):
+    write_trade_log(trades(spark, [trade("u", 0, 1.0)]), hour_folder(f"{folder}/log", START), "0")
+    write_files(hour_folder(f"{folder}/log", at(-1)), {"part.json": "damaged on purpose for the test"})
+    for day in ("2025-06-02", "2025-06-03"):
+        tickflow(f"load-bars --log @log --day {day} --output @bars")
+    assert rows_of(read_bars(spark, f"{folder}/bars"), "trade_timestamp", "trade_count") == [(at(0), 1)]
+
+
+@pytest.mark.parametrize(
+    ("command", "dropped"), [("watch-errors", 1), ("watch-errors --disorder 180", 0), ("watch-feed --disorder 1", 1)]
+)
+def test_a_monitor_reports_what_it_drops_for_being_late(spark, folder, tickflow, command, dropped):
+    # The last row is 110 seconds behind, so the first of its three windows, and its session, have been closed.
+    for second in (700, 590):
+        rows = predictions(spark, [("A", 1, 0, 0, NAN)]).withColumn("inserted_at", F.lit(at(second)))
+        rows.withColumn("received_at", F.col("inserted_at")).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        source = "--frames" if "feed" in command else "--predictions"
+        tickflow(f"{command} {source} @in --output @out --checkpoint @state --drain")
+    late = [spark.read.parquet(str(path)).first() for path in Path(folder).glob("out/_late/batch=*")]
+    assert sum(row.dropped_updates for row in late) == dropped
+
+
 def test_a_query_runs_by_name(spark, folder, tickflow, small_tables):
     tickflow(f"query --name feed.topic_offset_audit --data {small_tables} --output @audit")
     assert spark.read.parquet(f"{folder}/audit").count() > 0

@@ -22,10 +22,11 @@ from tests.building import (
     wave,
     write_files,
 )
-from tickflow.jobs import collector, dashboard, loads, predictor
+from tickflow import filesystem
+from tickflow.jobs import collector, dashboard, folding, loads, predictor
 from tickflow.jobs.backfill import backfill_chart
 from tickflow.sinks.prediction_store import FileStore
-from tickflow.sources.snapshots import read_snapshot, snapshot_ids
+from tickflow.sources.snapshots import finished_snapshots, read_snapshot
 from tickflow.sources.trade_log import read_log_lines
 
 
@@ -42,7 +43,7 @@ def test_the_collector_compares_times_as_instants_and_can_run_again(spark, folde
 def test_numbered_snapshots_count_up(spark, folder):
     write_files(f"{folder}/log", {"a.json": log_line("a")})
     added = [collector.add_snapshot(spark, f"{folder}/log", f"{folder}/all", f"{folder}/bad") for _ in range(2)]
-    assert added == snapshot_ids(spark, f"{folder}/all") == [1, 2]
+    assert added == [snapshot.chunk_id for snapshot in finished_snapshots(spark, f"{folder}/all")] == [1, 2]
     scanned = predictor.scan_snapshots(spark, f"{folder}/all", f"{folder}/bad lines")
     assert rows_of(scanned, "chunk_id", "uuid") == [(1, "a"), (2, "a")]
 
@@ -65,19 +66,22 @@ def test_an_output_may_not_overlap_the_log(spark, folder, target):
         collector.compact_log(spark, f"{folder}/log", folder + target)
 
 
-def test_the_predictor_scores_each_finished_snapshot_once(spark, folder, model):
+def test_the_predictor_scores_each_finished_snapshot_once(spark, folder, model, models):
     prices = [wave(n) for n in range(14)]
     lines = [snapshot_line(n, price) for n, price in enumerate(prices)]
     others = [snapshot_line(n, 1.0, "UNWATCHED") for n in range(12)] + [snapshot_line(0, 1.0, "SHORT"), "cut,line"]
     store = FileStore(f"{folder}/store")
 
     def cycle(state="state"):
-        return predictor.predict_new_snapshots(spark, f"{folder}/in", ["A", "SHORT"], model, store, f"{folder}/{state}")
+        job = predictor.Predictor(spark, f"{folder}/in", ["A", "SHORT"], models, store, f"{folder}/{state}")
+        return job.score_new_snapshots()
 
-    assert cycle() == []
-    write_files(f"{folder}/in/chunk_id=1", {"a.csv": "\n".join(lines[:6] + others), "b.csv": "\n".join(lines[4:12])})
+    for landing in ({"a.csv": "\n".join(lines[:11] + others)}, {"b.csv": "\n".join(lines[4:12])}, {"FINISHED": "1"}):
+        assert cycle() == []
+        write_files(f"{folder}/in/any [name]", landing)
     assert cycle() == [1]
-    write_files(f"{folder}/in", {"chunk_id=2/a.csv": "\r\n".join(reversed(lines)), "chunk_id=3/_temporary/a": ""})
+    write_files(f"{folder}/in/chunk_id=2", {"a.csv": "\r\n".join(reversed(lines)), "_SUCCESS": ""})
+    write_files(f"{folder}/in/chunk_id=3", {"a.csv": "\n".join(lines)})
     assert (cycle(), cycle(), cycle("lost state")) == ([2], [], [1, 2])
 
     runs = (brute_force.flat_bar_scores(model, brute_force.zscores(prices[:end])) for end in (12, 14))
@@ -87,6 +91,34 @@ def test_the_predictor_scores_each_finished_snapshot_once(spark, folder, model):
     assert rows_of(spark.read.parquet(f"{folder}/state/quarantine"), "chunk_id", "line_text") == [(1, "cut,line")]
 
 
+def test_a_file_that_is_still_growing_is_not_finished(spark, folder, monkeypatch):
+    write_files(folder, {"trades.csv": snapshot_line(0, 1.0)})
+    monkeypatch.setattr("time.sleep", lambda _: write_files(folder, {"trades.csv": snapshot_line(0, 1.0) * 2}))
+    assert finished_snapshots(spark, folder) == []
+
+
+def test_a_fold_that_is_cut_short_never_changes_the_chart(spark, folder, monkeypatch):
+    rows = [("A", 1, 0, 1, NAN), ("A", 2, 0, 2, 4), ("X:A/B", 1, 1, None, 1), ("A", 3, 0, 6, 8), ("A", 3, 1, 5, 5)]
+    store = FileStore(f"{folder}/store")
+    store.write(predictions(spark, rows))
+    expected = [("A", at(0), 2, 1, 3, 6), ("A", at(1), 0, 1, 5, 5), ("X:A/B", at(1), 1, 0, None, 1)]
+    rename = filesystem.rename
+
+    def stop_after_moving_a_run(session, source, target):
+        rename(session, source, target)
+        if "run_id=" in source:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "rename", stop_after_moving_a_run)
+        folding.fold_old_runs(spark, store, at(4), f"{folder}/old")
+    assert rows_of(folding.stored_points(spark, store)) == expected
+    folding.fold_old_runs(spark, store, at(4), f"{folder}/old")
+    assert rows_of(folding.stored_points(spark, store)) == expected
+    assert rows_of(store.read(spark), "symbol", "run_id") == [("A", 3)] * 2
+    assert rows_of(dashboard.prediction_chart(spark, store, "A", end=at(1))) == [("A", at(0), 3, 6, 3)]
+
+
 def test_the_chart_excludes_its_bounds_and_measures_the_error_of_the_means(spark, folder):
     rows = [("A", 1, 0, 1, 1), ("A", 1, 1, 1, 0), ("A", 2, 1, 1, 2), ("A", 3, 1, NAN, None), ("A", 1, 2, 3, NAN)]
     store = FileStore(folder)

@@ -30,10 +30,18 @@ def test_rows_are_only_ever_ordered_within_a_block(spark, small_tables, query):
 
 @pytest.mark.parametrize(
     "query",
-    [bars.zscore_bars, bars.forecast_windows, bars.bar_rollups, scoring.lstm_score],
+    [
+        bars.zscore_bars,
+        bars.forecast_windows,
+        bars.bar_rollups,
+        scoring.lstm_score,
+        predictions.direction_hit_rate,
+        daily.chronological_split,
+        feed.topic_offset_audit,
+    ],
     ids=lambda query: query.__name__,
 )
-def test_trades_are_read_once(spark, small_tables, query):
+def test_the_input_is_read_once(spark, small_tables, query):
     assert final_plan(query(spark, small_tables)).count("FileScan") == 1
 
 
@@ -41,7 +49,7 @@ def test_trades_are_read_once(spark, small_tables, query):
     "query",
     [
         bars.move_from_previous_close,
-        snapshots.watchlist_coverage,
+        daily.reconcile_daily_quotes,
         trades.late_trade_audit,
         feed.filter_subscribed_trades,
     ],
@@ -51,6 +59,17 @@ def test_joins_are_on_equal_keys_and_stay_in_the_jvm(spark, small_tables, query)
     assert not re.search("Cartesian|NestedLoop|Python", final_plan(query(spark, small_tables)))
 
 
+def test_the_product_of_snapshots_and_watched_symbols_is_spread_over_buckets(spark, small_tables):
+    plan = final_plan(snapshots.watchlist_coverage(spark, small_tables))
+    assert re.search(r"Join \[bucket", plan) and not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_only_the_lines_of_watched_symbols_are_parsed(spark, small_tables):
+    above, _, below = final_plan(snapshots.snapshot_error_metrics(spark, small_tables)).partition(" INSET ")
+    assert "RLIKE" in above and "from_csv" in below and "RLIKE" not in below
+    assert "volume" not in above and "ingest_timestamp" not in above
+
+
 def test_the_network_runs_once_per_window(spark, small_tables):
     assert final_plan(scoring.predictions_in_prices(spark, small_tables)).count("network_output(") == 1
 

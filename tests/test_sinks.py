@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import AWKWARD_SYMBOLS, INF, at, predictions, rows_of, trade, trades, write_files
@@ -12,6 +13,7 @@ from tickflow.session import small_table
 from tickflow.sinks import text_files
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import ConnectorStore, FileStore, open_store
+from tickflow.sinks.snapshots import write_snapshot
 from tickflow.sources.daily_files import file_bars, parse_daily_files, read_daily_files
 from tickflow.sources.snapshots import read_snapshot
 
@@ -24,19 +26,44 @@ def lines_in(folder: str) -> list[str]:
 
 
 def test_a_snapshot_keeps_any_symbol_and_replaces_the_one_before(spark, folder):
-    symbols = [*AWKWARD_SYMBOLS, None, 'a,"b"\\', "two\nlines", "cr\r\nlf"]
+    symbols = [*AWKWARD_SYMBOLS, None, 'a,"b"\\', "two\nlines", "cr\r\nlf", "\ufdd0n"]
     written = trades(spark, [trade(n, n + 0.001, -INF, symbol, volume=None) for n, symbol in enumerate(symbols)])
-    text_files.write_snapshot(trades(spark, [trade("old", 0.5, 1.5)]), folder, file_count=1)
-    assert lines_in(folder) == ["2025-06-02T00:00:01.500Z,1.5,A,2025-06-02T00:00:00.500Z,old,1.0"]
-    text_files.write_snapshot(written, folder, file_count=3)
+    write_snapshot(trades(spark, [trade("old", 0.5, 1.5)]), folder, file_count=1)
+    assert lines_in(f"{folder}/slot-a") == ["2025-06-02T00:00:01.500Z,1.5,A,2025-06-02T00:00:00.500Z,old,1.0"]
+    write_snapshot(written, folder, file_count=3)
     assert rows_of(read_snapshot(spark, folder)) == rows_of(written)
 
 
+def test_a_failed_write_leaves_the_previous_snapshot_current(spark, folder):
+    failing = trades(spark, [trade("lost", 0, 1.0)]).repartition(2).withColumn("price", F.col("uuid").cast("double"))
+    for uuid in ("first", "second", "third"):
+        write_snapshot(trades(spark, [trade(uuid, 0, 1.0)]), folder)
+        with pytest.raises(PySparkException):
+            write_snapshot(failing, folder)
+        assert rows_of(read_snapshot(spark, folder), "uuid") == [(uuid,)]
+
+
+def test_a_snapshot_in_one_file_is_read_by_several_tasks(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    write_snapshot(trades(session, [trade(n, n, 1.0, "two\nlines") for n in range(500)]), folder, file_count=1)
+    read = read_snapshot(session, folder)
+    assert read.rdd.getNumPartitions() > 3 and rows_of(read.groupBy("symbol").count()) == [("two\nlines", 500)]
+
+
+def test_a_committed_batch_keeps_its_files_when_it_is_retried(spark, folder):
+    listings = []
+    for _ in range(2):
+        text_files.write_trade_log(trades(spark, [trade("u", 0, 1.0)]), folder, "7")
+        listings.append(set(Path(folder).rglob("*.json")))
+    assert listings[0] == listings[1] != set()
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "part-0.parquet", "chunk_id=1/part-0.csv"])
 def test_a_folder_with_anything_but_an_earlier_snapshot_is_not_replaced(spark, folder, name):
     write_files(folder, {name: "keep"})
     with pytest.raises(FileExistsError):
-        text_files.write_snapshot(trades(spark, []), folder)
+        write_snapshot(trades(spark, []), folder)
     assert Path(folder, name).exists()
 
 

@@ -20,25 +20,26 @@ from tests.building import (
     payload,
     records,
     rows_of,
+    simple_model,
     snapshot_line,
     trade,
     wave,
     write_files,
 )
+from tickflow.jobs.predictor import ProcessedSnapshots
 from tickflow.model.optimiser import TrainingSettings
 from tickflow.model.store import ModelStore
 from tickflow.schemas import DAILY_FILE, FEED_FRAME, STORED_PREDICTION, TRADE
-from tickflow.session import small_table
+from tickflow.session import CLUSTER_TUNING, small_table
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import FileStore
 from tickflow.sinks.text_files import read_daily_export, read_file_predictions
 from tickflow.sources.daily_files import read_daily_files
 from tickflow.sources.files import Watch, read_files
-from tickflow.sources.snapshots import watch_snapshot_lines
 from tickflow.sources.topics import TableTopic
 from tickflow.sources.trade_log import read_log_lines, read_trade_log
-from tickflow.streaming import daily_files as file_streams
 from tickflow.streaming import copies, ingest, monitors, producer, snapshots, trades
+from tickflow.streaming import daily_files as file_streams
 from tickflow.streaming.live_scores import LiveScorer
 from tickflow.streaming.running import Run, catch_up, wait_for
 
@@ -123,14 +124,31 @@ def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
     assert rows_of(thinned.distinct()) == rows_of(storm.distinct()) and thinned.count() < 40
 
 
-def test_dedup_remembers_across_a_restart_and_then_forgets(spark, folder, run):
-    inbox = Inbox(spark, folder, TRADE)
+@pytest.mark.parametrize("settings", [{}, CLUSTER_TUNING], ids=["in memory", "in RocksDB"])
+def test_dedup_remembers_across_a_restart_and_then_forgets(spark, folder, run, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    inbox = Inbox(session, folder, TRADE)
     first, undated, ancient = trade("u", 0, 1), trade("v", None, NAN), trade("w", -1e8, 1, ingested=500)
     for rows in ([first, first, undated], [first, trade("u", 0, 1, ingested=4), ancient], [trade("x", 9000, 1)]):
         inbox.add(rows)
         wait_for(query := trades.start_dedup(inbox.stream, f"{folder}/out", run))
     assert "".join(uuid for (uuid,) in rows_of(spark.read.parquet(f"{folder}/out"), "uuid")) == "uuvwx"
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert bool(list(Path(run.checkpoint).rglob("*.changelog"))) == bool(settings)
+
+
+def test_a_file_that_vanishes_after_being_listed_stops_the_stream(spark, folder, run):
+    inbox = Inbox(spark, folder, TRADE)
+    inbox.add([trade("a", 0, 1)])
+
+    def lose_and_read(rows, _):
+        next(Path(inbox.path).glob("*.parquet")).rename(f"{folder}/elsewhere")
+        rows.count()
+
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        wait_for(run.deliver(inbox.stream, lose_and_read))
 
 
 def test_a_trade_dated_ahead_cannot_close_the_bar_of_a_trade_that_is_on_time(spark, folder, run):
@@ -213,20 +231,25 @@ def test_a_copy_in_a_much_later_file_adds_nothing_to_the_snapshot(spark, folder,
     assert rows_of(spark.read.parquet(f"{folder}/bad"), "line_text") == [("noise",)]
 
 
-def test_a_run_reaches_the_chart_once_despite_a_retry_and_a_second_delivery(spark, folder, run, model, monkeypatch):
+@pytest.mark.parametrize("stop_after", [(MergedTable, "upsert"), (ProcessedSnapshots, "add")], ids=["chart", "count"])
+def test_a_whole_run_reaches_the_chart_once(spark, folder, run, model, models, monkeypatch, stop_after):
     prices = [wave(n) for n in range(11)]
-    text = ["\n".join(snapshot_line(n, price) for n, price in enumerate(prices[:end])) for end in (10, 11)]
+    lines = [snapshot_line(n, price) + "\n" for n, price in enumerate(prices)]
 
     def cycle():
-        lines, store = watch_snapshot_lines(spark, f"{folder}/in"), FileStore(f"{folder}/runs")
-        wait_for(snapshots.start_rescoring(lines, ["A"], model, store, f"{folder}/chart", run))
+        store = FileStore(f"{folder}/runs")
+        wait_for(snapshots.start_rescoring(f"{folder}/in", ["A"], models, store, f"{folder}/chart", run))
 
-    write_files(f"{folder}/in", {"chunk_id=1/a.csv": text[0]})
-    fail_once_after(monkeypatch, MergedTable, "upsert")
+    write_files(f"{folder}/in/one", {"a.csv": "".join(lines[:6]) + "cut,on purpose"})
+    cycle()
+    write_files(f"{folder}/in/one", {"b.csv": "".join(lines[6:10]), "FINISHED": "1"})
+    fail_once_after(monkeypatch, *stop_after)
     with pytest.raises(StreamingQueryException):
         cycle()
-    write_files(f"{folder}/in", {"chunk_id=1/again.csv": text[0], "chunk_id=2/a.csv": text[1]})
+    write_files(f"{folder}/in/one again", {"a.csv": "".join(lines[:10]), "FINISHED": "1"})
+    write_files(f"{folder}/in/two", {"a.csv": "".join(lines), "FINISHED": "2"})
     cycle()
+    assert rows_of(spark.read.parquet(f"{folder}/chart/quarantine"), "line_text") == [("cut,on purpose",)]
     first, second = (brute_force.flat_bar_scores(model, brute_force.zscores(prices[:end])) for end in (10, 11))
     chart = snapshots.read_chart(spark, f"{folder}/chart")
     assert rows_of(chart, "trade_timestamp", "run_count", "y_test", "y_pred") == [
@@ -235,10 +258,10 @@ def test_a_run_reaches_the_chart_once_despite_a_retry_and_a_second_delivery(spar
     ]
 
 
-def test_live_windows_span_history_batches_and_a_retry(spark, folder, run, model, monkeypatch):
+def test_live_windows_span_history_batches_and_a_retry(spark, folder, run, model, models, monkeypatch):
     prices = np.array([wave(n) for n in range(25)])
     ticks = [trade(n, n, price) for n, price in enumerate(prices)]
-    inbox, scorer = Inbox(spark, folder, TRADE), LiveScorer(spark, model, f"{folder}/scorer")
+    inbox, scorer = Inbox(spark, folder, TRADE), LiveScorer(spark, models, f"{folder}/scorer")
     scorer.learn_history(small_table(spark, ticks[:6], TRADE))
     inbox.add(ticks[6:20])
     wait_for(scorer.start(inbox.stream, run))
@@ -252,19 +275,30 @@ def test_live_windows_span_history_batches_and_a_retry(spark, folder, run, model
     assert spark.read.parquet(f"{run.checkpoint}/bars/recent-0").count() == 9
 
 
-def test_the_file_scorer_takes_each_file_once(spark, folder, run, model):
+def test_the_file_scorer_takes_each_file_once(spark, folder, run, models):
     # The header of the last file is wrong on purpose.
     for texts in ({"a (1).csv": daily_text(11), "short.csv": daily_text(9)}, {"b.csv": daily_text(10), "c.csv": "x;y"}):
         write_files(f"{folder}/in", texts)
         files = read_daily_files(spark, f"{folder}/in", Watch())
         scaled = f"{folder}/scaled"
-        wait_for(file_streams.start_file_scorer(files, model, f"{folder}/out", f"{folder}/bad", run, scaled))
+        wait_for(file_streams.start_file_scorer(files, models, f"{folder}/out", f"{folder}/bad", run, scaled))
     scored = read_file_predictions(spark, f"{folder}/out")
     assert rows_of(scored, "file_name", "bar_idx") == [("a (1).csv", 9), ("a (1).csv", 10), ("b.csv", 9)]
     assert read_daily_export(spark, f"{folder}/scaled", "file_name").count() == 30
     assert rows_of(spark.read.parquet(f"{folder}/bad"), "file_name", "problem") == [("c.csv", "wrong_header")]
 
 
+def test_a_running_scorer_takes_up_a_new_version(spark, folder, models):
+    inbox = Inbox(spark, folder, DAILY_FILE)
+    query = file_streams.start_file_scorer(inbox.stream, models, f"{folder}/out", f"{folder}/bad", Run(f"{folder}/at", 0))
+    for name, constant in {"a.csv": 1.0, "b.csv": 2.0}.items():
+        models.save(simple_model(constant))
+        inbox.add(daily_files(spark, {name: daily_text(10)}))
+        catch_up(query)
+    query.stop()
+    assert rows_of(read_file_predictions(spark, f"{folder}/out"), "file_name", "y_pred") == [("a.csv", 1), ("b.csv", 2)]
+
+
 def test_taken_files_can_be_archived(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", 0)
@@ -278,22 +312,25 @@ def test_taken_files_can_be_archived(spark, folder):
     assert not Path(folder, "in/a.csv").exists() and list(Path(folder, "archive").rglob("a.csv"))
 
 
-def test_fine_tuning_saves_one_version_per_day_despite_a_stop(spark, folder, run, model, monkeypatch):
-    inbox, store = Inbox(spark, folder, DAILY_FILE), ModelStore(spark, f"{folder}/models")
-    store.save(model)
-    for day, length in enumerate((40, 9, 30)):
-        inbox.add(daily_files(spark, {f"{day}.csv": daily_text(length, shift=day)}, arrived=day * 86400))
+def test_each_day_is_scored_and_then_learnt_once_however_it_is_cut(spark, folder, run, models, monkeypatch):
+    inbox, tuner = Inbox(spark, folder, DAILY_FILE), file_streams.DailyTuner(models, folder, TrainingSettings(passes=2))
 
-    def drain():
-        wait_for(file_streams.start_fine_tuning(inbox.stream, store, f"{folder}/log", run, TrainingSettings(passes=2)))
+    def arrive(*files):
+        for name, day, length in files:
+            inbox.add(daily_files(spark, {name: daily_text(length, shift=day)}, arrived=day * 86400))
+        wait_for(file_streams.start_scoring_and_tuning(inbox.stream, tuner, f"{folder}/out", f"{folder}/bad", run))
 
+    arrive(("a.csv", 0, 20))
     fail_once_after(monkeypatch, ModelStore, "save")
     with pytest.raises(StreamingQueryException):
-        drain()
-    drain()
-    updates = file_streams.read_updates(spark, f"{folder}/log").where("mse_after < mse_before")
+        arrive(("b.csv", 0, 20), ("short.csv", 1, 9), ("c.csv", 2, 20))
+    arrive(("dated on a closed day.csv", 0, 10))
+    tuner.close_days()
+    updates = tuner.updates().where("mse_after < mse_before")
     assert rows_of(updates, "update_no", "arrival_date", "model_version", "sample_count") == [
         (1, date(2025, 6, 2), 2, 31),
         (2, date(2025, 6, 4), 3, 21),
     ]
-    assert [saved.version for saved in store.versions()] == [3, 2, 1]
+    assert [saved.version for saved in models.versions()] == [3, 2, 1]
+    scored = file_streams.read_versioned_predictions(spark, f"{folder}/out").groupBy("file_name", "model_version")
+    assert [row[1:] for row in rows_of(scored.count())] == [(1, 11), (1, 11), (2, 11), (2, 1)]

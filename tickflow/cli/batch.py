@@ -4,12 +4,11 @@ import importlib
 import itertools
 import time
 from collections.abc import Iterator
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tickflow import filesystem
-from tickflow.jobs import collector, dashboard, loads, predictor, trainer
+from tickflow.jobs import collector, dashboard, folding, loads, predictor, trainer
 from tickflow.jobs.backfill import backfill_chart
 from tickflow.model.optimiser import FINE_TUNING, TRAINING, TrainingSettings
 from tickflow.model.scoring import score_trades
@@ -18,12 +17,12 @@ from tickflow.operators.bars import daily_bars
 from tickflow.operators.chart import CHART_START
 from tickflow.operators.daily import closing_prices
 from tickflow.operators.trades import only_symbols
-from tickflow.schemas import DAILY_QUOTE, FEED_FRAME
+from tickflow.schemas import DAILY_QUOTE
 from tickflow.sinks.prediction_store import open_store
 from tickflow.sinks.text_files import write_daily_export, write_prediction_export
 from tickflow.sources.daily_files import read_daily_files
-from tickflow.sources.files import read_files
-from tickflow.sources.trade_log import read_trade_log
+from tickflow.sources.frames import read_frames
+from tickflow.sources.trade_log import read_log_day, read_trade_log
 
 PAUSE_SECONDS = 600
 
@@ -55,6 +54,12 @@ def compact(spark, log, output, file_count=None):
     collector.compact_log(spark, log, output, file_count)
 
 
+def _print_errors(job: predictor.Predictor, runs: list[int]) -> None:
+    print("scored snapshots:", runs)
+    errors = job.errors()
+    errors.where(errors.run_id.isin(runs)).orderBy("run_id", "symbol").show(truncate=False)
+
+
 def predict(
     spark,
     snapshots,
@@ -64,14 +69,19 @@ def predict(
     store=None,
     store_format="parquet",
     store_option=None,
+    archive=None,
+    log=None,
     pause=PAUSE_SECONDS,
     cycles=None,
 ):
-    """Score each new snapshot with the current model and store its predictions."""
+    """Score each new snapshot with the newest model, and store its predictions and errors.
+
+    With --log, each cycle first adds a snapshot of that trade log, so no separate collector is needed.
+    """
     target = open_store(store, store_format, dict(store_option or []))
+    job = predictor.Predictor(spark, snapshots, symbols, ModelStore(spark, model), target, state, archive)
     for _ in _paced(pause, cycles):
-        current = ModelStore(spark, model).load()
-        print("scored snapshots:", predictor.predict_new_snapshots(spark, snapshots, symbols, current, target, state))
+        _print_errors(job, job.collect_and_score(log) if log else job.score_new_snapshots())
 
 
 def chart(
@@ -82,15 +92,20 @@ def chart(
     _present(dashboard.prediction_chart(spark, source, symbols, start, end), output)
 
 
+def fold(spark, store, before, archive):
+    """Replace the runs inserted before a time by one summary per symbol and second, without changing the chart."""
+    folding.fold_old_runs(spark, open_store(store), before, archive)
+
+
 def history(spark, quotes, symbols=None, start=CHART_START, end=None, output=None):
     """Daily closing prices within a range of dates."""
     table = spark.read.schema(DAILY_QUOTE).parquet(quotes)
     _present(closing_prices(table, start, end or dashboard.today(), symbols), output)
 
 
-def backfill(spark, frames, model, work, symbols=None, start=CHART_START, end=None, output=None):
+def backfill(spark, frames, model, work, text=False, symbols=None, start=CHART_START, end=None, output=None):
     """Take captured frames through the whole system to the chart series."""
-    captured = read_files(spark, frames, FEED_FRAME)
+    captured = read_frames(spark, frames, text=text)
     _present(backfill_chart(captured, symbols, ModelStore(spark, model).load(), work, start, end), output)
 
 
@@ -109,7 +124,7 @@ def export_daily(spark, log, output, symbols=None):
 
 def load_bars(spark, log, day, output):
     """Merge one ingest day into a table of one-second bars."""
-    loads.load_bars(read_trade_log(spark, log), date.fromisoformat(day), output)
+    loads.load_bars(read_log_day(spark, log, day), day, output)
 
 
 def train(
@@ -164,6 +179,7 @@ COMMANDS = (
     compact,
     predict,
     chart,
+    fold,
     history,
     backfill,
     export_predictions,

@@ -1,5 +1,7 @@
 """The meaning of every command-line option. An option means the same in each command that has it."""
 
+from datetime import date
+
 
 def comma_separated(text: str) -> list[str]:
     """The non-empty pieces of ``text``, untrimmed, because symbols compare exactly."""
@@ -17,14 +19,16 @@ def number_or_off(text: str) -> float | None:
 
 OPTIONS = {
     # Inputs
-    "frames": {"help": "folder of feed frames in Parquet"},
+    "frames": {"help": "folder of feed frames, in Parquet unless --text is given"},
+    "text": {"action": "store_true", "help": "the frames are text files with one JSON frame per line"},
     "brokers": {"help": "Kafka bootstrap servers"},
     "topic_folder": {"help": "folder that stands in for a broker"},
     "topic": {"help": "name of the topic"},
     "from_newest": {"action": "store_true", "help": "on the first start, skip the topic's backlog"},
     "log": {"help": "folder of the JSON trade log"},
     "snapshot": {"help": "folder of the snapshot"},
-    "snapshots": {"help": "folder of numbered snapshots"},
+    "snapshots": {"help": "watched folder of snapshots: the collector's, or plain CSV files"},
+    "training": {"help": "folder of CSV files of daily bars to train on first, if the store holds no model"},
     "input": {"help": "folder of CSV files of daily bars"},
     "quotes": {"help": "Parquet table of daily quotes"},
     "predictions": {"help": "folder of predictions with their insertion times, in Parquet"},
@@ -35,25 +39,29 @@ OPTIONS = {
     "symbols": {"type": comma_separated, "help": "symbols separated by commas; all if left out"},
     "start": {"help": "start of the range, as an ISO date or time in UTC"},
     "end": {"help": "end of the range, which is excluded; today if left out"},
-    "day": {"help": "a finished UTC day of ingest time, as an ISO date"},
+    "before": {"help": "an ISO date or time in UTC"},
+    "day": {"type": date.fromisoformat, "help": "a finished UTC day of ingest time, as an ISO date"},
     # Outputs
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for rejected input"},
     "archive": {"help": "folder to move taken files to"},
     "scaled": {"help": "folder for each file's standardised bars"},
-    "state": {"help": "folder that records which snapshots are done"},
+    "state": {"help": "folder that records what is done, and the errors or updates that came of it"},
     "work": {"help": "folder for the output of every stage"},
     "store": {"help": "folder of the prediction store"},
     "store_format": {"help": "a file format, or the name of a connector such as mongodb"},
     "store_option": {"type": key_and_value, "action": "append", "help": "KEY=VALUE for the connector; repeatable"},
     "file_count": {"type": int, "help": "number of files to write; chosen by size if left out"},
     "trades_per_file": {"type": int, "help": "most trades in one log file; 0 for no limit"},
-    "numbered": {"action": "store_true", "help": "add a numbered snapshot each time, as the predictor reads them"},
+    "numbered": {"action": "store_true", "help": "add a snapshot each time instead of replacing the last one"},
     "width": {"type": int, "help": "seconds per bar"},
     # Pace
     "checkpoint": {"help": "folder in which the stream remembers its progress"},
     "every": {"type": int, "help": "seconds between batches"},
     "drain": {"action": "store_true", "help": "process what is there and stop"},
+    "close_day": {"action": "store_true", "help": "after draining, learn the last day without waiting for the next"},
+    "tolerance": {"type": int, "help": "most seconds between a trade's time and its ingest; bars wait twice as long"},
+    "disorder": {"type": int, "help": "seconds that a row may be behind; drops are counted in OUTPUT/_late"},
     "pause": {"type": float, "help": "seconds between cycles"},
     "cycles": {"type": int, "help": "stop after this many cycles; never if left out"},
     # The model

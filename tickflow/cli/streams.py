@@ -1,18 +1,19 @@
 """Commands that run streams, until they are stopped or have drained their input."""
 
+from tickflow.jobs import trainer
 from tickflow.model.optimiser import FINE_TUNING, TrainingSettings
 from tickflow.model.store import ModelStore
 from tickflow.operators.trades import only_symbols
-from tickflow.schemas import FEED_FRAME, STORED_PREDICTION
+from tickflow.schemas import STORED_PREDICTION
 from tickflow.sinks.prediction_store import open_store
 from tickflow.sinks.text_files import TRADES_PER_LOG_FILE
 from tickflow.sources.daily_files import read_daily_files
-from tickflow.sources.files import Watch, read_files
-from tickflow.sources.snapshots import watch_snapshot_lines
+from tickflow.sources.files import WATCH_OWN_OUTPUT, Watch, read_files
+from tickflow.sources.frames import read_frames
 from tickflow.sources.topics import MARKET, KafkaTopic, TableTopic, Topic
 from tickflow.sources.trade_log import read_log_lines, read_trade_log
 from tickflow.streaming import daily_files, monitors, trades
-from tickflow.streaming.ingest import start_ingest, start_live_feed
+from tickflow.streaming.ingest import drain_feed, start_ingest, start_live_feed
 from tickflow.streaming.live_scores import LiveScorer
 from tickflow.streaming.producer import start_producer
 from tickflow.streaming.running import Run, wait_for
@@ -20,6 +21,7 @@ from tickflow.streaming.snapshots import start_incremental_snapshot, start_resco
 
 EVERY = Run.every_seconds
 SNAPSHOT_EVERY = 600
+TOLERANCE = trades.ON_TIME_SECONDS
 
 
 def _topic(name: str, brokers: str | None, folder: str | None) -> Topic:
@@ -28,11 +30,32 @@ def _topic(name: str, brokers: str | None, folder: str | None) -> Topic:
     return KafkaTopic(brokers, name) if brokers else TableTopic(folder, name)
 
 
+def _models(spark, path: str, training: str | None) -> ModelStore:
+    """The store at ``path``, with a model trained on the files in ``training`` if it has none."""
+    store = ModelStore(spark, path)
+    if training:
+        trainer.load_or_train(store, lambda: trainer.file_samples(read_daily_files(spark, training)))
+    return store
+
+
+def _monitor(result, output: str, run: Run) -> None:
+    wait_for(run.append_to(result, output), on_progress=monitors.LateRows(result.sparkSession, f"{output}/_late"))
+
+
 def publish(
-    spark, frames, quarantine, checkpoint, brokers=None, topic_folder=None, topic=MARKET, every=EVERY, drain=False
+    spark,
+    frames,
+    quarantine,
+    checkpoint,
+    text=False,
+    brokers=None,
+    topic_folder=None,
+    topic=MARKET,
+    every=EVERY,
+    drain=False,
 ):
     """Validate arriving feed frames and publish the accepted ones to the topic."""
-    arriving = read_files(spark, frames, FEED_FRAME, watch=Watch())
+    arriving = read_frames(spark, frames, Watch(), text)
     wait_for(start_producer(arriving, _topic(topic, brokers, topic_folder), quarantine, Run(checkpoint, every, drain)))
 
 
@@ -54,83 +77,131 @@ def ingest(
     wait_for(start_ingest(spark, source, log, quarantine, run, trades_per_file, from_newest))
 
 
-def live(spark, frames, log, quarantine, checkpoint, brokers=None, topic_folder=None, topic=MARKET, every=EVERY):
-    """Run publish and ingest together, from the topic's newest offset."""
-    arriving = read_files(spark, frames, FEED_FRAME, watch=Watch())
-    wait_for(*start_live_feed(arriving, _topic(topic, brokers, topic_folder), log, quarantine, Run(checkpoint, every)))
+def live(
+    spark,
+    frames,
+    log,
+    quarantine,
+    checkpoint,
+    text=False,
+    brokers=None,
+    topic_folder=None,
+    topic=MARKET,
+    every=EVERY,
+    drain=False,
+):
+    """Run publish and ingest together, from the topic's newest offset. Draining takes its backlog too."""
+    arriving, target = read_frames(spark, frames, Watch(), text), _topic(topic, brokers, topic_folder)
+    if drain:
+        drain_feed(arriving, target, log, quarantine, checkpoint)
+    else:
+        wait_for(*start_live_feed(arriving, target, log, quarantine, Run(checkpoint, every)))
 
 
 def dedup(spark, log, output, checkpoint, every=EVERY, drain=False):
     """Append each trade of the growing log to a Parquet table once."""
-    wait_for(trades.start_dedup(read_trade_log(spark, log, Watch()), output, Run(checkpoint, every, drain)))
+    wait_for(trades.start_dedup(read_trade_log(spark, log, WATCH_OWN_OUTPUT), output, Run(checkpoint, every, drain)))
 
 
-def bars(spark, log, output, quarantine, checkpoint, width=1, every=EVERY, drain=False):
+def bars(spark, log, output, quarantine, checkpoint, width=1, tolerance=TOLERANCE, every=EVERY, drain=False):
     """Append each bar once it has closed, setting aside the trades that come too late for theirs."""
-    stream, run = read_trade_log(spark, log, Watch()), Run(checkpoint, every, drain)
-    wait_for(*trades.start_bars(stream, output, quarantine, run, width_seconds=width))
+    stream, run = read_trade_log(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
+    wait_for(*trades.start_bars(stream, output, quarantine, run, tolerance, width))
 
 
 def latest_prices(spark, log, output, checkpoint, every=EVERY, drain=False):
     """Keep a table of every symbol's latest price."""
-    wait_for(trades.start_latest_prices(read_trade_log(spark, log, Watch()), output, Run(checkpoint, every, drain)))
+    stream = read_trade_log(spark, log, WATCH_OWN_OUTPUT)
+    wait_for(trades.start_latest_prices(stream, output, Run(checkpoint, every, drain)))
 
 
-def live_scores(spark, log, model, output, checkpoint, history=None, symbols=None, every=EVERY, drain=False):
-    """Score the bars of on-time trades as they close, with a scaler fitted on earlier trades."""
-    scorer = LiveScorer(spark, ModelStore(spark, model).load(), output)
+def live_scores(
+    spark,
+    log,
+    model,
+    output,
+    checkpoint,
+    history=None,
+    symbols=None,
+    training=None,
+    tolerance=TOLERANCE,
+    every=EVERY,
+    drain=False,
+):
+    """Score the bars of on-time trades as they close, with the newest model and a scaler fitted on earlier trades.
+
+    The other trades go to the output's set_aside folder. A lower --tolerance gives predictions sooner.
+    """
+    scorer = LiveScorer(spark, _models(spark, model, training), output)
     if history:
         scorer.learn_history(only_symbols(read_trade_log(spark, history), symbols))
-    on_time = read_trade_log(spark, log, Watch()).where(trades.is_on_time())
-    wait_for(scorer.start(on_time, Run(checkpoint, every, drain), trades.disorder_seconds()))
+    stream, run = read_trade_log(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
+    scoring = scorer.start(stream.where(trades.is_on_time(tolerance)), run, trades.disorder_seconds(tolerance))
+    wait_for(scoring, trades.set_aside(stream, f"{output}/set_aside", run, tolerance))
 
 
 def merge_snapshot(spark, log, output, quarantine, checkpoint, every=SNAPSHOT_EVERY, drain=False):
     """Keep a table of the log's distinct trades, reading only new files."""
-    lines = read_log_lines(spark, log, Watch())
+    lines = read_log_lines(spark, log, WATCH_OWN_OUTPUT)
     wait_for(start_incremental_snapshot(lines, output, quarantine, Run(checkpoint, every, drain)))
 
 
-def rescore(spark, snapshots, model, store, output, checkpoint, symbols=None, every=SNAPSHOT_EVERY, drain=False):
-    """Score each arriving snapshot, store its run and keep a chart table of the means over all runs."""
-    lines, current = watch_snapshot_lines(spark, snapshots), ModelStore(spark, model).load()
-    wait_for(start_rescoring(lines, symbols, current, open_store(store), output, Run(checkpoint, every, drain)))
+def rescore(
+    spark, snapshots, model, store, output, checkpoint, symbols=None, training=None, every=SNAPSHOT_EVERY, drain=False
+):
+    """Score each numbered snapshot, store its run and keep a chart table of the means over all runs."""
+    models, run = _models(spark, model, training), Run(checkpoint, every, drain)
+    wait_for(start_rescoring(snapshots, symbols, models, open_store(store), output, run))
 
 
-def score_files(spark, input, model, output, quarantine, checkpoint, scaled=None, archive=None, every=1, drain=False):
-    """Score each CSV file of daily bars that arrives in a folder."""
-    files, current = read_daily_files(spark, input, Watch(archive=archive)), ModelStore(spark, model).load()
-    wait_for(daily_files.start_file_scorer(files, current, output, quarantine, Run(checkpoint, every, drain), scaled))
+def score_files(
+    spark, input, model, output, quarantine, checkpoint, scaled=None, archive=None, training=None, every=1, drain=False
+):
+    """Score each CSV file of daily bars that arrives in a folder, with the newest model."""
+    files, models = read_daily_files(spark, input, Watch(archive=archive)), _models(spark, model, training)
+    wait_for(daily_files.start_file_scorer(files, models, output, quarantine, Run(checkpoint, every, drain), scaled))
 
 
 def keep_tuning(
     spark,
     input,
     model,
-    output,
+    state,
     checkpoint,
+    output=None,
+    training=None,
     passes=FINE_TUNING.passes,
     batch_size=FINE_TUNING.batch_size,
     min_gain=FINE_TUNING.min_gain,
     every=EVERY,
     drain=False,
+    close_day=False,
 ):
-    """Fine-tune the current model whenever files of daily bars arrive, and log each update."""
-    files, store = read_daily_files(spark, input, Watch()), ModelStore(spark, model)
+    """Fine-tune the current model on each day's arriving files of daily bars, and log each update.
+
+    With --output, every file is scored before it is learnt, by the model that has learnt all earlier days.
+    """
     settings = TrainingSettings(passes, batch_size, min_gain=min_gain)
-    wait_for(daily_files.start_fine_tuning(files, store, output, Run(checkpoint, every, drain), settings))
+    tuner = daily_files.DailyTuner(_models(spark, model, training), state, settings)
+    files, run = read_daily_files(spark, input, Watch()), Run(checkpoint, every, drain)
+    if output:
+        wait_for(daily_files.start_scoring_and_tuning(files, tuner, output, f"{state}/quarantine", run))
+    else:
+        wait_for(tuner.start(files, run))
+    if close_day:
+        tuner.close_days()
 
 
-def watch_errors(spark, predictions, output, checkpoint, every=EVERY, drain=False):
+def watch_errors(spark, predictions, output, checkpoint, disorder=monitors.DISORDER_SECONDS, every=EVERY, drain=False):
     """Append the model's error per symbol and sliding window, with alerts."""
-    stream = read_files(spark, predictions, STORED_PREDICTION, watch=Watch())
-    wait_for(Run(checkpoint, every, drain).append_to(monitors.error_alerts(stream), output))
+    stream = read_files(spark, predictions, STORED_PREDICTION, watch=WATCH_OWN_OUTPUT)
+    _monitor(monitors.error_alerts(stream, disorder_seconds=disorder), output, Run(checkpoint, every, drain))
 
 
-def watch_feed(spark, frames, output, checkpoint, every=EVERY, drain=False):
+def watch_feed(spark, frames, output, checkpoint, disorder=monitors.DISORDER_SECONDS, every=EVERY, drain=False):
     """Append each feed connection's periods of activity, which shows its outages."""
-    stream = read_files(spark, frames, FEED_FRAME, watch=Watch())
-    wait_for(Run(checkpoint, every, drain).append_to(monitors.feed_sessions(stream), output))
+    stream = read_frames(spark, frames, Watch())
+    _monitor(monitors.feed_sessions(stream, disorder_seconds=disorder), output, Run(checkpoint, every, drain))
 
 
 COMMANDS = (

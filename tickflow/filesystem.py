@@ -34,6 +34,16 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)

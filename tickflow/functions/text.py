@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Escapes for line breaks. They start with a code point that Unicode reserves for programs, so real text stays as it is.
+_LINE_ESCAPES = {"\ufdd0": "\ufdd0e", "\n": "\ufdd0n", "\r": "\ufdd0r"}
+
 
 def once(value: Column) -> Column:
     """Evaluate a costly expression once per row.
@@ -19,6 +22,19 @@ def lines_of(text: Column | str) -> Column:
     return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 
 
+def on_one_line(text: Column) -> Column:
+    for character, escape in _LINE_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def with_line_breaks(text: Column) -> Column:
+    """The inverse of :func:`on_one_line`."""
+    for character, escape in reversed(_LINE_ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` as the variant column ``name``, which is null unless the text is exactly one JSON object.
 

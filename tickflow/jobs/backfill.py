@@ -11,13 +11,14 @@ from tickflow.model.scoring import score_trades
 from tickflow.operators.chart import CHART_START
 from tickflow.operators.records import decode_records, record_trades
 from tickflow.operators.trades import Symbols, only_symbols
+from tickflow.sinks.batches import WHOLE
 from tickflow.sinks.prediction_store import FileStore
-from tickflow.sinks.text_files import write_snapshot, write_trade_log
+from tickflow.sinks.snapshots import write_snapshot
+from tickflow.sinks.text_files import write_trade_log
 from tickflow.sources.snapshots import read_snapshot
 from tickflow.sources.topics import TableTopic
 from tickflow.sources.trade_log import read_trade_log
 
-BATCH_NAME = "backfill"
 RUN_ID = 0
 
 
@@ -38,9 +39,9 @@ def backfill_chart(
     topic, store = TableTopic(f"{folder}/topic"), FileStore(f"{folder}/predictions")
     log, snapshot = f"{folder}/log", f"{folder}/snapshot"
 
-    publish_frames(frames, topic, f"{folder}/quarantine", BATCH_NAME)
+    publish_frames(frames, topic, f"{folder}/quarantine", WHOLE)
     records = topic.read(spark).withColumn("ingest_timestamp", F.col("record_timestamp"))
-    write_trade_log(record_trades(decode_records(records)), log, BATCH_NAME, trades_per_file=0)
+    write_trade_log(record_trades(decode_records(records)), log, WHOLE, trades_per_file=0)
     write_snapshot(read_trade_log(spark, log), snapshot)
     predictions = score_trades(only_symbols(read_snapshot(spark, snapshot), symbols), model)
     store.write(predictions.withColumn("run_id", F.lit(RUN_ID)))

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.functions.times import Moment
+from tickflow.jobs.folding import stored_points
 from tickflow.operators.chart import CHART_START, chart_series
 from tickflow.operators.trades import Symbols
 from tickflow.sinks.prediction_store import PredictionStore
@@ -21,8 +22,8 @@ def prediction_chart(
     start: Moment = CHART_START,
     end: Moment | None = None,
 ) -> DataFrame:
-    """Actual and estimated values per second, averaged over runs, reading only the given symbols.
+    """Actual and estimated values per second, averaged over kept and folded runs, reading only the given symbols.
 
     Both bounds are excluded. ``end`` defaults to the midnight that began today, so pass a later one for live data.
     """
-    return chart_series(store.read(spark, symbols), start, end or today())
+    return chart_series(stored_points(spark, store, symbols), start, end or today())

@@ -1,72 +1,129 @@
 """From snapshots to stored predictions. Every snapshot is one run, scaled by its own statistics."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow import filesystem
+from tickflow.jobs import collector
 from tickflow.model.network import Model
 from tickflow.model.scoring import score_trades
+from tickflow.model.store import ModelStore
+from tickflow.operators.predictions import score_metrics
 from tickflow.operators.trades import Symbols, only_symbols
-from tickflow.session import cached, small_table
+from tickflow.session import materialise, small_table
 from tickflow.sinks.prediction_store import PredictionStore
 from tickflow.sources import snapshots
 from tickflow.sources.files import read_files
+from tickflow.sources.snapshots import Snapshot
 
 _CHUNK_ID = "chunk_id bigint"
+_RUN_ERRORS = "symbol string, model_version bigint, window_count bigint, rmse double, mape double, run_id bigint"
 
 
 @dataclass(frozen=True)
 class ProcessedSnapshots:
-    """A table of the snapshots that are done."""
+    """A table of the numbers of the snapshots that are done."""
 
+    spark: SparkSession
     folder: str
 
-    def exclude_from(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``chunk_id`` is not done yet."""
-        filesystem.make_folder(rows.sparkSession, self.folder)
-        return rows.join(read_files(rows.sparkSession, self.folder, _CHUNK_ID), "chunk_id", "left_anti")
+    def pending(self, found: Iterable[Snapshot]) -> list[Snapshot]:
+        """One snapshot for each number that is not done yet."""
+        by_number = {snapshot.chunk_id: snapshot for snapshot in found}
+        filesystem.make_folder(self.spark, self.folder)
+        numbers = small_table(self.spark, list(zip(by_number)), _CHUNK_ID)
+        undone = numbers.join(read_files(self.spark, self.folder, _CHUNK_ID), "chunk_id", "left_anti")
+        return sorted(by_number[row.chunk_id] for row in undone.collect())
 
-    def add(self, rows: DataFrame) -> None:
-        rows.select("chunk_id").distinct().write.mode("append").parquet(self.folder)
+    def add(self, done: Iterable[Snapshot]) -> None:
+        numbers = small_table(self.spark, [(snapshot.chunk_id,) for snapshot in done], _CHUNK_ID)
+        numbers.coalesce(1).write.mode("append").parquet(self.folder)
 
 
-def score_snapshots(parsed: DataFrame, symbols: Symbols, model: Model) -> DataFrame:
-    """Predictions for the watched symbols among parsed snapshot lines; ``run_id`` is the snapshot's number."""
-    trades = only_symbols(snapshots.snapshot_trades(parsed), symbols).withColumnRenamed("chunk_id", "run_id")
-    return score_trades(trades, model, ("run_id", "symbol"))
+def score_snapshots(trades: DataFrame, model: Model) -> DataFrame:
+    """Predictions for trades with a ``chunk_id``, which becomes the ``run_id``."""
+    return score_trades(trades.withColumnRenamed("chunk_id", "run_id"), model, ("run_id", "symbol"))
 
 
-def quarantine_snapshot_lines(parsed: DataFrame, folder: str) -> None:
-    """Keep each snapshot's unreadable lines. Reading a snapshot again replaces its own."""
-    writer = snapshots.rejected_snapshot_lines(parsed).hint("rebalance", "chunk_id").write.partitionBy("chunk_id")
+def _replace_partitions(rows: DataFrame, key: str, folder: str) -> None:
+    writer = rows.hint("rebalance", key).write.partitionBy(key)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
-def scan_snapshots(spark: SparkSession, snapshot_folder: str, quarantine_folder: str) -> DataFrame:
-    """The typed trades of all snapshots, each with its ``chunk_id``, after quarantining unreadable lines."""
+def scan_snapshots(
+    spark: SparkSession, snapshot_folder: str, quarantine_folder: str, chosen: list[Snapshot] | None = None
+) -> DataFrame:
+    """The typed trades of the chosen snapshots, by default of all finished ones, each with its ``chunk_id``.
+
+    Unreadable lines are quarantined by snapshot, so reading a snapshot again replaces its own.
+    """
     filesystem.require_apart(spark, snapshot_folder, quarantine_folder)
-    parsed = snapshots.parse_snapshot_lines(snapshots.read_snapshot_lines(spark, snapshot_folder))
-    quarantine_snapshot_lines(parsed, quarantine_folder)
+    parsed = materialise(snapshots.parse_snapshot_lines(snapshots.read_snapshot_lines(spark, snapshot_folder, chosen)))
+    _replace_partitions(snapshots.rejected_snapshot_lines(parsed), "chunk_id", quarantine_folder)
     return snapshots.snapshot_trades(parsed)
 
 
-def predict_new_snapshots(
-    spark: SparkSession, snapshot_folder: str, symbols: Symbols, model: Model, store: PredictionStore, state_folder: str
-) -> list[int]:
-    """Score the snapshots that have not been processed yet, all in one plan, and return their numbers.
+@dataclass(frozen=True)
+class Predictor:
+    """Scores the ``symbols`` of every finished snapshot in a watched folder once, with the newest saved model.
 
-    A snapshot is marked in ``state_folder`` only after its run is stored. If the job stops in between, the next
-    start scores it again and replaces that run. Unreadable lines go to ``state_folder/quarantine``.
+    ``state_folder`` holds the numbers of the snapshots that are done, their errors and their unreadable lines. A
+    snapshot is marked as done only after its run is stored, and moved to ``archive_folder``, if there is one, only
+    after that. So a stop anywhere leads at most to a run being replaced by its own repetition.
     """
-    processed = ProcessedSnapshots(f"{state_folder}/processed")
-    present = small_table(spark, list(zip(snapshots.snapshot_ids(spark, snapshot_folder))), _CHUNK_ID)
-    unseen = sorted(row.chunk_id for row in processed.exclude_from(present).collect())
-    pending = [chunk_id for chunk_id in unseen if not snapshots.is_being_written(spark, snapshot_folder, chunk_id)]
-    if pending:
-        lines = snapshots.read_snapshot_lines(spark, snapshot_folder, pending)
-        with cached(snapshots.parse_snapshot_lines(lines)) as parsed:
-            quarantine_snapshot_lines(parsed, f"{state_folder}/quarantine")
-            store.write(score_snapshots(parsed, symbols, model))
-        processed.add(small_table(spark, list(zip(pending)), _CHUNK_ID))
-    return pending
+
+    spark: SparkSession
+    snapshot_folder: str
+    symbols: Symbols
+    models: ModelStore
+    store: PredictionStore
+    state_folder: str
+    archive_folder: str | None = None
+
+    @property
+    def _processed(self) -> ProcessedSnapshots:
+        return ProcessedSnapshots(self.spark, f"{self.state_folder}/processed")
+
+    def score_new_snapshots(self) -> list[int]:
+        """Score the snapshots that are not done yet, all in one plan, and return their numbers."""
+        finished = snapshots.finished_snapshots(self.spark, self.snapshot_folder)
+        if pending := self._processed.pending(finished):
+            model = self.models.load()
+            trades = scan_snapshots(self.spark, self.snapshot_folder, f"{self.state_folder}/quarantine", pending)
+            runs = materialise(score_snapshots(only_symbols(trades, self.symbols), model))
+            self.store.write(runs)
+            errors = score_metrics(runs, ["run_id", "symbol"]).withColumn("model_version", F.expr(f"{model.version}L"))
+            _replace_partitions(errors, "run_id", f"{self.state_folder}/errors")
+            self._processed.add(pending)
+        if self.archive_folder:
+            self._archive(finished)
+        return [snapshot.chunk_id for snapshot in pending]
+
+    def collect_and_score(self, log_folder: str, cycle_no: int | None = None) -> list[int]:
+        """Add a snapshot of the trade log and score it, after any that an earlier cycle left unscored.
+
+        A cycle that is given a number uses it for its snapshot, and changes nothing when it is repeated.
+        """
+        scored = self.score_new_snapshots()
+        if cycle_no is None or self._processed.pending([Snapshot(cycle_no, "")]):
+            rejects = f"{self.state_folder}/log-quarantine"
+            collector.add_snapshot(self.spark, log_folder, self.snapshot_folder, rejects, chunk_id=cycle_no)
+            scored += self.score_new_snapshots()
+        return scored
+
+    def errors(self) -> DataFrame:
+        """Per ``run_id`` and symbol: the ``model_version`` that made the run, ``window_count``, RMSE and MAPE."""
+        filesystem.make_folder(self.spark, f"{self.state_folder}/errors")
+        return self.spark.read.schema(_RUN_ERRORS).parquet(f"{self.state_folder}/errors")
+
+    def _archive(self, done: list[Snapshot]) -> None:
+        """Move snapshots under names that start with their numbers, since a writer may use the same name every time."""
+        filesystem.require_apart(self.spark, self.snapshot_folder, self.archive_folder)
+        filesystem.make_folder(self.spark, self.archive_folder)
+        for chunk_id, name in done:
+            target = f"{self.archive_folder}/{chunk_id}-{name}"
+            if not filesystem.exists(self.spark, target):
+                filesystem.rename(self.spark, f"{self.snapshot_folder}/{name}", target)

@@ -1,17 +1,26 @@
 """From a batch of feed frames to binary records on the topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow.operators.frames import accepted_envelopes, judge_frames, rejected_frames
 from tickflow.operators.records import frame_records
-from tickflow.session import cached
+from tickflow.session import materialise
 from tickflow.sinks.batches import quarantine
 from tickflow.sources.topics import Topic
 
 
+def _with_positions(frames: DataFrame, batch_name: str) -> DataFrame:
+    """Frames without ids are numbered as they are read, in a partition of the topic that belongs to their batch."""
+    if "frame_id" in frames.columns:
+        return frames.withColumn("partition_no", F.lit(0).cast("bigint"))
+    partition = F.shiftrightunsigned(F.xxhash64(F.lit(batch_name)), 1)
+    return frames.withColumns({"partition_no": partition, "frame_id": F.monotonically_increasing_id()})
+
+
 def publish_frames(frames: DataFrame, topic: Topic, quarantine_folder: str, batch_name: str) -> None:
     """Publish a record for each accepted frame, and quarantine the others with their verdict and payload."""
-    with cached(judge_frames(frames)) as judged:
-        # Publishing comes last, since a broker is the one output that a retry cannot replace.
-        quarantine(rejected_frames(judged), quarantine_folder, batch_name)
-        topic.publish(frame_records(accepted_envelopes(judged), topic.name), batch_name)
+    judged = materialise(_with_positions(judge_frames(frames), batch_name))
+    # Publishing comes last, since a broker is the one output that a retry cannot replace.
+    quarantine(rejected_frames(judged).drop("partition_no"), quarantine_folder, batch_name)
+    topic.publish(frame_records(accepted_envelopes(judged), topic.name), batch_name)

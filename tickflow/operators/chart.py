@@ -27,10 +27,9 @@ def mean_points(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy(*POINT).agg(*means)
 
 
-def chart_series(predictions: DataFrame, start: Moment, end: Moment) -> DataFrame:
+def chart_series(points: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The points within a range, by symbol and time. ``error`` is the distance between the two means."""
-    points = mean_points(strictly_between(predictions, start, end))
-    return points.withColumn("error", absolute_error()).orderBy(*POINT)
+    return strictly_between(points, start, end).select(*POINT, *VALUES, absolute_error().alias("error")).orderBy(*POINT)
 
 
 def downsample(points: DataFrame, width_seconds: int = MINUTE) -> DataFrame:

@@ -41,10 +41,10 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def frame_records(envelopes: DataFrame, topic: str) -> DataFrame:
     """One unkeyed record per accepted frame. Its offset is the frame's id, which keeps the feed's order."""
-    return encode_envelopes(envelopes.select("frame_id", "received_at", "envelope")).select(
+    return encode_envelopes(envelopes.select("frame_id", "partition_no", "received_at", "envelope")).select(
         F.col("frame_id").alias("record_offset"),
         F.lit(topic).alias("topic"),
-        F.lit(0).cast("bigint").alias("partition_no"),
+        "partition_no",
         F.lit(None).cast("binary").alias("record_key"),
         "record_value",
         F.col("received_at").alias("record_timestamp"),
@@ -122,7 +122,7 @@ def offset_audit(records: DataFrame) -> DataFrame:
     """Per topic partition: the range of its offsets, its redeliveries, and the gaps between present offsets."""
     series = Series(("topic", "partition_no"), ("record_offset",), "shiftright(record_offset, 20)")
     offsets = records.groupBy(*RECORD_POSITION).agg(F.count("*").alias("deliveries"))
-    linked = series.annotate(offsets, series.previous("previous_offset", "record_offset"))
+    linked = series.annotate(offsets, series.previous("previous_offset", "record_offset"), carried=["deliveries"])
     gap = F.coalesce(F.col("record_offset") - F.col("previous_offset") - 1, F.lit(0))
     return linked.groupBy(*series.keys).agg(
         F.min("record_offset").alias("first_offset"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.samples import window_count
-from tickflow.operators.trades import is_priced, only_symbols
+from tickflow.operators.trades import is_priced
 from tickflow.schemas import WINDOW_LENGTH
-from tickflow.sources.snapshots import parse_snapshot_lines, snapshot_trades, split_snapshot_lines
+from tickflow.sources.snapshots import split_snapshot_lines, watched_ticks
 
 WATCHLIST_BUCKETS = 16
 
@@ -48,11 +48,11 @@ def snapshot_differences(lines: DataFrame) -> DataFrame:
 
 def symbol_coverage(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
     """For every snapshot and watched symbol, its bars and whether it is 'scored', 'short' or 'absent'."""
-    trades = only_symbols(snapshot_trades(parse_snapshot_lines(lines)), watchlist).where(is_priced())
+    trades = watched_ticks(lines, watchlist).where(is_priced())
     found = trades.groupBy("chunk_id", "symbol").agg(
         F.count("*").alias("line_count"), F.count_distinct(F.unix_seconds("trade_timestamp")).alias("bar_count")
     )
-    # The report has a row for each snapshot and symbol. Joining on buckets of symbols spreads making them.
+    # The report is the full product of snapshots and watched symbols. Buckets of symbols spread it over tasks.
     buckets = F.explode(F.sequence(F.lit(0), F.lit(WATCHLIST_BUCKETS - 1))).alias("bucket")
     snapshots = lines.select("chunk_id").distinct().select("chunk_id", buckets)
     symbols = watchlist.select("symbol", F.pmod(F.hash("symbol"), F.lit(WATCHLIST_BUCKETS)).alias("bucket"))

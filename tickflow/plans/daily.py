@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.jobs.experiments import scale_without_leak
 from tickflow.operators.chart import CHART_START
-from tickflow.operators.daily import SYMBOL_DAYS, closing_prices, join_batches
+from tickflow.operators.daily import SYMBOL_DAYS, closing_prices, join_batches, reconcile_with_quotes
 from tickflow.operators.samples import split_samples
 from tickflow.operators.scaling import standardise
 from tickflow.operators.trades import Symbols
@@ -29,6 +29,11 @@ def historical_close(
     return closing_prices(read_table(spark, data_dir, "daily_quotes"), start, end, symbols)
 
 
+def reconcile_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected trades against the provider's history: missing days, differing closes and prices out of range."""
+    return reconcile_with_quotes(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "daily_quotes"))
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's ten-day samples, divided into an earlier training set and a later test set."""
     samples = split_samples(quoted_bars(spark, data_dir), SYMBOL_DAYS)

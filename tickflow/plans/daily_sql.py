@@ -1,6 +1,6 @@
 """The daily queries' results in DuckDB SQL."""
 
-from tickflow.plans.inputs_sql import FILE_BARS, QUOTE_BARS, samples, scaled
+from tickflow.plans.inputs_sql import FILE_BARS, PRICED, QUOTE_BARS, samples, scaled, utc_day
 
 IN_TRAINING_PERIOD = "bar_idx < 9 + ceil(0.8 * (bar_count - 9))"
 SCALED_FILES = f"{FILE_BARS}, {scaled('file_name', 'bar_date, line_no')}"
@@ -10,6 +10,22 @@ SELECT symbol, quote_date, close_price FROM daily_quotes
 WHERE quote_date >= DATE '2010-01-01' AND quote_date < DATE '2025-05-30' ORDER BY symbol, quote_date
 """
 
+RECONCILE_DAILY_QUOTES = f"""
+WITH {PRICED},
+dated AS (SELECT *, {utc_day("trade_timestamp")} AS market_date FROM priced),
+quoted AS (
+    SELECT *, quote_date AS market_date FROM daily_quotes
+    WHERE quote_date BETWEEN (SELECT min(market_date) FROM dated) AND (SELECT max(market_date) FROM dated))
+SELECT symbol, market_date,
+       if(count(price) = 0, 'quote_only', if(quote_date IS NULL, 'trades_only', 'both')) AS status,
+       count(price) AS trade_count, last(price ORDER BY trade_timestamp, uuid, price) AS last_price,
+       if(isfinite(close_price), close_price, NULL) AS quote_close, last_price - quote_close AS close_gap,
+       if(isfinite(low_price) AND isfinite(high_price), count(*) FILTER (
+           price < low_price AND price < high_price OR price > low_price AND price > high_price), NULL) AS outside_count
+FROM (SELECT * FROM dated FULL JOIN quoted USING (symbol, market_date))
+GROUP BY symbol, market_date, quote_date, low_price, high_price, close_price
+"""
+
 CHRONOLOGICAL_SPLIT = f"""
 WITH {QUOTE_BARS}, {samples(order="quote_date")}
 SELECT symbol, quote_date, window_start AS first_date, bar_idx, if({IN_TRAINING_PERIOD}, 'train', 'test') AS split

@@ -21,7 +21,7 @@ def prediction_chart_series(
 ) -> DataFrame:
     """The prediction chart of ``symbols``, by default the watched ones, strictly between two moments."""
     asked = watchlist(spark, data_dir) if symbols is None else symbols
-    return chart.chart_series(only_symbols(_stored(spark, data_dir), asked), start, end)
+    return chart.chart_series(chart.mean_points(only_symbols(_stored(spark, data_dir), asked)), start, end)
 
 
 def mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

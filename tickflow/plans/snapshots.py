@@ -7,15 +7,15 @@ from tickflow.operators import snapshot_audits
 from tickflow.operators.predictions import score_metrics
 from tickflow.plans.inputs import current_model, watchlist
 from tickflow.schemas import TRADE_FIELDS
-from tickflow.sources.snapshots import parse_snapshot_lines
+from tickflow.sources.snapshots import watched_ticks
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import log_file_lines, logged_trades, parse_log_lines
 
 
 def snapshot_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's RMSE and MAPE for every snapshot and watched symbol."""
-    parsed = parse_snapshot_lines(read_table(spark, data_dir, "snapshot_lines"))
-    runs = score_snapshots(parsed, watchlist(spark, data_dir), current_model(spark, data_dir))
+    ticks = watched_ticks(read_table(spark, data_dir, "snapshot_lines"), watchlist(spark, data_dir))
+    runs = score_snapshots(ticks, current_model(spark, data_dir))
     return score_metrics(runs.withColumnRenamed("run_id", "chunk_id"), ["chunk_id", "symbol"])
 
 

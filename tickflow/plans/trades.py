@@ -7,7 +7,7 @@ from tickflow.operators.trades import chunk_trades, first_trades, without_copies
 from tickflow.plans.inputs import watched_trades
 from tickflow.schemas import TRADE_FIELDS
 from tickflow.session import scratch_folder
-from tickflow.sinks import text_files
+from tickflow.sinks import snapshots, text_files
 from tickflow.sources.snapshots import read_snapshot
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import read_trade_log
@@ -33,7 +33,7 @@ def write_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct typed trades as a CSV snapshot for the predictor, as read back from its files."""
     folder = scratch_folder(spark, "snapshot")
-    text_files.write_snapshot(without_copies(read_table(spark, data_dir, "trades")), folder)
+    snapshots.write_snapshot(without_copies(read_table(spark, data_dir, "trades")), folder)
     return read_snapshot(spark, folder)
 
 

@@ -1,12 +1,15 @@
-"""Outputs that replace themselves when they are written again, whole or one named batch at a time."""
+"""Outputs that can be written again after a failure, whole or one named batch at a time."""
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickflow import filesystem
 
-_MARKERS_AND_WORK_AREAS = r"\.?_SUCCESS.*|_temporary|\.spark-staging-.*"
+# The name of a batch that is a whole table, made anew by every run.
+WHOLE = "all"
+
+_MARKERS_AND_WORK_AREAS = r"\.?(?:_SUCCESS|FINISHED|_draft-).*|_temporary|\.spark-staging-.*"
 
 
 def replacing(rows: DataFrame, folder: str, *suffixes: str, key: str | None = None) -> DataFrameWriter:
@@ -21,12 +24,20 @@ def replacing(rows: DataFrame, folder: str, *suffixes: str, key: str | None = No
     return rows.write.mode("overwrite")
 
 
+def has_batch(spark: SparkSession, folder: str, batch_name: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/batch={batch_name}/_SUCCESS")
+
+
 def write_batch(rows: DataFrame, folder: str, batch_name: str, format: str = "parquet", **options) -> None:
-    """Add a batch to the table in ``folder`` as a subfolder of its own."""
-    path = f"{folder}/batch={batch_name}"
-    replacing(rows, path, format).format(format).options(**options).save(path)
+    """Add a batch to the table in ``folder`` as a subfolder of its own.
+
+    A retry leaves a committed batch alone, so its files never vanish under a reader. Only ``WHOLE`` is replaced.
+    """
+    if batch_name == WHOLE or not has_batch(rows.sparkSession, folder, batch_name):
+        path = f"{folder}/batch={batch_name}"
+        replacing(rows, path, format).format(format).options(**options).save(path)
 
 
-def quarantine(rejected: DataFrame, folder: str, batch_name: str = "all") -> None:
+def quarantine(rejected: DataFrame, folder: str, batch_name: str = WHOLE) -> None:
     """Keep rejected input for inspection. It is usually sparse, so it is gathered into files of normal size."""
     write_batch(rejected.hint("rebalance"), folder, batch_name)

@@ -13,7 +13,6 @@ from tickflow.operators.trades import Symbols, listed_if_few, only_symbols
 from tickflow.schemas import RUN, ddl
 from tickflow.session import small_table
 
-# The last two are optional and stored as null where a writer has none.
 COLUMNS = {
     "symbol": "string",
     "run_id": "bigint",
@@ -22,13 +21,20 @@ COLUMNS = {
     "y_pred": "double",
     "bar_idx": "bigint",
     "prediction_id": "bigint",
+    "inserted_at": "timestamp",
 }
 SCHEMA = ddl(COLUMNS)
 FILE_FORMATS = ("parquet", "orc", "json")
 
 
 def _stored_columns(predictions: DataFrame) -> DataFrame:
-    absent = {name: F.lit(None) for name in ("bar_idx", "prediction_id") if name not in predictions.columns}
+    """Supply what a writer lacks: an id that a retry repeats, the time of this write, and a null ``bar_idx``."""
+    defaults = {
+        "prediction_id": F.xxhash64("symbol", F.col("run_id").cast("bigint"), "trade_timestamp"),
+        "inserted_at": F.current_timestamp(),
+        "bar_idx": F.lit(None),
+    }
+    absent = {name: value for name, value in defaults.items() if name not in predictions.columns}
     return predictions.withColumns(absent).selectExpr(*(f"CAST({name} AS {kind})" for name, kind in COLUMNS.items()))
 
 

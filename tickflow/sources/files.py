@@ -1,5 +1,6 @@
 """Reading a folder tree, either all at once or as a stream that takes each new file once."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,16 +17,18 @@ class Watch:
 
     ``max_bytes`` bounds a batch, and what is left comes in the next ones; with None, files that arrive together
     stay together. With ``archive``, Spark moves each file into that folder some time after its batch.
+
+    The stream remembers every file that it took. With ``memory_days`` it forgets, and no longer takes, files that much
+    older than the newest. That is only safe where files are dated as they land, not where old ones are copied in.
+    A file that vanishes between being listed and being read stops the stream.
     """
 
     max_bytes: int | None = 64 * 2**30
     archive: str | None = None
+    memory_days: int | None = None
 
     def options(self) -> dict[str, str]:
-        # By default Spark ignores a file that is a week older than the newest one, as a backfill may be.
-        options = {"maxFileAge": "36500d"}
-        # A writer that retries a batch replaces its files. Their rows then arrive under the new names.
-        options["ignoreMissingFiles"] = "true"
+        options = {"maxFileAge": f"{self.memory_days or 36500}d", "ignoreMissingFiles": "false"}
         if self.max_bytes:
             options["maxBytesPerTrigger"] = str(self.max_bytes)
         if self.archive:
@@ -33,6 +36,15 @@ class Watch:
         return options
 
 
+# Our own jobs add files every few seconds, and each is dated by the batch that wrote it.
+WATCH_OWN_OUTPUT = Watch(memory_days=2)
+
+
+def child_path(folder: str, name: str) -> str:
+    """The path by which a reader finds exactly this entry of a folder, even if its name looks like a pattern."""
+    return f"{folder}/" + re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)
+
+
 def read_files(
     spark: SparkSession,
     folder: str | list[str],

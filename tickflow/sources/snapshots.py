@@ -1,65 +1,109 @@
 """Snapshots: headerless CSV copies of a trade log.
 
-A folder of snapshots holds each one in a subfolder ``chunk_id=<number>``, in any number of files.
+A watched folder holds snapshots of two kinds, and only finished ones are ever read:
+
+- A subfolder of any number of files. It is finished once it holds the marker ``FINISHED``, which is written last and
+  contains the snapshot's number. Spark's ``_SUCCESS`` also finishes a subfolder named ``chunk_id=<number>`` or ``*.csv``.
+- A single file named ``*.csv``. It is finished once it has stopped changing.
+
+A snapshot that states no number gets one from its modification time and its name.
 """
 
 import re
+import time
+import zlib
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.functions.numbers import parse_number
-from tickflow.functions.text import once
+from tickflow.functions.text import once, with_line_breaks
 from tickflow.functions.times import INSTANT_OPTIONS, parse_instant
+from tickflow.operators.trades import Symbols, only_symbols
 from tickflow.schemas import SNAPSHOT_FIELDS, TRADE_FIELDS, ddl
-from tickflow.sources.files import Watch, line_text, read_files
+from tickflow.session import small_table
+from tickflow.sources.files import Watch, child_path, line_text, read_files, relative_path
+
+FINISHED = "FINISHED"
+SETTLE_SECONDS = 2
 
 # Quotes are doubled inside a quoted field, and white space belongs to the value.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+TEXT_FIELDS = [name for name, kind in SNAPSHOT_FIELDS.items() if kind == "string"]
 
-_PARSERS = {"timestamp": parse_instant, "double": parse_number, "string": lambda text: text}
+_PARSERS = {"timestamp": parse_instant, "double": parse_number, "string": with_line_breaks}
 _CHUNK_FOLDER = re.compile(r"chunk_id=(-?\d+)")
 
 
-def snapshot_path(folder: str, chunk_id: int) -> str:
-    return f"{folder}/chunk_id={chunk_id}"
-
+class Snapshot(NamedTuple):
+    """A finished snapshot's number, and its name in the watched folder."""
 
-def snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
-    """The snapshots in ``folder``, oldest first."""
-    matches = map(_CHUNK_FOLDER.fullmatch, filesystem.child_names(spark, folder))
-    return sorted(int(match[1]) for match in matches if match)
+    chunk_id: int
+    name: str
 
 
-def is_being_written(spark: SparkSession, folder: str, chunk_id: int) -> bool:
-    """Whether a Spark job has yet to commit its files to the snapshot."""
-    return filesystem.exists(spark, f"{snapshot_path(folder, chunk_id)}/_temporary")
+def _entry_name(spark: SparkSession, folder: str) -> Column:
+    return F.substring_index(relative_path(spark, folder), "/", 1).alias("name")
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The trades of one snapshot that the collector wrote, exactly as they went in."""
-    # A null marker that no field holds lets the reader tell an empty field from the quoted empty text.
-    options = {"multiLine": True, "lineSep": "\n", "nullValue": "\0null", "mode": "FAILFAST"}
-    reader = spark.read.schema(ddl(SNAPSHOT_FIELDS)).options(**options, **CSV_DIALECT, **INSTANT_OPTIONS)
-    return reader.csv(folder).select(*TRADE_FIELDS)
+def read_markers(spark: SparkSession, folder: str, watch: Watch | None = None) -> DataFrame:
+    """The ``chunk_id`` and ``name`` of each snapshot that has the marker."""
+    markers = read_files(spark, folder, "value string", "text", watch, pathGlobFilter=FINISHED)
+    return markers.select(F.col("value").cast("bigint").alias("chunk_id"), _entry_name(spark, folder))
 
 
-def _lines(spark: SparkSession, paths: str | list[str], watch: Watch | None = None) -> DataFrame:
-    text = read_files(spark, paths, "value string", "text", watch, lineSep="\n")
-    number = F.regexp_extract(F.substring_index("_metadata.file_path", "/chunk_id=", -1), r"\A(-?\d+)/", 1)
-    return text.select(number.cast("bigint").alias("chunk_id"), line_text())
+def _unmarked_snapshot(spark: SparkSession, folder: str, name: str) -> Snapshot | None:
+    path, numbered = f"{folder}/{name}", _CHUNK_FOLDER.fullmatch(name)
+    if name.startswith(("_", ".")) or not (numbered or name.endswith(".csv")):
+        return None
+    if filesystem.is_folder(spark, path):
+        if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+            return None
+        modified = filesystem.modified_millis(spark, f"{path}/_SUCCESS")
+    else:
+        modified, size = filesystem.modified_millis(spark, path), filesystem.file_bytes(spark, path)
+        time.sleep(min(max(modified / 1000 + SETTLE_SECONDS - time.time(), 0), SETTLE_SECONDS))
+        if (modified, size) != (filesystem.modified_millis(spark, path), filesystem.file_bytes(spark, path)):
+            return None
+    return Snapshot(int(numbered[1]) if numbered else modified * 10**6 + zlib.crc32(name.encode()) % 10**6, name)
 
 
-def read_snapshot_lines(spark: SparkSession, folder: str, chunk_ids: Sequence[int] | None = None) -> DataFrame:
-    """``chunk_id`` and ``line_text`` for the lines of the given snapshots, by default all."""
-    return _lines(spark, folder if chunk_ids is None else [snapshot_path(folder, chunk_id) for chunk_id in chunk_ids])
+def finished_snapshots(spark: SparkSession, folder: str) -> list[Snapshot]:
+    """The finished snapshots in ``folder``, by number."""
+    names = filesystem.child_names(spark, folder)
+    marked = {row.name: Snapshot(*row) for row in read_markers(spark, folder).collect()} if names else {}
+    return sorted(filter(None, (marked.get(name) or _unmarked_snapshot(spark, folder, name) for name in names)))
 
 
-def watch_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of arriving snapshots as a stream. A snapshot whose folder appears at once is in a single batch."""
-    return _lines(spark, folder, Watch(max_bytes=None))
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades of the newest finished snapshot that the collector wrote to ``folder``, exactly as they went in."""
+    if not (finished := finished_snapshots(spark, folder)):
+        raise FileNotFoundError(f"{folder} holds no finished snapshot")
+    # A null marker that no field holds lets the reader tell an empty field from the quoted empty text.
+    options = {"lineSep": "\n", "nullValue": "\0null", "mode": "FAILFAST", "pathGlobFilter": "*.csv"}
+    reader = spark.read.schema(ddl(SNAPSHOT_FIELDS)).options(**options, **CSV_DIALECT, **INSTANT_OPTIONS)
+    trades = reader.csv(child_path(folder, finished[-1].name)).select(*TRADE_FIELDS)
+    return trades.withColumns({name: with_line_breaks(F.col(name)) for name in TEXT_FIELDS})
+
+
+def read_snapshot_lines(spark: SparkSession, folder: str, snapshots: Sequence[Snapshot] | None = None) -> DataFrame:
+    """``chunk_id`` and ``line_text`` for the lines of the given snapshots, by default of all finished ones."""
+    snapshots = finished_snapshots(spark, folder) if snapshots is None else snapshots
+    if not snapshots:
+        return small_table(spark, [], "chunk_id bigint, line_text string")
+    paths = [child_path(folder, snapshot.name) for snapshot in snapshots]
+    # A row per file, which is no more than the application holds anyway to plan the scan.
+    files = (
+        spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_name") != FINISHED)
+        .select("_metadata.file_path", _entry_name(spark, folder))
+        .join(small_table(spark, snapshots, "chunk_id bigint, name string"), "name")
+    )
+    text = read_files(spark, paths, "value string", "text", lineSep="\n").select("_metadata.file_path", line_text())
+    return text.join(F.broadcast(files), "file_path").select("chunk_id", "line_text")
 
 
 def split_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -70,21 +114,33 @@ def split_snapshot_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", once(fields)).withColumn("fields", F.when(complete, F.col("fields")))
 
 
+def _parsed_fields(*names: str) -> Column:
+    """The typed columns of these ``fields``. They come from a generator, so a later filter cannot parse them again."""
+    values = (_PARSERS[SNAPSHOT_FIELDS[name]](F.col(f"fields.{name}")).alias(name) for name in names)
+    return F.inline(F.array(F.struct(*values)))
+
+
+def watched_ticks(lines: DataFrame, symbols: Symbols) -> DataFrame:
+    """What bars need of the lines of ``symbols``. Other lines, and other fields, are not parsed."""
+    texts = {name: with_line_breaks(F.col(f"fields.{name}")) for name in TEXT_FIELDS}
+    watched = only_symbols(split_snapshot_lines(lines).withColumns(texts), symbols)
+    return watched.select("chunk_id", *TEXT_FIELDS, _parsed_fields("price", "trade_timestamp"))
+
+
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Add the trade columns to every line, and its ``problem`` if it has one.
 
     An empty or unreadable field is null and leaves the others as they are. ``line_text`` is only kept where
     there is a problem.
     """
-    values = {name: _PARSERS[kind](F.col(f"fields.{name}")) for name, kind in SNAPSHOT_FIELDS.items()}
-    lost_value = F.expr(" OR ".join(f"({name} IS NULL AND fields.{name} IS NOT NULL)" for name in values))
+    lost_value = F.expr(" OR ".join(f"({name} IS NULL AND fields.{name} IS NOT NULL)" for name in SNAPSHOT_FIELDS))
     problem = (
         F.when(F.col("fields").isNull(), F.when(F.trim("line_text") == "", "blank").otherwise("field_count"))
         .when(lost_value, "unreadable_field")
     )
     return (
         split_snapshot_lines(lines)
-        .select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+        .select("*", _parsed_fields(*SNAPSHOT_FIELDS))
         .withColumns({"has_trade": F.col("fields").isNotNull(), "problem": problem})
         .withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
         .drop("fields")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickflow import filesystem
 from tickflow.schemas import TOPIC_RECORD
 from tickflow.sinks.batches import write_batch
-from tickflow.sources.files import Watch, read_files
+from tickflow.sources.files import WATCH_OWN_OUTPUT, read_files
 
 MARKET = "market"
 
@@ -71,7 +71,7 @@ class TableTopic:
     name: str = MARKET
 
     def publish(self, records: DataFrame, batch_name: str) -> None:
-        """Add records under their own positions. A retried batch replaces itself."""
+        """Add records under their own positions. A retried batch adds nothing."""
         write_batch(records, self.folder, batch_name)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -80,7 +80,7 @@ class TableTopic:
     def subscribe(self, spark: SparkSession, checkpoint: str, from_newest: bool = False) -> DataFrame:
         """The records as a stream. ``from_newest`` skips those stored before ``checkpoint`` was first used."""
         filesystem.make_folder(spark, self.folder)
-        records = read_files(spark, self.folder, TOPIC_RECORD, watch=Watch())
+        records = read_files(spark, self.folder, TOPIC_RECORD, watch=WATCH_OWN_OUTPUT)
         if from_newest:
             marker = f"{checkpoint}/subscribed"
             if not filesystem.exists(spark, marker):

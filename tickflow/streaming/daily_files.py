@@ -1,5 +1,9 @@
 """Streams over arriving files of daily bars: scoring each file, and fine-tuning the model on them."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,15 +12,15 @@ from tickflow import filesystem
 from tickflow.functions import metrics
 from tickflow.functions.times import utc_date
 from tickflow.jobs.trainer import arrival_samples
-from tickflow.model.network import Model
 from tickflow.model.optimiser import FINE_TUNING, TrainingSettings
 from tickflow.model.scoring import estimate, score_bars
 from tickflow.model.store import ModelStore
 from tickflow.model.training import train
 from tickflow.operators.scaling import standardise
+from tickflow.schemas import DAILY_FILE, ddl
 from tickflow.session import cached, small_table
-from tickflow.sinks.batches import quarantine, write_batch
-from tickflow.sinks.text_files import write_file_predictions, write_scaled_export
+from tickflow.sinks.batches import has_batch, quarantine, write_batch
+from tickflow.sinks.text_files import FILE_PREDICTIONS, write_file_predictions, write_scaled_export
 from tickflow.sources.daily_files import FILE_SERIES, file_bars, parse_daily_files, rejected_daily_lines
 from tickflow.sources.files import read_files
 from tickflow.streaming.running import Batch, Run
@@ -24,11 +28,12 @@ from tickflow.streaming.running import Batch, Run
 _UPDATE = (
     "arrival_date date, update_no int, model_version bigint, sample_count bigint, mse_before double, mse_after double"
 )
+_VERSIONED_PREDICTION = {"file_name": "string", "arrival_date": "date", "model_version": "bigint", **FILE_PREDICTIONS}
 
 
 def start_file_scorer(
     files: DataFrame,
-    model: Model,
+    models: ModelStore,
     output_folder: str,
     quarantine_folder: str,
     run: Run,
@@ -36,13 +41,13 @@ def start_file_scorer(
 ) -> StreamingQuery:
     """Scale, window and score each arriving file on its own, and write its predictions under its name.
 
-    With ``scaled_folder``, the file's standardised bars are written there too.
+    Each batch uses the newest saved model. With ``scaled_folder``, the file's standardised bars are written there too.
     """
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(parse_daily_files(rows)) as parsed:
             quarantine(rejected_daily_lines(parsed), quarantine_folder, batch.name)
-            write_file_predictions(score_bars(file_bars(parsed), FILE_SERIES, model), output_folder)
+            write_file_predictions(score_bars(file_bars(parsed), FILE_SERIES, models.load()), output_folder)
             if scaled_folder:
                 write_scaled_export(standardise(file_bars(parsed), FILE_SERIES), scaled_folder)
 
@@ -67,27 +72,86 @@ def _make_update(files: DataFrame, name: str, store: ModelStore, settings: Train
     return store.save(fit.model, origin=name).version, fit.sample_count, fit.losses[0], min(fit.losses)
 
 
-def start_fine_tuning(
-    files: DataFrame, store: ModelStore, log_folder: str, run: Run, settings: TrainingSettings = FINE_TUNING
+@dataclass(frozen=True)
+class DailyTuner:
+    """Goes on training the store's current model, once for each UTC day on which files arrive.
+
+    A day's files are held in ``folder`` until the day is closed, by a file of a later day or by :meth:`close_days`.
+    Batch boundaries therefore change nothing. A file that is dated on a closed day joins the open one. An update that
+    fails stops the stream and saves nothing. The folder has a single writer, and also holds the log of updates.
+    """
+
+    store: ModelStore
+    folder: str
+    settings: TrainingSettings = FINE_TUNING
+
+    def start(self, files: DataFrame, run: Run, first: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
+        """Take a stream of files. ``first`` gets each day's part of a batch, and its name, before any model learns it."""
+        arrival = utc_date("arrived_at")
+
+        def take_batch(rows: DataFrame, batch: Batch) -> None:
+            for day in sorted(row[0] for row in rows.select(arrival).distinct().collect()):
+                name, part = f"{batch.name}-{day}", rows.where(arrival == day)
+                later_days = [known for known in self._days() if known >= day]
+                if any(has_batch(self.store.spark, self._day_folder(known), name) for known in later_days):
+                    continue
+                open_day = max(later_days, default=day)
+                open_day += timedelta(days=self._is_closed(open_day))
+                self.close_days(before=open_day)
+                if first:
+                    first(part, name)
+                write_batch(part, self._day_folder(open_day), name)
+
+        return run.deliver(files, take_batch)
+
+    def close_days(self, before: date = date.max) -> None:
+        """Make the updates of the open days, oldest first. Call this only while the stream is not running."""
+        spark = self.store.spark
+        for day in self._days():
+            if day >= before or self._is_closed(day):
+                continue
+            held = self._day_folder(day)
+            files, name = read_files(spark, held, DAILY_FILE), filesystem.qualified(spark, held)
+            if update := _make_update(files, name, self.store, self.settings):
+                earlier = self.updates().where(F.col("arrival_date") < day).count()
+                row = small_table(spark, [(day, earlier + 1, *update)], _UPDATE)
+                write_batch(row, f"{self.folder}/updates", str(day))
+            filesystem.create_file(spark, f"{held}/_closed")
+
+    def updates(self) -> DataFrame:
+        """The log of fine-tuning, with a row per saved version."""
+        filesystem.make_folder(self.store.spark, f"{self.folder}/updates")
+        return read_files(self.store.spark, f"{self.folder}/updates", _UPDATE)
+
+    def _days(self) -> list[date]:
+        return list(map(date.fromisoformat, filesystem.child_names(self.store.spark, f"{self.folder}/days")))
+
+    def _day_folder(self, day: date) -> str:
+        return f"{self.folder}/days/{day}"
+
+    def _is_closed(self, day: date) -> bool:
+        return filesystem.exists(self.store.spark, f"{self._day_folder(day)}/_closed")
+
+
+def start_scoring_and_tuning(
+    files: DataFrame, tuner: DailyTuner, output_folder: str, quarantine_folder: str, run: Run
 ) -> StreamingQuery:
-    """Go on training the store's current model on arriving files, saving a version and a log row per update.
+    """Score each arriving file with the model that has learnt all earlier days, and then let the tuner have it.
 
-    A batch makes one update for each UTC day of arrival in it, oldest first, so a backlog is learnt in order. An
-    update that fails stops the stream and saves nothing.
+    No model scores a file that it has learnt from, and every prediction is stored with the version that made it.
     """
-    spark, arrival = files.sparkSession, utc_date("arrived_at")
-    filesystem.make_folder(spark, log_folder)
+    filesystem.make_folder(files.sparkSession, output_folder)
 
-    def update_on_batch(rows: DataFrame, batch: Batch) -> None:
-        for day in sorted(row[0] for row in rows.select(arrival).distinct().collect()):
-            name = f"{batch.name}-{day}"
-            if update := _make_update(rows.where(arrival == day), name, store, settings):
-                earlier = read_updates(spark, log_folder).where(F.col("model_version") < update[0]).count()
-                write_batch(small_table(spark, [(day, earlier + 1, *update)], _UPDATE), log_folder, name)
+    def score(part: DataFrame, name: str) -> None:
+        model = tuner.store.load()
+        origin = {"arrival_date": utc_date("arrived_at"), "model_version": F.lit(model.version).cast("bigint")}
+        with cached(parse_daily_files(part)) as parsed:
+            quarantine(rejected_daily_lines(parsed), quarantine_folder, name)
+            scored = score_bars(file_bars(parsed), FILE_SERIES, model).withColumns(origin)
+            write_batch(scored.select(*_VERSIONED_PREDICTION), output_folder, name)
 
-    return run.deliver(files, update_on_batch)
+    return tuner.start(files, run, first=score)
 
 
-def read_updates(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The log of fine-tuning, with a row per saved version."""
-    return read_files(spark, log_folder, _UPDATE)
+def read_versioned_predictions(spark: SparkSession, output_folder: str) -> DataFrame:
+    return read_files(spark, output_folder, ddl(_VERSIONED_PREDICTION))

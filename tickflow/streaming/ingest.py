@@ -1,17 +1,21 @@
 """Ingest: from records on the topic to the JSON trade log."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow import filesystem
 from tickflow.operators.records import decode_records, record_trades
 from tickflow.session import cached
 from tickflow.sinks.batches import quarantine
 from tickflow.sinks.text_files import TRADES_PER_LOG_FILE, write_trade_log
 from tickflow.sources.topics import Topic
+from tickflow.sources.trade_log import hour_folder
 from tickflow.streaming.copies import first_deliveries
 from tickflow.streaming.producer import start_producer
-from tickflow.streaming.running import Batch, Run
+from tickflow.streaming.running import Batch, Run, wait_for
 
 
 def start_ingest(
@@ -27,11 +31,16 @@ def start_ingest(
 
     def log_batch(records: DataFrame, batch: Batch) -> None:
         with cached(decode_records(records)) as decoded:
-            write_trade_log(record_trades(decoded), log_folder, batch.name, trades_per_file)
-            corrupt = decoded.where(F.col("envelope").isNull()).drop("envelope")
-            if not corrupt.isEmpty():
-                quarantine(corrupt, quarantine_folder, batch.name)
+            is_corrupt = F.col("envelope").isNull()
+            # All records of a batch have the same ingest time.
+            seconds, corrupt = decoded.agg(F.max(F.unix_seconds("ingest_timestamp")), F.count_if(is_corrupt)).first()
+            if seconds is not None:
+                folder = hour_folder(log_folder, datetime.fromtimestamp(seconds, UTC))
+                write_trade_log(record_trades(decoded), folder, batch.name, trades_per_file)
+            if corrupt:
+                quarantine(decoded.where(is_corrupt).drop("envelope"), quarantine_folder, batch.name)
 
+    filesystem.make_folder(spark, log_folder)
     return run.deliver(first_deliveries(topic.subscribe(spark, run.checkpoint, from_newest)), log_batch)
 
 
@@ -44,7 +53,7 @@ def start_live_feed(
     before the producer begins.
     """
     if run.drain:
-        raise ValueError("a live feed runs until it is stopped; drain the producer and then ingest instead")
+        raise ValueError("a live feed runs until it is stopped; use drain_feed instead")
     spark = frames.sparkSession
     ingest = start_ingest(
         spark, topic, log_folder, f"{quarantine_folder}/records", run.branch("ingest"), from_newest=True
@@ -52,3 +61,10 @@ def start_live_feed(
     while ingest.lastProgress is None and not ingest.awaitTermination(0.1):
         pass
     return [start_producer(frames, topic, f"{quarantine_folder}/frames", run.branch("producer")), ingest]
+
+
+def drain_feed(frames: DataFrame, topic: Topic, log_folder: str, quarantine_folder: str, checkpoint: str) -> None:
+    """Publish the frames that have arrived, log all that the topic then holds, and stop."""
+    run = Run(checkpoint, drain=True)
+    wait_for(start_producer(frames, topic, f"{quarantine_folder}/frames", run.branch("producer")))
+    wait_for(start_ingest(frames.sparkSession, topic, log_folder, f"{quarantine_folder}/records", run.branch("ingest")))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow import filesystem
 from tickflow.model.network import Model
 from tickflow.model.scoring import score_samples
+from tickflow.model.store import ModelStore
 from tickflow.operators.bars import SYMBOL_SECONDS, price_bars
 from tickflow.operators.samples import sliding_windows
 from tickflow.operators.scaling import apply_scaler, fit_scaler
@@ -32,17 +33,19 @@ class LiveScorer:
     Unfinished bars live in the stream's state. The few bars per symbol that coming windows need are kept as a
     table beside the checkpoint rather than as state per symbol, so a burst in one symbol is windowed and scored
     across the cluster like any batch.
+
+    Each batch is scored with the newest saved model. One with a longer window starts once it has seen enough bars.
     """
 
     spark: SparkSession
-    model: Model
+    models: ModelStore
     folder: str
 
     def learn_history(self, trades: DataFrame) -> None:
         """Fit the scaler on past ``trades`` and keep their last bars. Only their symbols will be scored."""
         with cached(price_bars(trades)) as bars:
             fit_scaler(bars).write.mode("overwrite").parquet(f"{self.folder}/scaler")
-            self._remember(bars, f"{self.folder}/history")
+            self._remember(bars, self.models.load(), f"{self.folder}/history")
         filesystem.make_folder(self.spark, f"{self.folder}/predictions")
 
     def start(self, trades: DataFrame, run: Run, disorder_seconds: int = 0) -> StreamingQuery:
@@ -58,10 +61,10 @@ class LiveScorer:
     def _scaler(self) -> DataFrame:
         return read_files(self.spark, f"{self.folder}/scaler", _SCALER)
 
-    def _remember(self, bars: DataFrame, path: str) -> None:
+    def _remember(self, bars: DataFrame, model: Model, path: str) -> None:
         # Spark applies a limit on a rank in every partition before the shuffle, so a busy symbol stays small.
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_timestamp")))
-        recent = bars.withColumn("age", age).where(F.col("age") < self.model.window_length)
+        recent = bars.withColumn("age", age).where(F.col("age") < model.window_length)
         recent.select("symbol", "trade_timestamp", *PRICES).write.mode("overwrite").parquet(path)
 
     def _score_batch(self, closed: DataFrame, batch: Batch, state_folder: str) -> None:
@@ -72,12 +75,13 @@ class LiveScorer:
         left_before = f"{state_folder}/recent-{(batch.number - 1) % 2}" if batch.number else f"{self.folder}/history"
         recent = read_files(self.spark, left_before, _BAR)
         bars = recent.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        model = self.models.load()
         if not new.isEmpty():
-            write_batch(self._score_new(bars), f"{self.folder}/predictions", batch.name)
-        self._remember(bars, f"{state_folder}/recent-{batch.number % 2}")
+            write_batch(self._score_new(bars, model), f"{self.folder}/predictions", batch.name)
+        self._remember(bars, model, f"{state_folder}/recent-{batch.number % 2}")
 
-    def _score_new(self, bars: DataFrame) -> DataFrame:
+    def _score_new(self, bars: DataFrame, model: Model) -> DataFrame:
         scaled = apply_scaler(SYMBOL_SECONDS.annotate(bars, SYMBOL_SECONDS.position()), self._scaler())
-        samples = sliding_windows(scaled, length=self.model.window_length, features=self.model.features)
+        samples = sliding_windows(scaled, length=model.window_length, features=model.features)
         labelled = samples.where("is_new").select("symbol", "trade_timestamp", "features", "y_test")
-        return score_samples(labelled, self.model)
+        return score_samples(labelled, model)

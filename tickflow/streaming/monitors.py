@@ -1,10 +1,40 @@
 """Streams that watch the system: the model's error and the feed's connections."""
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickflow.functions.metrics import root_mean_square
 from tickflow.operators.predictions import is_usable
+from tickflow.session import small_table
+from tickflow.sinks.batches import write_batch
+
+logger = logging.getLogger(__name__)
+
+DISORDER_SECONDS = 60
+
+
+@dataclass(frozen=True)
+class LateRows:
+    """Reports each batch in which a stream dropped input for being late: as a warning, and as a row in ``folder``.
+
+    ``dropped_updates`` counts the changes to closed windows or sessions that were refused. A row that misses several
+    windows counts for each of them, and rows that Spark had already combined count as one.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def __call__(self, progress: StreamingQueryProgress) -> None:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            watermark = progress.eventTime["watermark"]
+            logger.warning("batch %d dropped %d updates from before %s", progress.batchId, dropped, watermark)
+            schema = "batch_no bigint, watermark string, dropped_updates bigint"
+            row = small_table(self.spark, [(progress.batchId, watermark, dropped)], schema)
+            write_batch(row, self.folder, f"{progress.id}-{progress.batchId}")
 
 
 def error_alerts(
@@ -12,15 +42,15 @@ def error_alerts(
     span: str = "30 minutes",
     step: str = "10 minutes",
     rmse_limit: float = 1.0,
-    disorder: str = "1 minute",
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> DataFrame:
     """Per symbol and sliding window of ``inserted_at``: the RMSE, and an alert if it is high or a row is unusable.
 
-    On a stream, a window is emitted once rows ``disorder`` past its end have been seen.
+    On a stream, a window is emitted once rows ``disorder_seconds`` past its end have been seen.
     """
     error = F.when(is_usable(), F.col("y_test") - F.col("y_pred"))
     windows = (
-        predictions.withWatermark("inserted_at", disorder)
+        predictions.withWatermark("inserted_at", f"{disorder_seconds} seconds")
         .groupBy("symbol", F.window("inserted_at", span, step))
         .agg(
             F.count_if(is_usable()).alias("pair_count"),
@@ -39,14 +69,14 @@ def error_alerts(
     )
 
 
-def feed_sessions(frames: DataFrame, max_gap: str = "60 seconds", disorder: str = "1 minute") -> DataFrame:
+def feed_sessions(frames: DataFrame, max_gap: str = "60 seconds", disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
     """Each connection's periods of activity. A silence longer than ``max_gap`` ends one; any frame is activity.
 
-    On a stream, a session is emitted once frames ``disorder`` past its end have been seen.
+    On a stream, a session is emitted once frames ``disorder_seconds`` past its end have been seen.
     """
     return (
         frames.select("connection_id", "received_at", F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes"))
-        .withWatermark("received_at", disorder)
+        .withWatermark("received_at", f"{disorder_seconds} seconds")
         .groupBy("connection_id", F.session_window("received_at", max_gap))
         .agg(
             F.min("received_at").alias("first_received"),

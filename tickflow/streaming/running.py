@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickflow import filesystem
 
@@ -68,11 +69,25 @@ def catch_up(*queries: StreamingQuery) -> None:
         query.processAllAvailable()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all ``queries`` have ended. If one fails, the others are stopped and its error is raised."""
+def wait_for(*queries: StreamingQuery, on_progress: Callable[[StreamingQueryProgress], None] | None = None) -> None:
+    """Block until all ``queries`` have ended. If one fails, the others are stopped and its error is raised.
+
+    ``on_progress`` is given the report of each finished batch once.
+    """
+    last_reported = dict.fromkeys(queries, -1)
+
+    def report() -> None:
+        for query in queries if on_progress else ():
+            for progress in query.recentProgress:
+                # An idle stream also reports, under the number of the batch that it is waiting for.
+                if progress.batchId > last_reported[query] and "addBatch" in progress.durationMs:
+                    on_progress(progress)
+                    last_reported[query] = progress.batchId
+
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            pass
+            report()
     finally:
         for query in queries:
             query.stop()
+        report()

@@ -7,16 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.metrics import absolute_error
 from tickflow.functions.times import HOUR
 from tickflow.jobs.loads import trade_day
-from tickflow.jobs.predictor import ProcessedSnapshots, score_snapshots
-from tickflow.model.network import Model
+from tickflow.jobs.predictor import ProcessedSnapshots, scan_snapshots, score_snapshots
+from tickflow.model.store import ModelStore
 from tickflow.operators.chart import POINT, VALUES
-from tickflow.operators.trades import TRADE_VALUES, Symbols, resolve_copies
+from tickflow.operators.trades import TRADE_VALUES, Symbols, only_symbols, resolve_copies
 from tickflow.schemas import TRADE, TRADE_IDENTITY
-from tickflow.session import cached
+from tickflow.session import cached, materialise
 from tickflow.sinks.batches import quarantine
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import PredictionStore
-from tickflow.sources.snapshots import parse_snapshot_lines, rejected_snapshot_lines
+from tickflow.sinks.snapshots import SLOTS
+from tickflow.sources.files import Watch
+from tickflow.sources.snapshots import Snapshot, read_markers
 from tickflow.sources.trade_log import logged_trades, parse_log_lines, rejected_log_lines
 from tickflow.streaming.running import Batch, Run
 
@@ -64,22 +66,27 @@ def read_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_rescoring(
-    lines: DataFrame, symbols: Symbols, model: Model, store: PredictionStore, chart_folder: str, run: Run
+    snapshot_folder: str, symbols: Symbols, models: ModelStore, store: PredictionStore, chart_folder: str, run: Run
 ) -> StreamingQuery:
-    """Score each snapshot in a stream of whole snapshots, store its run, and fold it into the chart's means.
+    """Score each snapshot with the newest model, store its run, and fold it into the chart's means.
 
-    ``chart_folder`` also lists the snapshots that were counted, so one that is delivered again is skipped. That
-    list is written last: a batch that is retried before it replaces its own runs and reaches the chart only once.
+    The stream follows the snapshots' ``FINISHED`` markers, so a snapshot is read whole however its files land.
+    ``chart_folder`` also lists the numbers that were counted, so one that is delivered again is skipped. That list is
+    written last: a batch that is retried before it replaces its own runs and reaches the chart only once.
     """
-    counted = ProcessedSnapshots(f"{chart_folder}/counted")
-
-    def score_batch(rows: DataFrame, batch: Batch) -> None:
-        fresh = counted.exclude_from(rows)
-        with cached(parse_snapshot_lines(fresh)) as parsed, cached(score_snapshots(parsed, symbols, model)) as runs:
-            quarantine(rejected_snapshot_lines(parsed), f"{chart_folder}/quarantine", batch.name)
-            store.write(runs)
-            points = runs.select(*POINT, F.lit(1).cast("bigint").alias("run_count"), *VALUES)
-            chart_table(chart_folder).upsert(points, batch.name)
-        counted.add(rows)
-
-    return run.deliver(lines, score_batch)
+    spark = models.spark
+    counted = ProcessedSnapshots(spark, f"{chart_folder}/counted")
+
+    def score_batch(markers: DataFrame, batch: Batch) -> None:
+        if not (fresh := counted.pending(Snapshot(*row) for row in markers.collect())):
+            return
+        if any(snapshot.name in SLOTS for snapshot in fresh):
+            raise ValueError(f"the snapshot in {snapshot_folder} is replaced in place, which a stream would not notice")
+        trades = scan_snapshots(spark, snapshot_folder, f"{chart_folder}/quarantine", fresh)
+        runs = materialise(score_snapshots(only_symbols(trades, symbols), models.load()))
+        store.write(runs)
+        points = runs.select(*POINT, F.lit(1).cast("bigint").alias("run_count"), *VALUES)
+        chart_table(chart_folder).upsert(points, batch.name)
+        counted.add(fresh)
+
+    return run.deliver(read_markers(spark, snapshot_folder, Watch()), score_batch)

@@ -59,10 +59,12 @@ def start_bars(
     on_time = trades.where(is_on_time(tolerance_seconds))
     distinct = distinct_trades(on_time, "trade_timestamp", f"{disorder_seconds(tolerance_seconds)} seconds")
     bars = closed_bars(distinct, F.count("*").alias("trade_count"), width_seconds=width_seconds)
-    return [
-        run.branch("bars").append_to(bars, bar_folder),
-        run.branch("set_aside").append_to(trades.where(~is_on_time(tolerance_seconds)), side_folder),
-    ]
+    return [run.branch("bars").append_to(bars, bar_folder), set_aside(trades, side_folder, run, tolerance_seconds)]
+
+
+def set_aside(trades: DataFrame, folder: str, run: Run, tolerance_seconds: int = ON_TIME_SECONDS) -> StreamingQuery:
+    """Append the trades that are not on time to a table, beside a job of the same ``run`` that leaves them out."""
+    return run.branch("set_aside").append_to(trades.where(~is_on_time(tolerance_seconds)), folder)
 
 
 def _symbol_bucket() -> Column:
