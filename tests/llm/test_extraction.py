@@ -34,6 +34,8 @@ LAYOUTS = {
         <div class=site_footer>Printed in the valley.</div>""",
     "no hints": f"""<div>{LINKS}</div><div><div><h1>Flood</h1>{PARAGRAPHS}</div><div><h3>More</h3>{LINKS}</div></div>
         <div>© Valley Post <a href=/terms>Terms</a></div>""",
+    "misleading wrappers": f"""<form id=page><div class="has-sidebar comments-open"><div id=nav>{LINKS}</div>
+        <div class=entry><h1>Flood</h1>{PARAGRAPHS}</div><div class=sidebar><p>{REMARK}</p></div></div></form>""",
     "bare": f"<h1>Flood</h1>{PARAGRAPHS}",
 }
 

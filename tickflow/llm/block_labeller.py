@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tickflow.llm.arrays import offsets_of, ranges
+from tickflow.llm.arrays import offsets_of, ranges, run_starts
 from tickflow.llm.html_blocks import Page
 from tickflow.llm.learning import Weights, random_matrix, sigmoid, sum_by_row
 from tickflow.llm.words import Words
@@ -51,9 +51,12 @@ def _path(pages: list[Page], lengths: np.ndarray) -> np.ndarray:
     steps = [step for page in pages for step in page.path]
     names, firsts, ends = zip(*steps) if steps else ((), (), ())
     shifts = offsets_of(lengths)[:-1].repeat([len(page.path) for page in pages])
-    outer = np.column_stack([_buckets(names), shifts + firsts, shifts + ends]).astype(np.int64)
+    above = np.column_stack([_buckets(names), shifts + firsts, shifts + ends]).astype(np.int64)
+    # A name counts once on a path, however deeply it is nested in itself.
+    above = above[np.lexsort((-above[:, 2], above[:, 1], above[:, 0]))]
+    reached = np.maximum.accumulate(above[:, 0] << 32 | above[:, 2])
     leaves, places = _buckets([tag for page in pages for tag in page.tags], "leaf "), np.arange(lengths.sum())
-    return np.concatenate([outer, np.column_stack([leaves, places, places + 1])])
+    return np.concatenate([above[run_starts(reached)], np.column_stack([leaves, places, places + 1])])
 
 
 def _word_shares(texts: list[str]) -> np.ndarray:

@@ -4,6 +4,8 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
+from typing import NamedTuple
 
 TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -45,6 +47,9 @@ class Page:
     """A page's blocks in order, with one entry per block in every list but ``path``.
 
     ``path`` holds (name, first block, end block) for the tag names and the words of class names above the blocks.
+    Names on an element around the headline and most of the text are set apart, since a class such as ``has-sidebar``
+    there describes the page rather than the blocks.
+
     ``containers`` numbers the element that holds a block's own element. ``closed`` and ``opened`` count the elements
     that ended and began since the block before.
     """
@@ -70,15 +75,22 @@ def _read_attributes(source: str) -> tuple[list[str], bool]:
     return words, hidden
 
 
+class _Element(NamedTuple):
+    tag: str
+    number: int
+    class_words: list[str]
+    first_block: int
+    hidden: bool
+
+
 class _BlockCutter:
     """Follows the open elements, and ends the current block at every tag that is not inline."""
 
     def __init__(self):
-        self.page = Page()
-        # Tag, number, names that no outer element has, first block, whether hidden.
-        self._stack: list[tuple[str, int, set[str], int, bool]] = [("", 0, set(), 0, False)] * 2
+        self._page = Page()
+        # Two nameless elements stand for the holder and the container of text outside all tags.
+        self._stack = [_Element("", 0, [], 0, False)] * 2
         self._open_tags: Counter[str] = Counter()
-        self._path_names: set[str] = set()
         self._elements = self._link_chars = 0
         self._last_depth = self._least_depth = len(self._stack)
         self._parts: list[str] = []
@@ -86,7 +98,7 @@ class _BlockCutter:
         self._hidden_inline: list[str] = []
 
     def text(self, source: str) -> None:
-        if self._stack[-1][4] or self._hidden_inline:
+        if self._stack[-1].hidden or self._hidden_inline:
             return
         if "&" in source:
             source = html.unescape(OVERLONG_REFERENCE.sub(r"&#\1", source))
@@ -94,65 +106,64 @@ class _BlockCutter:
         self._link_chars += self._in_link * len(source)
 
     def start(self, tag: str, attributes: str) -> None:
-        words, hidden = _read_attributes(attributes) if attributes else ((), False)
+        words, hidden = _read_attributes(attributes) if attributes else ([], False)
         if tag in INLINE_TAGS:
             self._in_link |= tag == "a"
             if (hidden or self._hidden_inline[-1:] == [tag]) and tag not in EMPTY_TAGS:
                 self._hidden_inline.append(tag)
             return
-        hidden |= tag in UNSHOWN_TAGS or self._stack[-1][4]
-        if not hidden:
-            self._end_block()
         if tag not in UNSHOWN_TAGS:
-            while self._stack[-1][0] in ("p", "head", *IMPLIED_ENDS.get(tag, ())):
+            self._end_block()
+            while self._stack[-1].tag in ("p", "head", *IMPLIED_ENDS.get(tag, ())):
                 self._pop()
-                hidden = self._stack[-1][4] or _read_attributes(attributes)[1]
-        if tag in EMPTY_TAGS or hidden and attributes.endswith("/"):
-            return
-        names = {tag, *words} - self._path_names
-        self._path_names |= names
-        self._open_tags[tag] += 1
-        self._elements += 1
-        self._stack.append((tag, self._elements, names, len(self.page.texts), hidden))
+        hidden = hidden or tag in UNSHOWN_TAGS or self._stack[-1].hidden
+        if tag not in EMPTY_TAGS and not (hidden and attributes.endswith("/")):
+            self._open_tags[tag] += 1
+            self._elements += 1
+            self._stack.append(_Element(tag, self._elements, words, len(self._page.texts), hidden))
 
     def end(self, tag: str) -> None:
         if tag in INLINE_TAGS:
             self._in_link &= tag != "a"
             if self._hidden_inline[-1:] == [tag]:
                 self._hidden_inline.pop()
-        elif self._open_tags[tag]:
-            while self._pop() != tag:
-                pass
-        else:
+            return
+        self._end_block()
+        while self._open_tags[tag] and self._pop() != tag:
             self._end_block()
 
     def finish(self) -> Page:
         self._end_block()
         while len(self._stack) > 2:
             self._pop()
-        return self.page
+            self._end_block()
+        page = self._page
+        chars = list(accumulate(map(len, page.texts), initial=0))
+        headlines = list(accumulate((tag == "h1" for tag in page.tags), initial=0))
+        for place, (name, first, end) in enumerate(page.path):
+            if 2 * (chars[end] - chars[first]) > chars[-1] and (name == "form" or name[0] == "."):
+                if headlines[end] > headlines[first] or end - first == len(page.texts) > 2:
+                    page.path[place] = (f"page {name}", first, end)
+        return page
 
     def _pop(self) -> str:
-        if not self._stack[-1][4]:
-            self._end_block()
-        tag, _, names, first, _ = self._stack.pop()
+        tag, _, words, first, _ = self._stack.pop()
         self._open_tags[tag] -= 1
-        self._path_names -= names
         self._least_depth = min(self._least_depth, len(self._stack))
-        if first < (end := len(self.page.texts)):
-            self.page.path += [(name, first, end) for name in sorted(names)]
+        if first < (end := len(self._page.texts)):
+            self._page.path += [(name, first, end) for name in (tag, *words)]
         return tag
 
     def _end_block(self) -> None:
         self._hidden_inline.clear()
-        if not self._parts:
+        if not self._parts or self._stack[-1].hidden:
             return
         if text := " ".join("".join(self._parts).split()):
-            page, depth = self.page, len(self._stack)
+            page, depth = self._page, len(self._stack)
             page.texts.append(text)
-            page.tags.append(self._stack[-1][0])
+            page.tags.append(self._stack[-1].tag)
             page.link_chars.append(self._link_chars)
-            page.containers.append(self._stack[-2][1])
+            page.containers.append(self._stack[-2].number)
             page.closed.append(self._last_depth - self._least_depth)
             page.opened.append(depth - self._least_depth)
             self._last_depth = self._least_depth = depth

@@ -76,14 +76,15 @@ class LayoutComposer:
         self._markup = self._chance.choice(["elements", "names", "mixed", "none"])
         before = self._some(self._notice, self._header, self._menu, self._advert, chance=0.65)
         after = self._some(self._sharing, self._comments, self._form, self._advert, self._sidebar, chance=0.45)
-        columns = [self._wrap(self._some(self._menu, chance=0.15) + self._article() + after)]
+        article = self._some(self._article, chance=1 if self._markup in ("mixed", "none") else 0.93)
+        columns = [self._wrap(self._some(self._menu, chance=0.15) + article + after)]
         columns.insert(self._chance.randrange(2), self._some(self._sidebar, chance=0.6))
         if self._chance.random() < 0.1:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         end = self._some(self._footer, chance=0.85) + self._some(self._notice, self._advert, chance=0.15)
         body = self._article() if self._chance.random() < 0.08 else before + self._wrap("".join(columns)) + end
         page = cut_blocks(self._chance.choice(["", "<html><body>", "<html><body>"]) + self._wrap(body))
-        labels = np.array([MAIN_MARK in text for text in page.texts])
+        labels = np.array([MAIN_MARK in text for text in page.texts], bool)
         page.texts = [text.replace(MAIN_MARK, "") for text in page.texts]
         return page, labels
 

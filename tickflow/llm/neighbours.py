@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.arrays import Ragged, places_in_runs, run_starts
+from tickflow.llm.arrays import places_in_runs, run_starts
 from tickflow.llm.batches import Batches, annotate, map_batches, slabs
 from tickflow.llm.centroids import CentroidGraph, balanced_centroids, paired_dots, unit
 from tickflow.session import materialise, small_table, task_count
@@ -159,7 +159,7 @@ class VectorIndex:
         homes = self.postings.join(wanted, "vec_id").select("query_id", "vec_id", F.explode("lists")).distinct()
         homes, query_ids, vectors = homes.collect(), sample["vec_id"].to_numpy(), _matrix(sample["embedding"])
         for ratio in RATIOS:
-            lists: Ragged = self.graph.search(vectors, ratio, least=k + 1)
+            lists = self.graph.search(vectors, ratio, least=k + 1)
             read = set(zip(query_ids[lists.owners].tolist(), lists.values.tolist()))
             found = {(query_id, vec_id) for query_id, vec_id, home in homes if (query_id, home) in read}
             if len(found) >= recall * len(truth):
