@@ -2,6 +2,9 @@
 
 A text is cut into overlapping chunks. In each chunk, bytes are embedded, filters slide over them and are max-pooled,
 and a hidden layer turns the pooled responses into evidence. The mean evidence of all chunks is the text's logit.
+
+Max-pooling forgets how often a peak is reached, which is what gives repetitive text away. The hidden layer therefore
+also gets that count, averaged over the filters.
 """
 
 import numpy as np
@@ -20,6 +23,8 @@ EMBEDDING, FILTERS, HIDDEN = 8, 48, 32
 # Fills a text that is shorter than a chunk. UTF-8 never uses this byte.
 PADDING = 0xFF
 CHUNKS_AT_ONCE = 32
+# More than rounding can set the responses to equal patches apart.
+PEAK_TOLERANCE = 1e-4
 
 
 def initial_weights(chance: np.random.Generator) -> Weights:
@@ -28,7 +33,7 @@ def initial_weights(chance: np.random.Generator) -> Weights:
         "embedding": chance.normal(0, 0.5, (256, EMBEDDING)).astype(np.float32),
         "filters": random_matrix(chance, FILTER_BYTES * EMBEDDING, FILTERS),
         "filter_bias": np.zeros(FILTERS, np.float32),
-        "hidden": random_matrix(chance, FILTERS, HIDDEN),
+        "hidden": random_matrix(chance, FILTERS + 1, HIDDEN),
         "hidden_bias": np.zeros(HIDDEN, np.float32),
         "output": np.zeros(HIDDEN, np.float32),
         "output_bias": np.zeros(1, np.float32),
@@ -54,28 +59,37 @@ def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return patches, (patches.reshape(-1, patches.shape[2]) @ weights["filters"]).reshape(-1, len(chunks), FILTERS)
 
 
-def _head(weights: Weights, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pooled = np.maximum(peaks + weights["filter_bias"], 0)
+def _pool(weights: Weights, chunks: np.ndarray, responses: np.ndarray) -> np.ndarray:
+    """Per chunk, each filter's rectified peak, and then a measure of how often the peaks recur outside the padding."""
+    peaks = responses.max(axis=0)
+    at_peak = (responses >= peaks - PEAK_TOLERANCE) & (chunks[:, ::FILTER_STRIDE].T[: len(responses), :, None] != PADDING)
+    recurrence = np.log(np.maximum(at_peak.sum(axis=0, dtype=np.uint8), 1), dtype=peaks.dtype)
+    return np.column_stack([np.maximum(peaks + weights["filter_bias"], 0), recurrence.sum(axis=1) / FILTERS**0.5])
+
+
+def _head(weights: Weights, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer of each chunk, and the probability of each text."""
     hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
-    return pooled, hidden, hidden @ weights["output"] + weights["output_bias"]
+    evidence = hidden @ weights["output"] + weights["output_bias"]
+    return hidden, sigmoid(np.add.reduceat(evidence, counts.cumsum() - counts) / counts)
 
 
 def probabilities(weights: Weights, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     parts = np.split(chunks, range(CHUNKS_AT_ONCE, len(chunks), CHUNKS_AT_ONCE))
-    peaks = np.concatenate([_convolve(weights, part)[1].max(axis=0) for part in parts], dtype=np.float64)
-    return sigmoid(np.add.reduceat(_head(weights, peaks)[2], counts.cumsum() - counts) / counts)
+    pooled = [_pool(weights, part, _convolve(weights, part)[1]) for part in parts]
+    return _head(weights, np.concatenate(pooled, dtype=np.float64), counts)[1]
 
 
 def gradients(weights: Weights, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Weights:
     """The gradient of the texts' mean cross-entropy."""
     patches, responses = _convolve(weights, chunks)
     winners, rows = responses.argmax(axis=0), np.arange(len(chunks))[:, None]
-    pooled, hidden, evidence = _head(weights, responses.max(axis=0))
-    errors = sigmoid(np.add.reduceat(evidence, counts.cumsum() - counts) / counts) - labels
+    pooled = _pool(weights, chunks, responses)
+    hidden, predicted = _head(weights, pooled, counts)
 
-    d_evidence = (errors / (counts * len(labels))).repeat(counts).astype(evidence.dtype)
+    d_evidence = ((predicted - labels) / (counts * len(labels))).repeat(counts).astype(hidden.dtype)
     d_hidden = d_evidence[:, None] * weights["output"] * (1 - hidden**2)
-    d_pooled = d_hidden @ weights["hidden"].T * (pooled > 0)
+    d_pooled = (d_hidden @ weights["hidden"].T * (pooled > 0))[:, :FILTERS]
     # Of all patches in a chunk, only the one that won a filter's pooling has a say.
     d_patches = d_pooled[:, :, None] * weights["filters"].T
     winning_bytes = chunks[rows[:, :, None], winners[:, :, None] * FILTER_STRIDE + np.arange(FILTER_BYTES)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickflow.llm import byte_network
 from tickflow.llm.arrays import Ragged, offsets_of, ranges
 from tickflow.llm.batches import annotate
-from tickflow.llm.byte_network import CHUNK_BYTES, cut_chunks
+from tickflow.llm.byte_network import CHUNK_BYTES, PADDING, cut_chunks
 from tickflow.llm.learning import Weights, minimise
 from tickflow.session import materialise
 
@@ -23,7 +23,8 @@ from tickflow.session import materialise
 class QualitySettings:
     """The sample is bounded by ``sample_documents``, each with up to ``sample_chunks`` spread over its whole text.
 
-    That is at most 32 MB by default. A step draws ``batch_documents`` of them and ``batch_chunks`` chunks of each.
+    That is at most 32 MB by default. A step draws ``batch_documents`` of them and ``batch_chunks`` chunks of each. It
+    cuts ``shortened_share`` of those at a random length, so that a text is not rejected merely for being short.
     """
 
     sample_documents: int = 4096
@@ -31,6 +32,7 @@ class QualitySettings:
     steps: int = 800
     batch_documents: int = 48
     batch_chunks: int = 2
+    shortened_share: float = 0.15
     learning_rate: float = 0.01
     seed: int = 0
 
@@ -80,7 +82,10 @@ class QualityClassifier:
         def batch_gradients(current: Weights) -> Weights:
             rows = chance.integers(len(targets), size=len(counts))
             drawn = chance.integers(bounds[rows].repeat(counts), bounds[rows + 1].repeat(counts))
-            return byte_network.gradients(current, chunks[drawn], counts, targets[rows])
+            shortened = chance.random(len(rows)) < settings.shortened_share
+            lengths = np.where(shortened, chance.integers(CHUNK_BYTES, size=len(rows)), CHUNK_BYTES).repeat(counts)
+            batch = np.where(np.arange(CHUNK_BYTES) < lengths[:, None], chunks[drawn], PADDING)
+            return byte_network.gradients(current, batch, counts, targets[rows])
 
         return cls(minimise(weights, batch_gradients, settings.steps, settings.learning_rate))
 
