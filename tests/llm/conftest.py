@@ -20,7 +20,7 @@ def odd_rows():
         (3, " \t\r\n\x0b\x0c "),
         (4, "One"),
         (5, "Two  WORDS\n"),
-        (6, "Ünï ÇODE 漢字 🙂 \x00 it's   x\u0085 12.5 <|endoftext|>  <|endoftext|>aaaaa"),
+        (6, "Ünï\u00a0ÇODE 漢字 🙂 \x00 it's \u2003 x\u0085 12.5 <|endoftext|>  <|endoftext|>aaaaa"),
         (7, prose(chance, 30_000)),
         (8, twice),
         (8, twice),

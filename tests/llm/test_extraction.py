@@ -53,7 +53,7 @@ def extractor(spark, small_tables):
         ("<div title='a>b'>1 < 2</div><p hidden>no<p>yes<span style='display: none'>no</span>", ["1 < 2", "yes"]),
         ("<p>a<svg><path/><text>no</text></svg>b</p></div></p>c<script>never closed", ["ab", "c"]),
         ("<div>before<p>inside</p>after</div><a href='cut off", ["before", "inside", "after"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],
     ids=range(7),

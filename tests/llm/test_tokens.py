@@ -20,7 +20,10 @@ from tickflow.llm.token_store import read_token_store, write_token_store
 from tickflow.llm.vocabulary import Vocabulary, encode_by_distinct_words, read_tokenizer
 from tickflow.session import small_table
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　'.!=-a0é漢🙂", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "aaa"]
+FRAGMENTS = [
+    *" \n\t\r\x1c\x85\xa0\u2028\u3000'.!=-a0é漢🙂\u088f",
+    *("  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "aaa"),
+]
 
 
 @pytest.fixture(scope="module")

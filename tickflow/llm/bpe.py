@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickflow.llm.arrays import Ragged, offsets_of, places_in_runs, runs
 from tickflow.llm.batches import Batches, annotate, extend_batches
@@ -105,10 +106,16 @@ class WordEncoder:
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or text.strip().isprintable():
+            return self._piece.findall(text)
+        # Regex engines differ on whether a newly assigned character is a letter, so the tokenizer's own one decides.
+        return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
     def _split(self, word: str) -> list[str]:
         pieces = []
         for place, part in enumerate(self._added.split(word)):
-            pieces += [part] if place % 2 else self._piece.findall(part)
+            pieces += [part] if place % 2 else self._pieces(part)
         return pieces
 
     def _merge(self, pieces: pa.Array) -> Ragged:

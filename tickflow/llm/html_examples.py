@@ -43,7 +43,7 @@ BOILERPLATE_NAMES = {"nav", "menu", "aside", "footer", "form", "dialog", "button
 }
 
 # A character from Unicode's private use area, which marks main text in a composed page until it has been cut.
-MAIN_MARK = ""
+MAIN_MARK = "\ue000"
 
 Example = tuple[Page, np.ndarray]
 
