@@ -97,4 +97,4 @@ def test_empty_tables_match_nothing(spark):
 def test_the_query_finds_the_verbatim_items(spark, tables):
     texts, items = (read_corpus_table(spark, tables, name).collect() for name in ("documents", "benchmark"))
     verbatim = {(row.doc_id, item.item_id) for row in texts for item in items if item.text in row.text}
-    assert verbatim and {(row.doc_id, row.item_id) for row in queries.benchmark_leaks(spark, tables).collect()} == verbatim
+    assert verbatim and {row[:2] for row in queries.benchmark_leaks(spark, tables).collect()} == verbatim

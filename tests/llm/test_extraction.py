@@ -18,7 +18,7 @@ from tickflow.session import small_table
 STORY = [
     "The river rose through the night, and by morning the lower meadows had turned into a lake with fences in it.",
     "Nobody was hurt.",
-    "Farmers had moved their herds uphill on Tuesday, after the weather office warned of a week of rain on frozen ground.",
+    "Farmers had moved their herds uphill on Tuesday, after the weather office warned of rain on frozen ground.",
     "The council will meet on Monday to decide whether the old dyke should be raised or given up for good.",
 ]
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)

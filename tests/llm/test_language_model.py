@@ -1,5 +1,6 @@
 import math
 import random
+import statistics
 import zlib
 from collections import Counter, defaultdict
 
@@ -42,9 +43,10 @@ class PlainTree:
         return (max(count - discount, 0) + weight * self.probability(context[1:], token, left_out)) / (total + prior)
 
     def divergence(self, context):
-        counts = self.after[context]
-        ratios = {token: self.probability(context, token, 1) / self.probability(context[1:], token, 1) for token in counts}
-        return sum(counts[token] * math.log(ratio) for token, ratio in ratios.items()) / counts.total()
+        return statistics.fmean(
+            math.log(self.probability(context, token, 1) / self.probability(context[1:], token, 1))
+            for token in self.after[context].elements()
+        )
 
     def score(self, text):
         total = 0.0

@@ -74,5 +74,6 @@ def test_no_vectors_give_no_neighbours(spark):
 
 
 def test_the_query_reaches_its_recall(spark, tables):
-    matrix = np.array([row.embedding for row in read_corpus_table(spark, tables, "embeddings").sort("vec_id").collect()])
+    rows = read_corpus_table(spark, tables, "embeddings").sort("vec_id").collect()
+    matrix = np.array([row.embedding for row in rows])
     assert recall_of(queries.nearest_neighbours(spark, tables).collect(), matrix, np.arange(0, len(matrix), 50)) >= 0.9

@@ -62,8 +62,10 @@ def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _pool(weights: Weights, chunks: np.ndarray, responses: np.ndarray) -> np.ndarray:
     """Per chunk, each filter's rectified peak, and then a measure of how often the peaks recur outside the padding."""
     peaks = responses.max(axis=0)
-    at_peak = (responses >= peaks - PEAK_TOLERANCE) & (chunks[:, ::FILTER_STRIDE].T[: len(responses), :, None] != PADDING)
-    recurrence = np.log(np.maximum(at_peak.sum(axis=0, dtype=np.uint8), 1), dtype=peaks.dtype)
+    in_text = chunks[:, ::FILTER_STRIDE].T[: len(responses), :, None] != PADDING
+    times_reached = ((responses >= peaks - PEAK_TOLERANCE) & in_text).sum(axis=0, dtype=np.uint8)
+    # Saying something twice is still ordinary.
+    recurrence = np.log(np.maximum(times_reached, 2) - 1, dtype=peaks.dtype)
     return np.column_stack([np.maximum(peaks + weights["filter_bias"], 0), recurrence.sum(axis=1) / FILTERS**0.5])
 
 

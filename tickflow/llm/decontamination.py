@@ -130,7 +130,7 @@ def _fingerprinted_windows(documents: DataFrame, possible: DataFrame, settings:
 
 
 def join_within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """Each pair of equal ``size`` whose ``fingerprint`` and ``item_fingerprint`` are a ``distance`` within ``radius``."""
+    """Each pair of equal ``size`` whose ``fingerprint`` and ``item_fingerprint`` are close, with that ``distance``."""
     masks, tolerance = split_mask(-1, blocks), radius // blocks
     flips = [
         [mask_of(bits) for count in range(tolerance + 1) for bits in combinations(bits_of(mask), count)]

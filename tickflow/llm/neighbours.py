@@ -33,8 +33,9 @@ RATIOS = [1 + 0.01 * 1.2**step for step in range(30)] + [10.0, 100.0, 10_000.0]
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """There is a list per ``list_size`` vectors, as long as each centroid still has 8 of ``sample_vectors`` to learn from.
+    """Centroids are fitted on at most ``sample_vectors`` vectors, those with the smallest hashes.
 
+    There is a list per ``list_size`` vectors, up to one per 8 sampled ones; raise the sample for a very large table.
     A vector is posted to up to ``replicas`` centroids within ``boundary_ratio`` times the distance of its nearest.
     """
 
@@ -146,7 +147,7 @@ class VectorIndex:
         return _usable(queries).where(F.size("embedding") == self.graph.centroids.shape[1])
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.96, sample_queries: int = 256) -> Calibration:
-        """The smallest ratio that reaches ``recall`` on ``sample_queries`` queries, which are compared with all rows."""
+        """The smallest ratio that reaches ``recall`` on ``sample_queries`` queries, as judged by brute force."""
         sample = _sample(self._usable_queries(queries), sample_queries, self.seed)
         if not len(sample):
             return Calibration(RATIOS[0], 1.0)
@@ -174,12 +175,13 @@ class VectorIndex:
 
         def compare(batches: Batches):
             for batch in batches:
-                blocks = ([pa.RecordBatch.from_struct_array(cell.values) for cell in column] for column in batch.columns)
-                found = [_compare(asking, members, k) for asking, members in zip(*blocks)]
+                blocks = ([pa.RecordBatch.from_struct_array(cell.values) for cell in side] for side in batch.columns)
+                found = [_compare(*pair, k) for pair in zip(*blocks)]
                 yield _best_pairs(*map(np.concatenate, zip(*found)), k)
 
         asking = _with_lists(self._usable_queries(queries), self.graph, ratio=ratio, least=k + 1)
-        met = _blocks(asking, QUERY_BLOCK_ROWS, "asking").join(_blocks(self.postings, LIST_BLOCK_ROWS, "members"), "list")
+        members = _blocks(self.postings, LIST_BLOCK_ROWS, "members")
+        met = _blocks(asking, QUERY_BLOCK_ROWS, "asking").join(members, "list")
         # Comparing costs far more than the bytes suggest, so the pairs of blocks are dealt out afresh.
         spread = met.drop("list").repartition(task_count(queries.sparkSession), F.col("asking")[0], F.col("members")[0])
         return _ranked(map_batches(spread, compare, PAIRS_SCHEMA), k)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickflow.llm import byte_network
 from tickflow.llm.arrays import Ragged, offsets_of, ranges
 from tickflow.llm.batches import annotate
-from tickflow.llm.byte_network import CHUNK_BYTES, PADDING, cut_chunks
+from tickflow.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, PADDING, cut_chunks
 from tickflow.llm.learning import Weights, minimise
 from tickflow.session import materialise
 
@@ -83,8 +83,8 @@ class QualityClassifier:
             rows = chance.integers(len(targets), size=len(counts))
             drawn = chance.integers(bounds[rows].repeat(counts), bounds[rows + 1].repeat(counts))
             shortened = chance.random(len(rows)) < settings.shortened_share
-            lengths = np.where(shortened, chance.integers(CHUNK_BYTES, size=len(rows)), CHUNK_BYTES).repeat(counts)
-            batch = np.where(np.arange(CHUNK_BYTES) < lengths[:, None], chunks[drawn], PADDING)
+            lengths = np.where(shortened, chance.integers(2 * FILTER_BYTES, CHUNK_BYTES, len(rows)), CHUNK_BYTES)
+            batch = np.where(np.arange(CHUNK_BYTES) < lengths.repeat(counts)[:, None], chunks[drawn], PADDING)
             return byte_network.gradients(current, batch, counts, targets[rows])
 
         return cls(minimise(weights, batch_gradients, settings.steps, settings.learning_rate))

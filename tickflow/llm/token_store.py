@@ -98,10 +98,8 @@ def write_token_store(documents: DataFrame, folder: str, end_id: int, tokenizer_
             start += n_ids
 
     # The input partition breaks ties, so that a row that is repeated very often spreads over several tasks.
-    order = ["doc_id", "text_key", "origin"]
-    rows = documents.select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"), F.spark_partition_id().alias("origin")
-    )
+    order = {"doc_id": F.col("doc_id").cast("long"), "text_key": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    rows = documents.select("doc_id", "text").withColumns(order)
     # As many ranges as input splits: each then holds enough text for its words to repeat.
     ordered = rows.repartitionByRange(max(rows.rdd.getNumPartitions(), 1), *order).sortWithinPartitions(*order)
     map_batches(ordered.select("doc_id", "text"), frames, FRAME_SCHEMA).write.options(**PARQUET_OPTIONS).parquet(folder)
