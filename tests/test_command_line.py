@@ -143,7 +143,8 @@ def test_the_reports_read_what_the_predictor_made_of_plain_files(spark, folder,
         tickflow("predict --snapshots @in --model @model --store @store --state @state --archive @done --cycles 1")
     assert not os.listdir(f"{folder}/in") and [path.read_text() for path in Path(folder).glob("done/*")] == [text] * 2
     errors = rows_of(spark.read.parquet(f"{folder}/state/errors"), "model_version", "window_count", "rmse", "mape")
-    assert errors == [pytest.approx((2, 3, math.sqrt(2.75 / 3), 2.5 / 3)), pytest.approx((3, 3, math.sqrt(19 / 3), 7 / 3))]
+    expected = [(2, 3, math.sqrt(2.75 / 3), 2.5 / 3), (3, 3, math.sqrt(19 / 3), 7 / 3)]
+    assert errors == list(map(pytest.approx, expected))
     assert "0.957427" in capsys.readouterr().out
 
     stored = FileStore(f"{folder}/store").read(spark)
@@ -180,7 +181,7 @@ def test_live_scores_follow_the_tolerance_and_the_newest_model(spark, folder, ti
 
 def test_a_scorer_trains_a_first_model_for_an_empty_store(spark, folder, tickflow):
     write_files(f"{folder}/in", {"A.csv": daily_text(11)})
-    tickflow("keep-tuning --input @in --training @in --model @model --state @days --output @out --checkpoint @at --drain")
+    tickflow("keep-tuning --input @in --training @in --model @new --state @days --output @out --checkpoint @at --drain")
     assert rows_of(read_versioned_predictions(spark, f"{folder}/out"), "model_version", "bar_idx") == [(1, 9), (1, 10)]
 
 

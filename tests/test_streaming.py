@@ -289,8 +289,8 @@ def test_the_file_scorer_takes_each_file_once(spark, folder, run, models):
 
 
 def test_a_running_scorer_takes_up_a_new_version(spark, folder, models):
-    inbox = Inbox(spark, folder, DAILY_FILE)
-    query = file_streams.start_file_scorer(inbox.stream, models, f"{folder}/out", f"{folder}/bad", Run(f"{folder}/at", 0))
+    inbox, run = Inbox(spark, folder, DAILY_FILE), Run(f"{folder}/checkpoint", every_seconds=0)
+    query = file_streams.start_file_scorer(inbox.stream, models, f"{folder}/out", f"{folder}/bad", run)
     for name, constant in {"a.csv": 1.0, "b.csv": 2.0}.items():
         models.save(simple_model(constant))
         inbox.add(daily_files(spark, {name: daily_text(10)}))

@@ -59,8 +59,8 @@ def test_run_disagreement(spark, answer):
 def test_prediction_delay(spark, answer):
     # Row n is inserted at second n, so the two bars wait 1,201 and 103 seconds for a usable prediction.
     rows = [("A", 1, -1200, 0, NAN), ("A", 2, -1200, 0, 0), ("A", 3, -1200, 0, 0), ("A", 3, -100, 0, 0)]
-    sunday = MONDAY - timedelta(1)
-    assert answer(reports.prediction_delay, stored_predictions=predictions(spark, rows)) == [("A", sunday, 2, 652, 1201, 1)]
+    delays = answer(reports.prediction_delay, stored_predictions=predictions(spark, rows))
+    assert delays == [("A", MONDAY - timedelta(1), 2, 652, 1201, 1)]
 
 
 def test_scaler_drift(answer):
@@ -90,7 +90,7 @@ def test_subscription_audit(spark, answer):
 
 
 def test_input_ablation(answer):
-    # Low and high equal the standardised close and the open is its opposite, so the full model gives 4 + 2 - 1 times it.
+    # Low and high equal the standardised close and the open is its opposite, so the model gives 4 + 2 - 1 times it.
     quotes = [quote(day, close, opening=20 - close) for day, close in enumerate(ZIGZAG)]
     errors = {"full": 4, "no_high": 2, "no_history": 4, "no_low": 0, "no_open": 5, "swapped": 2}
     ablation = answer(scoring.input_ablation, simple_model(low=4, high=2, opening=1), daily_quotes=quotes)
@@ -108,8 +108,9 @@ def test_compare_model_versions(answer):
 
 def test_model_against_baselines(answer):
     # Every second also trades at 8 and at 12 before its close, so the middle of each bar is 0.
-    log = [trade(f"{n}-{k}", n + k / 10, price) for n, close in enumerate(ZIGZAG) for k, price in enumerate((8, 12, close))]
-    assert answer(scoring.model_against_baselines, simple_model(0.5), trades=log) == [("A", 3, sqrt(2.75 / 3), 2, 1, True)]
+    log = [trade(f"{n}-{k}", n, price) for n, close in enumerate(ZIGZAG) for k, price in enumerate((8, 12, close))]
+    errors = answer(scoring.model_against_baselines, simple_model(0.5), trades=log)
+    assert errors == [("A", 3, sqrt(2.75 / 3), 2, 1, True)]
 
 
 def test_predictions_in_prices(answer):

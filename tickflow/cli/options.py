@@ -68,7 +68,7 @@ OPTIONS = {
     "model": {"help": "path of the model store"},
     "passes": {"type": int, "help": "most passes over the samples"},
     "batch_size": {"type": int, "help": "samples per step"},
-    "min_gain": {"type": number_or_off, "help": "stop when five passes gain less than this share of the loss, or 'off'"},
+    "min_gain": {"type": number_or_off, "help": "share of the loss that five passes must gain to go on, or 'off'"},
     "progress": {"help": "folder that records each pass, so that a stopped run can go on"},
     "if_missing": {"action": "store_true", "help": "train only if the store holds no model"},
     "full_batch": {"action": "store_true", "help": "take one reproducible step per pass"},

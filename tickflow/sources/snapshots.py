@@ -3,7 +3,7 @@
 A watched folder holds snapshots of two kinds, and only finished ones are ever read:
 
 - A subfolder of any number of files. It is finished once it holds the marker ``FINISHED``, which is written last and
-  contains the snapshot's number. Spark's ``_SUCCESS`` also finishes a subfolder named ``chunk_id=<number>`` or ``*.csv``.
+  contains the snapshot's number. Spark's ``_SUCCESS`` also finishes one named ``chunk_id=<number>`` or ``*.csv``.
 - A single file named ``*.csv``. It is finished once it has stopped changing.
 
 A snapshot that states no number gets one from its modification time and its name.

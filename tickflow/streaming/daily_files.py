@@ -85,8 +85,10 @@ class DailyTuner:
     folder: str
     settings: TrainingSettings = FINE_TUNING
 
-    def start(self, files: DataFrame, run: Run, first: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
-        """Take a stream of files. ``first`` gets each day's part of a batch, and its name, before any model learns it."""
+    def start(
+        self, files: DataFrame, run: Run, first: Callable[[DataFrame, str], None] | None = None
+    ) -> StreamingQuery:
+        """Take a stream of files. ``first`` gets each day's part of a batch, with a name, before it is learnt."""
         arrival = utc_date("arrived_at")
 
         def take_batch(rows: DataFrame, batch: Batch) -> None:

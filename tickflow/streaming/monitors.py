@@ -69,7 +69,9 @@ def error_alerts(
     )
 
 
-def feed_sessions(frames: DataFrame, max_gap: str = "60 seconds", disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
+def feed_sessions(
+    frames: DataFrame, max_gap: str = "60 seconds", disorder_seconds: int = DISORDER_SECONDS
+) -> DataFrame:
     """Each connection's periods of activity. A silence longer than ``max_gap`` ends one; any frame is activity.
 
     On a stream, a session is emitted once frames ``disorder_seconds`` past its end have been seen.
