@@ -117,25 +117,24 @@ class _Layer:
 
     def backward(self, output_slopes: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """Backpropagate through time: add to ``gradient`` and return the slopes at the inputs."""
-        input_slopes = np.empty_like(self.inputs)
+        admit, keep, candidate, emit = self.gates.swapaxes(0, 1)
+        # All that does not depend on later steps is computed for every step at once.
+        slopes = self.gates * (1 - self.gates)
+        slopes[:, 0] *= candidate
+        slopes[:, 1] *= self.cells[:-1]
+        np.multiply(admit, candidate > 0, out=slopes[:, 2])
+        slopes[:, 3] *= self.cells[1:]
+        by_gate, recurrent = slopes.reshape(len(slopes), GATES, -1), self.matrix[-UNITS - 1 : -1]
         from_later = cell_slope = 0
-        for step in reversed(range(len(self.gates))):
-            admit, keep, candidate, emit = gates = self.gates[step]
+        for step in reversed(range(len(slopes))):
             output_slope = output_slopes[step] + from_later
-            cell_slope = cell_slope + output_slope * emit
-            slopes = 1 - gates
-            slopes *= gates
-            slopes[0] *= candidate
-            slopes[1] *= self.cells[step]
-            np.multiply(admit, candidate > 0, out=slopes[2])
-            slopes[:3] *= cell_slope
-            slopes[3] *= output_slope * self.cells[step + 1]
-            cell_slope *= keep
-            slopes = slopes.reshape(GATES, -1)
-            gradient += self.stacked[step] @ slopes.T
-            stacked_slopes = self.matrix[:-1] @ slopes
-            input_slopes[step], from_later = stacked_slopes[:-UNITS], stacked_slopes[-UNITS:]
-        return input_slopes
+            cell_slope = cell_slope + output_slope * emit[step]
+            slopes[step, :3] *= cell_slope
+            slopes[step, 3] *= output_slope
+            cell_slope *= keep[step]
+            from_later = recurrent @ by_gate[step]
+        gradient += np.tensordot(self.stacked[:-1], by_gate, axes=([0, 2], [0, 2]))
+        return self.matrix[: -UNITS - 1] @ by_gate
 
 
 def _run(weights: np.ndarray, windows: np.ndarray, for_training: bool) -> Iterator[tuple[slice, np.ndarray, list]]:
