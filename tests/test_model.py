@@ -102,8 +102,8 @@ def test_one_unshuffled_shard_is_sequential_training(samples, model):
 
 def test_every_sample_is_in_exactly_one_shard_of_deep_trees(samples, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    dealt = shards.deal_shards(samples, ["symbol"], TrainingSettings(shard_samples=14, shards_per_average=6))
-    totals = [dealt.total(wave, lambda _, labels: np.array([1, len(labels), labels.sum()])) for wave in dealt.waves]
+    with shards.sharded(samples, ["symbol"], TrainingSettings(shard_samples=14, shards_per_average=6)) as dealt:
+        totals = [dealt.total(wave, lambda _, y: np.array([1, len(y), y.sum()])) for wave in dealt.waves]
     assert [total[0] for total in totals] == [5, 5]
     assert sum(totals)[1:] == approx([len(LABELS), LABELS.sum()])
 

@@ -97,6 +97,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed at the end of a ``with`` block."""
+    folder = scratch_folder(spark, label)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
