@@ -32,7 +32,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut repeated passages and update ``n_chars``. A document that loses all its words goes; others stay."""
     configure_for_texts(spark)
     # The other columns travel in a struct, where the operator's own columns cannot replace them.
-    others = F.struct(*docs.drop("text")).alias("others")
+    others = F.struct("*").dropFields("text").alias("others")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
     changed = F.col("n_removed") > 0
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
