@@ -41,7 +41,7 @@ def test_every_stage_takes_effect(spark, planted, tokenizer):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, planted, odd_rows, name, stage):
-    table = documents(spark, odd_rows, "score", "row", "n_removed", "others", "ids")
+    table = documents(spark, odd_rows, "score", "row", "n_removed", "others", "ids", "a.b")
     table = table.withColumn("n_chars", F.length("text").cast("long"))
     result = stage(spark, table, planted[0])
     rows = result.collect()
