@@ -14,6 +14,7 @@ from tests.building import (
     at,
     daily_text,
     frames,
+    log_line,
     payload,
     predictions,
     rows_of,
@@ -185,6 +186,25 @@ def test_a_scorer_trains_a_first_model_for_an_empty_store(spark, folder, tickflo
     assert rows_of(read_versioned_predictions(spark, f"{folder}/out"), "model_version", "bar_idx") == [(1, 9), (1, 10)]
 
 
+def test_a_file_that_is_too_old_for_the_stream_is_reported_until_it_is_renewed(spark, folder, tickflow):
+    command = "latest-prices --log @log --output @out --checkpoint @state --drain"
+
+    def land(name, day):
+        line = log_line(name, symbol=name, price=1, trade_timestamp="2025-06-02T00:00:00.000Z")
+        write_files(f"{folder}/log/a b+c", {f"{name}.json": line})
+        os.utime(f"{folder}/log/a b+c/{name}.json", (at(day * 86400).timestamp(),) * 2)
+
+    land("early", 0)
+    land("recent", 9)
+    tickflow(command)
+    land("restored", 1)
+    with pytest.raises(RuntimeError, match="restored.json"):
+        tickflow(command)
+    land("restored", 9)
+    tickflow(command)
+    assert latest_price_table(f"{folder}/out").read(spark).count() == 3
+
+
 def test_loading_a_day_opens_no_other_days_files(spark, folder, tickflow):
     write_trade_log(trades(spark, [trade("u", 0, 1.0)]), hour_folder(f"{folder}/log", START), "0")
     write_files(hour_folder(f"{folder}/log", at(-1)), {"part.json": "damaged on purpose for the test"})

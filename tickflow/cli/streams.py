@@ -1,5 +1,8 @@
 """Commands that run streams, until they are stopped or have drained their input."""
 
+from collections.abc import Callable
+from functools import partial
+
 from tickflow.jobs import trainer
 from tickflow.model.optimiser import FINE_TUNING, TrainingSettings
 from tickflow.model.store import ModelStore
@@ -11,7 +14,7 @@ from tickflow.sources.daily_files import read_daily_files
 from tickflow.sources.files import WATCH_OWN_OUTPUT, Watch, read_files
 from tickflow.sources.frames import read_frames
 from tickflow.sources.topics import MARKET, KafkaTopic, TableTopic, Topic
-from tickflow.sources.trade_log import read_log_lines, read_trade_log
+from tickflow.sources.trade_log import LOG_SUFFIX, read_log_lines, read_trade_log
 from tickflow.streaming import daily_files, monitors, trades
 from tickflow.streaming.ingest import drain_feed, start_ingest, start_live_feed
 from tickflow.streaming.live_scores import LiveScorer
@@ -38,8 +41,16 @@ def _models(spark, path: str, training: str | None) -> ModelStore:
     return store
 
 
-def _monitor(result, output: str, run: Run) -> None:
-    wait_for(run.append_to(result, output), on_progress=monitors.LateRows(result.sparkSession, f"{output}/_late"))
+def _audit(spark, folder: str | None, checkpoint: str, suffix: str = LOG_SUFFIX) -> Callable[[], None]:
+    """A check that a stream over the output of another command has missed no file."""
+    if folder is None:
+        return lambda: None
+    return partial(WATCH_OWN_OUTPUT.require_none_missed, spark, folder, checkpoint, f"*{suffix}")
+
+
+def _monitor(result, output: str, run: Run, **checks) -> None:
+    late_rows = monitors.LateRows(result.sparkSession, f"{output}/_late")
+    wait_for(run.append_to(result, output), on_progress=late_rows, **checks)
 
 
 def publish(
@@ -74,7 +85,8 @@ def ingest(
 ):
     """Decode the topic's records and append their trades to the log."""
     source, run = _topic(topic, brokers, topic_folder), Run(checkpoint, every, drain)
-    wait_for(start_ingest(spark, source, log, quarantine, run, trades_per_file, from_newest))
+    query = start_ingest(spark, source, log, quarantine, run, trades_per_file, from_newest)
+    wait_for(query, audit=_audit(spark, topic_folder, checkpoint, suffix=""))
 
 
 def live(
@@ -92,27 +104,31 @@ def live(
 ):
     """Run publish and ingest together, from the topic's newest offset. Draining takes its backlog too."""
     arriving, target = read_frames(spark, frames, Watch(), text), _topic(topic, brokers, topic_folder)
+    audit = _audit(spark, topic_folder, f"{checkpoint}/ingest", suffix="")
     if drain:
         drain_feed(arriving, target, log, quarantine, checkpoint)
+        audit()
     else:
-        wait_for(*start_live_feed(arriving, target, log, quarantine, Run(checkpoint, every)))
+        wait_for(*start_live_feed(arriving, target, log, quarantine, Run(checkpoint, every)), audit=audit)
 
 
 def dedup(spark, log, output, checkpoint, every=EVERY, drain=False):
     """Append each trade of the growing log to a Parquet table once."""
-    wait_for(trades.start_dedup(read_trade_log(spark, log, WATCH_OWN_OUTPUT), output, Run(checkpoint, every, drain)))
+    stream, run = read_trade_log(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
+    wait_for(trades.start_dedup(stream, output, run), audit=_audit(spark, log, checkpoint))
 
 
 def bars(spark, log, output, quarantine, checkpoint, width=1, tolerance=TOLERANCE, every=EVERY, drain=False):
     """Append each bar once it has closed, setting aside the trades that come too late for theirs."""
     stream, run = read_trade_log(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
-    wait_for(*trades.start_bars(stream, output, quarantine, run, tolerance, width))
+    queries = trades.start_bars(stream, output, quarantine, run, tolerance, width)
+    wait_for(*queries, audit=_audit(spark, log, checkpoint))
 
 
 def latest_prices(spark, log, output, checkpoint, every=EVERY, drain=False):
     """Keep a table of every symbol's latest price."""
-    stream = read_trade_log(spark, log, WATCH_OWN_OUTPUT)
-    wait_for(trades.start_latest_prices(stream, output, Run(checkpoint, every, drain)))
+    stream, run = read_trade_log(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
+    wait_for(trades.start_latest_prices(stream, output, run), audit=_audit(spark, log, checkpoint))
 
 
 def live_scores(
@@ -137,13 +153,14 @@ def live_scores(
         scorer.learn_history(only_symbols(read_trade_log(spark, history), symbols))
     stream, run = read_trade_log(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
     scoring = scorer.start(stream.where(trades.is_on_time(tolerance)), run, trades.disorder_seconds(tolerance))
-    wait_for(scoring, trades.set_aside(stream, f"{output}/set_aside", run, tolerance))
+    setting_aside = trades.set_aside(stream, f"{output}/set_aside", run, tolerance)
+    wait_for(scoring, setting_aside, audit=_audit(spark, log, checkpoint))
 
 
 def merge_snapshot(spark, log, output, quarantine, checkpoint, every=SNAPSHOT_EVERY, drain=False):
     """Keep a table of the log's distinct trades, reading only new files."""
-    lines = read_log_lines(spark, log, WATCH_OWN_OUTPUT)
-    wait_for(start_incremental_snapshot(lines, output, quarantine, Run(checkpoint, every, drain)))
+    lines, run = read_log_lines(spark, log, WATCH_OWN_OUTPUT), Run(checkpoint, every, drain)
+    wait_for(start_incremental_snapshot(lines, output, quarantine, run), audit=_audit(spark, log, checkpoint))
 
 
 def rescore(
@@ -195,7 +212,8 @@ def keep_tuning(
 def watch_errors(spark, predictions, output, checkpoint, disorder=monitors.DISORDER_SECONDS, every=EVERY, drain=False):
     """Append the model's error per symbol and sliding window, with alerts."""
     stream = read_files(spark, predictions, STORED_PREDICTION, watch=WATCH_OWN_OUTPUT)
-    _monitor(monitors.error_alerts(stream, disorder_seconds=disorder), output, Run(checkpoint, every, drain))
+    alerts = monitors.error_alerts(stream, disorder_seconds=disorder)
+    _monitor(alerts, output, Run(checkpoint, every, drain), audit=_audit(spark, predictions, checkpoint, suffix=""))
 
 
 def watch_feed(spark, frames, output, checkpoint, disorder=monitors.DISORDER_SECONDS, every=EVERY, drain=False):

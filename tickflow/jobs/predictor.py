@@ -1,5 +1,6 @@
 """From snapshots to stored predictions. Every snapshot is one run, scaled by its own statistics."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from tickflow.sources import snapshots
 from tickflow.sources.files import read_files
 from tickflow.sources.snapshots import Snapshot
 
+logger = logging.getLogger(__name__)
+
 _CHUNK_ID = "chunk_id bigint"
 _RUN_ERRORS = "symbol string, model_version bigint, window_count bigint, rmse double, mape double, run_id bigint"
 
@@ -90,6 +93,9 @@ class Predictor:
     def score_new_snapshots(self) -> list[int]:
         """Score the snapshots that are not done yet, all in one plan, and return their numbers."""
         finished = snapshots.finished_snapshots(self.spark, self.snapshot_folder)
+        names = {name for name in filesystem.child_names(self.spark, self.snapshot_folder) if name[0] not in "_."}
+        if waiting := sorted(names - {snapshot.name for snapshot in finished}):
+            logger.warning("not finished snapshots, so left for later: %s", ", ".join(waiting))
         if pending := self._processed.pending(finished):
             model = self.models.load()
             trades = scan_snapshots(self.spark, self.snapshot_folder, f"{self.state_folder}/quarantine", pending)

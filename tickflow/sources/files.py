@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import filesystem
+from tickflow.functions.times import DAY
 
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
@@ -19,7 +20,7 @@ class Watch:
     stay together. With ``archive``, Spark moves each file into that folder some time after its batch.
 
     The stream remembers every file that it took. With ``memory_days`` it forgets, and no longer takes, files that much
-    older than the newest. That is only safe where files are dated as they land, not where old ones are copied in.
+    older than the newest. That suits files that are dated as they land; :meth:`require_none_missed` catches others.
     A file that vanishes between being listed and being read stops the stream.
     """
 
@@ -35,6 +36,22 @@ class Watch:
             options |= {"cleanSource": "archive", "sourceArchiveDir": self.archive}
         return options
 
+    def require_none_missed(self, spark: SparkSession, folder: str, checkpoint: str, pattern: str = "*") -> None:
+        """Fail if ``folder`` holds a file that the streams under ``checkpoint`` have not taken and find too old."""
+        branches = [checkpoint, *(f"{checkpoint}/{name}" for name in filesystem.child_names(spark, checkpoint))]
+        ledgers = [path for branch in branches if filesystem.exists(spark, path := f"{branch}/sources/0")]
+        if not (self.memory_days and ledgers):
+            return
+        taken = spark.read.schema("path string, timestamp bigint").json(ledgers)
+        horizon = (taken.agg(F.max("timestamp")).first()[0] or 0) - self.memory_days * DAY * 1000
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+        old = files.where(F.unix_millis("modificationTime") < horizon)
+        missed = old.select(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")).subtract(
+            taken.select(F.regexp_replace("path", _SCHEME_AND_HOST, ""))
+        )
+        if example := missed.first():
+            raise RuntimeError(f"{example[0]} landed with too old a date to be taken; renew its modification time")
+
 
 # Our own jobs add files every few seconds, and each is dated by the batch that wrote it.
 WATCH_OWN_OUTPUT = Watch(memory_days=2)

@@ -3,7 +3,8 @@
 A watched folder holds snapshots of two kinds, and only finished ones are ever read:
 
 - A subfolder of any number of files. It is finished once it holds the marker ``FINISHED``, which is written last and
-  contains the snapshot's number. Spark's ``_SUCCESS`` also finishes one named ``chunk_id=<number>`` or ``*.csv``.
+  contains the snapshot's number. If it is named ``chunk_id=<number>`` or ``*.csv``, batch jobs also take an empty
+  marker or Spark's ``_SUCCESS``.
 - A single file named ``*.csv``. It is finished once it has stopped changing.
 
 A snapshot that states no number gets one from its modification time and its name.
@@ -60,9 +61,9 @@ def _unmarked_snapshot(spark: SparkSession, folder: str, name: str) -> Snapshot
     if name.startswith(("_", ".")) or not (numbered or name.endswith(".csv")):
         return None
     if filesystem.is_folder(spark, path):
-        if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        if not (markers := {FINISHED, "_SUCCESS"}.intersection(filesystem.child_names(spark, path))):
             return None
-        modified = filesystem.modified_millis(spark, f"{path}/_SUCCESS")
+        modified = filesystem.modified_millis(spark, f"{path}/{max(markers)}")
     else:
         modified, size = filesystem.modified_millis(spark, path), filesystem.file_bytes(spark, path)
         time.sleep(min(max(modified / 1000 + SETTLE_SECONDS - time.time(), 0), SETTLE_SECONDS))

@@ -1,6 +1,7 @@
 """When a stream runs, where it remembers its progress, and how its batches are named."""
 
 import json
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickflow import filesystem
+from tickflow.functions.times import HOUR
 
 
 class Batch(NamedTuple):
@@ -69,12 +71,16 @@ def catch_up(*queries: StreamingQuery) -> None:
         query.processAllAvailable()
 
 
-def wait_for(*queries: StreamingQuery, on_progress: Callable[[StreamingQueryProgress], None] | None = None) -> None:
+def wait_for(
+    *queries: StreamingQuery,
+    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
+    audit: Callable[[], None] = lambda: None,
+) -> None:
     """Block until all ``queries`` have ended. If one fails, the others are stopped and its error is raised.
 
-    ``on_progress`` is given the report of each finished batch once.
+    ``on_progress`` is given the report of each finished batch once. ``audit`` runs every hour and at the end.
     """
-    last_reported = dict.fromkeys(queries, -1)
+    last_reported, last_audit = dict.fromkeys(queries, -1), time.monotonic()
 
     def report() -> None:
         for query in queries if on_progress else ():
@@ -87,6 +93,10 @@ def wait_for(*queries: StreamingQuery, on_progress: Callable[[StreamingQueryProg
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             report()
+            if time.monotonic() - last_audit > HOUR:
+                audit()
+                last_audit = time.monotonic()
+        audit()
     finally:
         for query in queries:
             query.stop()
