@@ -88,6 +88,13 @@ def test_odd_rows_and_odd_items(spark, odd_rows):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 5, 6, 9, 9, None, -5, 2**62])
 
 
+def test_a_very_long_and_a_repetitive_item_are_found_at_distance_zero(spark, odd_rows):
+    words = dict(odd_rows)[7].split()
+    items = benchmark(spark, [(1, " ".join(words[5_000:25_000])), (2, "la " * 40)])
+    found = find_contamination(documents(spark, odd_rows), items).collect()
+    assert sorted(found) == [(7, 1, 1.0, 0, 5_000, 20_000), (2**62, 2, 1.0, 0, 0, 40)]
+
+
 def test_empty_tables_match_nothing(spark):
     rows = [(1, "one two three four five six")]
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == 1

@@ -8,12 +8,16 @@
    equality join finds every item within the radius (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 3. **Verification.** The exact weighted Jaccard similarity of the two bags of shingles decides. An item's shingle weighs
    less the more items have it, so shared instructions count little. A shingle foreign to the item weighs in full.
+
+Consecutive windows form a *stretch*, in which each differs from the one before by a shingle that enters and one that
+leaves. Fingerprints and similarities are running sums of these changes, so the work is linear even for long items.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.hamming import FINGERPRINT_BITS, bits_of, mask_of, split_mask
@@ -25,6 +29,8 @@ BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Weights are whole numbers, so that their sums do not depend on the order of rows.
 FULL_WEIGHT = 1024
 
+STRETCH = [*DOCUMENT_KEY, "size", "first_start"]
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -59,45 +65,47 @@ def _shingle_count(settings: MatchSettings) -> Column:
     return F.size("words") - settings.shingle_words + 1
 
 
-def _positions(settings: MatchSettings) -> Column:
-    return F.when(_shingle_count(settings) > 0, F.sequence(F.lit(0), _shingle_count(settings) - 1))
+def _all_positions(settings: MatchSettings) -> Column:
+    positions = F.when(_shingle_count(settings) > 0, F.sequence(F.lit(0), _shingle_count(settings) - 1))
+    return F.explode(positions).alias("position")
 
 
-def _shingle_at(position: Column, settings: MatchSettings) -> Column:
-    return F.xxhash64(*(F.col("words")[position + word] for word in range(settings.shingle_words)))
+def _shingle(settings: MatchSettings) -> Column:
+    words = (F.col("words")[F.col("position") + word] for word in range(settings.shingle_words))
+    return F.xxhash64(*words).alias("shingle")
 
 
-def _shingles(settings: MatchSettings) -> Column:
-    return F.transform(_positions(settings), lambda position: _shingle_at(position, settings)).alias("shingles")
+def _votes(count: str) -> list[str]:
+    """Per bit, the SQL aggregate of how many more shingles have it set than not, each taken ``count`` times."""
+    return [f"sum({count} * (2 * bit_get(shingle, {bit}) - 1))" for bit in range(FINGERPRINT_BITS)]
 
 
-def simhash(hashes: Column) -> Column:
-    """The bits that are set in more than half of an array of 64-bit hashes."""
+def _majority(votes: Iterable[str]) -> Column:
+    return F.expr(" | ".join(f"shiftleft(bigint({vote} > 0), {bit})" for bit, vote in enumerate(votes)))
 
-    def add_bit(fingerprint: Column, bit: Column) -> Column:
-        votes = F.size(F.filter(hashes, lambda value: value.bitwiseAND(bit) != 0))
-        return F.when(2 * votes > F.size(hashes), fingerprint.bitwiseOR(bit)).otherwise(fingerprint)
 
-    bits = F.array(*(F.lit(bit).cast("long") for bit in split_mask(-1, FINGERPRINT_BITS)))
-    return F.aggregate(bits, F.lit(0).cast("long"), add_bit)
+def _weighted_bags(items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Per ``item`` of ``size`` shingles and ``shingle``: how often it is ``in_item``, and its ``weight``."""
+    counts = (
+        items.select("item", "words", _all_positions(settings))
+        .groupBy("item", _shingle_count(settings).alias("size"), _shingle(settings))
+        .agg(F.count("*").alias("in_item"))
+    )
+    weights = counts.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / (1 + F.log(F.count("*")))).alias("weight"))
+    return counts.join(materialise(weights), "shingle")
 
 
-def _possible_windows(documents: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Per document that has any, the ``windows`` (size, start) that might reach the similarity.
+def _possible_stretches(documents: DataFrame, bags: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Per document that has any, the ``stretches`` of windows that might reach the similarity.
 
     The similarity is at most the share of a window's shingles that the item has. So that share of them must at least
     occur in some item of the window's size.
     """
-    known = _lookup_table(items.select(F.explode("shingles").alias("shingle"), "size").distinct())
+    known = _lookup_table(bags.select("shingle", "size").distinct())
     hits = (
         documents.select(*document_key(), _words())
-        .select(*DOCUMENT_KEY, "words", F.explode(_positions(settings)).alias("position"))
-        .select(
-            *DOCUMENT_KEY,
-            "position",
-            _shingle_at(F.col("position"), settings).alias("shingle"),
-            _shingle_count(settings).alias("available"),
-        )
+        .select(*DOCUMENT_KEY, "words", _all_positions(settings))
+        .select(*DOCUMENT_KEY, "position", _shingle(settings), _shingle_count(settings).alias("available"))
         .join(known, "shingle")
         .groupBy(*DOCUMENT_KEY, "available", "size")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
@@ -110,22 +118,46 @@ def _possible_windows(documents: DataFrame, items: DataFrame, settings: MatchSet
     first = F.greatest(last_needed - width + 1, F.get("hits", F.col("number") - 1) + 1, F.lit(0))
     last = F.least("hit", F.col("available") - width)
     starts = F.when(last_needed.isNotNull() & (first <= last), F.sequence(first, last))
-    windows = hits.select(*DOCUMENT_KEY, "size", F.explode(starts).alias("start"))
-    return windows.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("size", "start")).alias("windows"))
+    skipped = F.col("start") - F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("size", "start"))
+    return (
+        hits.select(*DOCUMENT_KEY, "size", width.alias("width"), F.explode(starts).alias("start"))
+        .withColumn("skipped", skipped)
+        .groupBy(*DOCUMENT_KEY, "size", "width", "skipped")
+        .agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("size", "width", "first_start", "last_start")).alias("stretches"))
+    )
 
 
-def _fingerprinted_windows(documents: DataFrame, possible: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A row per window. Only documents that have a window are split into words again and shuffled."""
+def _changes(documents: DataFrame, stretches: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each ``shingle`` that enters (``change`` 1) or leaves (-1) as a stretch's window moves to ``start``.
+
+    Only documents that have a stretch are shuffled and split into words again.
+    """
+    covered = F.explode(F.expr("sequence(first_start, last_start + width - 1)")).alias("position")
+    moves = "stack(2, greatest(position - width + 1, first_start), 1, position + 1, -1) AS (start, change)"
     return (
         documents.select(*document_key(), "doc_id", "text")
-        .join(broadcast_if_small(possible.select(*DOCUMENT_KEY), possible.count()), DOCUMENT_KEY, "left_semi")
+        .join(broadcast_if_small(stretches.select(*DOCUMENT_KEY), stretches.count()), DOCUMENT_KEY, "left_semi")
         .dropDuplicates(DOCUMENT_KEY)
-        .join(possible, DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, "doc_id", "windows", _words())
-        .select(*DOCUMENT_KEY, "doc_id", "windows", _shingles(settings))
-        .select(*DOCUMENT_KEY, "doc_id", "shingles", F.inline("windows"))
-        .withColumn("shingles", F.slice("shingles", F.col("start") + 1, F.col("size")))
-        .withColumn("fingerprint", simhash(F.col("shingles")))
+        .join(stretches, DOCUMENT_KEY)
+        .select(*DOCUMENT_KEY, "doc_id", "stretches", _words())
+        .select("*", F.inline("stretches"))
+        .select("*", covered)
+        .select(*STRETCH, "doc_id", "last_start", "width", _shingle(settings), F.expr(moves))
+        .where(F.col("start") <= F.col("last_start"))
+    )
+
+
+def _fingerprinted_windows(changes: DataFrame) -> DataFrame:
+    votes = {f"votes_{bit}": vote for bit, vote in enumerate(_votes("change"))}
+    so_far = f"OVER (PARTITION BY {', '.join(STRETCH)} ORDER BY start ROWS UNBOUNDED PRECEDING)"
+    return (
+        changes.repartition(*STRETCH)
+        .groupBy(*STRETCH, "doc_id", "width", "start")
+        .agg(*(F.expr(f"{vote} AS {name}") for name, vote in votes.items()))
+        .withColumn("fingerprint", _majority(f"sum({name}) {so_far}" for name in votes))
+        .drop(*votes)
     )
 
 
@@ -156,45 +188,36 @@ def join_within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks
     return pairs.where(F.col("distance") <= radius).drop("block", "mask", "bits")
 
 
-def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    counts = items.select("item", F.explode("shingles").alias("shingle")).groupBy("item", "shingle").count()
-    weights = counts.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / (1 + F.log(F.count("*")))).alias("weight"))
-    bags = materialise(counts.withColumnRenamed("count", "in_item").join(materialise(weights), "shingle"))
-    totals = bags.groupBy("item").agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_weight"))
-    bag_rows = bags.count()
-
-    pair = [*DOCUMENT_KEY, "doc_id", "start", "item", "distance"]
-    weight, in_item = F.coalesce("weight", F.lit(FULL_WEIGHT)), F.coalesce("in_item", F.lit(0))
-    return (
-        candidates.select(*pair, F.explode_outer("shingles").alias("shingle"))
-        .groupBy(*pair, "shingle")
-        .agg(F.count("*").alias("in_window"))
-        .join(broadcast_if_small(bags, bag_rows), ["item", "shingle"], "left")
-        .groupBy(*pair)
-        .agg(
-            F.sum("in_window").alias("width"),
-            F.sum(weight * F.col("in_window")).alias("window_weight"),
-            F.sum(weight * F.least("in_window", in_item)).alias("shared"),
-        )
-        .join(broadcast_if_small(totals, bag_rows), "item")
-        .withColumn("similarity", F.col("shared") / (F.col("window_weight") + F.col("item_weight") - F.col("shared")))
+def _with_similarity(candidates: DataFrame, changes: DataFrame, bags: DataFrame) -> DataFrame:
+    pair = [*STRETCH, "item"]
+    change, weight, in_item = F.col("change"), F.coalesce("weight", F.lit(FULL_WEIGHT)), F.coalesce("in_item", F.lit(0))
+    same_shingle = Window.partitionBy(*pair, "shingle").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    shared_change = F.least("in_window", in_item) - F.least(F.col("in_window") - change, in_item)
+    so_far = Window.partitionBy(*pair).orderBy("start")
+    overlaps = (
+        changes.join(candidates.select(*pair).distinct(), STRETCH)
+        .join(broadcast_if_small(bags.drop("size"), bags.count()), ["item", "shingle"], "left")
+        .repartition(*pair)
+        .withColumn("in_window", F.sum(change).over(same_shingle))
+        .groupBy(*pair, "start")
+        .agg(F.sum(weight * change).alias("window_weight"), F.sum(weight * shared_change).alias("shared"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("window_weight", "shared")})
     )
+    similarity = F.col("shared") / (F.col("window_weight") + F.col("item_weight") - F.col("shared"))
+    return candidates.join(overlaps, [*pair, "start"]).withColumn("similarity", similarity)
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> tuple[DataFrame, DataFrame]:
     """The matching windows of each distinct ``item``, and the ``item_id`` values that stand for it."""
-    named = materialise(
-        benchmark.select("item_id", _words())
-        .select("item_id", _shingles(settings))
-        .withColumns({"item": F.xxhash64("shingles"), "size": F.size("shingles")})
-    ).where(F.col("size") > 0)
-    distinct = named.drop("item_id").dropDuplicates(["item"])
-    items = materialise(distinct.withColumn("item_fingerprint", simhash(F.col("shingles"))))
-
-    possible = materialise(_possible_windows(documents, items, settings))
-    windows = _fingerprinted_windows(documents, possible, settings)
-    candidates = join_within_radius(windows, items.drop("shingles"), settings.radius, settings.blocks)
-    matches = _with_similarity(candidates, items).where(F.col("similarity") >= settings.min_similarity)
+    named = benchmark.select("item_id", _words()).withColumn("item", F.xxhash64("words"))
+    bags = materialise(_weighted_bags(named.dropDuplicates(["item"]), settings))
+    fingerprint = _majority(_votes("in_item")).alias("item_fingerprint")
+    items = materialise(bags.groupBy("item", "size").agg(fingerprint, F.expr("sum(weight * in_item) AS item_weight")))
+
+    changes = materialise(_changes(documents, materialise(_possible_stretches(documents, bags, settings)), settings))
+    windows = _fingerprinted_windows(changes)
+    candidates = materialise(join_within_radius(windows, items, settings.radius, settings.blocks))
+    matches = _with_similarity(candidates, changes, bags).where(F.col("similarity") >= settings.min_similarity)
     return matches, named.select("item", "item_id").distinct()
 
 
