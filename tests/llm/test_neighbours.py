@@ -48,9 +48,10 @@ def test_clustered_vectors_are_found_in_a_few_lists(spark):
     assert (count, fewest, most) == (6000, 1, 4)
 
 
-def test_copies_of_a_hot_vector_are_spread_and_tie_to_small_ids(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "LIST_BLOCK_ROWS", 50)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 3)
+@pytest.mark.parametrize("block_rows", [8, 100])
+def test_copies_of_a_hot_vector_are_spread_and_tie_to_small_ids(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 3)
     matrix = np.random.default_rng(2).normal(size=(900, 8))
     matrix[::3] = matrix[0]
     table = vectors(spark, list(enumerate(matrix.tolist())))

@@ -5,26 +5,30 @@ nearest centroid, and a vector near a boundary to several. A query walks the gra
 whose centroids lie within a ratio of the nearest one's distance. That ratio is not guessed: it is raised until a sample
 of the queries reaches the wanted recall against brute force.
 
-Lists and their queries meet in blocks of bounded size, so a list that is long all the same, such as that of a vector
+Neighbouring lists share a *shelf*, to which a vector or a query is sent only once, however many of its lists lie there.
+Both sides of a shelf are cut into blocks of bounded size. So a list that is long all the same, such as that of a vector
 with very many copies, is spread over tasks and still read in full.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.arrays import places_in_runs, run_starts
-from tickflow.llm.batches import Batches, annotate, map_batches, slabs
+from tickflow.llm.arrays import Ragged, places_in_runs, run_starts, runs
+from tickflow.llm.batches import Batches, annotate, arrow_schema, map_batches, slabs
 from tickflow.llm.centroids import CentroidGraph, balanced_centroids, paired_dots, unit
+from tickflow.llm.sampling import draw_sample
 from tickflow.session import materialise, small_table, task_count
 
 PAIRS_SCHEMA = "query_id long, vec_id long, score double"
-LIST_BLOCK_ROWS, QUERY_BLOCK_ROWS = 2048, 512
+BLOCK_ROWS = 1 << 14
+QUERIES_AT_ONCE = 128
 # More than a matrix product can be off by.
 ROUNDING = 1e-12
 # The distance ratios that are tried. The last one reaches every list.
@@ -68,7 +72,7 @@ def _matrix(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id", "embedding", F.lit(seed))).limit(size).toArrow()
+    return draw_sample(rows, size, seed, "vec_id", "embedding").toArrow()
 
 
 def _best_pairs(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
@@ -80,7 +84,7 @@ def _best_pairs(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray,
     return [query_ids[order], vec_ids[order], scores[order]]
 
 
-def _compare(queries: pa.RecordBatch | pa.Table, members: pa.RecordBatch, k: int) -> list[np.ndarray]:
+def _compare(queries: pa.RecordBatch | pa.Table, members: pa.RecordBatch | pa.Table, k: int) -> list[np.ndarray]:
     """The best pairs of two blocks: shortlisted by one matrix product, and then scored exactly."""
     query_ids, vec_ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
     left, right = _matrix(queries["embedding"]), _matrix(members["embedding"])
@@ -108,13 +112,54 @@ def _with_lists(rows: DataFrame, graph: CentroidGraph, **search) -> DataFrame:
     return materialise(annotate(rows, "embedding", lists, "lists array<int>"))
 
 
-def _blocks(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
-    """The rows of each ``list``, dealt by hash into arrays of about ``block_rows`` at most."""
-    posted = rows.select(F.explode("lists").alias("list"), F.struct("vec_id", "embedding").alias("row"))
-    # A row per list, and the sample bounds the number of lists.
-    counts = posted.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    dealt = posted.join(F.broadcast(counts), "list").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-    return dealt.groupBy("list", "block").agg(F.collect_set("row").alias(name)).drop("block")
+def _shelved(rows: DataFrame, shelf_lists: int) -> DataFrame:
+    """A copy of each row for every ``shelf`` that has some of its ``lists``, with just those."""
+    shelves = F.array_distinct(F.transform("lists", lambda number: F.floor(number / shelf_lists)))
+    on_shelf = F.filter("lists", lambda number: F.floor(number / shelf_lists) == F.col("shelf"))
+    return rows.withColumn("shelf", F.explode(shelves)).withColumn("lists", on_shelf)
+
+
+def _pair_blocks(asking: DataFrame, members: DataFrame) -> PandasCogroupedOps:
+    """Deal both sides of each shelf into blocks by hash, and bring every block of queries to every block of members."""
+
+    def block_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    # A row per shelf, and the sample bounds the number of lists.
+    grid = materialise(block_counts(asking, "query_block").join(block_counts(members, "member_block"), "shelf"))
+
+    def deal(rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.xxhash64("vec_id", "embedding", F.spark_partition_id()), own)
+        dealt = rows.join(F.broadcast(grid), "shelf").withColumn(own, block)
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.groupBy("shelf", "query_block", "member_block")
+
+    return deal(asking, "query_block", "member_block").cogroup(deal(members, "member_block", "query_block"))
+
+
+def _first_copies(members: pa.Table, count: int) -> pa.Table:
+    """Of equal vectors, the ``count`` smallest ids. The others would lose every tie against them."""
+    vectors = Ragged.of_lists(members["embedding"].combine_chunks()).to_binary().dictionary_encode().indices.to_numpy()
+    ids = members["vec_id"].to_numpy()
+    order = np.lexsort((ids, vectors))
+    order = order[run_starts(vectors[order], ids[order])]
+    return members.take(order[places_in_runs(vectors[order]) < count])
+
+
+def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:
+    lists = Ragged.of_lists(rows["lists"].combine_chunks())
+    order = lists.values.argsort()
+    numbers, owners = lists.values[order], lists.owners[order]
+    return {numbers[same.start]: owners[same] for same in runs(numbers)}
+
+
+def _read_lists(asking: pa.Table, members: pa.Table, k: int) -> Iterator[list[np.ndarray]]:
+    """The best pairs within each list that both blocks have."""
+    members = _first_copies(members, k + 1)
+    readers, postings = _rows_by_list(asking), _rows_by_list(members)
+    for number in readers.keys() & postings.keys():
+        for some in np.split(readers[number], range(QUERIES_AT_ONCE, len(readers[number]), QUERIES_AT_ONCE)):
+            yield _compare(asking.take(some), members.take(postings[number]), k)
 
 
 @dataclass(frozen=True)
@@ -172,16 +217,16 @@ class VectorIndex:
 
         Ties go to the smaller id. A query reads at least ``k + 1`` lists, so that short lists still fill its result.
         """
+        layout, lists = arrow_schema(PAIRS_SCHEMA), len(self.graph.centroids)
 
-        def compare(batches: Batches):
-            for batch in batches:
-                blocks = ([pa.RecordBatch.from_struct_array(cell.values) for cell in side] for side in batch.columns)
-                found = [_compare(*pair, k) for pair in zip(*blocks)]
-                yield _best_pairs(*map(np.concatenate, zip(*found)), k)
+        def compare(asking: pa.Table, members: pa.Table) -> pa.Table:
+            if found := list(_read_lists(asking, members, k)):
+                return pa.table(_best_pairs(*map(np.concatenate, zip(*found)), k), schema=layout)
+            return layout.empty_table()
 
+        # An ordinary shelf fills half a block, and every task gets one if there are enough lists.
+        (posted,) = self.postings.agg(F.sum(F.size("lists"))).first()
+        shelf_lists = math.ceil(lists / max(2 * (posted or 0) / BLOCK_ROWS, task_count(queries.sparkSession)))
         asking = _with_lists(self._usable_queries(queries), self.graph, ratio=ratio, least=k + 1)
-        members = _blocks(self.postings, LIST_BLOCK_ROWS, "members")
-        met = _blocks(asking, QUERY_BLOCK_ROWS, "asking").join(members, "list")
-        # Comparing costs far more than the bytes suggest, so the pairs of blocks are dealt out afresh.
-        spread = met.drop("list").repartition(task_count(queries.sparkSession), F.col("asking")[0], F.col("members")[0])
-        return _ranked(map_batches(spread, compare, PAIRS_SCHEMA), k)
+        blocks = _pair_blocks(_shelved(asking, shelf_lists), _shelved(self.postings, shelf_lists))
+        return _ranked(blocks.applyInArrow(compare, PAIRS_SCHEMA), k)
