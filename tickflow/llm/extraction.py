@@ -19,6 +19,7 @@ from tickflow.llm.block_labeller import Blocks
 from tickflow.llm.html_blocks import cut_blocks
 from tickflow.llm.html_examples import Example, LayoutComposer, labelled_by_markup
 from tickflow.llm.learning import Weights, minimise
+from tickflow.llm.sampling import draw_sample
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,12 @@ class TextExtractor:
     def fit(cls, pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> "TextExtractor":
         """Learn from the pages whose ``html`` has the smallest hashes. Without any, composed pages alone are used."""
         sources = pages.select("html").where(F.octet_length("html") <= settings.sample_page_bytes)
-        drawn = sources.orderBy(F.xxhash64("html", F.lit(settings.seed))).limit(settings.sample_pages).collect()
+        drawn = draw_sample(sources, settings.sample_pages, settings.seed, "html").collect()
         return cls.fit_sample([row.html for row in drawn], settings)
 
     @classmethod
     def fit_sample(cls, sources: list[str], settings: ExtractionSettings = ExtractionSettings()) -> "TextExtractor":
-        sample = [cut_blocks(source) for source in dict.fromkeys(sources)]
+        sample = [cut_blocks(source) for source in sources]
         words = [word for page in sample for text in page.texts for word in text.split()]
         composer = LayoutComposer(words, settings.seed)
         composed = [composer.example() for _ in range(settings.composed_pages)]
