@@ -28,6 +28,21 @@ RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split(
 UNSHOWN_TAGS = frozenset("audio canvas object svg template video".split())
 NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop"])
 
+# For each part of a page: the elements, and the words in class names, that commonly mark it.
+PARTS = {
+    "article": ("article article article main", "article post entry story content main text body prose"),
+    "header": ("header", "header masthead topbar branding logo"),
+    "menu": ("nav nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tags toolbar skip"),
+    "sidebar": ("aside", "sidebar side aside rail widget related popular recommended trending complementary"),
+    "notice": ("dialog aside", "cookie cookies consent gdpr notice alert popup modal banner disclaimer paywall"),
+    "advert": ("aside", "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"),
+    "sharing": ("footer nav aside", "share sharing social byline meta"),
+    "form": ("form", "form newsletter subscribe signup search login"),
+    "comments": ("", "comment comments discussion replies reply responses respond disqus feedback"),
+    "footer": ("footer", "footer foot bottom copyright legal colophon contentinfo"),
+}
+PART_OF_WORD = {word: part for part, (_, words) in PARTS.items() for word in words.split()}
+
 RAW_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?(?:>|\Z)|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 
 # The open elements that a start tag ends. Every block also ends a paragraph and the head.
@@ -64,15 +79,19 @@ class Page:
 
 
 def _read_attributes(source: str) -> tuple[list[str], bool]:
-    """The words in an element's class, id and role, each with a leading dot, and whether it is hidden."""
+    """The words in an element's class, id and role, each with a leading dot, and whether it is hidden.
+
+    A word that commonly marks a part of a page brings that part's name along, so that rare synonyms share a vector.
+    """
     words, hidden = [], False
     for name, value in ATTRIBUTE.findall(source):
         name = name.lower()
         if name in NAMING_ATTRIBUTES:
-            words += ["." + word.lower() for word in NAME_WORD.findall(value)]
+            words += map(str.lower, NAME_WORD.findall(value))
         elif name == "hidden" or name == "style" and HIDING_STYLE.search(value):
             hidden = True
-    return words, hidden
+    words += [f"any {PART_OF_WORD[word]}" for word in words if word in PART_OF_WORD]
+    return [f".{word}" for word in words], hidden
 
 
 class _Element(NamedTuple):

@@ -7,27 +7,16 @@ so that the labeller also learns to go by the shape and the order of blocks.
 
 import html
 import random
+import re
 import string
 from collections.abc import Callable
 
 import numpy as np
 
-from tickflow.llm.html_blocks import Page, cut_blocks
-
-# For each part of a page: the elements, and the words in class names, that commonly mark it.
-PARTS = {
-    "article": ("article article article main", "article post entry story content main text body prose"),
-    "header": ("header", "header masthead topbar branding logo"),
-    "menu": ("nav nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tags toolbar skip"),
-    "sidebar": ("aside", "sidebar side aside rail widget related popular recommended trending complementary"),
-    "notice": ("dialog aside", "cookie cookies consent gdpr notice alert popup modal banner disclaimer paywall"),
-    "advert": ("aside", "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"),
-    "sharing": ("footer nav aside", "share sharing social byline meta"),
-    "form": ("form", "form newsletter subscribe signup search login"),
-    "comments": ("", "comment comments discussion replies reply responses respond disqus feedback"),
-    "footer": ("footer", "footer foot bottom copyright legal colophon contentinfo"),
-}
+from tickflow.llm.html_blocks import PARTS, Page, cut_blocks
+
 WRAPPER_WORDS = "wrapper container page site layout row col inner box grid section block item list area".split()
+PARAGRAPH_FORMS = ["<p>{}</p>"] * 6 + ["<div>{}</div>"] * 2 + ["<div><p>{}</p></div>", "{}<br><br>"]
 # Stock phrases of boilerplate.
 PHRASES = {
     "notice": ["We use cookies to improve your experience.", "By continuing you accept our privacy policy.", "Accept"],
@@ -38,9 +27,8 @@ PHRASES = {
     "footer": ["© All rights reserved.", "Copyright", "Terms of use", "Contact us"],
 }
 
-BOILERPLATE_NAMES = {"nav", "menu", "aside", "footer", "form", "dialog", "button", "label", "select"} | {
-    f".{word}" for part, (_, words) in PARTS.items() if part not in ("article", "header") for word in words.split()
-}
+BOILERPLATE_TAGS = {"nav", "menu", "aside", "footer", "form", "dialog", "button", "label", "select"}
+BOILERPLATE_NAMES = BOILERPLATE_TAGS | {f".any {part}" for part in PARTS if part not in ("article", "header")}
 
 # A character from Unicode's private use area, which marks main text in a composed page until it has been cut.
 MAIN_MARK = "\ue000"
@@ -57,13 +45,19 @@ def labelled_by_markup(page: Page) -> Example | None:
             covered[first:end] |= name in names
         return covered
 
-    headers = under({"header", ".header"}) & ~under({"h1"})
+    headers = under({"header", ".any header"}) & ~under({"h1"})
     for marker in ("article", "main"):
         if (labels := under({marker}) & ~under(BOILERPLATE_NAMES) & ~headers).any():
             return page, labels
     return None
 
 
+def _as_cell(part: str) -> str:
+    """A composed part in a table cell, which takes the place of the part's own element if it has one."""
+    element = re.fullmatch(r'<\w+ (class="[^"]*">.*)</\w+>', part)
+    return f"<td {element[1]}</td>" if element else f"<td>{part}</td>"
+
+
 class LayoutComposer:
     """Makes up pages from a supply of running words."""
 
@@ -79,8 +73,10 @@ class LayoutComposer:
         article = self._some(self._article, chance=1 if self._markup in ("mixed", "none") else 0.93)
         columns = [self._wrap(self._some(self._menu, chance=0.15) + article + after)]
         columns.insert(self._chance.randrange(2), self._some(self._sidebar, chance=0.6))
-        if self._chance.random() < 0.1:
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+        if self._markup != "elements" and self._chance.random() < 0.2:
+            sides = self._chance.sample([self._menu, self._sidebar, self._advert], self._chance.randint(1, 2))
+            cells = self._chance.sample([self._article, *sides], len(sides) + 1)
+            columns = ["<table><tr>", *(_as_cell(cell()) for cell in cells), "</tr></table>", after]
         end = self._some(self._footer, chance=0.85) + self._some(self._notice, self._advert, chance=0.15)
         body = self._article() if self._chance.random() < 0.08 else before + self._wrap("".join(columns)) + end
         page = cut_blocks(self._chance.choice(["", "<html><body>", "<html><body>"]) + self._wrap(body))
@@ -121,24 +117,25 @@ class LayoutComposer:
         tag = self._chance.choice(tags if markup == "elements" and tags else ["div"] * 5 + ["section"])
         name = self._chance.choice(["", self._chance.choice(WRAPPER_WORDS), self._random_name()])
         if markup != "none" and (tag not in tags or self._chance.random() < 0.3):
-            name += " " + self._chance.choice(words)
+            name += f" {self._chance.choice(words)}-{self._chance.choice([''] * 7 + ['main', 'post', 'text'])}"
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _random_name(self) -> str:
         return "".join(self._chance.choices(string.ascii_lowercase, k=4))
 
     def _article(self) -> str:
-        tag, longest = self._chance.choice("p p p p div".split()), self._chance.choice([15, 60, 60, 120, 200])
+        form, longest = self._chance.choice(PARAGRAPH_FORMS), self._chance.choice([15, 60, 60, 120, 200])
 
         def main(least: int, most: int) -> str:
             link = f" {self._link(5)}{self._text(1, 20)}" if most > 12 and self._chance.random() < 0.2 else ""
             return MAIN_MARK + self._text(least, most) + link
 
         def paragraph() -> str:
-            return self._leaf(tag, main(1, self._chance.choice([13, longest, longest, longest])))
+            return form.format(main(1, self._chance.choice([13, longest, longest, longest])))
 
         def listing() -> str:
-            return self._leaf("ul ol", self._several(lambda: self._leaf("li", main(2, 20)), 2, 5))
+            lists, items = self._chance.choice([("ul ol", "li")] * 3 + [("dl", "dt dd")])
+            return self._leaf(lists, self._several(lambda: self._leaf(items, main(2, longest // 2)), 1, 5))
 
         def table() -> str:
             return self._leaf("table", self._several(lambda: f"<tr><td>{main(1, 4)}<td>{main(1, 8)}", 1, 4))
@@ -162,8 +159,8 @@ class LayoutComposer:
             return self._leaf(section_tag, content) if section_tag else content
 
         headline = self._some(lambda: self._leaf("h1 h1 h1 h2", main(1, 12)), chance=0.8)
-        if self._markup == "elements" and self._chance.random() < 0.2:
-            headline = self._leaf("header", headline)
+        if self._chance.random() < 0.3:
+            headline = self._part("header", headline)
         body = self._wrap(self._several(section, 1, self._chance.choice([1, 3, 6])))
         closing = self._some(self._sharing, self._comments, self._footer, chance=0.1 * (self._markup != "none"))
         return headline + body if self._chance.random() < 0.1 else self._part("article", headline + body + closing)
@@ -208,10 +205,11 @@ class LayoutComposer:
     def _comments(self) -> str:
         signed, boxed = self._chance.random() < 0.7, self._chance.random() < 0.8
         tag, longest = self._chance.choice(["div", "div", "li", "article"]), self._chance.choice([20, 50, 120])
+        text_tag = self._chance.choice(["p", "p", "div", "span"])
 
         def comment() -> str:
             author = self._leaf("div p h4 span", self._chance.choice([self._link(), self._text(1, 5, "comments")]))
-            content = author * signed + self._leaf("p p div", self._text(3, longest))
+            content = author * signed + self._leaf(text_tag, self._text(3, longest))
             return self._leaf(tag, content + self._link(1) * signed * (longest > 20)) if boxed else content
 
         heading = self._some(lambda: self._leaf("h2 h3", self._text(1, 2, "comments")), chance=0.6)
