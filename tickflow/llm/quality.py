@@ -16,6 +16,7 @@ from tickflow.llm.arrays import Ragged, offsets_of, ranges
 from tickflow.llm.batches import annotate
 from tickflow.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, PADDING, cut_chunks
 from tickflow.llm.learning import Weights, minimise
+from tickflow.llm.sampling import draw_sample
 from tickflow.session import materialise
 
 
@@ -39,10 +40,9 @@ class QualitySettings:
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: QualitySettings) -> pa.Table:
     """The ``label`` and the ``chunks`` of the labelled documents with the smallest hashes of their ids."""
-    lot = F.xxhash64("doc_id", F.lit(settings.seed))
     known = labels.where(F.col("quality").between(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = known.join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = materialise(present.orderBy(lot).limit(settings.sample_documents))
+    chosen = materialise(draw_sample(present, settings.sample_documents, settings.seed, "doc_id"))
 
     def spread_chunks(texts: pa.Array):
         chunks, counts = cut_chunks(Ragged.of_bytes(texts))
@@ -52,9 +52,9 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: QualityS
         return [Ragged(chunks.ravel(), offsets_of(kept * CHUNK_BYTES)).to_binary()]
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = annotate(texts, "text", spread_chunks, "chunks binary").select(lot.alias("lot"), "chunks", "label")
-    # The bound applies again, because an id may stand for any number of rows.
-    return rows.orderBy("lot", "chunks").limit(settings.sample_documents).toArrow()
+    rows = annotate(texts, "text", spread_chunks, "chunks binary").drop("text")
+    # An id may stand for any number of rows, of which one is used.
+    return rows.groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks")).toArrow().sort_by("doc_id")
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class QualityClassifier:
         """Learn from ``labels`` (``doc_id``, ``quality`` from 0 to 1). The same input gives the same weights.
 
         Labels that are null or out of range, or whose id is null or has no document, are ignored. Several labels of
-        one id are averaged, and apply to all its rows. Without labels, the classifier gives every text 0.5.
+        one id are averaged, and go with one of its rows. Without labels, the classifier gives every text 0.5.
         """
         chance = np.random.default_rng(settings.seed)
         weights = byte_network.initial_weights(chance)
