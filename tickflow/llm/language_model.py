@@ -19,18 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.llm.arrays import Ragged, offsets_of, runs, scramble
 from tickflow.llm.batches import Batches, arrow_schema, gather, map_batches, slabs
 from tickflow.llm.suffix_tree import ROOT, Contexts, CountLookup, Transitions, Tree, common_contexts, tokenize
-from tickflow.session import materialise
+from tickflow.session import materialise, task_count
 
-COUNTS_SCHEMA = "bucket long, symbols binary, states binary, counts binary"
-QUESTIONS_SCHEMA = "bucket long, block long, symbols binary, states binary"
-ANSWERS_SCHEMA = "bucket long, block long, word_counts binary, log_probabilities binary"
+COUNTS_SCHEMA = "bucket int, symbols binary, states binary, counts binary"
+QUESTIONS_SCHEMA = "bucket int, block int, symbols binary, states binary"
+ANSWERS_SCHEMA = "bucket int, block int, word_counts binary, log_probabilities binary"
 SCORES_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
 
 TRANSITIONS_AT_ONCE = 1 << 18
@@ -80,6 +80,11 @@ def _table(rows: list[tuple], layout: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
 
 
+def _dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a running number. Groups are few and equally large, so they go to the tasks in turn, not by hash."""
+    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
+
+
 def _token_blocks(batches: Batches, block_bytes: int) -> Iterator[Ragged]:
     for held in gather(slabs(batches, "text"), lambda slab: slab.nbytes, block_bytes):
         yield Ragged.concatenate([tokenize(slab["text"]) for slab in held])
@@ -133,7 +138,7 @@ def _count_transitions(texts: DataFrame, contexts: Contexts, buckets: int, block
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         return _table([(key[0].as_py(), *map(_pack, _transitions(rows).with_suffixes(shared.value)))], layout)
 
-    return materialise(map_batches(texts, count, COUNTS_SCHEMA).groupBy("bucket").applyInArrow(merge, COUNTS_SCHEMA))
+    return materialise(_dealt(map_batches(texts, count, COUNTS_SCHEMA), "bucket").applyInArrow(merge, COUNTS_SCHEMA))
 
 
 def _sum_by_node(counts: DataFrame, measure, nodes: int, schema: str) -> list[np.ndarray]:
@@ -237,10 +242,10 @@ class LanguageModel:
             return pa.table(sums, schema=scores).add_column(0, "row", block["row"])
 
         blocks = self._blocks(documents.drop(*scores.names))
-        asked = blocks.groupBy("block").applyInArrow(ask, QUESTIONS_SCHEMA)
-        answered = asked.groupBy("bucket").cogroup(self.counts.groupBy("bucket")).applyInArrow(answer, ANSWERS_SCHEMA)
+        asked = _dealt(blocks, "block").applyInArrow(ask, QUESTIONS_SCHEMA)
+        answered = _dealt(asked, "bucket").cogroup(_dealt(self.counts, "bucket")).applyInArrow(answer, ANSWERS_SCHEMA)
         result = StructType([blocks.schema["row"], *StructType.fromDDL(SCORES_SCHEMA)]).toNullable()
-        scored = blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(add_up, result)
+        scored = _dealt(blocks, "block").cogroup(_dealt(answered, "block")).applyInArrow(add_up, result)
         return scored.select("row.*", *scores.names)
 
     def _blocks(self, documents: DataFrame) -> DataFrame:
@@ -249,7 +254,7 @@ class LanguageModel:
         # The input partition takes part, so that a row that is repeated very often spreads over many blocks.
         block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(count))
         row = F.struct("*").cast(documents.schema.toNullable())
-        return documents.select(block.alias("block"), row.alias("row"))
+        return documents.select(block.cast("int").alias("block"), row.alias("row"))
 
 
 def _answer(tree: Tree, lookup: CountLookup, bucket: int, block: int, symbols: bytes, states: bytes) -> tuple:
