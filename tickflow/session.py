@@ -21,7 +21,7 @@ REQUIRED_SETTINGS = {
 
 # Speed depends on these. They apply unless the session has made its own choice.
 TUNING = {
-    # No join carries a broadcast hint: Spark broadcasts a side that is small and splits hot keys otherwise.
+    # Joins rely on Spark to broadcast a side that is small, and to split hot keys otherwise.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merges the frames of a busy connection into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
