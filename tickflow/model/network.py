@@ -4,10 +4,10 @@ Weights are one flat vector, so that shards can add and average them. Inside a l
 (step, unit, window), which keeps each gate contiguous.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -80,100 +80,136 @@ def _matrices(weights: np.ndarray, feature_count: int) -> list[np.ndarray]:
     return [first.reshape(-1, GATES), second.reshape(-1, GATES), dense]
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    np.negative(values, out=values)
-    np.exp(values, out=values)
-    values += 1
-    np.divide(1, values, out=values)
-
-
 class _Layer:
     """One LSTM layer's buffers for a fixed number of windows, reused from chunk to chunk.
 
-    ``stacked[step]`` holds the step's input, the previous output and a 1, so one product gives all four gates.
+    ``stacked[step]`` holds the step's input, the previous output and a constant, so one product gives all four gates.
+    Inputs, cells and outputs are all kept *negated*. The product is then the exponent of a sigmoid as it stands, and
+    applying a gate is one division by ``1 + exp(product)``.
+
+    On a batch of four windows, slicing an array costs nearly as much as computing with it. So the views that each step
+    needs are cut once.
     """
 
     def __init__(self, matrix: np.ndarray, steps: int, count: int, for_training: bool) -> None:
         self.matrix = matrix
         self.stacked = np.zeros((steps + 1, len(matrix), count), matrix.dtype)
-        self.stacked[:, -1] = 1
+        self.stacked[:, -1] = -1
         self.inputs, self.outputs = self.stacked[:-1, : -UNITS - 1], self.stacked[1:, -UNITS - 1 : -1]
-        self.cells = np.zeros((steps + 1, UNITS, count), matrix.dtype)
-        self.gates = np.empty((steps if for_training else 1, 4, UNITS, count), matrix.dtype)
+        self.divisors = np.empty((steps if for_training else 1, 4, UNITS, count), matrix.dtype)
+        # What the input and the forget gate act on: a step's candidate, and the cell before it.
+        self.gated = np.zeros((steps + 1, 2, UNITS, count), matrix.dtype)
+        self.cells = self.gated[1:, 1]
+        self.spare = np.empty((2, UNITS, count), matrix.dtype)
+
+    @cached_property
+    def _forward_steps(self) -> list[tuple]:
+        gates = [(each.reshape(GATES, -1), each[:2], each[2], each[3]) for each in self.divisors]
+        rest = zip(self.stacked, self.gated, self.gated[:, 0], self.cells, self.outputs)
+        return [(*gates[step % len(gates)], *views) for step, views in enumerate(rest)]
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         self.inputs[:] = inputs
-        for step, gates in zip(range(len(inputs)), itertools.cycle(self.gates)):
-            np.matmul(self.matrix.T, self.stacked[step], out=gates.reshape(GATES, -1))
-            admit, keep, candidate, emit = gates
-            _sigmoid_in_place(gates[:2])
-            _sigmoid_in_place(emit)
-            np.maximum(candidate, 0, out=candidate)
-            cell = np.multiply(keep, self.cells[step], out=self.cells[step + 1])
-            cell += admit * candidate
-            # A cell is a sum of non-negative terms, so the ReLU on it changes nothing.
-            np.multiply(emit, cell, out=self.outputs[step])
+        matrix, (admitted, kept) = self.matrix.T, self.spare
+        zeros, one = np.zeros(kept.shape, matrix.dtype), np.array(1, matrix.dtype)
+        for gates, admit_and_keep, proposal, emit, stacked, gated, candidate, cell, output in self._forward_steps:
+            matrix.dot(stacked, gates)
+            np.minimum(proposal, zeros, out=candidate)
+            np.exp(gates, gates)
+            np.add(gates, one, gates)
+            np.divide(gated, admit_and_keep, self.spare)
+            np.add(admitted, kept, cell)
+            # A cell is a sum of terms of one sign, so the ReLU on it changes nothing.
+            np.divide(cell, emit, output)
         return self.outputs
 
+    @cached_property
+    def _backward_buffers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple]]:
+        gates, slopes = np.empty_like(self.divisors), np.empty_like(self.divisors)
+        at_stacked = np.zeros_like(self.stacked)[:, :-1]
+        by_gate = gates[:, 1], gates[:, 3], slopes[:, :3], slopes[:, 3], slopes.reshape(len(slopes), GATES, -1)
+        steps = list(zip(*by_gate, at_stacked[1:, -UNITS:], at_stacked))
+        return gates, slopes, at_stacked[:-1, :-UNITS], steps[::-1]
+
     def backward(self, output_slopes: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """Backpropagate through time: add to ``gradient`` and return the slopes at the inputs."""
-        admit, keep, candidate, emit = self.gates.swapaxes(0, 1)
+        gates, slopes, input_slopes, steps = self._backward_buffers
         # All that does not depend on later steps is computed for every step at once.
-        slopes = self.gates * (1 - self.gates)
-        slopes[:, 0] *= candidate
-        slopes[:, 1] *= self.cells[:-1]
-        np.multiply(admit, candidate > 0, out=slopes[:, 2])
-        slopes[:, 3] *= self.cells[1:]
-        by_gate, recurrent = slopes.reshape(len(slopes), GATES, -1), self.matrix[-UNITS - 1 : -1]
-        from_later = cell_slope = 0
-        for step in reversed(range(len(slopes))):
-            output_slope = output_slopes[step] + from_later
-            cell_slope = cell_slope + output_slope * emit[step]
-            slopes[step, :3] *= cell_slope
-            slopes[step, 3] *= output_slope
-            cell_slope *= keep[step]
-            from_later = recurrent @ by_gate[step]
-        gradient += np.tensordot(self.stacked[:-1], by_gate, axes=([0, 2], [0, 2]))
-        return self.matrix[: -UNITS - 1] @ by_gate
-
-
-def _run(weights: np.ndarray, windows: np.ndarray, for_training: bool) -> Iterator[tuple[slice, np.ndarray, list]]:
-    """Each chunk of ``windows`` with its outputs and the layers that still hold its activations."""
-    *matrices, dense = _matrices(weights, windows.shape[2])
-    layers = []
-    for start in range(0, len(windows), CHUNK):
-        chunk = slice(start, start + CHUNK)
-        values = windows[chunk].transpose(1, 2, 0)
-        steps, _, count = values.shape
-        if not layers or count < CHUNK:
-            layers = [_Layer(matrix, steps, count, for_training) for matrix in matrices]
-        for layer in layers:
-            values = layer.forward(values)
-        yield chunk, dense[:-1] @ values[-1] + dense[-1], layers
+        np.divide(1, self.divisors, gates)
+        np.subtract(gates, 1, slopes)
+        slopes *= gates
+        slopes[:, :2] *= self.gated[:-1]
+        np.multiply(gates[:, 0], self.gated[:-1, 0] < 0, slopes[:, 2])
+        slopes[:, 3] *= self.cells
+        matrix, (output_slope, cell_slope) = self.matrix[:-1], np.zeros_like(self.spare)
+        for from_above, views in zip(output_slopes[::-1], steps):
+            keep, emit, before_cell, before_output, all_gates, from_later, at_stacked = views
+            np.add(from_above, from_later, output_slope)
+            before_output *= output_slope
+            output_slope *= emit
+            cell_slope += output_slope
+            before_cell *= cell_slope
+            cell_slope *= keep
+            matrix.dot(all_gates, at_stacked)
+        gradient += _by_unit(self.stacked[:-1]) @ _by_unit(slopes.reshape(len(slopes), GATES, -1)).T
+        return input_slopes
+
+
+def _by_unit(values: np.ndarray) -> np.ndarray:
+    """A row per unit, with all its steps and windows."""
+    return values.swapaxes(0, 1).reshape(values.shape[1], -1)
+
+
+class Workspace:
+    """Runs the network many times in the same buffers. ``weights`` may be changed in place between calls."""
+
+    def __init__(self, weights: np.ndarray, feature_count: int) -> None:
+        *self.matrices, self.dense = _matrices(weights, feature_count)
+        self.gradient = np.empty_like(weights)
+        *self.layer_gradients, self.dense_gradient = _matrices(self.gradient, feature_count)
+        self.layers: dict[tuple, list[_Layer]] = {}
+
+    def _run(self, windows: np.ndarray, for_training: bool) -> Iterator[tuple[slice, np.ndarray, list[_Layer]]]:
+        """Each chunk of ``windows`` with its outputs and the layers that still hold its activations."""
+        for start in range(0, len(windows), CHUNK):
+            chunk = slice(start, start + CHUNK)
+            values = -windows[chunk].transpose(1, 2, 0)
+            layout = (len(values), values.shape[2], for_training)
+            if layout not in self.layers:
+                self.layers[layout] = [_Layer(matrix, *layout) for matrix in self.matrices]
+            for layer in self.layers[layout]:
+                values = layer.forward(values)
+            yield chunk, self.dense[-1] - self.dense[:-1] @ values[-1], self.layers[layout]
+
+    def predict(self, windows: np.ndarray) -> np.ndarray:
+        outputs = np.empty(len(windows))
+        with np.errstate(over="ignore", invalid="ignore"):
+            for chunk, values, _ in self._run(windows, for_training=False):
+                outputs[chunk] = values
+        return outputs
+
+    def error_and_gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The next call overwrites the gradient."""
+        squared_error, self.gradient[:] = 0.0, 0
+        with np.errstate(over="ignore", invalid="ignore"):
+            for chunk, outputs, layers in self._run(windows, for_training=True):
+                errors = outputs - labels[chunk]
+                squared_error += float(errors @ errors)
+                pull = -2 * errors
+                self.dense_gradient[:-1] += layers[-1].outputs[-1] @ pull
+                self.dense_gradient[-1] -= pull.sum()
+                slopes = np.zeros_like(layers[-1].outputs)
+                slopes[-1] = self.dense[:-1, None] * pull
+                for layer, layer_gradient in zip(reversed(layers), reversed(self.layer_gradients)):
+                    slopes = layer.backward(slopes, layer_gradient)
+        return squared_error, self.gradient
 
 
 def predict(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The output for each of ``windows``, shaped (window, step, feature). No state passes between them."""
-    outputs = np.empty(len(windows))
-    with np.errstate(over="ignore", invalid="ignore"):
-        for chunk, values, _ in _run(weights, windows, for_training=False):
-            outputs[chunk] = values
-    return outputs
+    return Workspace(weights, windows.shape[2]).predict(windows)
 
 
 def error_and_gradient(weights: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The sum of squared errors over ``windows``, and its gradient."""
-    squared_error, gradient = 0.0, np.zeros_like(weights)
-    dense = _matrices(weights, windows.shape[2])[-1]
-    *layer_gradients, dense_gradient = _matrices(gradient, windows.shape[2])
-    with np.errstate(over="ignore", invalid="ignore"):
-        for chunk, outputs, layers in _run(weights, windows, for_training=True):
-            errors = outputs - labels[chunk]
-            squared_error += float(errors @ errors)
-            dense_gradient[:-1] += layers[-1].outputs[-1] @ (2 * errors)
-            dense_gradient[-1] += 2 * errors.sum()
-            slopes = np.zeros_like(layers[-1].outputs)
-            slopes[-1] = np.outer(dense[:-1], 2 * errors)
-            for layer, layer_gradient in zip(reversed(layers), reversed(layer_gradients)):
-                slopes = layer.backward(slopes, layer_gradient)
-    return squared_error, gradient
+    return Workspace(weights, windows.shape[2]).error_and_gradient(windows, labels)
