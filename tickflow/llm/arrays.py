@@ -59,6 +59,8 @@ class Ragged(NamedTuple):
     @classmethod
     def of_bytes(cls, column: pa.Array | pa.ChunkedArray) -> "Ragged":
         """The bytes of a text or binary column. Null rows are empty."""
+        if not len(column):
+            return cls(np.empty(0, np.uint8), np.zeros(1, np.int64))
         column = column.cast(pa.large_binary()).fill_null(b"")
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()

@@ -9,28 +9,30 @@ that everything needed for one probability lies in one bucket: a rare word decid
 does so together with the word before it, which spreads hot words evenly.
 
 To score, a block of documents asks for each of its distinct transitions once, and the answers return to the block.
-Counts, questions and answers travel as compressed arrays, at a few bytes per transition.
+Counts, questions and answers travel as packed arrays, one from each block to each bucket that it needs. The larger the
+corpus, the more and the shorter these are, so a task always packs and answers many of them at once.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickflow.llm.arrays import Ragged, offsets_of, runs, scramble
+from tickflow.llm.arrays import Ragged, offsets_of, run_starts, scramble
 from tickflow.llm.batches import Batches, arrow_schema, gather, map_batches, slabs
+from tickflow.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from tickflow.llm.suffix_tree import ROOT, Contexts, CountLookup, Transitions, Tree, common_contexts, tokenize
 from tickflow.session import materialise, task_count
 
 COUNTS_SCHEMA = "bucket int, symbols binary, states binary, counts binary"
 QUESTIONS_SCHEMA = "bucket int, block int, symbols binary, states binary"
-ANSWERS_SCHEMA = "bucket int, block int, word_counts binary, log_probabilities binary"
+ANSWERS_SCHEMA = "bucket int, block int, root_counts binary, log_probabilities binary"
 SCORES_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
 
 TRANSITIONS_AT_ONCE = 1 << 18
@@ -43,7 +45,7 @@ class TreeSettings:
     It is estimated by leaving each token out in turn, so that a context cannot pass by remembering its own few
     examples. ``discount`` and ``concentration`` set the smoothing. ``block_bytes`` of text and the transitions of
     ``bucket_tokens`` tokens are what a task holds at once; they do not change the result. Raise both as far as memory
-    allows for a very large corpus, since fewer and longer arrays compress better.
+    allows for a very large corpus, since fewer and longer arrays take less room in the shuffle.
     """
 
     max_depth: int = 4
@@ -59,25 +61,16 @@ class TreeSettings:
             raise ValueError("the share and the concentration must be positive, and the discount in [0, 1]")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress floats, or whole numbers that are not negative."""
-    if values.dtype.kind != "f":
-        values = values.astype(np.min_scalar_type(values.max(initial=0)))
-    return values.dtype.str.encode() + zstandard.compress(values.tobytes(), 1)
-
-
-def _unpack(packed: list[bytes], dtype: type) -> np.ndarray:
-    arrays = [np.frombuffer(zstandard.decompress(blob[3:]), blob[:3].decode()) for blob in packed]
-    return np.concatenate([np.empty(0, dtype), *arrays], dtype=dtype, casting="unsafe")
+def _packed(transitions: Transitions, offsets: np.ndarray) -> Iterator[pa.Array]:
+    """The columns ``symbols``, ``states`` and ``counts``, with a row from each offset up to the next."""
+    yield pack_sorted(Ragged(transitions.symbols, offsets))
+    yield pack(Ragged(transitions.states, offsets))
+    yield pack(Ragged(transitions.counts, offsets))
 
 
 def _transitions(rows: pa.Table | pa.RecordBatch) -> Transitions:
-    types = {"symbols": np.uint64, "states": np.int32, "counts": np.int64}
-    return Transitions(*(_unpack(rows[name].to_pylist(), dtype) for name, dtype in types.items()))
-
-
-def _table(rows: list[tuple], layout: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+    states, counts = unpack(rows["states"]).values, unpack(rows["counts"]).values
+    return Transitions(unpack_sorted(rows["symbols"]).values, states.astype(np.int32), counts.view(np.int64))
 
 
 def _dealt(rows: DataFrame, number: str) -> GroupedData:
@@ -90,11 +83,17 @@ def _token_blocks(batches: Batches, block_bytes: int) -> Iterator[Ragged]:
         yield Ragged.concatenate([tokenize(slab["text"]) for slab in held])
 
 
-def _route(contexts: Contexts, tokens: Ragged, states: np.ndarray, buckets: int):
-    """The distinct transitions of a block sorted by bucket, their buckets, and each token's place among them.
+class _Routes(NamedTuple):
+    """A block's distinct ``transitions``, cut at ``offsets`` for its ``buckets``, and each token's place among them."""
 
-    The order does not depend on the order of the texts.
-    """
+    transitions: Transitions
+    buckets: np.ndarray
+    offsets: np.ndarray
+    places: np.ndarray
+
+
+def _route(contexts: Contexts, tokens: Ragged, states: np.ndarray, buckets: int) -> _Routes:
+    """The order of the transitions does not depend on the order of the texts."""
     coded = pa.array(tokens.values).dictionary_encode()
     symbols, numbers = np.unique(contexts.symbols(coded.dictionary.to_numpy()), return_inverse=True)
     keys = numbers[coded.indices.to_numpy()] << 32 | states
@@ -106,7 +105,8 @@ def _route(contexts: Contexts, tokens: Ragged, states: np.ndarray, buckets: int)
     order = homes.astype(np.min_scalar_type(buckets)).argsort(kind="stable")
     moved = np.empty_like(order)
     moved[order] = np.arange(len(order))
-    return distinct.where(order), homes[order], moved[places]
+    firsts = run_starts(homes[order])
+    return _Routes(distinct.where(order), homes[order[firsts]], np.append(firsts, len(order)), moved[places])
 
 
 def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[Contexts, int]:
@@ -132,11 +132,12 @@ def _count_transitions(texts: DataFrame, contexts: Contexts, buckets: int, block
 
     def count(batches: Batches):
         for tokens in _token_blocks(batches, block_bytes):
-            distinct, homes, _ = _route(shared.value, tokens, shared.value.longest_suffixes(tokens), buckets)
-            yield map(list, zip(*((homes[part.start], *map(_pack, distinct.where(part))) for part in runs(homes))))
+            routes = _route(shared.value, tokens, shared.value.longest_suffixes(tokens), buckets)
+            yield routes.buckets, *_packed(routes.transitions, routes.offsets)
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        return _table([(key[0].as_py(), *map(_pack, _transitions(rows).with_suffixes(shared.value)))], layout)
+        merged = _transitions(rows).with_suffixes(shared.value)
+        return pa.table([[key[0].as_py()], *_packed(merged, offsets_of([len(merged.counts)]))], schema=layout)
 
     return materialise(_dealt(map_batches(texts, count, COUNTS_SCHEMA), "bucket").applyInArrow(merge, COUNTS_SCHEMA))
 
@@ -220,25 +221,26 @@ class LanguageModel:
         shared = context.broadcast((self.tree, self.tree.contexts.nearest(self.retained)))
         questions, answers, scores = map(arrow_schema, (QUESTIONS_SCHEMA, ANSWERS_SCHEMA, SCORES_SCHEMA))
 
-        def route(block: pa.Table):
+        def route(block: pa.Table) -> tuple[Ragged, _Routes]:
             tree, retained_suffix = shared.value
             texts = pa.Table.from_struct_array(block["row"]).select(["text"]).to_batches()
             tokens = Ragged.concatenate([tokenize(slab["text"]) for slab in slabs(texts, "text")])
             states = retained_suffix[tree.contexts.longest_suffixes(tokens)]
-            return tokens, *_route(tree.contexts, tokens, states, buckets)
+            return tokens, _route(tree.contexts, tokens, states, buckets)
 
         def ask(key: tuple, block: pa.Table) -> pa.Table:
-            _, asked, homes, _ = route(block)
-            parts = ((homes[part.start], asked.symbols[part], asked.states[part]) for part in runs(homes))
-            return _table([(home, key[0].as_py(), *map(_pack, arrays)) for home, *arrays in parts], questions)
+            _, routes = route(block)
+            symbols, states, _ = _packed(routes.transitions, routes.offsets)
+            sender = np.full(len(symbols), key[0].as_py())
+            return pa.table([routes.buckets, sender, symbols, states], schema=questions)
 
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            lookup = CountLookup(_transitions(known))
-            return _table([_answer(shared.value[0], lookup, **row) for row in asked.to_pylist()], answers)
+            lookup, parts = CountLookup(_transitions(known)), slabs(asked.to_batches(), "states", TRANSITIONS_AT_ONCE)
+            answered = [pa.record_batch(_answer(shared.value[0], lookup, part), schema=answers) for part in parts]
+            return pa.Table.from_batches(answered, answers)
 
         def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
-            tokens, asked, _, places = route(block)
-            sums = _text_scores(shared.value[0], tokens, places, answered.sort_by("bucket"), len(asked.counts))
+            sums = _text_scores(shared.value[0], *route(block), answered.sort_by("bucket"))
             return pa.table(sums, schema=scores).add_column(0, "row", block["row"])
 
         blocks = self._blocks(documents.drop(*scores.names))
@@ -257,17 +259,18 @@ class LanguageModel:
         return documents.select(block.cast("int").alias("block"), row.alias("row"))
 
 
-def _answer(tree: Tree, lookup: CountLookup, bucket: int, block: int, symbols: bytes, states: bytes) -> tuple:
-    symbols, states = _unpack([symbols], np.uint64), _unpack([states], np.int32)
-    logs = np.log10(tree.probabilities(lookup, symbols, states)).astype(np.float32)
-    return bucket, block, _pack(tree.word_counts(lookup, symbols)), _pack(logs)
+def _answer(tree: Tree, lookup: CountLookup, asked: pa.RecordBatch) -> list[pa.Array]:
+    (symbols, offsets), states = unpack_sorted(asked["symbols"]), unpack(asked["states"]).values.astype(np.int32)
+    logs = Ragged(np.log10(tree.probabilities(lookup, symbols, states)).astype("<f4"), offsets)
+    return [asked["bucket"], asked["block"], pack(Ragged(lookup(symbols, ROOT), offsets)), logs.to_binary()]
 
 
-def _text_scores(tree: Tree, tokens: Ragged, places: np.ndarray, answers: pa.Table, asked: int) -> list:
-    word_counts = _unpack(answers["word_counts"].to_pylist(), np.int64)
-    if len(word_counts) != asked:
+def _text_scores(tree: Tree, tokens: Ragged, routes: _Routes, answers: pa.Table) -> list:
+    symbols, places = routes.transitions.symbols, routes.places
+    logs = Ragged.of_bytes(answers["log_probabilities"]).values.view("<f4").astype(np.float64)
+    if len(logs) != len(symbols):
         raise RuntimeError("the documents changed between two reads; store them before scoring")
-    logs = _unpack(answers["log_probabilities"].to_pylist(), np.float64)
+    word_counts = tree.word_counts(symbols, unpack(answers["root_counts"]).values)
     base_logs = np.log10(tree.root_probabilities(word_counts))
     known = np.diff(offsets_of(word_counts[places] > 0)[tokens.offsets])
     return [tokens.lengths, known, *(np.add.reduceat(each[places], tokens.offsets[:-1]) for each in (base_logs, logs))]

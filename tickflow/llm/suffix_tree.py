@@ -153,9 +153,9 @@ class Tree(NamedTuple):
     discount: float
     concentration: float
 
-    def word_counts(self, lookup: CountLookup, symbols: np.ndarray) -> np.ndarray:
-        """A frequent symbol occurs as often as the context that consists of it."""
-        counts, frequent = lookup(symbols, ROOT), self.contexts.is_frequent(symbols)
+    def word_counts(self, symbols: np.ndarray, at_root: np.ndarray) -> np.ndarray:
+        """Complete the root's counts: a frequent symbol occurs as often as the context that consists of it."""
+        counts, frequent = at_root.astype(np.int64), self.contexts.is_frequent(symbols)
         counts[frequent] = self.totals[symbols[frequent]]
         return counts
 
@@ -168,7 +168,7 @@ class Tree(NamedTuple):
 
         With ``left_out=1``, each given transition is predicted as if it had been seen once less.
         """
-        result = self.root_probabilities(self.word_counts(lookup, symbols), left_out)
+        result = self.root_probabilities(self.word_counts(symbols, lookup(symbols, ROOT)), left_out)
         depths = self.contexts.depths
         for depth in range(1, depths[-1] + 1):
             deep = np.flatnonzero(depths[states] >= depth)
