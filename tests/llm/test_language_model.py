@@ -4,12 +4,14 @@ import statistics
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
 from tests.llm.building import documents, prose
 from tickflow.llm import queries
 from tickflow.llm.language_model import LanguageModel, TreeSettings
+from tickflow.llm.words import lower_word_hashes
 
 END = " "
 
@@ -65,6 +67,15 @@ def base_scores(texts, training_texts):
         yield len(tokens), sum(token in counts for token in tokens), pytest.approx(score, rel=1e-10)
 
 
+def test_words_share_a_hash_exactly_if_they_are_equal_in_lower_case(odd_rows):
+    # Every length around the steps of eight bytes, with a difference at every place.
+    words = ["a" * at + sign + "a" * (size - at) for size in range(70) for at in range(size + 1) for sign in "aAbÄä\0"]
+    texts = [text for _, text in odd_rows] + [" ".join(words), "\n".join(reversed(words)), *words[:500]]
+    hashes = lower_word_hashes(pa.array(texts)).to_lists().to_pylist()
+    pairs = {pair for text, row in zip(texts, hashes) for pair in zip(plain.words_of(text, True), row, strict=True)}
+    assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
+
+
 def test_scores_match_a_tree_of_dictionaries(spark):
     chance = random.Random(9)
     phrases = ["a b c d", "x b c e", "y z b f", "q", "b", "c"]

@@ -94,10 +94,8 @@ class _Routes(NamedTuple):
 
 def _route(contexts: Contexts, tokens: Ragged, states: np.ndarray, buckets: int) -> _Routes:
     """The order of the transitions does not depend on the order of the texts."""
-    coded = pa.array(tokens.values).dictionary_encode()
-    symbols, numbers = np.unique(contexts.symbols(coded.dictionary.to_numpy()), return_inverse=True)
-    keys = numbers[coded.indices.to_numpy()] << 32 | states
-    keys, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    symbols, numbers = contexts.numbered_symbols(tokens.values)
+    keys, places, counts = np.unique(numbers << 32 | states, return_inverse=True, return_counts=True)
     distinct = Transitions(symbols[keys >> 32], keys & 0xFFFFFFFF, counts)
 
     last_words = contexts.nearest(contexts.depths == 1)[distinct.states] * contexts.is_frequent(distinct.symbols)

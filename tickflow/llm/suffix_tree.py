@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickflow.llm.arrays import Ragged, ranges, run_starts, scramble
-from tickflow.llm.words import Words
+from tickflow.llm.arrays import Ragged, run_starts, scramble
+from tickflow.llm.words import lower_word_hashes
 
 BOUNDARY = np.uint64(1 << 63)
 ROOT = 0
@@ -20,34 +20,33 @@ ROOT = 0
 
 def tokenize(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """The words of each text with A to Z in lower case, and then its end."""
-    words = Words.of(texts, lower=True).hashes()
+    words = lower_word_hashes(texts)
     return Ragged(np.insert(words.values, words.offsets[1:], BOUNDARY), words.offsets + np.arange(len(words.offsets)))
 
 
-def _lengthen(tokens: np.ndarray, places: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
-    """The keys of the contexts of ``depth`` tokens before some places, from the keys of those one token shorter."""
-    return scramble(keys) + tokens[places - depth]
+def _lengthen(tokens: np.ndarray, places: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Extend the contexts before some places to ``depth`` tokens: their new keys, and whether they can grow further."""
+    oldest = tokens[places - depth]
+    return scramble(keys) + oldest if depth > 1 else oldest, oldest != BOUNDARY
 
 
-def _reach(tokens: Ragged) -> np.ndarray:
-    """The length of the longest context of each token."""
-    return ranges(np.ones_like(tokens.lengths), tokens.lengths)
+def _positions(keys: np.ndarray, among: np.ndarray, missing: int) -> np.ndarray:
+    return pc.index_in(keys, pa.array(among)).fill_null(missing).to_numpy()
 
 
 def common_contexts(tokens: Ragged, max_depth: int, min_share: float) -> Iterator[tuple]:
     """Per depth: the keys, parent keys, depths and counts of the contexts before ``min_share`` of these tokens."""
-    places, keys, reach = np.arange(len(tokens.values)), np.zeros_like(tokens.values), _reach(tokens)
+    places, keys = np.arange(len(tokens.values)), np.zeros_like(tokens.values)
     yield [ROOT], [ROOT], [0], [len(places)]
     for depth in range(1, max_depth + 1):
-        longer = _lengthen(tokens.values, places, keys, depth)
-        coded = pa.array(longer.view(np.int64)).dictionary_encode()
-        numbers = coded.indices.to_numpy()
-        counts = np.bincount(numbers)
-        parents = np.empty(len(counts), np.int64)
-        parents[numbers] = keys.view(np.int64)
-        common = counts >= min_share * len(tokens.values)
-        yield coded.dictionary.filter(common), parents[common], np.full(common.sum(), depth), counts[common]
-        extendable = common[numbers] & (reach[places] > depth)
+        longer, goes_on = _lengthen(tokens.values, places, keys, depth)
+        distinct, counts = np.unique(longer, return_counts=True)
+        common = np.flatnonzero(counts >= min_share * len(tokens.values))
+        # All other contexts share one more number.
+        numbers, parents = _positions(longer, distinct[common], len(common)), np.empty(len(common) + 1, np.uint64)
+        parents[numbers] = keys
+        yield distinct[common].view(np.int64), parents[:-1].view(np.int64), np.full(len(common), depth), counts[common]
+        extendable = np.flatnonzero((numbers < len(common)) & goes_on)
         places, keys = places[extendable], longer[extendable]
 
 
@@ -67,18 +66,18 @@ class Contexts(NamedTuple):
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The node of each key, or the root where there is none."""
-        return pc.index_in(keys, pa.array(self.keys)).fill_null(ROOT).to_numpy()
+        return _positions(keys, self.keys, ROOT)
 
     def longest_suffixes(self, tokens: Ragged) -> np.ndarray:
         """For each token, the node of the longest suffix of the text before it."""
-        states, reach = np.zeros(len(tokens.values), np.int32), _reach(tokens)
+        states = np.zeros(len(tokens.values), np.int32)
         places, keys = np.arange(len(states)), np.zeros_like(tokens.values)
         for depth in range(1, self.depths[-1] + 1):
-            keys = _lengthen(tokens.values, places, keys, depth)
+            keys, goes_on = _lengthen(tokens.values, places, keys, depth)
             nodes = self.find(keys)
-            found = nodes != ROOT
+            found = np.flatnonzero(nodes != ROOT)
             states[places[found]] = nodes[found]
-            extendable = found & (reach[places] > depth)
+            extendable = found[goes_on[found]]
             places, keys = places[extendable], keys[extendable]
         return states
 
@@ -89,10 +88,16 @@ class Contexts(NamedTuple):
             nodes = np.where(chosen[nodes], nodes, self.parents[nodes])
         return nodes
 
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        """Name the *frequent* tokens, which are contexts themselves, by their nodes. Others keep their hashes."""
-        nodes = self.find(tokens).astype(np.uint64)
-        return np.where(nodes != ROOT, nodes, tokens)
+    def numbered_symbols(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An ascending list of symbols, and the place of each token in it.
+
+        The symbol of a *frequent* token, which is a context itself, is its node. Others keep their hashes.
+        """
+        numbers = self.find(tokens).astype(np.int64)
+        rare = np.flatnonzero(numbers == ROOT)
+        hashes, places = np.unique(tokens[rare], return_inverse=True)
+        numbers[rare] = len(self.keys) + places
+        return np.append(np.arange(len(self.keys), dtype=np.uint64), hashes), numbers
 
     def is_frequent(self, symbols: np.ndarray) -> np.ndarray:
         return symbols < len(self.keys)

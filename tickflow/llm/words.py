@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tickflow.llm.arrays import Ragged, offsets_of
+from tickflow.llm.arrays import Ragged, offsets_of, scramble
+
+# Words up to this length are hashed together, eight bytes a step. The rare longer ones are hashed one by one.
+SHORT_WORD_BYTES = 48
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -19,6 +23,25 @@ def word_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return inside, np.flatnonzero(inside & ~continued[:-1]), np.flatnonzero(inside & ~continued[1:]) + 1
 
 
+def lower_word_hashes(column: pa.Array | pa.ChunkedArray) -> Ragged:
+    """A row per text with a 64-bit hash of each word, A to Z in lower case. The words are read where they lie."""
+    texts = Ragged.of_bytes(column)
+    _, starts, ends = word_spans(texts)
+    data, lengths = texts.values.tobytes().lower() + bytes(8), ends - starts
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def absorb(hashes: np.ndarray, places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return scramble(hashes ^ eight_bytes_from[places] & LOW_BYTES.take(bytes_left, mode="clip"))
+
+    seeds = scramble(np.arange(SHORT_WORD_BYTES + 1, dtype=np.uint64))
+    hashes, longer = absorb(seeds.take(lengths, mode="clip"), starts, lengths), np.flatnonzero(lengths > 8)
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
+        longer = longer[lengths[longer] > done + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[longer], ends[longer])]
+    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+
+
 class Words(NamedTuple):
     """``spaced`` has a row per word, each followed by one space. Text ``i`` starts at word ``offsets[i]``."""
 
