@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -108,10 +109,19 @@ def test_a_changed_document_list_fails_the_read(spark, folder):
     write_token_store(documents(spark, [(1, "one"), (2, "two more")]).coalesce(1), f"{folder}/good", end_id=2)
     # Damaged on purpose.
     spark.read.parquet(f"{folder}/good").withColumn("lengths", F.reverse("lengths")).write.parquet(f"{folder}/bad")
+    shutil.copy(f"{folder}/good/{token_store.TOTALS_FILE}", f"{folder}/bad")
     with pytest.raises(PythonException, match="damaged"):
         read_token_store(spark, f"{folder}/bad").collect()
 
 
+def test_a_store_that_lacks_a_file_is_refused(spark, folder):
+    write_token_store(documents(spark, [(1, "one"), (2, "two more")]), f"{folder}/whole", end_id=2)
+    for number, lost in enumerate(["part-00000-*", "part-00001-*", token_store.TOTALS_FILE]):
+        shutil.copytree(f"{folder}/whole", f"{folder}/{number}", ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(rans.DamagedData, match="finished store"):
+            read_token_store(spark, f"{folder}/{number}")
+
+
 def test_no_documents_give_no_ids(spark, folder):
     write_token_store(documents(spark, []), f"{folder}/ids", end_id=2)
     assert read_token_store(spark, f"{folder}/ids").count() == 0

@@ -10,6 +10,7 @@ documents with a few million ids:
 - ``blocks``: independent rANS blocks, each with its checkpoint and checksum (see :mod:`tickflow.llm.rans`).
 
 Since a table belongs to its frame, writing takes one pass over the texts, and any task can decode any frame.
+The file ``_totals.json`` is written last. It holds the number of ids in each part, so that a lost file is noticed.
 """
 
 import json
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickflow import filesystem
 from tickflow.llm import rans
 from tickflow.llm.arrays import Ragged, offsets_of, portions
 from tickflow.llm.batches import Batches, gather, map_batches
@@ -34,6 +36,7 @@ FRAME_SCHEMA = (
     "checksum long, blocks array<struct<n_ids: int, checkpoint: binary, checksum: long, words: binary>>"
 )
 FRAME_IDS = 2 << 20
+TOTALS_FILE = "_totals.json"
 
 # Frames are large and already compressed. Small row groups let many tasks share one file.
 PARQUET_OPTIONS = {
@@ -75,6 +78,12 @@ def _encode_frame(doc_ids: list, texts: Ragged, end_id: int) -> tuple:
     return len(ids), doc_ids, lengths, frequencies, checksum, rans.encode_blocks(ids, table)
 
 
+def _frames(spark: SparkSession, folder: str) -> tuple[DataFrame, list[list[int]]]:
+    """The frames in ``folder``, and each part in order with its number of ids."""
+    frames = spark.read.schema(FRAME_SCHEMA).parquet(folder)
+    return frames, sorted(map(list, frames.groupBy("part").agg(F.sum("n_ids")).collect()))
+
+
 def write_token_store(documents: DataFrame, folder: str, end_id: int, tokenizer_file: str | None = None) -> None:
     """Tokenize every whole text, end it with ``end_id`` and write the ids to a folder that does not exist yet.
 
@@ -103,6 +112,8 @@ def write_token_store(documents: DataFrame, folder: str, end_id: int, tokenizer_
     # As many ranges as input splits: each then holds enough text for its words to repeat.
     ordered = rows.repartitionByRange(max(rows.rdd.getNumPartitions(), 1), *order).sortWithinPartitions(*order)
     map_batches(ordered.select("doc_id", "text"), frames, FRAME_SCHEMA).write.options(**PARQUET_OPTIONS).parquet(folder)
+    _, totals = _frames(documents.sparkSession, folder)
+    filesystem.create_file(documents.sparkSession, f"{folder}/{TOTALS_FILE}", json.dumps(totals).encode())
 
 
 def _decode_frames(batches: Batches):
@@ -123,10 +134,12 @@ def _decode_frames(batches: Batches):
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """A row per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, the end id included. Damaged frames fail the job.
+    ``ids`` holds little-endian unsigned 32-bit integers, the end id included. Damaged frames fail the job, and a store
+    that is unfinished, or has lost or gained a file, raises :class:`tickflow.llm.rans.DamagedData` at once.
     """
-    frames = spark.read.schema(FRAME_SCHEMA).parquet(folder)
-    totals = sorted(frames.groupBy("part").agg(F.sum("n_ids")).collect())
+    (frames, totals), written = _frames(spark, folder), f"{folder}/{TOTALS_FILE}"
+    if not filesystem.exists(spark, written) or totals != json.loads(filesystem.read_file(spark, written)):
+        raise rans.DamagedData(f"{folder} does not hold exactly the frames of one finished store")
     bases = zip([part for part, _ in totals], offsets_of([total for _, total in totals]).tolist())
     placed = frames.join(F.broadcast(small_table(spark, list(bases), "part int, base long")), "part")
     placed = placed.withColumn("start", F.col("base") + F.col("part_start"))
