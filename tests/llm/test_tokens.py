@@ -23,7 +23,7 @@ from tickflow.session import small_table
 
 FRAGMENTS = [
     *" \n\t\r\x1c\x85\xa0\u2028\u3000'.!=-a0é漢🙂\u088f",
-    *("  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "aaa"),
+    *("  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "aaa", ", ", "s. "),
 ]
 
 
@@ -39,6 +39,14 @@ def test_the_pair_index_merges_as_the_library_does(word_encoder, tokenizer, text
     assert ids.to_lists().to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_that_are_joined_for_the_library_keep_their_ids(tokenizer):
+    chance, spec = random.Random(4), read_tokenizer()
+    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 14))) for _ in range(10_000)]
+    encoder = token_store._library_encoder(spec, Vocabulary.parse(spec).tokens.lengths)
+    ((_, ids),) = encode_by_distinct_words([pa.record_batch({"text": texts})], encoder, 1 << 20)
+    assert ids.to_lists().to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, odd_rows, tokenizer):
     result = bpe.decode(bpe.encode(documents(spark, odd_rows, "IDS", "decoded", "row"), index_bytes=1000))
     assert result.columns == ["doc_id", "text", "row", "ids", "decoded"]

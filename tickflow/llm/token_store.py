@@ -26,9 +26,9 @@ from tokenizers import Tokenizer
 
 from tickflow import filesystem
 from tickflow.llm import rans
-from tickflow.llm.arrays import Ragged, offsets_of, portions
+from tickflow.llm.arrays import Ragged, offsets_of, portions, run_starts
 from tickflow.llm.batches import Batches, gather, map_batches
-from tickflow.llm.vocabulary import Vocabulary, encode_by_distinct_words, read_tokenizer
+from tickflow.llm.vocabulary import Vocabulary, encode_by_distinct_words, read_tokenizer, safe_cuts
 from tickflow.session import small_table
 
 FRAME_SCHEMA = (
@@ -46,19 +46,26 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-# The tokenizer is the slowest step. It sees a word once in this much text, a few kilobytes of words per call.
+# The tokenizer is the slowest step. It sees a word once in this much text, half a kilobyte of words per call.
 DISTINCT_WORD_SPAN_BYTES = 32 << 20
-CALL_BYTES = 4 << 10
+CALL_BYTES = 512
 
 
 def _library_encoder(tokenizer_json: str, token_lengths: np.ndarray) -> Callable[[pa.Array], Ragged]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Without special tokens, all that it would do is adjust offsets.
+    tokenizer.post_processor = None
 
     def encode_words(words: pa.Array) -> Ragged:
-        spelled, strings, ids = Ragged.of_bytes(words), words.to_numpy(zero_copy_only=False).tolist(), []
-        for rows in portions(spelled.lengths, CALL_BYTES):
+        # The library is faster on running text than on single words, so words stay joined wherever that is safe.
+        spelled, ids = Ragged.of_bytes(words), []
+        apart = ~safe_cuts(spelled.values)[spelled.offsets]
+        apart[run_starts(spelled.offsets // CALL_BYTES)] = True
+        joined = spelled.merge_rows(np.flatnonzero(apart))
+        strings = joined.to_binary().cast(pa.string()).to_pylist()
+        for rows in portions(joined.lengths, CALL_BYTES):
             ids += tokenizer.encode_batch_fast([strings[rows]], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(ids, np.int32)
         return Ragged(ids, np.searchsorted(offsets_of(token_lengths[ids]), spelled.offsets))

@@ -17,6 +17,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Bytes that a byte-level tokenizer file writes as themselves. The others follow in order from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Cut off the end of a word, which is then the same word as without them.
+CLOSING_SIGNS = ".,"
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a tokenizer file; by default that of the standard one in the folder ``$TOKENIZER_DIR``."""
@@ -35,8 +38,10 @@ def _require_plain_byte_bpe(spec: dict) -> None:
     ):
         raise ValueError("only byte-level BPE without normalisation, prefixes or dropout is supported")
     for token in spec["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]:
-            raise ValueError(f"the added token {token['content']!r} depends on white space or word boundaries")
+        content = token["content"]
+        can_be_cut = content.split() != [content] or content[-1] in CLOSING_SIGNS
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or can_be_cut:
+            raise ValueError(f"the added token {content!r} depends on white space or word boundaries")
 
 
 class Vocabulary(NamedTuple):
@@ -66,20 +71,27 @@ class Vocabulary(NamedTuple):
         )
 
 
-def _cut_words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a visible character, where no token can reach across.
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, and its end, whether the tokens are certain to stay the same if it is cut there.
 
-    Returns the parts, and the first part of each text.
+    That holds before a space or line feed that follows a visible character, and between a word and its closing sign.
     """
-    data = texts.values
     blanks = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
+    lead, second_last, last = (data[blanks - back] for back in (3, 2, 1))
     # All white space beyond ASCII has the lead byte C2, E1, E2 or E3.
-    lead = data[blanks - 3]
-    visible = (data[blanks - 1] > 0x20) & (data[blanks - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    visible = (last > 0x20) & (second_last != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    closes_word = np.isin(last, list(CLOSING_SIGNS.encode())) & (second_last >= ord("a")) & (second_last <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[visible]] = is_cut[texts.offsets] = True
+    is_cut[blanks[visible]] = is_cut[blanks[closes_word] - 1] = True
+    return is_cut
+
+
+def _cut_words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
+    """The parts between all safe cuts, and the first part of each text."""
+    is_cut = safe_cuts(texts.values)
+    is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return Ragged(data, cuts).to_binary().cast(pa.binary()), np.searchsorted(cuts, texts.offsets)
+    return Ragged(texts.values, cuts).to_binary().cast(pa.binary()), np.searchsorted(cuts, texts.offsets)
 
 
 def encode_by_distinct_words(
