@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.building import documents, prose
-from tickflow.llm import queries
+from tickflow.llm import joins, queries
 from tickflow.llm.decontamination import MatchSettings, drop_contaminated, find_contamination, join_within_radius
 from tickflow.llm.hamming import mask_of
 from tickflow.llm.tables import read_corpus_table
@@ -74,7 +74,9 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark):
     assert sorted((row.fingerprint, row.item_fingerprint) for row in pairs.collect()) == sorted(expected)
 
 
-def test_odd_rows_and_odd_items(spark, odd_rows):
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_odd_rows_and_odd_items(spark, odd_rows, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     texts = {key: text.split() for key, text in odd_rows if text}
     ending = "! ".join(texts[7][-30:]).upper()
     items = [(1, ending), (1, ending), (2, ending), (None, " ".join(texts[8][:9])), (4, " ".join(texts[None][3:30]))]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.hamming import FINGERPRINT_BITS, bits_of, mask_of, split_mask
-from tickflow.llm.joins import DOCUMENT_KEY, broadcast_if_small, document_key, keyed_rows
+from tickflow.llm.joins import DOCUMENT_KEY, broadcast_if_small, document_key, join_few, keyed_rows, without_few
 from tickflow.session import materialise
 
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -101,12 +101,12 @@ def _possible_stretches(documents: DataFrame, bags: DataFrame, settings: MatchSe
     The similarity is at most the share of a window's shingles that the item has. So that share of them must at least
     occur in some item of the window's size.
     """
-    known = _lookup_table(bags.select("shingle", "size").distinct())
+    known = materialise(bags.select("shingle", "size").distinct())
     hits = (
         documents.select(*document_key(), _words())
         .select(*DOCUMENT_KEY, "words", _all_positions(settings))
         .select(*DOCUMENT_KEY, "position", _shingle(settings), _shingle_count(settings).alias("available"))
-        .join(known, "shingle")
+        .transform(join_few, known, ["shingle"])
         .groupBy(*DOCUMENT_KEY, "available", "size")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
         .select("*", F.posexplode("hits").alias("number", "hit"))
@@ -138,7 +138,7 @@ def _changes(documents: DataFrame, stretches: DataFrame, settings: MatchSettings
     moves = "stack(2, greatest(position - width + 1, first_start), 1, position + 1, -1) AS (start, change)"
     return (
         documents.select(*document_key(), "doc_id", "text")
-        .join(broadcast_if_small(stretches.select(*DOCUMENT_KEY), stretches.count()), DOCUMENT_KEY, "left_semi")
+        .transform(join_few, stretches.select(*DOCUMENT_KEY), DOCUMENT_KEY)
         .dropDuplicates(DOCUMENT_KEY)
         .join(stretches, DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, "doc_id", "stretches", _words())
@@ -250,5 +250,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
     matches, _ = _matches(documents, benchmark, settings)
-    contaminated = _lookup_table(matches.select(*DOCUMENT_KEY).distinct())
-    return keyed_rows(documents).join(contaminated, DOCUMENT_KEY, "left_anti").select("row.*")
+    contaminated = materialise(matches.select(*DOCUMENT_KEY).distinct())
+    return without_few(keyed_rows(documents), contaminated).select("row.*")

@@ -1,5 +1,8 @@
 """Joining results back to the documents that they were computed from."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,10 @@ LARGEST_LONG = (1 << 63) - 1
 # Rows of a few numbers each: about 20 MB as a hash table.
 MAX_BROADCAST_ROWS = 400_000
 
+# A Bloom filter has at most 2 ** 18 cells of seven 64-bit words, or 15 MB of bits. With ten million hashes in it, about
+# one foreign hash in 200 passes; more hashes let more pass, and never change a result.
+FILTER_CELL_BITS, FILTER_WORDS = 18, 7
+
 
 def document_key() -> list[Column]:
     """Columns that are never null and tell documents apart even where ids repeat or are missing.
@@ -29,3 +36,41 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a table of narrow rows if its counted size allows; otherwise the join shuffles it."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def sift(rows: DataFrame, lookup: DataFrame, hashed: str) -> DataFrame:
+    """Add ``may_match``, which is false only where the 64-bit hash in the column ``hashed`` is not in ``lookup``.
+
+    This is a split-block Bloom filter (Putze, Sanders and Singler, 2007): a hash picks a cell, and a bit in each word.
+    """
+    cell = F.col(hashed).bitwiseAND((1 << FILTER_CELL_BITS) - 1)
+    shifts = [FILTER_CELL_BITS + 6 * word for word in range(FILTER_WORDS)]
+    bits = [F.expr(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))") for shift in shifts]
+    cells = lookup.groupBy(cell.alias("filter_cell")).agg(F.array(*map(F.bit_or, bits)).alias("filter_words"))
+    are_set = (F.col("filter_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
+    return (
+        rows.join(F.broadcast(cells), cell == F.col("filter_cell"), "left")
+        .withColumn("may_match", F.coalesce(reduce(operator.and_, are_set), F.lit(False)))
+        .drop("filter_cell", "filter_words")
+    )
+
+
+def join_few(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    """The inner join with a stored table of narrow rows that matches few of ``rows``. The last key is a 64-bit hash.
+
+    A ``lookup`` that is too large to broadcast sends a filter instead, so only the rows that may match are shuffled.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on)
+    return sift(rows, lookup, on[-1]).where("may_match").drop("may_match").join(lookup, on)
+
+
+def without_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the stored, distinct ``keys``. As in :func:`join_few`, few rows are shuffled."""
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    sifted = sift(rows, keys, keys.columns[-1])
+    # Not an anti join, which Spark would move below the filter.
+    looked_up = sifted.where("may_match").join(keys.withColumn("matched", F.lit(True)), keys.columns, "left")
+    unmatched = looked_up.where("matched IS NULL").drop("matched")
+    return unmatched.unionByName(sifted.where("NOT may_match")).drop("may_match")
