@@ -4,6 +4,7 @@ Run it with ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER``.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tickflow.llm import bpe
 from tickflow.llm.decontamination import drop_contaminated
 from tickflow.llm.queries import QUALITY_THRESHOLD, fit_quality_classifier
 from tickflow.llm.simhash import drop_near_duplicates
+from tickflow.llm.stages import StageStore
 from tickflow.llm.substrings import remove_repeated_passages
 from tickflow.llm.tables import configure_for_texts, read_corpus_table
 from tickflow.session import build_session, scratch_folder
@@ -65,12 +67,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    Results go to a new place in the shared folder, or to ``work_folder``. Given the same one again, a run that was
+    stopped goes on after its last finished stage; the tables must not have changed in between.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    store = StageStore(spark, work_folder or scratch_folder(spark, "corpus"), source=sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -78,5 +84,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a folder of raw documents into token ids.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids")
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    run(build_session("corpus pipeline"), arguments.tables, arguments.work).write.parquet(arguments.output)

@@ -2,10 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.building import documents, prose
+from tickflow.llm.stages import StageStore
 from tickflow.session import small_table
 
 
@@ -39,6 +41,26 @@ def test_every_stage_takes_effect(spark, planted, tokenizer):
     assert all(row.round_trips and row.n_tokens == len(row.ids) for row in rows)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, planted, folder, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.assert_true(F.lit(calls.count("second") > 1)).isNull() & (F.col("doc_id") > 0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.run(spark, planted[0], folder)
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, planted[0], folder).collect()) == [1, 2]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        StageStore(spark, folder, source="other tables")
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, planted, odd_rows, name, stage):
     table = documents(spark, odd_rows, "score", "row", "n_removed", "others", "ids", "a.b")
