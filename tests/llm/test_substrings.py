@@ -2,11 +2,13 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import plain
 from tests.llm.building import documents, prose
-from tickflow.llm import queries
+from tickflow.llm import queries, queries_sql
 from tickflow.llm.substrings import remove_repeated_passages
 
 
@@ -58,3 +60,5 @@ def test_the_query_digests_the_kept_words(spark, small_tables, corpus_rows):
     result = queries.repeated_passages(spark, small_tables)
     assert result.columns == ["doc_id", "n_words", "n_removed", "kept_sha256"]
     assert sorted(map(tuple, result.collect())) == sorted(expected)
+    table = pq.read_table(f"{small_tables}/documents.parquet")
+    assert_same_rows(result.toArrow(), run_sql(queries_sql.REPEATED_PASSAGES, small_tables, documents=table))
