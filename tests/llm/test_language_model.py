@@ -28,9 +28,9 @@ class PlainTree:
         for history, token in (step for text in texts for step in self.steps(text)):
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
-        least = settings.min_context_share * self.after[()].total()
-        frequent = [context for context, counts in self.after.items() if context and counts.total() >= least]
-        self.retained = {context for context in frequent if self.divergence(context) >= settings.min_divergence}
+        self.totals = {context: counts.total() for context, counts in self.after.items()}
+        contexts = [context for context in self.after if context]
+        self.retained = {context for context in contexts if self.divergence(context) >= settings.min_divergence}
 
     def steps(self, text):
         tokens = [END, *tokens_of(text)]
@@ -38,7 +38,7 @@ class PlainTree:
 
     def probability(self, context, token, left_out=0):
         counts, discount, prior = self.after[context], self.settings.discount, self.settings.concentration
-        count, total = counts[token] - left_out, counts.total() - left_out
+        count, total = counts[token] - left_out, self.totals[context] - left_out
         if not context:
             return (count + 1) / (total + len(counts) + 1)
         weight = prior + discount * (len(counts) - (left_out and count == 0))
@@ -76,22 +76,32 @@ def test_words_share_a_hash_exactly_if_they_are_equal_in_lower_case(odd_rows):
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
-def test_scores_match_a_tree_of_dictionaries(spark):
+@pytest.mark.parametrize("share", [0.002, 1e-9, 3.0], ids=["trunk and branches", "all trunk", "all branches"])
+def test_scores_match_a_tree_of_dictionaries(spark, share):
     chance = random.Random(9)
     phrases = ["a b c d", "x b c e", "y z b f", "q", "b", "c"]
     texts = [" ".join(chance.choice([*phrases, prose(chance, 1)]) for _ in range(key % 25)) for key in range(400)]
-    settings = TreeSettings(min_context_share=0.002, concentration=2.0, block_bytes=2_000, bucket_tokens=700)
+    settings = TreeSettings(broadcast_share=share, concentration=2.0, block_bytes=2_000, bucket_tokens=700)
     expected = PlainTree(texts[:300], settings)
     assert {("a", "b", "c"), ("x", "b", "c")} <= expected.retained and ("q", "a") not in expected.retained
     for context in [(), ("b",), ("a", "b", "c")]:
         assert sum(expected.probability(context, token) for token in [*expected.after[()], "new"]) == pytest.approx(1)
 
     model = LanguageModel.fit(documents(spark, list(enumerate(texts[:300]))), settings)
-    assert model.retained.sum() == len(expected.retained)
+    assert model.count_retained() == len(expected.retained)
     scored = model.score(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [row.score for row in scored] == pytest.approx(list(map(expected.score, texts)), rel=1e-6)
 
 
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    telling = ["red sky at night", "grey sky at dawn"] * 2
+    training, texts = [*telling, *["la " * 1_000] * 250], [*telling, "red sky at dawn"]
+    model = LanguageModel.fit(documents(spark, list(enumerate(training))))
+    scores = [row.score for row in model.score(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
+    assert scores[0] > scores[-1] + 0.1
+    assert scores == pytest.approx(list(map(PlainTree(training, TreeSettings()).score, texts)), rel=1e-6)
+
+
 def test_odd_rows_are_learnt_from_and_scored(spark, odd_rows):
     table = documents(spark, odd_rows, "Score", "block", "row")
     scored = LanguageModel.fit(table).score(table)
@@ -117,3 +127,5 @@ def test_the_query_beats_single_words_on_held_out_documents(spark, small_tables,
     assert {row.train_tokens for row in rows} == {sum(len(tokens_of(text)) for text in training)}
     assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == list(base_scores(texts, training))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    expected = PlainTree(training, TreeSettings())
+    assert [row.score for row in rows] == pytest.approx(list(map(expected.score, texts)), rel=1e-6)

@@ -1,16 +1,18 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-As in the original algorithm, a context is a candidate if it precedes a set share of all tokens, and is retained if its
-next-word distribution diverges from that of its parent. A word is predicted from the longest retained suffix.
-
-That share bounds the *nodes* at ``2 * max_depth / min_context_share`` for any corpus, so they are broadcast. The
-vocabulary and the next-word counts are complete and grow with the corpus. They stay on the cluster, in buckets such
-that everything needed for one probability lies in one bucket: a rare word decides its bucket alone, and a frequent word
-does so together with the word before it, which spreads hot words evenly.
-
-To score, a block of documents asks for each of its distinct transitions once, and the answers return to the block.
-Counts, questions and answers travel as packed arrays, one from each block to each bucket that it needs. The larger the
-corpus, the more and the shorter these are, so a task always packs and answers many of them at once.
+Every context that occurs twice is a candidate, and is retained if its next-word distribution diverges from that of its
+parent. A word is predicted from the longest retained suffix. The tree grows with the corpus, and is held in two parts:
+
+- The *trunk* has the contexts that precede so many tokens that they could crowd a task. Its nodes are broadcast. Its
+  next-word counts and the vocabulary stay on the cluster, in buckets such that everything needed for one probability
+  lies in one bucket: a rare word decides its bucket alone, and a frequent word does so together with the word before
+  it, which spreads hot words evenly.
+- All other contexts lie in *branches*, which stay on the cluster too. A context's shortest suffix outside the trunk
+  decides its bucket. That is its last word unless the word is hot.
+
+To score, a block of documents asks the trunk and the branches each distinct question once, and the answers return to
+the block. Counts, questions and answers travel as packed arrays, one from each block to each bucket that it needs. The
+larger the corpus, the more and the shorter these are, so a task always packs and answers many of them at once.
 """
 
 import math
@@ -20,23 +22,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.llm.arrays import Ragged, offsets_of, run_starts, scramble
 from tickflow.llm.batches import Batches, arrow_schema, gather, map_batches, slabs
+from tickflow.llm.branches import Branches, Grams
 from tickflow.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from tickflow.llm.suffix_tree import ROOT, Contexts, CountLookup, Transitions, Tree, common_contexts, tokenize
 from tickflow.session import materialise, task_count
 
 COUNTS_SCHEMA = "bucket int, symbols binary, states binary, counts binary"
 QUESTIONS_SCHEMA = "bucket int, block int, symbols binary, states binary"
-ANSWERS_SCHEMA = "bucket int, block int, root_counts binary, log_probabilities binary"
+GRAMS_SCHEMA = "bucket int, block int, symbols binary, states binary, older binary, counts binary"
+BRANCHES_SCHEMA = (
+    "bucket int, n_retained long, hashes binary, nodes binary, transitions binary, retained binary, counts binary"
+)
+ANSWERS_SCHEMA = "bucket int, block int, from_trunk boolean, answers binary"
 SCORES_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
 
 TRANSITIONS_AT_ONCE = 1 << 18
 
+# So many words travel as numbers of three bytes, and the others as their hashes.
+NUMBERED_WORDS = 1 << 18
+
+# A gram takes about twice the room of a transition.
+BRANCH_BUCKETS_PER_BUCKET = 2
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -46,19 +61,26 @@ class TreeSettings:
     examples. ``discount`` and ``concentration`` set the smoothing. ``block_bytes`` of text and the transitions of
     ``bucket_tokens`` tokens are what a task holds at once; they do not change the result. Raise both as far as memory
     allows for a very large corpus, since fewer and longer arrays take less room in the shuffle.
+
+    A context that occurs once has no example left, and so a divergence of 0. A ``min_context_count`` of 2 therefore
+    loses nothing. Contexts before ``broadcast_share`` of all tokens go into the trunk, which then has at most
+    ``2 * max_depth / broadcast_share`` nodes. The share only decides where a context is held.
     """
 
     max_depth: int = 4
-    min_context_share: float = 2e-5
+    min_context_count: int = 2
     min_divergence: float = 0.02
     discount: float = 0.9
     concentration: float = 50.0
     block_bytes: int = 4 << 20
     bucket_tokens: int = 2_000_000
+    broadcast_share: float = 2e-5
 
     def __post_init__(self):
-        if not (self.min_context_share > 0 and 0 <= self.discount <= 1 and self.concentration > 0):
+        if not (self.broadcast_share > 0 and 0 <= self.discount <= 1 and self.concentration > 0):
             raise ValueError("the share and the concentration must be positive, and the discount in [0, 1]")
+        if self.min_context_count < 1:
+            raise ValueError("a context must occur at least once")
 
 
 def _packed(transitions: Transitions, offsets: np.ndarray) -> Iterator[pa.Array]:
@@ -73,6 +95,29 @@ def _transitions(rows: pa.Table | pa.RecordBatch) -> Transitions:
     return Transitions(unpack_sorted(rows["symbols"]).values, states.astype(np.int32), counts.view(np.int64))
 
 
+def _grams(rows: pa.Table | pa.RecordBatch, contexts: Contexts, max_depth: int) -> Grams:
+    symbols, states, words, counts = (unpack(rows[name]).values for name in Grams._fields)
+    states, older = states.astype(np.int32), np.zeros((len(states), max_depth), np.uint64)
+    older[_beyond_trunk(contexts, states, max_depth)] = words
+    return Grams(symbols, states, older, counts.view(np.int64))
+
+
+def _beyond_trunk(contexts: Contexts, states: np.ndarray, max_depth: int) -> np.ndarray:
+    """Which entries of ``Grams.older`` the states leave room for. Only these travel."""
+    return (contexts.depths[:, None] + np.arange(max_depth) < max_depth).take(states, axis=0)
+
+
+def _packed_branches(branches: Branches) -> list[pa.Array]:
+    *ascending, retained, counts = (Ragged(column.astype(np.uint64), offsets_of([len(column)])) for column in branches)
+    return [*map(pack_sorted, ascending), pack(retained), pack(counts)]
+
+
+def _branches(row: pa.Table) -> Branches:
+    hashes, nodes, transitions = (unpack_sorted(row[name]).values for name in ("hashes", "nodes", "transitions"))
+    retained, counts = unpack(row["retained"]).values, unpack(row["counts"]).values
+    return Branches(hashes, nodes.view(np.int64), transitions.view(np.int64), retained > 0, counts.view(np.int64))
+
+
 def _dealt(rows: DataFrame, number: str) -> GroupedData:
     """Group by a running number. Groups are few and equally large, so they go to the tasks in turn, not by hash."""
     return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
@@ -83,37 +128,62 @@ def _token_blocks(batches: Batches, block_bytes: int) -> Iterator[Ragged]:
         yield Ragged.concatenate([tokenize(slab["text"]) for slab in held])
 
 
+def _symbols_and_states(contexts: Contexts, tokens: Ragged) -> tuple[Ragged, np.ndarray]:
+    return Ragged(contexts.symbols(tokens.values), tokens.offsets), contexts.longest_suffixes(tokens)
+
+
 class _Routes(NamedTuple):
-    """A block's distinct ``transitions``, cut at ``offsets`` for its ``buckets``, and each token's place among them."""
+    """A block's ``distinct`` transitions or grams, cut at ``offsets`` for its ``buckets``, and each token's place."""
 
-    transitions: Transitions
+    distinct: Transitions | Grams
     buckets: np.ndarray
     offsets: np.ndarray
     places: np.ndarray
 
+    @classmethod
+    def by(cls, keys: np.ndarray, distinct: Transitions | Grams, places: np.ndarray, buckets: int) -> "_Routes":
+        homes = (scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        order = homes.argsort(kind="stable")
+        moved = np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        firsts = run_starts(homes[order])
+        return cls(distinct.where(order), homes[order[firsts]], np.append(firsts, len(order)), moved[places])
+
 
-def _route(contexts: Contexts, tokens: Ragged, states: np.ndarray, buckets: int) -> _Routes:
+def _route(contexts: Contexts, symbols: np.ndarray, states: np.ndarray, buckets: int) -> _Routes:
     """The order of the transitions does not depend on the order of the texts."""
-    symbols, numbers = contexts.numbered_symbols(tokens.values)
+    symbols, numbers = contexts.numbered_symbols(symbols)
     keys, places, counts = np.unique(numbers << 32 | states, return_inverse=True, return_counts=True)
     distinct = Transitions(symbols[keys >> 32], keys & 0xFFFFFFFF, counts)
-
     last_words = contexts.nearest(contexts.depths == 1)[distinct.states] * contexts.is_frequent(distinct.symbols)
-    homes = scramble(distinct.symbols + (last_words.astype(np.uint64) << 32)) % np.uint64(buckets)
-    order = homes.astype(np.min_scalar_type(buckets)).argsort(kind="stable")
-    moved = np.empty_like(order)
-    moved[order] = np.arange(len(order))
-    firsts = run_starts(homes[order])
-    return _Routes(distinct.where(order), homes[order[firsts]], np.append(firsts, len(order)), moved[places])
+    return _Routes.by(distinct.symbols + (last_words.astype(np.uint64) << 32), distinct, places, buckets)
+
 
+def _route_grams(contexts: Contexts, texts: Ragged, states: np.ndarray, max_depth: int, buckets: int) -> _Routes:
+    grams, places = Grams.of(contexts, texts, states, max_depth)
+    return _Routes.by(grams.branch_keys(), grams, places, BRANCH_BUCKETS_PER_BUCKET * buckets)
 
-def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[Contexts, int]:
+
+def _questions(routes: _Routes, sender: int) -> list:
+    symbols, states, _ = _packed(routes.distinct, routes.offsets)
+    return [routes.buckets, np.full(len(symbols), sender), symbols, states]
+
+
+def _packed_grams(contexts: Contexts, routes: _Routes, sender: int) -> list:
+    grams, max_depth = routes.distinct, routes.distinct.older.shape[1]
+    symbols, states, counts = (Ragged(column, routes.offsets) for column in (grams.symbols, grams.states, grams.counts))
+    words = grams.older[_beyond_trunk(contexts, grams.states, max_depth)]
+    older = Ragged(words, offsets_of(max_depth - contexts.depths[grams.states])[routes.offsets])
+    return [routes.buckets, np.full(len(routes.buckets), sender), *map(pack, (symbols, states, older, counts))]
+
+
+def _trunk_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[Contexts, int]:
     """A superset of the contexts that reach the share, and the number of tokens.
 
     A block reports the contexts that have half the share within it. What goes unreported is then less than half the
     share of the corpus, so a context with the full share has the other half in the reports.
     """
-    half = settings.min_context_share / 2
+    half = settings.broadcast_share / 2
 
     def report(batches: Batches):
         for tokens in _token_blocks(batches, settings.block_bytes):
@@ -122,7 +192,10 @@ def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[Conte
     reports = map_batches(texts, report, "key long, parent long, depth long, count long")
     reported = materialise(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")))
     total = reported.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-    return Contexts.of(reported.where((F.col("depth") > 0) & (F.col("count") >= half * total)).toArrow()), total
+    common = F.col("count") >= half * total
+    nodes = reported.where((F.col("depth") > 0) & common)
+    words = reported.where((F.col("depth") == 1) & ~common).orderBy(F.desc("count"), "key").limit(NUMBERED_WORDS)
+    return Contexts.of(nodes.toArrow(), words.select("key").toArrow()["key"].to_numpy()), total
 
 
 def _count_transitions(texts: DataFrame, contexts: Contexts, buckets: int, block_bytes: int) -> DataFrame:
@@ -130,8 +203,9 @@ def _count_transitions(texts: DataFrame, contexts: Contexts, buckets: int, block
 
     def count(batches: Batches):
         for tokens in _token_blocks(batches, block_bytes):
-            routes = _route(shared.value, tokens, shared.value.longest_suffixes(tokens), buckets)
-            yield routes.buckets, *_packed(routes.transitions, routes.offsets)
+            symbols, states = _symbols_and_states(shared.value, tokens)
+            routes = _route(shared.value, symbols.values, states, buckets)
+            yield routes.buckets, *_packed(routes.distinct, routes.offsets)
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         merged = _transitions(rows).with_suffixes(shared.value)
@@ -182,32 +256,100 @@ def _divergences(counts: DataFrame, tree: Tree) -> np.ndarray:
     return gains / np.maximum(tree.totals, 1)
 
 
+def _ask_trunk(questions: DataFrame, counts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Answer each transition with its counts after all suffixes of its state. ``shared`` holds the trunk."""
+    layout = arrow_schema(ANSWERS_SCHEMA)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        lookup, answered = CountLookup(_transitions(known)), []
+        for part in slabs(asked.to_batches(), "states", TRANSITIONS_AT_ONCE):
+            (symbols, offsets), states = unpack_sorted(part["symbols"]), unpack(part["states"]).values.astype(np.int32)
+            found = pack(shared.value.suffix_counts(lookup, symbols, states).merge_rows(offsets))
+            answered.append(pa.record_batch([part["bucket"], part["block"], np.full(len(part), True), found], layout))
+        return pa.Table.from_batches(answered, layout)
+
+    return _dealt(questions, "bucket").cogroup(_dealt(counts, "bucket")).applyInArrow(answer, ANSWERS_SCHEMA)
+
+
+def _ask_branches(grams: DataFrame, branches: DataFrame, shared: Broadcast, max_depth: int) -> DataFrame:
+    """Answer each gram with the prediction of its branch. ``shared`` holds the trunk."""
+    layout = arrow_schema(ANSWERS_SCHEMA)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        tree, held, answered = shared.value, _branches(known), []
+        for part in slabs(asked.combine_chunks().to_batches(), "counts", TRANSITIONS_AT_ONCE):
+            predicted = held.predict(tree, _grams(part, tree.contexts, max_depth)).astype("<f4")
+            found = Ragged(predicted.ravel(), 2 * unpack(part["counts"]).offsets).to_binary()
+            answered.append(pa.record_batch([part["bucket"], part["block"], np.full(len(part), False), found], layout))
+        return pa.Table.from_batches(answered, layout)
+
+    return _dealt(grams, "bucket").cogroup(_dealt(branches, "bucket")).applyInArrow(answer, ANSWERS_SCHEMA)
+
+
+def _grow_branches(texts: DataFrame, counts: DataFrame, tree: Tree, buckets: int, settings: TreeSettings) -> DataFrame:
+    """Gather the grams of each branch. Their bucket then asks the trunk, as a block does, and tests its contexts."""
+    shared = texts.sparkSession.sparkContext.broadcast(tree)
+    questions, layout = arrow_schema(QUESTIONS_SCHEMA), arrow_schema(BRANCHES_SCHEMA)
+
+    def send(batches: Batches):
+        contexts = shared.value.contexts
+        for tokens in _token_blocks(batches, settings.block_bytes):
+            routes = _route_grams(contexts, *_symbols_and_states(contexts, tokens), settings.max_depth, buckets)
+            yield _packed_grams(contexts, routes, sender=0)
+
+    def ask(key: tuple, rows: pa.Table) -> pa.Table:
+        symbols, states = unpack(rows["symbols"]).values, unpack(rows["states"]).values.astype(np.int32)
+        routes = _route(shared.value.contexts, symbols, states, buckets)
+        return pa.table(_questions(routes, key[0].as_py()), schema=questions)
+
+    def grow(key: tuple, rows: pa.Table, answered: pa.Table) -> pa.Table:
+        trunk = shared.value
+        grams = _grams(rows, trunk.contexts, settings.max_depth)
+        routes = _route(trunk.contexts, grams.symbols, grams.states, buckets)
+        symbols, states, _ = routes.distinct
+        inherited = trunk.probabilities(_trunk_answers(trunk, states, answered), symbols, states, left_out=1)
+        least = settings.min_context_count, settings.min_divergence
+        grown = Branches.grow(trunk, grams, inherited[routes.places], *least)
+        return pa.table([[key[0].as_py()], [grown.retained.sum()], *_packed_branches(grown)], schema=layout)
+
+    sent = map_batches(texts, send, GRAMS_SCHEMA)
+    answers = _ask_trunk(_dealt(sent, "bucket").applyInArrow(ask, QUESTIONS_SCHEMA), counts, shared)
+    return materialise(_dealt(sent, "bucket").cogroup(_dealt(answers, "block")).applyInArrow(grow, BRANCHES_SCHEMA))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted tree, which of its nodes are ``retained``, and its next-word ``counts`` with a row per bucket."""
+    """The trunk of a fitted ``tree``, and which of its nodes are ``retained``.
+
+    Its next-word ``counts`` and its ``branches`` have a row per bucket.
+    """
 
     tree: Tree
     retained: np.ndarray
     counts: DataFrame
+    branches: DataFrame
     buckets: int
-    block_bytes: int
+    settings: TreeSettings
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> "LanguageModel":
         """Learn from every whole text. A null or empty text is one end token, and repeated rows count each time."""
         texts = documents.select("text")
-        contexts, tokens = _candidate_contexts(texts, settings)
+        contexts, tokens = _trunk_contexts(texts, settings)
         buckets = max(math.ceil(tokens / settings.bucket_tokens), texts.sparkSession.sparkContext.defaultParallelism)
         counts = _count_transitions(texts, contexts, buckets, settings.block_bytes)
         tree = _smoothed_tree(counts, contexts, settings)
-        frequent = tree.totals >= settings.min_context_share * tokens
-        divergent = _divergences(counts, tree) >= settings.min_divergence
-        return cls(tree, frequent & divergent, counts, buckets, settings.block_bytes)
+        retained = (tree.totals >= settings.min_context_count) & (_divergences(counts, tree) >= settings.min_divergence)
+        return cls(tree, retained, counts, _grow_branches(texts, counts, tree, buckets, settings), buckets, settings)
 
     @property
     def train_tokens(self) -> int:
         return int(self.tree.totals[ROOT])
 
+    def count_retained(self) -> int:
+        """The number of retained contexts in the whole tree."""
+        return int(self.retained.sum()) + (self.branches.agg(F.sum("n_retained")).first()[0] or 0)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of each whole text, and ``base_score``, that under the root alone.
 
@@ -215,60 +357,86 @@ class LanguageModel:
         text is scored as its end alone. Every row is kept, whatever its id. A model without training text knows only
         the unknown word, so both scores are 0.
         """
-        context, buckets = documents.sparkSession.sparkContext, self.buckets
-        shared = context.broadcast((self.tree, self.tree.contexts.nearest(self.retained)))
-        questions, answers, scores = map(arrow_schema, (QUESTIONS_SCHEMA, ANSWERS_SCHEMA, SCORES_SCHEMA))
+        context, buckets, max_depth = documents.sparkSession.sparkContext, self.buckets, self.settings.max_depth
+        shared, fallbacks = context.broadcast(self.tree), context.broadcast(self.tree.contexts.nearest(self.retained))
+        questions, grams, scores = map(arrow_schema, (QUESTIONS_SCHEMA, GRAMS_SCHEMA, SCORES_SCHEMA))
 
-        def route(block: pa.Table) -> tuple[Ragged, _Routes]:
-            tree, retained_suffix = shared.value
+        def read(block: pa.Table) -> tuple[Ragged, np.ndarray]:
             texts = pa.Table.from_struct_array(block["row"]).select(["text"]).to_batches()
             tokens = Ragged.concatenate([tokenize(slab["text"]) for slab in slabs(texts, "text")])
-            states = retained_suffix[tree.contexts.longest_suffixes(tokens)]
-            return tokens, _route(tree.contexts, tokens, states, buckets)
+            return _symbols_and_states(shared.value.contexts, tokens)
 
-        def ask(key: tuple, block: pa.Table) -> pa.Table:
-            _, routes = route(block)
-            symbols, states, _ = _packed(routes.transitions, routes.offsets)
-            sender = np.full(len(symbols), key[0].as_py())
-            return pa.table([routes.buckets, sender, symbols, states], schema=questions)
+        def to_trunk(key: tuple, block: pa.Table) -> pa.Table:
+            texts, states = read(block)
+            routes = _route(shared.value.contexts, texts.values, states, buckets)
+            return pa.table(_questions(routes, key[0].as_py()), schema=questions)
 
-        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            lookup, parts = CountLookup(_transitions(known)), slabs(asked.to_batches(), "states", TRANSITIONS_AT_ONCE)
-            answered = [pa.record_batch(_answer(shared.value[0], lookup, part), schema=answers) for part in parts]
-            return pa.Table.from_batches(answered, answers)
+        def to_branches(key: tuple, block: pa.Table) -> pa.Table:
+            routes = _route_grams(shared.value.contexts, *read(block), max_depth, buckets)
+            return pa.table(_packed_grams(shared.value.contexts, routes, key[0].as_py()), schema=grams)
 
         def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
-            sums = _text_scores(shared.value[0], *route(block), answered.sort_by("bucket"))
+            tree, (texts, states) = shared.value, read(block)
+            routes = _route(tree.contexts, texts.values, states, buckets)
+            predicted = _branch_answers(_route_grams(tree.contexts, texts, states, max_depth, buckets), answered)
+            counts = _trunk_answers(tree, routes.distinct.states, answered)
+            sums = _text_scores(tree, fallbacks.value, texts, routes, counts, predicted)
             return pa.table(sums, schema=scores).add_column(0, "row", block["row"])
 
         blocks = self._blocks(documents.drop(*scores.names))
-        asked = _dealt(blocks, "block").applyInArrow(ask, QUESTIONS_SCHEMA)
-        answered = _dealt(asked, "bucket").cogroup(_dealt(self.counts, "bucket")).applyInArrow(answer, ANSWERS_SCHEMA)
+        for_trunk = _dealt(blocks, "block").applyInArrow(to_trunk, QUESTIONS_SCHEMA)
+        for_branches = _dealt(blocks, "block").applyInArrow(to_branches, GRAMS_SCHEMA)
+        answered = _ask_trunk(for_trunk, self.counts, shared).unionByName(
+            _ask_branches(for_branches, self.branches, shared, max_depth)
+        )
         result = StructType([blocks.schema["row"], *StructType.fromDDL(SCORES_SCHEMA)]).toNullable()
         scored = _dealt(blocks, "block").cogroup(_dealt(answered, "block")).applyInArrow(add_up, result)
         return scored.select("row.*", *scores.names)
 
     def _blocks(self, documents: DataFrame) -> DataFrame:
         size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(32).cast("long"))).first()[0]
-        count = max(math.ceil((size or 0) / self.block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil((size or 0) / self.settings.block_bytes), cores)
         # The input partition takes part, so that a row that is repeated very often spreads over many blocks.
         block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(count))
         row = F.struct("*").cast(documents.schema.toNullable())
         return documents.select(block.cast("int").alias("block"), row.alias("row"))
 
 
-def _answer(tree: Tree, lookup: CountLookup, asked: pa.RecordBatch) -> list[pa.Array]:
-    (symbols, offsets), states = unpack_sorted(asked["symbols"]), unpack(asked["states"]).values.astype(np.int32)
-    logs = Ragged(np.log10(tree.probabilities(lookup, symbols, states)).astype("<f4"), offsets)
-    return [asked["bucket"], asked["block"], pack(Ragged(lookup(symbols, ROOT), offsets)), logs.to_binary()]
+def _answers(answered: pa.Table, from_trunk: bool) -> pa.ChunkedArray:
+    return answered.filter(pc.equal(answered["from_trunk"], from_trunk)).sort_by("bucket")["answers"]
+
+
+def _require_answers(found: int, expected: int) -> None:
+    if found != expected:
+        raise RuntimeError("the documents changed between two reads; store them first")
+
+
+def _trunk_answers(tree: Tree, states: np.ndarray, answered: pa.Table) -> Ragged:
+    """The suffix counts of the transitions that were asked for."""
+    counts, offsets = unpack(_answers(answered, from_trunk=True)).values, offsets_of(tree.contexts.depths[states] + 1)
+    _require_answers(len(counts), offsets[-1])
+    return Ragged(counts.view(np.int64), offsets)
+
+
+def _branch_answers(routes: _Routes, answered: pa.Table) -> np.ndarray:
+    """The prediction of its branch for each token."""
+    predicted = Ragged.of_bytes(_answers(answered, from_trunk=False)).values.view("<f4").reshape(-1, 2)
+    _require_answers(len(predicted), len(routes.distinct.counts))
+    return predicted.take(routes.places, axis=0).astype(np.float64)
+
 
+def _text_scores(
+    tree: Tree, fallbacks: np.ndarray, texts: Ragged, routes: _Routes, counts: Ragged, predicted: np.ndarray
+) -> list:
+    """Where no branch has ``predicted`` a token, its state's longest retained suffix, in ``fallbacks``, does."""
+    (symbols, states, _), places = routes.distinct, routes.places
+    logs = np.log10(tree.probabilities(counts, symbols, fallbacks[states]))[places]
+    deep = np.flatnonzero(~np.isnan(predicted[:, 0]))
+    inherited = tree.probabilities(counts, symbols, states)[places[deep]]
+    logs[deep] = np.log10(predicted[deep, 0] + 10 ** predicted[deep, 1] * inherited)
 
-def _text_scores(tree: Tree, tokens: Ragged, routes: _Routes, answers: pa.Table) -> list:
-    symbols, places = routes.transitions.symbols, routes.places
-    logs = Ragged.of_bytes(answers["log_probabilities"]).values.view("<f4").astype(np.float64)
-    if len(logs) != len(symbols):
-        raise RuntimeError("the documents changed between two reads; store them before scoring")
-    word_counts = tree.word_counts(symbols, unpack(answers["root_counts"]).values)
-    base_logs = np.log10(tree.root_probabilities(word_counts))
-    known = np.diff(offsets_of(word_counts[places] > 0)[tokens.offsets])
-    return [tokens.lengths, known, *(np.add.reduceat(each[places], tokens.offsets[:-1]) for each in (base_logs, logs))]
+    word_counts = tree.word_counts(symbols, counts.values[counts.offsets[:-1]])
+    base_logs = np.log10(tree.root_probabilities(word_counts))[places]
+    known = np.diff(offsets_of(word_counts[places] > 0)[texts.offsets])
+    return [texts.lengths, known, *(np.add.reduceat(each, texts.offsets[:-1]) for each in (base_logs, logs))]

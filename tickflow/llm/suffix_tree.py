@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickflow.llm.arrays import Ragged, run_starts, scramble
+from tickflow.llm.arrays import Ragged, offsets_of, run_starts, scramble
 from tickflow.llm.words import lower_word_hashes
 
 BOUNDARY = np.uint64(1 << 63)
@@ -35,13 +35,17 @@ def _positions(keys: np.ndarray, among: np.ndarray, missing: int) -> np.ndarray:
 
 
 def common_contexts(tokens: Ragged, max_depth: int, min_share: float) -> Iterator[tuple]:
-    """Per depth: the keys, parent keys, depths and counts of the contexts before ``min_share`` of these tokens."""
+    """Per depth: the keys, parent keys, depths and counts of the contexts before ``min_share`` of these tokens.
+
+    Single words are also reported if they just repeat, which shows the ones that are worth a short number.
+    """
     places, keys = np.arange(len(tokens.values)), np.zeros_like(tokens.values)
     yield [ROOT], [ROOT], [0], [len(places)]
     for depth in range(1, max_depth + 1):
         longer, goes_on = _lengthen(tokens.values, places, keys, depth)
         distinct, counts = np.unique(longer, return_counts=True)
-        common = np.flatnonzero(counts >= min_share * len(tokens.values))
+        least = min_share * len(tokens.values)
+        common = np.flatnonzero(counts >= (min(least, 2) if depth == 1 else least))
         # All other contexts share one more number.
         numbers, parents = _positions(longer, distinct[common], len(common)), np.empty(len(common) + 1, np.uint64)
         parents[numbers] = keys
@@ -51,18 +55,26 @@ def common_contexts(tokens: Ragged, max_depth: int, min_share: float) -> Iterato
 
 
 class Contexts(NamedTuple):
-    """The nodes of the tree, by rising depth from the root. The key of a one-token context is that token."""
+    """The nodes of the trunk, by rising depth from the root. The key of a one-token context is that token.
+
+    ``words`` are further common tokens, which travel under a short number instead of their hash.
+    """
 
     keys: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
+    words: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "Contexts":
-        """From the ``key``, ``parent`` and ``depth`` of every node but the root."""
-        table = table.sort_by([("depth", "ascending"), ("key", "ascending")])
+    def of(cls, table: pa.Table, words: np.ndarray) -> "Contexts":
+        """From the ``key``, ``parent``, ``depth`` and rough ``count`` of every node but the root."""
+        table = table.sort_by([("depth", "ascending"), ("count", "descending"), ("key", "ascending")])
         keys, parents, depths = (np.append(ROOT, table[name].to_numpy()) for name in ("key", "parent", "depth"))
-        return cls(keys.view(np.uint64), pc.index_in(parents, pa.array(keys)).to_numpy(), depths)
+        return cls(keys.view(np.uint64), pc.index_in(parents, pa.array(keys)).to_numpy(), depths, words.view(np.uint64))
+
+    @property
+    def short_symbols(self) -> int:
+        return len(self.keys) + len(self.words)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The node of each key, or the root where there is none."""
@@ -88,16 +100,17 @@ class Contexts(NamedTuple):
             nodes = np.where(chosen[nodes], nodes, self.parents[nodes])
         return nodes
 
-    def numbered_symbols(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """An ascending list of symbols, and the place of each token in it.
+    def symbols(self, tokens: np.ndarray) -> np.ndarray:
+        """The symbol of a *frequent* token, which is a context itself, is its node. Rare tokens keep their hashes."""
+        numbers = _positions(tokens, np.append(self.keys, self.words), ROOT)
+        return np.where(numbers == ROOT, tokens, numbers.astype(np.uint64))
 
-        The symbol of a *frequent* token, which is a context itself, is its node. Others keep their hashes.
-        """
-        numbers = self.find(tokens).astype(np.int64)
-        rare = np.flatnonzero(numbers == ROOT)
-        hashes, places = np.unique(tokens[rare], return_inverse=True)
-        numbers[rare] = len(self.keys) + places
-        return np.append(np.arange(len(self.keys), dtype=np.uint64), hashes), numbers
+    def numbered_symbols(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An ascending list of symbols, and the place of each given one in it."""
+        numbers, rare = symbols.astype(np.int64), np.flatnonzero(symbols >= self.short_symbols)
+        hashes, places = np.unique(symbols[rare], return_inverse=True)
+        numbers[rare] = self.short_symbols + places
+        return np.append(np.arange(self.short_symbols, dtype=np.uint64), hashes), numbers
 
     def is_frequent(self, symbols: np.ndarray) -> np.ndarray:
         return symbols < len(self.keys)
@@ -168,25 +181,39 @@ class Tree(NamedTuple):
         """Add-one smoothing, with one more symbol that stands for all unknown words."""
         return (word_counts - left_out + 1) / (self.totals[ROOT] - left_out + self.followers[ROOT] + 1)
 
-    def probabilities(self, lookup: CountLookup, symbols: np.ndarray, states: np.ndarray, left_out: int = 0):
-        """Smooth each context's counts towards its parent's distribution, as in a Pitman-Yor process (Teh, 2006).
+    def smoothed(self, counts, totals: np.ndarray, followers: np.ndarray, parent: np.ndarray, left_out: int = 0):
+        """Smooth a context's counts towards its parent's probabilities, as in a Pitman-Yor process (Teh, 2006).
 
         With ``left_out=1``, each given transition is predicted as if it had been seen once less.
         """
-        result = self.root_probabilities(self.word_counts(symbols, lookup(symbols, ROOT)), left_out)
-        depths = self.contexts.depths
+        counts = counts - left_out
+        inherited = (self.concentration + self.discount * (followers - left_out * (counts == 0))) * parent
+        return (np.maximum(counts - self.discount, 0) + inherited) / (totals - left_out + self.concentration)
+
+    def suffix_counts(self, lookup: CountLookup, symbols: np.ndarray, states: np.ndarray) -> Ragged:
+        """A row per transition: the counts of its symbol after each suffix of its state, from the root on."""
+        depths = self.contexts.depths[states]
+        offsets = offsets_of(depths + 1)
+        counts, places = np.empty(offsets[-1], np.int64), offsets[1:] - 1
+        while len(states):
+            counts[places] = lookup(symbols, states)
+            deep = np.flatnonzero(states != ROOT)
+            symbols, states, places = symbols[deep], self.contexts.parents[states[deep]], places[deep] - 1
+        return Ragged(counts, offsets)
+
+    def probabilities(self, counts: Ragged, symbols: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """From the :meth:`suffix_counts` of these transitions, or of ones whose states lengthen these."""
+        firsts, depths = counts.offsets[:-1], self.contexts.depths
+        result = self.root_probabilities(self.word_counts(symbols, counts.values[firsts]), left_out)
         for depth in range(1, depths[-1] + 1):
             deep = np.flatnonzero(depths[states] >= depth)
-            nodes = self.contexts.nearest(depths == depth)[states[deep]]
-            counts = lookup(symbols[deep], nodes) - left_out
-            followers = self.followers[nodes] - left_out * (counts == 0)
-            inherited = (self.concentration + self.discount * followers) * result[deep]
-            own = np.maximum(counts - self.discount, 0)
-            result[deep] = (own + inherited) / (self.totals[nodes] - left_out + self.concentration)
+            nodes, seen = self.contexts.nearest(depths == depth)[states[deep]], counts.values[firsts[deep] + depth]
+            result[deep] = self.smoothed(seen, self.totals[nodes], self.followers[nodes], result[deep], left_out)
         return result
 
     def gains(self, lookup: CountLookup, seen: Transitions) -> np.ndarray:
         """Per node, by how many nats it predicts these transitions better than its parent, leaving each one out."""
-        own = self.probabilities(lookup, seen.symbols, seen.states, left_out=1)
-        parent = self.probabilities(lookup, seen.symbols, self.contexts.parents[seen.states], left_out=1)
+        counts = self.suffix_counts(lookup, seen.symbols, seen.states)
+        own = self.probabilities(counts, seen.symbols, seen.states, left_out=1)
+        parent = self.probabilities(counts, seen.symbols, self.contexts.parents[seen.states], left_out=1)
         return np.bincount(seen.states, seen.counts * np.log(own / parent), len(self.totals))
