@@ -84,10 +84,21 @@ def test_odd_rows_and_odd_items(spark, odd_rows, monkeypatch, broadcast_rows):
     table = documents(spark, odd_rows, "words", "size", "item", "row")
     found = find_contamination(table, items).select("doc_id", "item_id", "first_word", "n_words", "similarity")
     expected = [(7, 1, 29_970, 30, 1.0), (7, 2, 29_970, 30, 1.0), (8, None, 0, 9, 1.0), (None, 4, 3, 27, 1.0)]
-    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert Counter(map(tuple, found.collect())) == Counter([*expected, (5, 7, 0, 2, 1.0)])
     kept = drop_contaminated(table, items)
     assert kept.columns == table.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 5, 6, 9, 9, None, -5, 2**62])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 6, 9, 9, None, -5, 2**62])
+
+
+def test_items_shorter_than_a_shingle_are_found_as_whole_word_sequences(spark):
+    items = ["Zebra", "red fox", "one two three", "who wrote this book?", "a b c d e", "?!"]
+    texts = ["zebra", "The RED, fox and a red fox", "so who wrote this book", "a b c d e one two three"]
+    clean = ["zebras", "fox red", "redfox", "one two and three", "who wrote this", "?!"]
+    tables = documents(spark, list(enumerate(texts + clean))), benchmark(spark, list(enumerate(items)))
+    places = [(0, 0, 0, 1), (1, 1, 1, 2), (2, 3, 1, 4), (3, 2, 5, 3), (3, 4, 0, 5)]
+    expected = [(doc_id, item_id, 1.0, 0, first_word, n_words) for doc_id, item_id, first_word, n_words in places]
+    assert sorted(find_contamination(*tables).collect()) == expected
+    assert sorted(row.text for row in drop_contaminated(*tables).collect()) == sorted(clean)
 
 
 def test_a_very_long_and_a_repetitive_item_are_found_at_distance_zero(spark, odd_rows):

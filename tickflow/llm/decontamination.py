@@ -11,6 +11,9 @@
 
 Consecutive windows form a *stretch*, in which each differs from the one before by a shingle that enters and one that
 leaves. Fingerprints and similarities are running sums of these changes, so the work is linear even for long items.
+
+An item with fewer words than a shingle is one shingle of its own length, and is compared with the windows of that many
+words. Two single shingles are either equal or share nothing, so a join on their hashes does all three steps.
 """
 
 from collections.abc import Iterable
@@ -207,6 +210,23 @@ def _with_similarity(candidates: DataFrame, changes: DataFrame, bags: DataFrame)
     return candidates.join(overlaps, [*pair, "start"]).withColumn("similarity", similarity)
 
 
+def _short_matches(documents: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Where each document first has the words of each ``item``, whose ``n_words`` is one of ``lengths``."""
+    start, n_words = F.col("start"), F.col("n_words")
+    starts = F.when(F.size("words") >= n_words, F.sequence(F.lit(0), F.size("words") - n_words))
+    window = F.xxhash64(F.slice("words", start + 1, n_words)).alias("item")
+    return (
+        documents.select(*document_key(), "doc_id", _words())
+        .select("*", F.explode(F.lit(lengths)).alias("n_words"))
+        .select("*", F.explode(starts).alias("start"))
+        .select(*DOCUMENT_KEY, "doc_id", start, n_words, window)
+        .transform(join_few, items, ["n_words", "item"])
+        .groupBy(*DOCUMENT_KEY, "doc_id", "item", n_words)
+        .agg(F.min(start).alias("start"))
+        .withColumns({"similarity": F.lit(1.0), "distance": F.lit(0)})
+    )
+
+
 def _matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> tuple[DataFrame, DataFrame]:
     """The matching windows of each distinct ``item``, and the ``item_id`` values that stand for it."""
     named = benchmark.select("item_id", _words()).withColumn("item", F.xxhash64("words"))
@@ -218,6 +238,13 @@ def _matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings
     windows = _fingerprinted_windows(changes)
     candidates = materialise(join_within_radius(windows, items, settings.radius, settings.blocks))
     matches = _with_similarity(candidates, changes, bags).where(F.col("similarity") >= settings.min_similarity)
+    n_words = (F.col("width") + settings.shingle_words - 1).alias("n_words")
+    matches = matches.select(*DOCUMENT_KEY, "doc_id", "item", n_words, "start", "similarity", "distance")
+
+    short = named.select(F.size("words").alias("n_words"), "item")
+    short = short.where(F.col("n_words").between(1, settings.shingle_words - 1))
+    if lengths := short.agg(F.collect_set("n_words")).first()[0]:
+        matches = matches.unionByName(_short_matches(documents, materialise(short.distinct()), lengths))
     return matches, named.select("item", "item_id").distinct()
 
 
@@ -230,16 +257,12 @@ def find_contamination(
     are runs of letters and digits in lower case, so punctuation and layout do not hide a copy. Of equally similar
     windows the first is reported, and a document that is shorter than an item is one window.
 
-    A document or item that is null, or has fewer words than a shingle, matches nothing. Null ids are reported as they
-    are. Repeated rows are reported once, and items with the same words each under their own id.
+    An item with fewer words than a shingle is found wherever exactly its words stand in a row, however common they are.
+    A document that short can match only such items. A text that is null or has no words matches nothing. Null ids are
+    reported as they are. Repeated rows are reported once, and items with the same words each under their own id.
     """
     matches, names = _matches(documents, benchmark, settings)
-    window = F.struct(
-        "similarity",
-        "distance",
-        F.col("start").alias("first_word"),
-        (F.col("width") + settings.shingle_words - 1).alias("n_words"),
-    )
+    window = F.struct("similarity", "distance", F.col("start").alias("first_word"), "n_words")
     best = F.max_by(window, F.struct("similarity", -F.col("start"))).alias("best")
     found = matches.groupBy(*DOCUMENT_KEY, "doc_id", "item").agg(best)
     return found.join(_lookup_table(names), "item").select("doc_id", "item_id", "best.*")
