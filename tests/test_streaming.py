@@ -118,6 +118,19 @@ def test_a_live_feed_skips_the_backlog_but_not_what_came_while_it_was_stopped(sp
     assert rows_of(read_trade_log(spark, f"{folder}/log"), "record_offset") == [(0,), (1,), (101,), (101,)]
 
 
+@pytest.mark.parametrize("backlog", [[0, 5], []], ids=["with a backlog", "on an empty topic"])
+def test_the_newest_offset_does_not_depend_on_the_dates_of_files(spark, folder, run, backlog):
+    topic = TableTopic(f"{folder}/topic")
+    for name, offsets, clock_error in [("earlier", backlog, 3_600), ("later", [0, 1], -3_600)]:
+        present = set(Path(topic.folder).rglob("*.parquet"))
+        if offsets:
+            topic.publish(records(spark, [(offset, TWO_EQUAL_TRADES) for offset in offsets]), name)
+        for path in set(Path(topic.folder).rglob("*.parquet")) - present:
+            os.utime(path, (path.stat().st_atime, path.stat().st_mtime + clock_error))
+        wait_for(ingest.start_ingest(spark, topic, f"{folder}/log", f"{folder}/bad", run, from_newest=True))
+    assert rows_of(read_trade_log(spark, f"{folder}/log"), "record_offset") == [(0,), (0,), (1,), (1,)]
+
+
 def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
     storm = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 1000 = 0, id, -1) AS key")
     thinned = copies.without_nearby_copies(storm, ["key"])

@@ -3,19 +3,22 @@
 Both take and give rows in the layout of :data:`tickflow.schemas.TOPIC_RECORD`.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.schemas import TOPIC_RECORD
+from tickflow.session import small_table
 from tickflow.sinks.batches import write_batch
 from tickflow.sources.files import WATCH_OWN_OUTPUT, read_files
 
 MARKET = "market"
 
+Steps = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -45,9 +48,9 @@ class KafkaTopic:
         values = records.select(F.col("record_value").alias("value"))
         values.write.format("kafka").options(**self.write_options()).save()
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, from_newest: bool = False) -> DataFrame:
-        """The records as a stream. ``from_newest`` only matters when ``checkpoint`` is new."""
-        return broker_records(spark.readStream.format("kafka").options(**self.read_options(from_newest)).load())
+    def subscribe(self, spark: SparkSession, checkpoint: str, steps: Steps, from_newest: bool = False) -> DataFrame:
+        """The records as a stream, after ``steps``. ``from_newest`` only matters when ``checkpoint`` is new."""
+        return steps(broker_records(spark.readStream.format("kafka").options(**self.read_options(from_newest)).load()))
 
 
 def broker_records(rows: DataFrame) -> DataFrame:
@@ -77,17 +80,32 @@ class TableTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_files(spark, self.folder, TOPIC_RECORD).where(F.col("topic") == self.name)
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, from_newest: bool = False) -> DataFrame:
-        """The records as a stream. ``from_newest`` skips those stored before ``checkpoint`` was first used."""
+    def subscribe(self, spark: SparkSession, checkpoint: str, steps: Steps, from_newest: bool = False) -> DataFrame:
+        """The records as a stream, after ``steps``, which must include all that keeps state in ``checkpoint``.
+
+        ``from_newest`` skips the records stored so far, unless ``checkpoint`` already has a finished batch.
+        """
         filesystem.make_folder(spark, self.folder)
+        if from_newest and not any(map(str.isdigit, filesystem.child_names(spark, f"{checkpoint}/commits"))):
+            self._skip_backlog(spark, checkpoint, steps)
         records = read_files(spark, self.folder, TOPIC_RECORD, watch=WATCH_OWN_OUTPUT)
-        if from_newest:
-            marker = f"{checkpoint}/subscribed"
-            if not filesystem.exists(spark, marker):
-                filesystem.create_file(spark, marker)
-            since = F.timestamp_millis(F.lit(filesystem.modified_millis(spark, marker)))
-            records = records.where(F.col("_metadata.file_modification_time") >= since)
-        return records.where(F.col("topic") == self.name)
+        return steps(records.where(F.col("topic") == self.name))
+
+    def _skip_backlog(self, spark: SparkSession, checkpoint: str, steps: Steps) -> None:
+        """Have ``checkpoint`` take all present files in one batch, whose rows reach neither state nor output.
+
+        Spark only resumes a stream that had the same stateful steps.
+        """
+        if not self.read(spark).inputFiles():
+            # Without a file there is no batch, and the next start would skip what had arrived by then.
+            self.publish(small_table(spark, [], TOPIC_RECORD), "empty")
+        backlog = read_files(spark, self.folder, TOPIC_RECORD, watch=replace(WATCH_OWN_OUTPUT, max_bytes=None))
+        writer = steps(backlog.where(F.lit(False))).writeStream.format("noop").option("checkpointLocation", checkpoint)
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 Topic = KafkaTopic | TableTopic

@@ -41,7 +41,7 @@ def start_ingest(
                 quarantine(decoded.where(is_corrupt).drop("envelope"), quarantine_folder, batch.name)
 
     filesystem.make_folder(spark, log_folder)
-    return run.deliver(first_deliveries(topic.subscribe(spark, run.checkpoint, from_newest)), log_batch)
+    return run.deliver(topic.subscribe(spark, run.checkpoint, first_deliveries, from_newest), log_batch)
 
 
 def start_live_feed(
