@@ -13,9 +13,9 @@ from pytest import approx
 from tests import brute_force
 from tests.building import daily_files, daily_text, rows_of
 from tickflow.jobs import trainer
-from tickflow.model import per_symbol, shards
+from tickflow.model import network, per_symbol, shards
 from tickflow.model.network import CHUNK, error_and_gradient, new_model, predict
-from tickflow.model.optimiser import TrainingSettings, descend, fresh_state
+from tickflow.model.optimiser import Descent, TrainingSettings, descend, descend_together, fresh_state
 from tickflow.model.store import InvalidModel, ModelStore
 from tickflow.model.training import TrainingDiverged, train, train_full_batch
 from tickflow.session import small_table
@@ -108,6 +108,44 @@ def test_every_sample_is_in_exactly_one_shard_of_deep_trees(samples, monkeypatch
     assert sum(totals)[1:] == approx([len(LABELS), LABELS.sum()])
 
 
+@pytest.fixture
+def network_runs(monkeypatch):
+    """The number of copies and of windows in each training run of the network."""
+    shapes, run = [], network.Workspace.errors_and_gradients
+
+    def recording(workspace, windows, labels):
+        shapes.append(labels.shape)
+        return run(workspace, windows, labels)
+
+    monkeypatch.setattr(network.Workspace, "errors_and_gradients", recording)
+    return shapes
+
+
+def descents(model, lengths):
+    return [Descent(fresh_state(model.weights), 97 + n, WINDOWS[n:][:k], LABELS[n:][:k]) for n, k in enumerate(lengths)]
+
+
+@pytest.mark.parametrize("batch_size", [1, 4, 7])
+def test_shards_that_descend_together_end_where_they_would_alone(model, batch_size):
+    settings, lengths = TrainingSettings(batch_size=batch_size, clip_norm=0.5), (9, 22, 1, 9, 16)
+    together = descents(model, lengths)
+    descend_together(together, settings)
+    for joint, alone in zip(together, descents(model, lengths)):
+        assert joint.steps_done == descend(alone.state, alone.steps_done, alone.windows, alone.labels, settings)
+        assert np.array_equal(joint.state, alone.state)
+
+
+def test_equally_long_batches_share_one_run_of_the_network(model, network_runs):
+    descend_together(descents(model, (8, 12, 10)), TrainingSettings())
+    assert network_runs == [(3, 4), (3, 4), (1, 4), (1, 2)]
+
+
+def test_every_core_gets_its_shards_in_groups(spark, samples):
+    with shards.sharded(samples, ["symbol"], TrainingSettings(shard_samples=11)) as dealt:
+        (groups,) = dealt.total_in_groups(dealt.waves[0], lambda group: np.full((len(group), 1), 1 / len(group)))
+    assert groups == approx(spark.sparkContext.defaultParallelism) and dealt.slots == 12
+
+
 def weights_after_two_waves(spark):
     settings = TrainingSettings(passes=2, shard_samples=25, shards_per_average=3)
     return train(small_table(spark, sample_rows("A"), SAMPLE), ["symbol"], new_model(), settings).model.weights
