@@ -140,6 +140,16 @@ def test_equally_long_batches_share_one_run_of_the_network(model, network_runs):
     assert network_runs == [(3, 4), (3, 4), (1, 4), (1, 2)]
 
 
+def test_symbols_that_are_tuned_together_stop_on_their_own(model, network_runs):
+    settings = TrainingSettings(passes=6, min_gain=0.05, patience=1)
+    # The last inputs overflow single precision on purpose.
+    group = [(WINDOWS[:40], LABELS[:40]), (WINDOWS[:4], LABELS[:4] + 100), (WINDOWS[:8] * 1e60, LABELS[:8])]
+    together = per_symbol._tune(model.weights, group, settings)
+    assert network_runs.count((3, 4)) == 1
+    for weights, samples in zip(together, group):
+        assert np.array_equal(weights, per_symbol._tune(model.weights, [samples], settings)[0])
+
+
 def test_every_core_gets_its_shards_in_groups(spark, samples):
     with shards.sharded(samples, ["symbol"], TrainingSettings(shard_samples=11)) as dealt:
         (groups,) = dealt.total_in_groups(dealt.waves[0], lambda group: np.full((len(group), 1), 1 / len(group)))
