@@ -156,6 +156,19 @@ def test_every_core_gets_its_shards_in_groups(spark, samples):
     assert groups == approx(spark.sparkContext.defaultParallelism) and dealt.slots == 12
 
 
+def test_the_application_receives_one_vector_per_wave(samples, monkeypatch):
+    received, collect = [], type(samples).collect
+
+    def counting(rows):
+        received.extend(found := collect(rows))
+        return found
+
+    with shards.sharded(samples, ["symbol"], TrainingSettings(shard_samples=11)) as dealt:
+        monkeypatch.setattr(type(samples), "collect", counting)
+        assert dealt.total(dealt.waves[0], lambda _, labels: np.array([len(labels)])) == [len(LABELS)]
+    assert len(received) == 1
+
+
 def weights_after_two_waves(spark):
     settings = TrainingSettings(passes=2, shard_samples=25, shards_per_average=3)
     return train(small_table(spark, sample_rows("A"), SAMPLE), ["symbol"], new_model(), settings).model.weights
