@@ -17,6 +17,7 @@ from tickflow.jobs.loads import trade_day
 from tickflow.operators.chart import POINT, VALUES
 from tickflow.operators.trades import Symbols, only_symbols
 from tickflow.schemas import RUN, ddl
+from tickflow.session import cached
 from tickflow.sinks.batches import has_batch, write_batch
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import FileStore, PredictionStore
@@ -59,13 +60,16 @@ def _open_folds(spark: SparkSession, store: FileStore) -> dict[str, DataFrame]:
     }
 
 
-def _finish_folds(spark: SparkSession, store: FileStore, archive_folder: str) -> None:
+def _finish_folds(spark: SparkSession, store: FileStore, archive_folder: str, stored: DataFrame | None = None) -> None:
+    """``stored`` are the store's rows, if the caller has read them already."""
     for name, runs in _open_folds(spark, store).items():
-        _summaries(store).upsert(_as_totals(store.read(spark).join(runs, list(RUN), "left_semi"), "folded_count"), name)
-        filesystem.make_folder(spark, f"{archive_folder}/{name}")
+        rows = (store.read(spark) if stored is None else stored).join(runs, list(RUN), "left_semi")
+        _summaries(store).upsert(_as_totals(rows, "folded_count"), name)
+        root, archive = (filesystem.qualified(spark, folder) for folder in (store.folder, f"{archive_folder}/{name}"))
+        filesystem.make_folder(spark, archive)
         for key, run_id in runs.select(folder_key("symbol"), "run_id").toLocalIterator():
-            if filesystem.exists(spark, run := f"{store.folder}/symbol_key={key}/run_id={run_id}"):
-                filesystem.rename(spark, run, f"{archive_folder}/{name}/run-{run_id}-{key}")
+            if filesystem.exists(spark, run := f"{root}/symbol_key={key}/run_id={run_id}"):
+                filesystem.rename(spark, run, f"{archive}/run-{run_id}-{key}")
         filesystem.create_file(spark, f"{store.folder}/_folds/batch={name}/_done")
 
 
@@ -76,10 +80,11 @@ def fold_old_runs(spark: SparkSession, store: FileStore, cutoff: Moment, archive
     """
     filesystem.require_apart(spark, store.folder, archive_folder)
     _finish_folds(spark, store, archive_folder)
-    runs = store.read(spark).groupBy(*RUN).agg(F.max("inserted_at").alias("last_inserted"))
-    old = runs.where(F.col("last_inserted") < instant(cutoff)).select(*RUN)
-    write_batch(old, f"{store.folder}/_folds", uuid.uuid4().hex)
-    _finish_folds(spark, store, archive_folder)
+    with cached(store.read(spark).select(*RUN, "trade_timestamp", "inserted_at", *VALUES)) as stored:
+        runs = stored.groupBy(*RUN).agg(F.max("inserted_at").alias("last_inserted"))
+        old = runs.where(F.col("last_inserted") < instant(cutoff)).select(*RUN)
+        write_batch(old, f"{store.folder}/_folds", uuid.uuid4().hex)
+        _finish_folds(spark, store, archive_folder, stored)
 
 
 def stored_points(spark: SparkSession, store: PredictionStore, symbols: Symbols = None) -> DataFrame:

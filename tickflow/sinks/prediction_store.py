@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import filesystem
@@ -11,7 +11,8 @@ from tickflow.functions.text import folder_key
 from tickflow.functions.times import utc_date
 from tickflow.operators.trades import Symbols, listed_if_few, only_symbols
 from tickflow.schemas import RUN, ddl
-from tickflow.session import small_table
+from tickflow.session import in_long_tasks, small_table
+from tickflow.sinks import small_files
 
 COLUMNS = {
     "symbol": "string",
@@ -25,6 +26,7 @@ COLUMNS = {
 }
 SCHEMA = ddl(COLUMNS)
 FILE_FORMATS = ("parquet", "orc", "json")
+_PARTITION = ("symbol_key", "run_id")
 
 
 def _stored_columns(predictions: DataFrame) -> DataFrame:
@@ -38,6 +40,15 @@ def _stored_columns(predictions: DataFrame) -> DataFrame:
     return predictions.withColumns(absent).selectExpr(*(f"CAST({name} AS {kind})" for name, kind in COLUMNS.items()))
 
 
+def _by_run(predictions: DataFrame) -> DataFrame:
+    keyed = _stored_columns(predictions).withColumns(
+        {"symbol_key": folder_key("symbol"), "day": utc_date("trade_timestamp")}
+    )
+    # A run is written a day at a time, and Spark splits further if a day is still too large for one task.
+    spread = keyed.hint("rebalance", *_PARTITION, "day").drop("day")
+    return spread.sortWithinPartitions(*_PARTITION, "trade_timestamp")
+
+
 @dataclass(frozen=True)
 class FileStore:
     """A folder partitioned by symbol and run."""
@@ -46,15 +57,23 @@ class FileStore:
     format: str = "parquet"
 
     def write(self, predictions: DataFrame) -> None:
-        keyed = _stored_columns(predictions).withColumns(
-            {"symbol_key": folder_key("symbol"), "day": utc_date("trade_timestamp")}
-        )
-        # A run is written a day at a time, and Spark splits further if a day is still too large for one task.
-        spread = keyed.hint("rebalance", "symbol_key", "run_id", "day").drop("day")
-        arranged = spread.sortWithinPartitions("symbol_key", "run_id", "trade_timestamp")
-        writer = arranged.write.format(self.format).partitionBy("symbol_key", "run_id").mode("overwrite")
+        spark = predictions.sparkSession
+
+        def replace_from(folder: str) -> None:
+            self._overwrite(self._reader(spark, folder).load(folder))
+
+        if self.format == "parquet" and (root := filesystem.mounted(spark, self.folder)):
+            small_files.add_partitions(_by_run(predictions), _PARTITION, root, small_files.write_parquet, replace_from)
+        else:
+            self._overwrite(predictions)
+
+    def _overwrite(self, predictions: DataFrame) -> None:
+        writer = _by_run(predictions).write.format(self.format).partitionBy(*_PARTITION).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder)
 
+    def _reader(self, spark: SparkSession, root: str) -> DataFrameReader:
+        return spark.read.format(self.format).schema(f"{SCHEMA}, symbol_key string").option("basePath", root)
+
     def read(self, spark: SparkSession, symbols: Symbols = None) -> DataFrame:
         """The stored rows of ``symbols``. For a list of them, the other symbols' files are not even listed."""
         symbols = listed_if_few(symbols)
@@ -64,8 +83,8 @@ class FileStore:
             names &= {f"symbol_key={key}" for (key,) in keys.collect()}
         if not names:
             return small_table(spark, [], SCHEMA)
-        reader = spark.read.format(self.format).schema(f"{SCHEMA}, symbol_key string").option("basePath", self.folder)
-        return only_symbols(reader.load([f"{self.folder}/{name}" for name in sorted(names)]), symbols).select(*COLUMNS)
+        rows = self._reader(spark, self.folder).load([f"{self.folder}/{name}" for name in sorted(names)])
+        return only_symbols(in_long_tasks(rows), symbols).select(*COLUMNS)
 
 
 @dataclass(frozen=True)
