@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, predictions, rows_of
 from tickflow import filesystem
-from tickflow.jobs import folding
+from tickflow.jobs import folding, loads
 from tickflow.sinks.prediction_store import FileStore
 
 
@@ -47,3 +47,18 @@ def test_a_write_that_fails_leaves_nothing_behind(spark, folder):
     with pytest.raises(PySparkException):
         FileStore(folder).write(failing)
     assert not list(Path(folder).iterdir())
+
+
+def test_a_repair_scans_the_store_once(spark, folder, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    stored = predictions(spark, [("A", 1, 0, 1, 1), ("A", 1, 0, 2, 2), ("A", 2, 0, 3, 3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(FileStore, "read", lambda *_: stored.mapInArrow(counting, stored.schema))
+        loads.repair_retried_runs(spark, FileStore(folder))
+    assert seen.value == 3 and rows_of(FileStore(folder).read(spark), "run_id", "y_test") == [(1, 2)]

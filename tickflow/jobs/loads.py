@@ -10,7 +10,7 @@ from tickflow.operators.bars import combined_bar, counted_partial_bars, finish_b
 from tickflow.operators.chart import POINT
 from tickflow.operators.predictions import RUN_POINT, is_usable, newest_predictions
 from tickflow.schemas import RUN, STORED_PREDICTION
-from tickflow.session import materialise
+from tickflow.session import cached, materialise
 from tickflow.sinks.batches import quarantine
 from tickflow.sinks.merged_table import MergedTable
 from tickflow.sinks.prediction_store import PredictionStore
@@ -70,14 +70,14 @@ def load_latest_predictions(predictions: DataFrame, load: str, folder: str) -> N
 
 def repair_retried_runs(spark: SparkSession, store: PredictionStore) -> None:
     """Rewrite each symbol's runs that hold a second more than once, keeping the highest ``prediction_id``."""
-    stored = store.read(spark)
-    retried = stored.groupBy(*RUN_POINT).count().where(F.col("count") > 1).select(*RUN).distinct()
-    others = [name for name in stored.columns if name not in (*RUN_POINT, "prediction_id")]
-    repaired = (
-        stored.join(retried, list(RUN), "left_semi")
-        .groupBy(*RUN_POINT)
-        .agg(F.max(F.struct("prediction_id", *others)).alias("kept"))
-        .select(*RUN_POINT, "kept.*")
-    )
-    # The repaired rows must not depend on the files that writing them replaces.
-    store.write(materialise(repaired))
+    with cached(store.read(spark)) as stored:
+        retried = stored.groupBy(*RUN_POINT).count().where(F.col("count") > 1).select(*RUN).distinct()
+        others = [name for name in stored.columns if name not in (*RUN_POINT, "prediction_id")]
+        # The repaired rows must not depend on the files that writing them replaces.
+        repaired = materialise(
+            stored.join(retried, list(RUN), "left_semi")
+            .groupBy(*RUN_POINT)
+            .agg(F.max(F.struct("prediction_id", *others)).alias("kept"))
+            .select(*RUN_POINT, "kept.*")
+        )
+    store.write(repaired)
