@@ -3,6 +3,8 @@ import random
 import statistics
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -102,6 +104,25 @@ def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
     assert scores == pytest.approx(list(map(PlainTree(training, TreeSettings()).score, texts)), rel=1e-6)
 
 
+def shuffle_files(spark):
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs():
+        for file in Path(folder.getPath()).rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def test_the_histories_of_the_tokens_do_not_stay_on_disk(spark):
+    chance, earlier = random.Random(4), shuffle_files(spark)
+    texts = [" ".join(f"w{chance.randrange(3_000)}" for _ in range(1_000)) for _ in range(200)]
+    table, settings = documents(spark, list(enumerate(texts))), TreeSettings(bucket_tokens=200_000)
+    scored = LanguageModel.fit(table.where("doc_id % 7 > 0"), settings).score(table)
+    assert [row.n_tokens for row in scored.collect()] == [1_001] * 200
+    held = sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+    assert held < 1.5 * sum(map(len, texts))
+
+
 def test_odd_rows_are_learnt_from_and_scored(spark, odd_rows):
     table = documents(spark, odd_rows, "Score", "block", "row")
     scored = LanguageModel.fit(table).score(table)

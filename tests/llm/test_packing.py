@@ -1,9 +1,10 @@
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickflow.llm.arrays import Ragged
-from tickflow.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from tickflow.llm.arrays import Ragged, number_keys
+from tickflow.llm.packing import pack, pack_sorted, pack_split, unpack, unpack_sorted, unpack_split
 
 NUMBERS = st.integers(0, 2**64 - 1) | st.integers(0, 63).flatmap(lambda bits: st.sampled_from([2**bits - 1, 2**bits]))
 
@@ -24,3 +25,17 @@ def test_any_rows_of_a_packed_column_come_back(lists):
 def test_small_numbers_and_small_steps_take_one_byte():
     assert pack(ragged([[0, 127], [], [300]])).to_pylist() == [b"\x00\x7f", b"", b"\xac\x02"]
     assert pack_sorted(ragged([[300, 300, 301], [5]])).to_pylist() == [b"\xac\x02\x00\x01", b"\x05"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(NUMBERS, max_size=6), max_size=6))
+def test_any_rows_of_two_split_columns_come_back(lists):
+    columns = (pa.chunked_array([column[1:], column[:1]]) for column in pack_split(ragged(lists)))
+    assert unpack_split(*columns).to_lists().to_pylist() == lists[1:] + lists[:1]
+
+
+@settings(deadline=None)
+@given(st.lists(NUMBERS.map(lambda number: number >> 1), max_size=9))
+def test_keys_of_any_width_are_numbered_in_ascending_order(keys):
+    distinct, places = number_keys(np.array(keys * 2, np.int64))
+    assert distinct.tolist() == sorted(set(keys)) and distinct[places].tolist() == keys * 2
