@@ -169,6 +169,31 @@ def test_the_application_receives_one_vector_per_wave(samples, monkeypatch):
     assert len(received) == 1
 
 
+def test_the_application_receives_one_state_per_pass_however_many_waves(samples, model, monkeypatch):
+    received, collect = [], type(samples).collect
+
+    def measuring(rows):
+        found = collect(rows)
+        received.extend(len(row.total) for row in found)
+        return found
+
+    monkeypatch.setattr(type(samples), "collect", measuring)
+    fit = train(samples, ["symbol"], model, TrainingSettings(passes=1, shard_samples=25, shards_per_average=2))
+    assert sum(received) < 1.01 * len(fit.losses) * fresh_state(model.weights).nbytes
+    errors = [predict(each.weights, WINDOWS) - LABELS for each in (model, fit.model)]
+    assert fit.losses == approx(np.square(errors).mean(axis=1))
+
+
+def test_every_wave_starts_from_the_total_before_it(samples):
+    def compute(wave_no, earlier, group):
+        trail = 0 if earlier is None else earlier[2] / earlier[1]
+        return [np.array([len(labels), 1, 10 * trail + wave_no + 1]) for _, labels in group]
+
+    with shards.sharded(samples, ["symbol"], TrainingSettings(shard_samples=25, shards_per_average=2)) as dealt:
+        count, total = dealt.relay(compute)
+    assert (count, total[2] / total[1]) == (len(LABELS), 123)
+
+
 def weights_after_two_waves(spark):
     settings = TrainingSettings(passes=2, shard_samples=25, shards_per_average=3)
     return train(small_table(spark, sample_rows("A"), SAMPLE), ["symbol"], new_model(), settings).model.weights
