@@ -156,6 +156,12 @@ def test_every_core_gets_its_shards_in_groups(spark, samples):
     assert groups == approx(spark.sparkContext.defaultParallelism) and dealt.slots == 12
 
 
+def test_a_task_takes_several_groups_in_turn(spark, samples):
+    with shards.sharded(samples, ["symbol"], TrainingSettings(shard_samples=3)) as dealt:
+        assert dealt.waves[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and dealt.slots == 44
+        assert dealt.total(dealt.waves[0], lambda _, labels: np.array([len(labels)])) == [len(LABELS)]
+
+
 def test_the_application_receives_one_vector_per_wave(samples, monkeypatch):
     received, collect = [], type(samples).collect
 
