@@ -53,6 +53,16 @@ def test_every_tensors_gradient_matches_finite_differences(model):
         assert gradient @ nudge.weights == approx(slope, rel=1e-4), name
 
 
+@pytest.mark.parametrize("count", [1, 5])
+def test_a_copys_gradient_gathers_its_windows_in_whole_batches(model, count):
+    workspace = network.Workspace(np.stack([model.weights, model.weights / 2]), 3)
+    windows, labels = WINDOWS[: 2 * count].reshape(2, count, 10, 3), LABELS[: 2 * count].reshape(2, count)
+    _, (_, gradient) = workspace.errors_and_gradients(windows, labels)
+    assert gradient == approx(error_and_gradient(model.weights / 2, windows[1], labels[1])[1], abs=1e-13)
+    (layers,) = workspace.layers.values()
+    assert {values.itemsize for layer in layers for values in layer._gradient_factors} == {count * gradient.itemsize}
+
+
 def test_a_store_keeps_every_version_with_its_input(spark, folder, model):
     store = ModelStore(spark, f"{folder}/models")
     assert store.newest() is None
