@@ -63,6 +63,20 @@ def test_a_copys_gradient_gathers_its_windows_in_whole_batches(model, count):
     assert {values.itemsize for layer in layers for values in layer._gradient_factors} == {count * gradient.itemsize}
 
 
+@pytest.mark.parametrize("count", [1, 4, 20])
+def test_only_the_three_sigmoid_gates_are_exponentiated(model, monkeypatch, count):
+    expected = [brute_force.network_output(model, window) for window in WINDOWS[:count]]
+    sizes, exp = [], np.exp
+
+    def counting(values, out):
+        sizes.append(values.size)
+        return exp(values, out)
+
+    monkeypatch.setattr(np, "exp", counting)
+    assert predict(model.weights, WINDOWS[:count]) == approx(expected, abs=1e-13)
+    assert sum(sizes) == count * 2 * model.window_length * 3 * network.UNITS
+
+
 def test_a_store_keeps_every_version_with_its_input(spark, folder, model):
     store = ModelStore(spark, f"{folder}/models")
     assert store.newest() is None
