@@ -13,7 +13,7 @@ from pytest import approx
 from tests import brute_force
 from tests.building import daily_files, daily_text, rows_of
 from tickflow.jobs import trainer
-from tickflow.model import network, per_symbol, shards
+from tickflow.model import network, per_symbol, shards, training
 from tickflow.model.network import CHUNK, error_and_gradient, new_model, predict
 from tickflow.model.optimiser import Descent, TrainingSettings, descend, descend_together, fresh_state
 from tickflow.model.store import InvalidModel, ModelStore
@@ -258,6 +258,26 @@ def test_a_stopped_run_goes_on_to_the_same_result(samples, model, folder, method
         method(samples.where("bar_idx > 20"), ["symbol"], model, settings, folder)
 
 
+def test_a_run_that_converges_and_goes_on_computes_each_pass_and_loss_once(samples, model, folder, monkeypatch):
+    descended, measured = (samples.sparkSession.sparkContext.accumulator(0) for _ in range(2))
+
+    def descending(group, settings):
+        descended.add(len(group))
+        descend_together(group, settings)
+
+    def measuring(weights, windows):
+        measured.add(1)
+        return predict(weights, windows)
+
+    monkeypatch.setattr(training, "descend_together", descending)
+    monkeypatch.setattr(training, "predict", measuring)
+    converged = train(samples, ["symbol"], model, TrainingSettings(min_gain=1, patience=2), folder)
+    assert (len(converged.losses), measured.value, descended.value) == (3, 3, 2)
+    longer = train(samples, ["symbol"], model, TrainingSettings(passes=3), folder)
+    assert (len(longer.losses), measured.value, descended.value) == (4, 4, 3)
+    assert longer.losses == train(samples, ["symbol"], model, TrainingSettings(passes=3)).losses
+
+
 @pytest.mark.parametrize("shard_samples", [1000, 30])
 def test_full_batch_training_is_textbook_adam_on_any_number_of_shards(samples, model, shard_samples):
     weights, first, second = model.weights, 0, 0
