@@ -77,6 +77,19 @@ def test_only_the_three_sigmoid_gates_are_exponentiated(model, monkeypatch, coun
     assert sum(sizes) == count * 2 * model.window_length * 3 * network.UNITS
 
 
+def test_a_step_back_in_time_multiplies_only_by_the_recurrent_weights(model, monkeypatch):
+    shapes, matmul = [], np.matmul
+
+    def recording(left, right, out):
+        shapes.append(left.shape[-2:])
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", recording)
+    descend_together(descents(model, (4, 4)), TrainingSettings())
+    backward = [shape for shape in shapes if shape[1] == network.GATES]
+    assert backward == [(network.UNITS, network.GATES)] * 2 * (model.window_length - 1)
+
+
 def test_a_store_keeps_every_version_with_its_input(spark, folder, model):
     store = ModelStore(spark, f"{folder}/models")
     assert store.newest() is None
