@@ -227,6 +227,19 @@ def test_the_application_receives_one_state_per_pass_however_many_waves(samples,
     assert fit.losses == approx(np.square(errors).mean(axis=1))
 
 
+def test_the_last_loss_is_measured_without_moving_any_state(samples, model, monkeypatch):
+    received, fetch = [], shards._fetch
+
+    def recording(partial_sums):
+        received.append(fetch(partial_sums))
+        return received[-1]
+
+    monkeypatch.setattr(shards, "_fetch", recording)
+    fit = train(samples, ["symbol"], model, TrainingSettings(passes=1, shard_samples=70))
+    assert [total.size for total in received] == [2 + fresh_state(model.weights).size, 1]
+    assert fit.losses[1] == approx(np.square(predict(fit.model.weights, WINDOWS) - LABELS).mean(), rel=1e-12)
+
+
 def test_every_wave_starts_from_the_total_before_it(samples):
     def compute(wave_no, earlier, group):
         trail = 0 if earlier is None else earlier[2] / earlier[1]
