@@ -13,7 +13,7 @@ from pytest import approx
 from tests import brute_force
 from tests.building import daily_files, daily_text, rows_of
 from tickflow.jobs import trainer
-from tickflow.model import network, per_symbol, shards, training
+from tickflow.model import network, optimiser, per_symbol, shards, training
 from tickflow.model.network import CHUNK, error_and_gradient, new_model, predict
 from tickflow.model.optimiser import Descent, TrainingSettings, descend, descend_together, fresh_state
 from tickflow.model.store import InvalidModel, ModelStore
@@ -172,6 +172,14 @@ def test_shards_that_descend_together_end_where_they_would_alone(model, batch_si
         assert np.array_equal(joint.state, alone.state)
 
 
+@pytest.mark.parametrize("count", range(1, 10))
+def test_a_batchs_mean_gradient_is_the_exact_quotient(count):
+    gradient = WINDOWS.ravel().astype(np.float32)
+    expected = gradient / count
+    optimiser._average(gradient, count)
+    assert np.array_equal(gradient, expected)
+
+
 def test_equally_long_batches_share_one_run_of_the_network(model, network_runs):
     descend_together(descents(model, (8, 12, 10)), TrainingSettings())
     assert network_runs == [(3, 4), (3, 4), (1, 4), (1, 2)]
